@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 def day_text(timestamp: Column) -> Column:
     """Write the day as month/day/year, like ``03/07/2024``."""
-    fields = F.month(timestamp), F.dayofmonth(timestamp), F.year(timestamp)
-    return F.when(timestamp.isNotNull(), F.format_string("%02d/%02d/%04d", *fields))
+    month, day = _digits(F.month(timestamp), 2), _digits(F.dayofmonth(timestamp), 2)
+    return F.concat(month, F.lit("/"), day, F.lit("/"), _digits(F.year(timestamp), 4))
 
 
 def month_text(timestamp: Column) -> Column:
     """Write the month like ``2024-03``."""
-    fields = F.year(timestamp), F.month(timestamp)
-    return F.when(timestamp.isNotNull(), F.format_string("%04d-%02d", *fields))
+    return F.concat(_digits(F.year(timestamp), 4), F.lit("-"), _digits(F.month(timestamp), 2))
 
 
 def month_start(timestamp: Column) -> Column:
     return F.trunc(timestamp.cast("date"), "month")
+
+
+def _digits(number: Column, at_least: int) -> Column:
+    text = number.cast("string")
+    return F.when(number < 10**at_least, F.lpad(text, at_least, "0")).otherwise(text)

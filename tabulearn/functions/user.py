@@ -1,42 +1,65 @@
 """Running a user's own Python function on every row."""
 
 from collections.abc import Callable
+from itertools import repeat
 from typing import Any
 
+import pyarrow as pa
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tabulearn.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_VECTOR = VectorUDT()
+
 
 def row_function(
     function: Callable[..., Any], result_type: DataType | str
 ) -> Callable[..., Column]:
     """Make a plain Python function callable on any mix of columns and literals.
 
-    Rows travel to Python in Arrow batches. Literals are bound once instead of being sent with
-    every row, so they can be any picklable object. A row in which a column argument is null gives
-    null without a call. ``result_type`` is any Spark type, such as ``"double"``,
+    Rows travel to Python in Arrow batches. The function gets lists for arrays, dicts for structs
+    and ``pyspark.ml.linalg`` vectors for vector columns. Literals are bound once instead of being
+    sent with every row, so they can be any picklable object. A row in which a column argument is
+    null gives null without a call. ``result_type`` is a Spark type, such as ``"double"``,
     ``"array<double>"`` or ``VectorUDT()``.
     """
+    declared = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
 
     def apply(*arguments: Any) -> Column:
-        columns = [argument for argument in arguments if isinstance(argument, Column)]
-        if not columns:
+        places = [place for place, argument in enumerate(arguments) if isinstance(argument, Column)]
+        if not places:
             raise ValueError("At least one argument must be a column.")
-        literals = {
-            place: argument
-            for place, argument in enumerate(arguments)
-            if not isinstance(argument, Column)
-        }
-
-        def call(*row: Any) -> Any:
-            if any(value is None for value in row):
-                return None
-            values = list(row)
-            for place, literal in literals.items():
-                values.insert(place, literal)
-            return function(*values)
-
-        return F.udf(call, result_type, useArrow=True)(*columns)
+        literals = [None if isinstance(argument, Column) else argument for argument in arguments]
+
+        def run_batch(*batches):
+            inputs = [repeat(literal) for literal in literals]
+            for place, batch in zip(places, batches, strict=True):
+                inputs[place] = _to_python(batch)
+            results = [
+                None if any(row[place] is None for place in places) else function(*row)
+                for row in zip(*inputs, strict=False)
+            ]
+            return _to_arrow(results, declared)
+
+        return F.arrow_udf(run_batch, declared)(*[arguments[place] for place in places])
 
     return apply
+
+
+def _to_python(batch: pa.Array) -> list:
+    values = batch.to_pylist()
+    if pa.types.is_struct(batch.type) and batch.type.names == _VECTOR.sqlType().names:
+        return [value and _VECTOR.deserialize(tuple(value.values())) for value in values]
+    return values
+
+
+def _to_arrow(values: list, declared: DataType) -> pa.Array:
+    if isinstance(declared, VectorUDT):
+        values = [None if value is None else _VECTOR.serialize(value) for value in values]
+    return pa.array(values, to_arrow_type(declared))

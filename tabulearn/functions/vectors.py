@@ -1,9 +1,10 @@
-"""Vector columns, in three forms that convert into each other without leaving the JVM.
+"""Vector columns, in three forms that convert into each other without loss.
 
 * list: ``array<double>``
 * sparse: ``struct<size: int, indices: array<int>, vals: array<double>>`` with rising indices
-* Spark ML vector, dense or sparse, which learners take. ``pyspark.ml.functions`` has
-  ``array_to_vector`` and ``vector_to_array`` for the way from and to lists.
+* Spark ML vector, dense or sparse, which learners take
+
+Null stays null in every conversion.
 """
 
 import math
@@ -11,10 +12,10 @@ import operator
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _ML_SPARSE_TYPE = 0
 
@@ -62,18 +63,25 @@ def list_to_sparse(values: Column) -> Column:
     )
 
 
+def list_to_ml_vector(values: Column) -> Column:
+    return F.when(values.isNotNull(), array_to_vector(values))
+
+
+def ml_vector_to_list(vector: Column) -> Column:
+    return F.when(vector.isNotNull(), vector_to_array(vector))
+
+
 def sparse_to_ml_vector(sparse: Column) -> Column:
     """Convert to a sparse Spark ML vector, without ever writing out the zeros."""
     fields = F.struct(
-        F.lit(_ML_SPARSE_TYPE).alias("type"),
+        F.lit(_ML_SPARSE_TYPE).cast("tinyint").alias("type"),
         sparse["size"].alias("size"),
         sparse["indices"].alias("indices"),
         sparse["vals"].alias("values"),
     )
-    # Spark has no cast from a struct to a vector, but its JSON reader can make one.
-    text = F.to_json(F.struct(fields.alias("vector")))
-    parsed = F.from_json(text, StructType().add("vector", VectorUDT()))
-    return F.when(sparse.isNotNull(), parsed["vector"])
+    # Spark has no cast from a struct to a vector, but accepts the same Arrow batch under that type.
+    relabel = F.arrow_udf(lambda batch: batch, VectorUDT())
+    return relabel(F.when(sparse.isNotNull(), fields))
 
 
 def ml_vector_to_sparse(vector: Column) -> Column:
@@ -104,12 +112,8 @@ def norm(values: Column, p: float = 2.0) -> Column:
 
 def normalize(values: Column, p: float = 2.0) -> Column:
     """Scale a list to p-norm 1. A list of zeros stays as it is."""
-
-    def divided_by(length: Column) -> Column:
-        return F.when(length == 0, values).otherwise(F.transform(values, lambda v: v / length))
-
-    # Passed as a lambda argument, the norm is computed once instead of once per element.
-    return F.transform(F.array(norm(values, p)), divided_by)[0]
+    lengths = F.array_repeat(norm(values, p), F.size(values))
+    return F.zip_with(values, lengths, lambda v, length: F.when(length == 0, v).otherwise(v / length))
 
 
 def _total(values: Column) -> Column:

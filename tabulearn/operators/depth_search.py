@@ -43,7 +43,7 @@ def search_depth(
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
     depths = sorted(depths)
     examples = with_random_parts(train.select(key, "label", *learner.features), key, folds, "fold", seed)
-    examples = repeatable_layout(examples, key).table
+    examples = repeatable_layout(examples, key)
     deepest = learner.with_depth(depths[-1])
 
     def validate(fold: int) -> Sequence[float | None]:

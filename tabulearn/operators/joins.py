@@ -1,7 +1,4 @@
-"""Joins of a large table to a lookup table, for keys that are very unevenly used.
-
-The lookup tables have one row per key and grow with the data, so neither is broadcast whole.
-"""
+"""Joins of a large table to a lookup table that grows with it, for very unevenly used keys."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +9,15 @@ SAMPLE_SHARE = 0.001
 ROWS_PER_SALT = 100_000
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 16_384
+MAX_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow table for broadcast if it proves short; else leave it to be shuffled."""
+    head = table.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows:
+        return table
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
 def salted_join(

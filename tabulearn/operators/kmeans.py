@@ -44,6 +44,7 @@ def fit_model(vectors: DataFrame, k: int, seed: int, max_iterations: int) -> KMe
             maxIter=max_iterations,
             initSteps=steps,
             tol=TOLERANCE,
+            solver="row",
         ).fit(vectors)
         if all(model.summary.clusterSizes):
             break
@@ -54,7 +55,7 @@ def fit_centres(
     points: DataFrame, key: str, columns: Sequence[str], k: int, seed: int, max_iterations: int
 ) -> Centres:
     """Fit k centres. The same points give the same centres, however they are stored."""
-    laid_out = repeatable_layout(points.select(key, *columns), key).table
+    laid_out = repeatable_layout(points.select(key, *columns), key)
     return _fit(laid_out, columns, k, seed, max_iterations)
 
 
@@ -78,7 +79,7 @@ def convergence(
     A longer fit passes through the centres of every shorter one, so a single run of Lloyd's steps
     serves all limits. One aggregation measures the current centres and yields the next.
     """
-    laid_out = repeatable_layout(points.select(key, *columns), key).table
+    laid_out = repeatable_layout(points.select(key, *columns), key)
     centres = _fit(laid_out, columns, k, seed, max_iterations=0)
     clusters = _measure(laid_out, columns, centres)
     rows, settled = [], False

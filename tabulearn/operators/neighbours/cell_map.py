@@ -6,7 +6,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from tabulearn.operators.neighbours.kdtree import Splits, boxes_in_reach, nearest, split_evenly
+from tabulearn.operators.neighbours.kdtree import (
+    Splits,
+    boxes_in_reach,
+    distinct_points,
+    nearest,
+    split_evenly,
+)
 from tabulearn.operators.neighbours.tasks import as_points, cell_lists
 from tabulearn.runtime import ship_with_tasks
 
@@ -25,7 +31,7 @@ class CellMap:
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, min_points: int) -> "CellMap":
         """Make at least ``cells`` cells, unless one would get under ``min_points`` distinct points."""
-        distinct = np.unique(sample, axis=1)
+        distinct, _ = distinct_points(sample)
         affordable = max(1, distinct.shape[1] // min_points)
         depth = min((cells - 1).bit_length(), affordable.bit_length() - 1)
         return cls(split_evenly(_tilted(distinct), depth)[0])
@@ -38,7 +44,7 @@ class CellMap:
 
         That is the distance between neighbours in the sample, scaled to the table's density.
         """
-        distinct = np.unique(sample, axis=1)
+        distinct, _ = distinct_points(sample)
         found = nearest(distinct, distinct, 2)
         to_other = found.queries != found.candidates
         cells = self.splits.locate(_tilted(distinct))[found.queries[to_other]]

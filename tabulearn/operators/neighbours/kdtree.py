@@ -111,16 +111,39 @@ def nearest(
 ) -> Matches:
     """Each query's k nearest candidates within squared distance ``reach``, ties to the earlier.
 
-    The leaves around a query bound the distance of its k-th neighbour. Only leaves whose box lies
-    within that bound are compared with it.
+    Equal queries are searched once.
     """
-    count = candidates.shape[1]
-    if not count:
+    if not candidates.size or not queries.size:
         return Matches(np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+    asked = np.vstack([queries, np.broadcast_to(reach, queries.shape[1])])
+    distinct, copy_of = distinct_points(asked)
+    found = _search(candidates, distinct[:-1], k, distinct[-1])
+
+    starts = np.searchsorted(found.queries, np.arange(distinct.shape[1] + 1))
+    lengths = np.diff(starts)[copy_of]
+    rows = np.repeat(np.arange(len(copy_of)), lengths)
+    picked = np.arange(len(rows)) + (starts[copy_of + 1] - np.cumsum(lengths))[rows]
+    return Matches(rows, found.candidates[picked], found.squared_distances[picked])
+
+
+def distinct_points(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct points, and for each given point its number among them."""
+    order = np.lexsort(points)
+    ordered = points.take(order, axis=1)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(is_new) - 1
+    return ordered.compress(is_new, axis=1), numbers
+
+
+def _search(candidates: np.ndarray, queries: np.ndarray, k: int, reach: np.ndarray) -> Matches:
+    """The leaves around a query bound the distance of its k-th neighbour. Only the leaves whose
+    box lies within that bound are compared with it."""
+    count = candidates.shape[1]
     depth = max(0, (count // max(MIN_LEAF_POINTS, k)).bit_length() - 1)
     splits, slots = split_evenly(candidates, depth)
     stored = np.where(slots < count, candidates.take(slots, axis=1, mode="wrap"), np.nan)
-    queries = np.ascontiguousarray(queries)
 
     merged_levels = min(depth, 2)
     blocks = stored.reshape(len(stored), len(slots) >> merged_levels, -1)

@@ -75,8 +75,7 @@ class InMemoryNeighbours:
         return self
 
     def predict(self, features: np.ndarray) -> np.ndarray:
-        distinct, place = np.unique(features.astype(float), axis=0, return_inverse=True)
-        found = nearest(self._points, distinct.T, self.k)
-        votes = np.zeros((len(distinct), len(self._classes)), int)
+        found = nearest(self._points, features.T.astype(float), self.k)
+        votes = np.zeros((len(features), len(self._classes)), int)
         np.add.at(votes, (found.queries, self._class_of_row[found.candidates]), 1)
-        return self._classes[votes.argmax(axis=1)][place]
+        return self._classes[votes.argmax(axis=1)]

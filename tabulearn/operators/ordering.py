@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabulearn.operators.joins import broadcast_if_small
 from tabulearn.runtime import materialize
 
 # ``monotonically_increasing_id`` holds the partition above, and the row number in, this many bits.
@@ -52,24 +53,30 @@ def running_totals(
     ranges = materialize(
         table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     )
-    # As one struct, the key also matches where a grouping column is null.
-    ranges = ranges.withColumn("_piece", F.struct(*by, "_range"))
+    piece = ["_range", *by]
 
-    group = Window.partitionBy(*[f"_piece.{name}" for name in by])
-    earlier = group.orderBy("_piece._range").rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = ranges.groupBy("_piece").agg(*[F.sum(name).alias(name) for name in columns])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = ranges.groupBy(*piece).agg(*[F.sum(name).alias(name) for name in columns])
     offsets = subtotals.select(
-        "_piece",
-        *[F.sum(name).over(earlier).alias(f"running_{name}") for name in columns],
+        # As one struct, the join key also matches where a grouping column is null.
+        F.struct(*piece).alias("_piece"),
+        *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in columns],
         *[F.sum(name).over(group).alias(f"total_{name}") for name in columns],
     )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = (
+        ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
+        .withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in columns})
+        .withColumn("_piece", F.struct(*piece))
+        .join(broadcast_if_small(offsets), "_piece")
+    )
+    running = [
+        (F.zeroifnull(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}")
         for name in columns
-    }
-    return ranges.join(offsets, "_piece").withColumns(totals).drop("_piece", "_range")
+    ]
+    return summed.select(*table.columns, *running, *[f"total_{name}" for name in columns])
 
 
 class _Bin(NamedTuple):

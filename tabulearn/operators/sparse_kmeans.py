@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabulearn.functions.vectors import sparse_to_ml_vector, sparse_vector
 from tabulearn.operators.joins import head_and_tail_join
 from tabulearn.operators.kmeans import fit_model
-from tabulearn.operators.training import repeatable_layout
+from tabulearn.operators.training import partition_count, repeatable_layout
 from tabulearn.runtime import materialize
 
 VECTORS_PER_PARTITION = 200_000
@@ -20,8 +20,8 @@ MAX_SUMMED_WEIGHTS = 2**28
 
 
 class Clustering(NamedTuple):
-    """``members`` is the input plus ``cluster``; ``centres`` has one weight per cluster in
-    ``weights`` for each position ``idx``."""
+    """``members`` is the input with ``cluster`` in place of the vector. ``centres`` has, for each
+    position ``idx``, a list ``weights`` with one number per cluster."""
 
     members: DataFrame
     centres: DataFrame
@@ -42,18 +42,20 @@ def cluster(
     iteration is a join. That join is fastest if low positions are the frequently used ones, as in
     a frequency-ordered vocabulary.
     """
-    vectors, partitions = repeatable_layout(vectors, key, VECTORS_PER_PARTITION)
+    partitions = partition_count(vectors, VECTORS_PER_PARTITION)
     if size * k <= max_broadcast_weights and size * partitions <= MAX_SUMMED_WEIGHTS:
-        return _with_dense_centres(vectors, size, k, seed, max_iterations)
-    return _with_centre_table(vectors, key, k, seed, max_iterations, max_broadcast_weights // k)
+        sparse = sparse_vector(F.lit(size), F.col("indices"), F.col("vals"))
+        converted = vectors.withColumn("vector", sparse_to_ml_vector(sparse)).drop("indices", "vals")
+        laid_out = repeatable_layout(converted, key, partitions)
+        return _with_dense_centres(laid_out, size, k, seed, max_iterations)
+    laid_out = repeatable_layout(vectors, key, partitions)
+    return _with_centre_table(laid_out, key, k, seed, max_iterations, max_broadcast_weights // k)
 
 
 def _with_dense_centres(
     vectors: DataFrame, size: int, k: int, seed: int, max_iterations: int
 ) -> Clustering:
-    sparse = sparse_vector(F.lit(size), F.col("indices"), F.col("vals"))
-    converted = materialize(vectors.withColumn("vector", sparse_to_ml_vector(sparse)))
-    model = fit_model(converted, k, seed, max_iterations)
+    model = fit_model(vectors, k, seed, max_iterations)
     weights = np.column_stack(model.clusterCenters())
     centres = pa.table(
         {
@@ -64,7 +66,7 @@ def _with_dense_centres(
         }
     )
     return Clustering(
-        model.transform(converted).drop("vector"), vectors.sparkSession.createDataFrame(centres)
+        model.transform(vectors).drop("vector"), vectors.sparkSession.createDataFrame(centres)
     )
 
 
@@ -83,7 +85,7 @@ def _with_centre_table(
         previous, census = census, _census(assigned, key)
         emptied = len(census) < len(previous)
         if result is None or not emptied:
-            result = Clustering(vectors.join(assigned, key), centres)
+            result = Clustering(vectors.drop("indices", "vals").join(assigned, key), centres)
         if emptied or census == previous:
             break
     return result

@@ -1,7 +1,6 @@
 """What all model fits share."""
 
 import math
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,23 +17,20 @@ class NoTrainingRows(ValueError):
         super().__init__("There are no rows to fit a model on.")
 
 
-class Layout(NamedTuple):
-    table: DataFrame
-    partitions: int
+def partition_count(examples: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
+    """How many partitions to train on. It depends on the row count alone, not on the cluster."""
+    row_count = examples.count()
+    if not row_count:
+        raise NoTrainingRows
+    return max(MIN_PARTITIONS, math.ceil(row_count / rows_per_partition))
 
 
-def repeatable_layout(
-    examples: DataFrame, key: str, rows_per_partition: int = ROWS_PER_PARTITION
-) -> Layout:
+def repeatable_layout(examples: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Store the examples in partitions and an order that depend on nothing but their keys.
 
     Spark ML seeds its sampling per partition, so a seed alone does not make a fit repeatable: the
     same rows in other files, or after a shuffle, give another model. The stored copy also spares
     every further pass of a fit the work of preparing the examples.
     """
-    row_count = examples.count()
-    if not row_count:
-        raise NoTrainingRows
-    partitions = max(MIN_PARTITIONS, math.ceil(row_count / rows_per_partition))
-    ordered = examples.repartition(partitions, key).sortWithinPartitions(key)
-    return Layout(materialize(ordered), partitions)
+    partitioned = examples.repartition(partitions or partition_count(examples), key)
+    return materialize(partitioned.sortWithinPartitions(key))

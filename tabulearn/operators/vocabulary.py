@@ -1,22 +1,31 @@
 """Sparse word-count vectors over a complete, frequency-ordered vocabulary.
 
 Spark ML's ``CountVectorizer`` keeps its vocabulary on one machine and so has to cap it. Here the
-vocabulary is a table, and every word gets a number.
+vocabulary is a table, and every word gets a number. Its head, as many of the most frequent words
+as fit a byte limit, is sent to the tasks and counted in place. Only the rare words beyond the head
+are joined, so no frequent word ever becomes a shuffle key.
 """
 
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tabulearn.operators.joins import head_and_tail_join
 from tabulearn.operators.ordering import number_rows
 from tabulearn.operators.sparse import collect_entries
-from tabulearn.runtime import materialize
+from tabulearn.operators.words import count_words
+from tabulearn.runtime import materialize, ship_with_tasks
 
-MAX_BROADCAST_BYTES = 32 * 2**20
-MAX_HEAD_WORD_BYTES = 32
-_ROW_OVERHEAD_BYTES = 32
+ship_with_tasks(__name__)
+
+MAX_HEAD_BYTES = 16 * 2**20
+_WORD_OVERHEAD_BYTES = 16
+_HEAD_STEPS = 1024
+_COUNTED_SCHEMA = "indices array<int>, counts array<int>, rare array<string>"
 
 
 class WordVectors(NamedTuple):
@@ -27,34 +36,74 @@ class WordVectors(NamedTuple):
     size: int
 
 
-def vectorize(
-    word_lists: DataFrame, key: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
-) -> WordVectors:
+def vectorize(word_lists: DataFrame, key: str, max_head_bytes: int = MAX_HEAD_BYTES) -> WordVectors:
     """Count the ``words`` of each document, of which there is one per ``key``.
 
     Words are numbered from 0 by falling total count, ties in alphabetical order. A document
     without words gives an empty vector.
     """
-    entries = materialize(
-        word_lists.select(key, F.explode_outer("words").alias("word"))
-        .groupBy(key, "word")
-        .agg(F.count("word").cast("int").alias("val"))
-    )
-    totals = entries.dropna().groupBy("word").agg(F.sum("val").alias("counts"))
-    numbered, size = number_rows(totals, [F.desc("counts"), "word"], "idx")
+    documents = materialize(word_lists.select(key, "words"))
+    numbered, size = number_rows(count_words(documents), [F.desc("counts"), "word"], "idx")
     vocabulary = numbered.select(F.col("idx").cast("int"), "word", "counts")
 
-    positions = _look_up_numbers(entries, vocabulary.drop("counts"), max_broadcast_bytes)
-    vectors = collect_entries(positions, key, size).withColumnRenamed("vals", "counts")
+    head = _head(vocabulary, max_head_bytes)
+    counted = documents.mapInArrow(
+        lambda batches: (_count_known(batch, head) for batch in batches),
+        StructType([documents.schema[key], *StructType.fromDDL(_COUNTED_SCHEMA)]),
+    )
+    if len(head) < size:
+        tail = vocabulary.where(F.col("idx") >= len(head))
+        counted = _append_rare_words(materialize(counted), tail, key, size)
+    vectors = counted.select(key, F.lit(size).alias("size"), "indices", "counts")
     return WordVectors(vectors, vocabulary, size)
 
 
-def _look_up_numbers(entries: DataFrame, numbers: DataFrame, max_bytes: int) -> DataFrame:
-    """Broadcast the whole vocabulary if it is measured to be small, else only its head."""
-    word_bytes = F.octet_length("word")
-    (total_bytes,) = numbers.agg(F.sum(word_bytes + _ROW_OVERHEAD_BYTES)).first()
-    if (total_bytes or 0) <= max_bytes:
-        return entries.join(F.broadcast(numbers), "word", "left")
-    head_words = max_bytes // (MAX_HEAD_WORD_BYTES + _ROW_OVERHEAD_BYTES)
-    is_head = (F.col("idx") < head_words) & (word_bytes <= MAX_HEAD_WORD_BYTES)
-    return head_and_tail_join(entries, numbers, "word", is_head, "left")
+def _head(vocabulary: DataFrame, max_bytes: int) -> pa.Array:
+    """The first words of the vocabulary, in order. They are measured before they are fetched."""
+    most_words = max_bytes // _WORD_OVERHEAD_BYTES
+    step = max(1, most_words // _HEAD_STEPS)
+    measured = (
+        vocabulary.where(F.col("idx") < most_words + step)
+        .groupBy(F.floor(F.col("idx") / step))
+        .agg(F.sum(F.octet_length("word") + _WORD_OVERHEAD_BYTES))
+    )
+    bytes_so_far = np.cumsum([step_bytes for _, step_bytes in sorted(measured.collect())])
+    head = vocabulary.where(F.col("idx") < step * int((bytes_so_far <= max_bytes).sum()))
+    return head.select("idx", "word").toArrow().sort_by("idx")["word"].combine_chunks()
+
+
+def _count_known(documents: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
+    """Replace ``words`` by their rising positions in ``known``, their counts, and the other words."""
+    word_lists = documents["words"]
+    words = word_lists.flatten()
+    owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().fill_null(0))
+    positions = pc.index_in(words, known).fill_null(-1).to_numpy()
+    is_known = positions >= 0
+    entries, counts = np.unique(owners[is_known] << 32 | positions[is_known], return_counts=True)
+
+    def per_list(sorted_owners: np.ndarray, values: pa.Array) -> pa.ListArray:
+        offsets = np.searchsorted(sorted_owners, np.arange(len(word_lists) + 1))
+        return pa.ListArray.from_arrays(offsets, values)
+
+    return (
+        documents.drop_columns("words")
+        .append_column("indices", per_list(entries >> 32, pa.array(entries % 2**32, pa.int32())))
+        .append_column("counts", per_list(entries >> 32, pa.array(counts, pa.int32())))
+        .append_column("rare", per_list(owners[~is_known], words.filter(~is_known)))
+    )
+
+
+def _append_rare_words(counted: DataFrame, tail: DataFrame, key: str, size: int) -> DataFrame:
+    """Rare words have greater numbers than any of the head, so appending keeps the order."""
+    entries = (
+        counted.select(key, F.explode("rare").alias("word"))
+        .join(tail, "word")
+        .repartition(key)
+        .groupBy(key, "idx")
+        .agg(F.count("*").cast("int").alias("val"))
+    )
+    rare = collect_entries(entries, key, size).toDF(key, "size", "rare_indices", "rare_counts")
+    appended = {
+        name: F.coalesce(F.concat(name, f"rare_{name}"), name) for name in ("indices", "counts")
+    }
+    return counted.join(rare, key, "left").withColumns(appended)

@@ -37,14 +37,14 @@ def occurrences(documents: DataFrame, stop_words: StopWords, keep: Sequence[str]
 
 
 def count_words(word_lists: DataFrame) -> DataFrame:
-    """Count every word of the ``words`` lists, most frequent first."""
+    """The ``counts`` of every ``word`` in the ``words`` lists."""
     # A plain explode would make Spark compute each list twice, once to filter out empty ones.
     counted = (
         word_lists.select(F.explode_outer("words").alias("word"))
         .groupBy("word")
         .agg(F.count("word").alias("counts"))
     )
-    return counted.where(F.col("counts") > 0).orderBy(F.desc("counts"), "word")
+    return counted.where(F.col("counts") > 0)
 
 
 def top_words(documents: DataFrame, stop_words: StopWords, by: str, places: int) -> DataFrame:

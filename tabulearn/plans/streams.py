@@ -87,7 +87,7 @@ def stream_flower_scoring(
 
     def train() -> TreeClassifier:
         examples = repeatable_layout(identified_flowers(read_flowers(spark, data_dir)), "flower_id")
-        return decision_tree(FLOWER_MEASURES).fit(examples.table)
+        return decision_tree(FLOWER_MEASURES).fit(examples)
 
     scoring = FlowerScoring(spark, state_dir or new_folder(spark, "flower-scoring"))
     flowers = read_arrivals(spark, data_dir, "flowers", FLOWERS_SCHEMA, files_per_batch)

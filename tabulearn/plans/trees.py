@@ -75,7 +75,7 @@ class Tuned(Trained):
 def train(spark: SparkSession, data_dir: str, *learners: trees.TreeLearner) -> list[Trained]:
     """Fit each learner on the training flowers."""
     examples = _split_flowers(spark, data_dir)
-    training = repeatable_layout(separate(examples).train.drop("split"), "flower_id").table
+    training = repeatable_layout(separate(examples).train.drop("split"), "flower_id")
     return run_concurrently(spark, lambda each: Trained(examples, each.fit(training)), learners)
 
 

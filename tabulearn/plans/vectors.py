@@ -3,13 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulearn.functions.sql import register_get_element
 from tabulearn.functions.user import row_function
-from tabulearn.functions.vectors import is_finite, sparse_to_list
+from tabulearn.functions.vectors import is_finite, list_to_ml_vector, sparse_to_list
 from tabulearn.operators import sparse, statistics
 from tabulearn.operators.examples import SPECIMEN_MEASURES, with_specimen_measures, zero_based
 from tabulearn.runtime import ship_with_tasks
@@ -74,7 +73,7 @@ def labeled_examples(spark: SparkSession, data_dir: str, as_vectors: bool = Fals
     """
     labelled = read_flowers(spark, data_dir).where("label IS NOT NULL AND features IS NOT NULL")
     dense = sparse_to_list(F.col("features"))
-    features = array_to_vector(dense) if as_vectors else dense
+    features = list_to_ml_vector(dense) if as_vectors else dense
     return zero_based(labelled).select("flower_id", "label", features.alias("features"))
 
 

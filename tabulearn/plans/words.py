@@ -54,7 +54,7 @@ def article_word_counts(
     """
     word_lists = remove_words(spark, data_dir, stop_word_file)
     word_lists.createOrReplaceTempView("article_words")
-    return words.count_words(word_lists)
+    return words.count_words(word_lists).orderBy(F.desc("counts"), "word")
 
 
 def top_words_sql(
