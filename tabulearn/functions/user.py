@@ -1,7 +1,7 @@
 """Running a user's own Python function on every row."""
 
 from collections.abc import Callable
-from itertools import repeat
+from itertools import islice, repeat
 from typing import Any
 
 import pyarrow as pa
@@ -53,9 +53,17 @@ def row_function(
 
 
 def _to_python(batch: pa.Array) -> list:
+    """Like ``to_pylist``, but it knows vectors and is many times faster on lists of numbers."""
+    kind = batch.type
+    if (pa.types.is_floating(kind) or pa.types.is_integer(kind)) and not batch.null_count:
+        return batch.to_numpy().tolist()
+    if pa.types.is_list(kind):
+        elements = iter(_to_python(batch.flatten()))
+        lengths = _to_python(batch.value_lengths().fill_null(-1))
+        return [None if length < 0 else list(islice(elements, length)) for length in lengths]
     values = batch.to_pylist()
-    if pa.types.is_struct(batch.type) and batch.type.names == _VECTOR.sqlType().names:
-        return [value and _VECTOR.deserialize(tuple(value.values())) for value in values]
+    if pa.types.is_struct(kind) and kind.names == _VECTOR.sqlType().names:
+        return [fields and _VECTOR.deserialize(tuple(fields.values())) for fields in values]
     return values
 
 

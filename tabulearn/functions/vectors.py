@@ -51,7 +51,8 @@ def sparse_to_list(sparse: Column) -> Column:
         sparse["vals"],
         lambda value, entry: F.concat(zeros_before(entry, F.get(indices, entry)), F.array(value)),
     )
-    return F.concat(F.flatten(runs), zeros_before(F.size(indices), sparse["size"]))
+    filled = F.concat(F.flatten(runs), zeros_before(F.size(indices), sparse["size"]))
+    return F.when(F.size(indices) == sparse["size"], sparse["vals"]).otherwise(filled)
 
 
 def list_to_sparse(values: Column) -> Column:
@@ -113,7 +114,9 @@ def norm(values: Column, p: float = 2.0) -> Column:
 def normalize(values: Column, p: float = 2.0) -> Column:
     """Scale a list to p-norm 1. A list of zeros stays as it is."""
     lengths = F.array_repeat(norm(values, p), F.size(values))
-    return F.zip_with(values, lengths, lambda v, length: F.when(length == 0, v).otherwise(v / length))
+    return F.zip_with(
+        values, lengths, lambda value, length: F.when(length == 0, value).otherwise(value / length)
+    )
 
 
 def _total(values: Column) -> Column:

@@ -42,8 +42,8 @@ def search_depth(
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
     depths = sorted(depths)
-    examples = with_random_parts(train.select(key, "label", *learner.features), key, folds, "fold", seed)
-    examples = repeatable_layout(examples, key)
+    examples = train.select(key, "label", *learner.features)
+    examples = repeatable_layout(with_random_parts(examples, key, folds, "fold", seed), key)
     deepest = learner.with_depth(depths[-1])
 
     def validate(fold: int) -> Sequence[float | None]:

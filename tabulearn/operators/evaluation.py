@@ -25,7 +25,9 @@ def match_flag(truth: Column, prediction: Column) -> Column:
     return F.when(is_known(truth) & is_known(prediction), (truth == prediction).cast("int"))
 
 
-def accuracy(predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def accuracy(
+    predictions: DataFrame, by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """``correct``, ``total`` and ``accuracy`` of the columns ``truth`` and ``prediction``."""
     rows = _rows(weight)
     correct = F.coalesce(F.sum(F.when(F.col("truth") == F.col("prediction"), rows)), F.lit(0))
@@ -42,7 +44,7 @@ def accuracy(predictions: DataFrame, by: Sequence[str] = (), weight: str | None
 
 
 def confusion(predictions: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Rows per ``truth`` and ``prediction``. On the diagonal the shares are recall and precision."""
+    """Rows per ``truth`` and ``prediction``. The diagonal's shares are recall and precision."""
     count = F.col("row_count")
     return _confusion_cells(predictions, by, weight).withColumns(
         {

@@ -87,12 +87,10 @@ class Standardizer(
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
         values = [F.when(is_finite(F.col(name)), F.col(name)) for name in self.getInputCols()]
+        # Floating-point error can leave a constant column with a tiny deviation instead of 0.
+        spreads = [F.when(F.min(value) < F.max(value), F.stddev_samp(value)) for value in values]
+        means, deviations = dataset.agg(F.array(*map(F.avg, values)), F.array(*spreads)).first()
         centre = self.getOrDefault(self.withMean)
-        means, deviations = dataset.agg(
-            F.array(*[F.avg(value) for value in values]),
-            # Rounding can leave a constant column with a tiny deviation instead of 0.
-            F.array(*[F.when(F.min(value) < F.max(value), F.stddev_samp(value)) for value in values]),
-        ).first()
         return StandardizerModel(
             inputCols=self.getInputCols(),
             outputCols=self.getOutputCols(),

@@ -97,7 +97,9 @@ def convergence(
     return local_table(points.sparkSession, rows, schema)
 
 
-def _fit(points: DataFrame, columns: Sequence[str], k: int, seed: int, max_iterations: int) -> Centres:
+def _fit(
+    points: DataFrame, columns: Sequence[str], k: int, seed: int, max_iterations: int
+) -> Centres:
     vectors = points.select(array_to_vector(F.array(*columns)).alias("vector"))
     model = fit_model(vectors, k, seed, max_iterations)
     return [centre.tolist() for centre in model.clusterCenters()]

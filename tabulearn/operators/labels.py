@@ -30,7 +30,7 @@ def fit_numbering(
     )
     if len(counted) > MAX_LABELS:
         raise ValueError(f"{label} has more than {MAX_LABELS} distinct values.")
-    counted.sort(key=lambda row: (-row.rows, np.format_float_positional(float(row.value), trim="0")))
+    counted.sort(key=lambda row: (-row.rows, np.format_float_positional(row.value, trim="0")))
     return StringIndexerModel.from_labels([row.text for row in counted], label, index)
 
 

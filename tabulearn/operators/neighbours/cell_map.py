@@ -19,6 +19,7 @@ from tabulearn.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 TILT = 1e-9
+MARGIN_PROBES_PER_CELL = 16
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class CellMap:
 
     @classmethod
     def fit(cls, sample: np.ndarray, cells: int, min_points: int) -> "CellMap":
-        """Make at least ``cells`` cells, unless one would get under ``min_points`` distinct points."""
+        """Make at least ``cells`` cells, as long as each gets ``min_points`` distinct points."""
         distinct, _ = distinct_points(sample)
         affordable = max(1, distinct.shape[1] // min_points)
         depth = min((cells - 1).bit_length(), affordable.bit_length() - 1)
@@ -45,14 +46,16 @@ class CellMap:
         That is the distance between neighbours in the sample, scaled to the table's density.
         """
         distinct, _ = distinct_points(sample)
-        found = nearest(distinct, distinct, 2)
-        to_other = found.queries != found.candidates
-        cells = self.splits.locate(_tilted(distinct))[found.queries[to_other]]
+        probes = distinct[:, :: max(1, distinct.shape[1] // (MARGIN_PROBES_PER_CELL * len(self)))]
+        found = nearest(distinct, probes, 2)
+        to_other = found.squared_distances > 0
+        cells = self.splits.locate(_tilted(probes))[found.queries[to_other]]
         typical = pd.Series(found.squared_distances[to_other]).groupby(cells).median()
         scale = (k * sampled_share) ** (2 / len(sample))
         return replace(self, margins=typical.reindex(range(len(self)), fill_value=0).values * scale)
 
     def cells_of(self, is_query: pa.Array, *axes: pa.Array) -> pa.Array:
+        """Per row, the list of its cells; the home cell comes first."""
         points = _tilted(as_points(list(axes)))
         home = self.splits.locate(points)
         pairs = [(np.arange(len(home)), home)]

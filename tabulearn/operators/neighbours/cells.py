@@ -1,7 +1,7 @@
 """Bringing queries and candidates that lie close together into the same task."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,11 +12,13 @@ from pyspark.sql.types import StructType
 
 from tabulearn.functions.draws import random_fraction
 from tabulearn.operators.neighbours.cell_map import CellMap
-from tabulearn.operators.neighbours.tasks import Router, Search, as_points
+from tabulearn.operators.neighbours.tasks import Points, Router, Search
 from tabulearn.runtime import materialize
 
-SAMPLE_PER_CELL = 32
-MIN_SAMPLE = 2048
+MIN_SAMPLE = 1024
+MIN_SAMPLE_PER_CELL = 32
+# Allows for repeated points, and for the cell count being raised to a power of two.
+OVERSAMPLING = 4
 # Bounds the sample, hence the number of cells and everything that is kept per cell.
 MAX_SAMPLE_VALUES = 2**24
 MAX_LANDMARKS = 65_536
@@ -60,15 +62,15 @@ class Cells:
         task: Callable[[pa.Table, pa.Table], pa.Table],
         added: StructType,
     ) -> DataFrame:
-        """Run ``task(queries, candidates)`` per cell; it returns the queries with columns ``added``.
+        """Run ``task(queries, candidates)`` per cell; it returns the queries plus ``added``.
 
-        A crowded side of a cell is cut into slices, and each pair of slices is a task of its own.
-        A query then gives one row per ``candidate_slice``.
+        A crowded side of a cell is cut into slices. Each pair of a query slice and a candidate
+        slice is a *tile* with a task of its own, so a query gives one row per ``candidate_slice``.
         """
         query_slices, candidate_slices = self._slices(query_rows), self.candidate_slices
         *first_tiles, tile_count = np.cumsum([0, *(query_slices * candidate_slices)])
-        across, down = _of_cell(candidate_slices), _of_cell(query_slices)
-        tile = _of_cell(first_tiles) + F.col("query_slice") * across + F.col("candidate_slice")
+        tile_in_cell = F.col("query_slice") * _of_cell(candidate_slices) + F.col("candidate_slice")
+        tile = _of_cell(first_tiles) + tile_in_cell
 
         def tiled(rows: DataFrame, query_slice: Column, candidate_slice: Column) -> DataFrame:
             sliced = rows.select(
@@ -79,14 +81,8 @@ class Cells:
             placed = sliced.select(tile.alias("tile"), "candidate_slice", *aliased)
             return placed.repartitionById(max(1, int(tile_count)), "tile")
 
-        def own(slices: Column) -> Column:
-            return F.pmod(F.xxhash64("id"), slices).cast("int")
-
-        def every(slices: Column) -> Column:
-            return F.explode(F.when(slices > 0, F.sequence(F.lit(0), slices - 1)))
-
-        asking = tiled(queries, own(down), every(across))
-        offered = tiled(self.candidates, every(down), own(across))
+        asking = tiled(queries, _own_slice(query_slices), _every_slice(candidate_slices))
+        offered = tiled(self.candidates, _every_slice(query_slices), _own_slice(candidate_slices))
         schema = StructType([*asking.schema, *added]).toNullable()
         return (
             asking.groupBy("tile")
@@ -105,19 +101,16 @@ def divide(
 
     With ``overlap``, a candidate near a border is put into the cells on both sides.
     """
-    count = candidates.count()
-    max_sample = MAX_SAMPLE_VALUES // len(search.axes)
-    wanted_cells = max(sizing.min_cells, math.ceil(count / sizing.rows_per_cell))
-    points_per_cell = max(SAMPLE_PER_CELL, 2 * search.k)
-    sample_rows = min(max(MIN_SAMPLE, 4 * wanted_cells * points_per_cell), max_sample)
-    sampled_share = min(1.0, sample_rows / max(count, 1))
-    draw = random_fraction("id", 0, "cells")
-    sampled = candidates.where(draw < sampled_share).orderBy(draw).limit(sample_rows).toArrow()
-    sample = as_points(sampled.select(search.axes).columns)
+    row_count = candidates.count()
+    wanted_cells = max(sizing.min_cells, math.ceil(row_count / sizing.rows_per_cell))
+    min_points = max(MIN_SAMPLE_PER_CELL, 2 * search.k)
+    wanted_sample = max(MIN_SAMPLE, OVERSAMPLING * min_points * wanted_cells)
+    sample = _draw_sample(candidates, row_count, wanted_sample, search.axes)
 
-    cell_map = CellMap.fit(sample, wanted_cells, points_per_cell)
+    cell_map = CellMap.fit(sample.coordinates, wanted_cells, min_points)
     if overlap:
-        cell_map = cell_map.with_margins(sample, sampled_share, search.k)
+        sampled_share = len(sample.groups) / max(row_count, 1)
+        cell_map = cell_map.with_margins(sample.coordinates, sampled_share, search.k)
     cells_of = F.arrow_udf(lambda *columns: cell_map.cells_of(*columns), "array<int>")
     placed = materialize(
         queries.withColumn("is_query", F.lit(True))
@@ -136,8 +129,7 @@ def divide(
         upper=np.stack([per_cell(f"greatest_{axis}", np.nan) for axis in search.axes]),
         least_group=per_cell("least_group", 0),
         greatest_group=per_cell("greatest_group", 0),
-        landmarks=sample[:, :MAX_LANDMARKS],
-        landmark_groups=sampled["group"].to_numpy()[:MAX_LANDMARKS],
+        landmarks=sample[:MAX_LANDMARKS],
     )
     return Cells(
         search,
@@ -150,6 +142,14 @@ def divide(
     )
 
 
+def _draw_sample(candidates: DataFrame, row_count: int, wanted: int, axes: list[str]) -> Points:
+    """A repeatable sample in random order, never of more than ``MAX_SAMPLE_VALUES`` numbers."""
+    rows = min(wanted, MAX_SAMPLE_VALUES // len(axes))
+    draw = random_fraction("id", 0, "cells")
+    drawn = candidates.where(draw < rows / max(row_count, 1)).orderBy(draw).limit(rows)
+    return Points.of(drawn.select("group", *axes).toArrow(), axes)
+
+
 def _first_copies(candidates: DataFrame, search: Search) -> DataFrame:
     """Of the candidates at one point, only the k with the smallest ids can be anyone's neighbours.
 
@@ -167,8 +167,9 @@ def _measure(placed: DataFrame, axes: list[str]) -> pa.Table:
         for name in (*axes, "group")
         for prefix, extreme in (("least", F.min), ("greatest", F.max))
     ]
-    counts = F.count_if("is_query").alias("query_rows"), F.count_if(is_candidate).alias("candidate_rows")
-    return placed.groupBy("cell").agg(*counts, *ranges).toArrow()
+    query_rows = F.count_if("is_query").alias("query_rows")
+    candidate_rows = F.count_if(is_candidate).alias("candidate_rows")
+    return placed.groupBy("cell").agg(query_rows, candidate_rows, *ranges).toArrow()
 
 
 def _per_cell(figures: pa.Table, name: str, cells: int, default: float) -> np.ndarray:
@@ -177,7 +178,18 @@ def _per_cell(figures: pa.Table, name: str, cells: int, default: float) -> np.nd
     return values
 
 
-def _of_cell(values: np.ndarray) -> Column:
+def _own_slice(slices: np.ndarray) -> Column:
+    return F.pmod(F.xxhash64("id"), _of_cell(slices)).cast("int")
+
+
+def _every_slice(slices: np.ndarray) -> Column:
+    """Repeats a row for each slice of the other side, and drops it if that side is empty."""
+    count = _of_cell(slices)
+    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
+
+
+def _of_cell(values: Sequence[int]) -> Column:
+    """Look up the row's cell in a list with one number per cell."""
     # One string literal, which Spark folds into an array, is far cheaper to send than many numbers.
     listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
     return listed[F.col("cell")]

@@ -14,6 +14,8 @@ from tabulearn.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 MIN_LEAF_POINTS = 16
+# A query's first bound comes from the block of leaves under its ancestor this many levels up.
+HOME_BLOCK_LEVELS = 2
 # A node's split axis is chosen from about this many of its points.
 AXIS_SAMPLE = 64
 # Searches work on about this many (query, node) pairs at a time.
@@ -50,6 +52,13 @@ class Matches(NamedTuple):
     candidates: np.ndarray
     squared_distances: np.ndarray
 
+    @classmethod
+    def joined(cls, pieces: list["Matches"]) -> "Matches":
+        return cls(*map(np.concatenate, zip(*pieces, strict=True)))
+
+
+NO_MATCHES = Matches(np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+
 
 def split_evenly(points: np.ndarray, depth: int) -> tuple[Splits, np.ndarray]:
     """Halve the points ``depth`` times, each time across the widest axis.
@@ -83,7 +92,8 @@ def boxes_in_reach(
     """
     levels = [(lower, upper)]
     while lower.shape[1] > 1:
-        lower, upper = np.fmin(lower[:, ::2], lower[:, 1::2]), np.fmax(upper[:, ::2], upper[:, 1::2])
+        lower = np.fmin(lower[:, ::2], lower[:, 1::2])
+        upper = np.fmax(upper[:, ::2], upper[:, 1::2])
         levels.append((lower, upper))
 
     points = np.ascontiguousarray(points)
@@ -114,7 +124,7 @@ def nearest(
     Equal queries are searched once.
     """
     if not candidates.size or not queries.size:
-        return Matches(np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        return NO_MATCHES
     asked = np.vstack([queries, np.broadcast_to(reach, queries.shape[1])])
     distinct, copy_of = distinct_points(asked)
     found = _search(candidates, distinct[:-1], k, distinct[-1])
@@ -145,7 +155,7 @@ def _search(candidates: np.ndarray, queries: np.ndarray, k: int, reach: np.ndarr
     splits, slots = split_evenly(candidates, depth)
     stored = np.where(slots < count, candidates.take(slots, axis=1, mode="wrap"), np.nan)
 
-    merged_levels = min(depth, 2)
+    merged_levels = min(depth, HOME_BLOCK_LEVELS)
     blocks = stored.reshape(len(stored), len(slots) >> merged_levels, -1)
     home = splits.locate(queries) >> merged_levels
     reach = np.fmin(reach, _kth_distances(blocks, home, queries, k))
@@ -153,25 +163,33 @@ def _search(candidates: np.ndarray, queries: np.ndarray, k: int, reach: np.ndarr
     pieces = []
     lower, upper = np.fmin.reduce(stored, axis=2), np.fmax.reduce(stored, axis=2)
     for rows, leaves in boxes_in_reach(lower, upper, queries, reach):
-        squared = _squared_distances(stored.take(leaves, axis=1), queries.take(rows[:, None], axis=1))
+        squared = _distances_in_blocks(stored, leaves, queries, rows)
         pair, place = np.nonzero(squared <= reach[rows, None])
         rows, found, squared = rows[pair], slots[leaves[pair], place], squared[pair, place]
         order = np.lexsort((found, squared, rows))
         best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        pieces.append((rows[best], found[best], squared[best]))
-    return Matches(*map(np.concatenate, zip(*pieces, strict=True)))
+        pieces.append(Matches(rows[best], found[best], squared[best]))
+    return Matches.joined(pieces)
 
 
 def _kth_distances(blocks: np.ndarray, home: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """The k-th least squared distance within each query's home block; NaN if it has too few."""
     distances = np.full(len(home), np.nan)
     if blocks.shape[2] >= k:
-        for rows in np.array_split(np.arange(len(home)), 1 + 4 * len(home) // PAIRS_PER_STEP):
-            squared = _squared_distances(blocks.take(home[rows], axis=1), queries.take(rows[:, None], axis=1))
+        steps = 1 + (len(home) << HOME_BLOCK_LEVELS) // PAIRS_PER_STEP
+        for rows in np.array_split(np.arange(len(home)), steps):
+            squared = _distances_in_blocks(blocks, home[rows], queries, rows)
             distances[rows] = np.partition(squared, k - 1, axis=1)[:, k - 1]
     return distances
 
 
+def _distances_in_blocks(
+    blocks: np.ndarray, numbers: np.ndarray, queries: np.ndarray, rows: np.ndarray
+) -> np.ndarray:
+    """For each pair of a block number and a query row, the squared distances to all its points."""
+    return _squared_distances(blocks.take(numbers, axis=1), queries.take(rows[:, None], axis=1))
+
+
 def _squared_distances(scratch: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Overwrites ``scratch``. Axes are always added in the same order, so that rounding never
     makes a box seem further away than a point inside it."""

@@ -1,11 +1,14 @@
-"""What one task does with its rows, which arrive as Arrow tables with one column per axis."""
+"""What one task does with its rows, which arrive as Arrow tables with one column per axis.
+
+A query's *reach* is a squared distance within which its k nearest candidates are known to lie.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tabulearn.operators.neighbours.kdtree import Matches, boxes_in_reach, nearest
+from tabulearn.operators.neighbours.kdtree import NO_MATCHES, Matches, boxes_in_reach, nearest
 from tabulearn.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,11 +25,26 @@ def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
 
 def cell_lists(pairs: list[tuple[np.ndarray, np.ndarray]], count: int) -> pa.ListArray:
     """Turn pieces of (row, cell) pairs into one list of cells for each of ``count`` rows."""
-    rows, cells = map(np.concatenate, zip(*pairs, strict=True))
+    rows, cells = np.hstack([np.zeros((2, 0), int), *pairs])
     order = np.argsort(rows, kind="stable")
     return as_lists(rows[order], pa.array(cells[order], pa.int32()), count)
 
 
+@dataclass(frozen=True)
+class Points:
+    """Coordinates of shape (axes, rows), and each row's fold or shard."""
+
+    coordinates: np.ndarray
+    groups: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table, axes: list[str]) -> "Points":
+        return cls(as_points(rows.select(axes).columns), rows["group"].to_numpy())
+
+    def __getitem__(self, rows: np.ndarray | slice) -> "Points":
+        return Points(self.coordinates[:, rows], self.groups[rows])
+
+
 @dataclass(frozen=True)
 class Search:
     """The k nearest candidates of the query's own ``group`` or, if ``across``, of any other."""
@@ -35,55 +53,43 @@ class Search:
     k: int
     across: bool
 
-    def among(
-        self,
-        candidates: np.ndarray,
-        candidate_groups: np.ndarray,
-        queries: np.ndarray,
-        query_groups: np.ndarray,
-        reach: np.ndarray,
-    ) -> Matches:
-        pieces = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
-        for group in np.unique(query_groups):
-            asking = np.flatnonzero(query_groups == group)
-            eligible = np.flatnonzero((candidate_groups == group) != self.across)
-            found = nearest(candidates[:, eligible], queries[:, asking], self.k, reach[asking])
-            pieces.append((asking[found.queries], eligible[found.candidates], found[2]))
-        columns = [np.concatenate(column) for column in zip(*pieces, strict=True)]
-        order = np.argsort(columns[0], kind="stable")
-        return Matches(*(column[order] for column in columns))
-
-    def narrowed(self, reach: np.ndarray, found: Matches) -> np.ndarray:
-        """The squared distance of each query's k-th match, or its old reach if it has fewer."""
-        is_last = np.arange(len(found.queries)) - found.queries.searchsorted(found.queries)
-        is_last = is_last == self.k - 1
-        reach = reach.copy()
-        reach[found.queries[is_last]] = found.squared_distances[is_last]
-        return reach
-
     def run(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Add ``neighbours`` to the queries, and narrow their ``reach``."""
         candidates = candidates.sort_by("id")
         reach = queries["reach"].to_numpy()
-        found = self.among(
-            as_points(candidates.select(self.axes).columns),
-            candidates["group"].to_numpy(),
-            as_points(queries.select(self.axes).columns),
-            queries["group"].to_numpy(),
-            reach,
-        )
+        found = self.match(Points.of(queries, self.axes), Points.of(candidates, self.axes), reach)
         ids, labels = (
             candidates[name].take(found.candidates).combine_chunks() for name in ("id", "label")
         )
         neighbours = pa.StructArray.from_arrays(
             [found.squared_distances, ids, labels], ["squared_distance", "id", "label"]
         )
-        return (
-            queries.drop_columns("reach")
-            .append_column("reach", pa.array(self.narrowed(reach, found)))
-            .append_column("neighbours", as_lists(found.queries, neighbours, queries.num_rows))
+        return _with_reach(queries, self.narrow(reach, found)).append_column(
+            "neighbours", as_lists(found.queries, neighbours, queries.num_rows)
         )
 
+    def match(self, queries: Points, candidates: Points, reach: np.ndarray) -> Matches:
+        """Search each group of queries among just the candidates that it may be paired with."""
+        pieces = [NO_MATCHES]
+        for group in np.unique(queries.groups):
+            asking = np.flatnonzero(queries.groups == group)
+            eligible = np.flatnonzero((candidates.groups == group) != self.across)
+            rows, found, squared = nearest(
+                candidates[eligible].coordinates, queries[asking].coordinates, self.k, reach[asking]
+            )
+            pieces.append(Matches(asking[rows], eligible[found], squared))
+        together = Matches.joined(pieces)
+        order = np.argsort(together.queries, kind="stable")
+        return Matches(*(column[order] for column in together))
+
+    def narrow(self, reach: np.ndarray, found: Matches) -> np.ndarray:
+        """The squared distance of each query's k-th match, or its old reach if it has fewer."""
+        places = np.arange(len(found.queries)) - np.searchsorted(found.queries, found.queries)
+        is_kth = places == self.k - 1
+        narrowed = reach.copy()
+        narrowed[found.queries[is_kth]] = found.squared_distances[is_kth]
+        return narrowed
+
 
 @dataclass(frozen=True)
 class Router:
@@ -98,35 +104,36 @@ class Router:
     upper: np.ndarray
     least_group: np.ndarray
     greatest_group: np.ndarray
-    landmarks: np.ndarray
-    landmark_groups: np.ndarray
+    landmarks: Points
 
     def run(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Search the home cell, and list the ``other_cells`` that may hold nearer candidates."""
         searched = self.search.run(queries, candidates)
-        points = as_points(searched.select(self.search.axes).columns)
-        home, groups = searched["cell"].to_numpy(), searched["group"].to_numpy()
-        reach = searched["reach"].to_numpy().copy()
-
-        lost = np.flatnonzero(np.isinf(reach))
-        landmarks = self.landmarks, self.landmark_groups
-        found = self.search.among(*landmarks, points[:, lost], groups[lost], reach[lost])
-        reach[lost] = self.search.narrowed(reach[lost], found)
-
-        pairs = [(np.zeros(0, int), np.zeros(0, int))]
-        for group in np.unique(groups):
-            asking = np.flatnonzero(groups == group)
-            for rows, cells in boxes_in_reach(*self._boxes(group), points[:, asking], reach[asking]):
+        points = Points.of(searched, self.search.axes)
+        home, reach = searched["cell"].to_numpy(), searched["reach"].to_numpy().copy()
+
+        unbounded = np.isinf(reach)
+        found = self.search.match(points[unbounded], self.landmarks, reach[unbounded])
+        reach[unbounded] = self.search.narrow(reach[unbounded], found)
+
+        visits = []
+        for group in np.unique(points.groups):
+            asking = np.flatnonzero(points.groups == group)
+            boxes = self._boxes_for(group)
+            for rows, cells in boxes_in_reach(*boxes, points[asking].coordinates, reach[asking]):
                 away = cells != home[asking[rows]]
-                pairs.append((asking[rows[away]], cells[away]))
-        return searched.set_column(
-            searched.column_names.index("reach"), "reach", pa.array(reach)
-        ).append_column("other_cells", cell_lists(pairs, searched.num_rows))
+                visits.append((asking[rows[away]], cells[away]))
+        other_cells = cell_lists(visits, searched.num_rows)
+        return _with_reach(searched, reach).append_column("other_cells", other_cells)
 
-    def _boxes(self, group: int) -> tuple[np.ndarray, np.ndarray]:
+    def _boxes_for(self, group: int) -> tuple[np.ndarray, np.ndarray]:
         """The boxes of the cells that may hold candidates for a query of this group."""
         if self.search.across:
             useful = (self.least_group != group) | (self.greatest_group != group)
         else:
             useful = (self.least_group <= group) & (group <= self.greatest_group)
         return np.where(useful, self.lower, np.nan), np.where(useful, self.upper, np.nan)
+
+
+def _with_reach(queries: pa.Table, reach: np.ndarray) -> pa.Table:
+    return queries.set_column(queries.column_names.index("reach"), "reach", pa.array(reach))

@@ -45,6 +45,7 @@ def accuracy_by_k(
 
     The k nearest are the start of any longer list. Queries with the same label and the same
     sequence of neighbour labels are counted first, so each such pattern is voted on only once.
+    ``is_best`` marks the first k with the most right predictions.
     """
     patterns = found.groupBy(
         *by, F.col(label).alias("truth"), F.col("neighbours.label").alias("labels")
@@ -55,11 +56,15 @@ def accuracy_by_k(
         is_right = majority(F.slice("labels", 1, k))["label"] == F.col("truth")
         correct = F.coalesce(F.sum(F.when(is_right, F.col("count"))), F.lit(0))
         lines.append(F.struct(F.lit(k).alias("k"), correct.alias("correct"), total.alias("total")))
+    best_line = F.array_position("lines.correct", F.array_max("lines.correct")).cast("int")
+    best_k = F.element_at("lines.k", best_line)
     return (
         patterns.groupBy(*by)
         .agg(F.array(*lines).alias("lines"))
-        .select(*by, F.inline("lines"))
+        .select(*by, F.inline("lines"), best_k.alias("best_k"))
         .withColumn("accuracy", F.try_divide("correct", "total"))
+        .withColumn("is_best", F.col("k") == F.col("best_k"))
+        .drop("best_k")
     )
 
 

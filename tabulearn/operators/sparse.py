@@ -43,7 +43,7 @@ def collect_entries(positions: DataFrame, key: str, size: int) -> DataFrame:
 def dot_products(
     entries: DataFrame, key: str, size: int, max_broadcast_size: int = MAX_BROADCAST_SIZE
 ) -> DataFrame:
-    """Per vector of loose entries: ``self_dot``, ``norm`` and the dot product with the sum of all."""
+    """Each vector's ``self_dot``, its ``norm``, and its ``total_dot`` with the sum of all."""
     skipped = -1
     positions = sum_entries(entries, key, size).fillna({"idx": skipped, "val": 0.0})
     # Summed straight from the entries, the totals need no shuffle by vector.

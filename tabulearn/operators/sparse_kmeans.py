@@ -45,8 +45,8 @@ def cluster(
     partitions = partition_count(vectors, VECTORS_PER_PARTITION)
     if size * k <= max_broadcast_weights and size * partitions <= MAX_SUMMED_WEIGHTS:
         sparse = sparse_vector(F.lit(size), F.col("indices"), F.col("vals"))
-        converted = vectors.withColumn("vector", sparse_to_ml_vector(sparse)).drop("indices", "vals")
-        laid_out = repeatable_layout(converted, key, partitions)
+        converted = vectors.withColumn("vector", sparse_to_ml_vector(sparse))
+        laid_out = repeatable_layout(converted.drop("indices", "vals"), key, partitions)
         return _with_dense_centres(laid_out, size, k, seed, max_iterations)
     laid_out = repeatable_layout(vectors, key, partitions)
     return _with_centre_table(laid_out, key, k, seed, max_iterations, max_broadcast_weights // k)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from tabulearn.runtime import materialize
 
-MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 1_000_000
+ROWS_PER_PARTITION = 500_000
+# A smaller table is still spread over this many partitions, as long as each is worth a task.
+SMALL_TABLE_PARTITIONS = 8
+MIN_ROWS_PER_PARTITION = 5000
 
 
 class NoTrainingRows(ValueError):
@@ -22,7 +24,8 @@ def partition_count(examples: DataFrame, rows_per_partition: int = ROWS_PER_PART
     row_count = examples.count()
     if not row_count:
         raise NoTrainingRows
-    return max(MIN_PARTITIONS, math.ceil(row_count / rows_per_partition))
+    if_small = min(SMALL_TABLE_PARTITIONS, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
+    return max(if_small, math.ceil(row_count / rows_per_partition))
 
 
 def repeatable_layout(examples: DataFrame, key: str, partitions: int | None = None) -> DataFrame:

@@ -77,7 +77,7 @@ class TreeNodes:
 
 
 def read_nodes(spark: SparkSession, model: MLWritable) -> TreeNodes:
-    """Read the nodes of a model on continuous features. PySpark only shows them in its saved form."""
+    """Read the nodes of a model on continuous features, which PySpark shows only once saved."""
     folder = new_folder(spark, "trees")
     model.save(folder)
     stored = spark.read.parquet(f"{folder}/data")

@@ -75,7 +75,7 @@ class TreeLearner:
         return replace(self, estimator=self.estimator.copy({self.estimator.maxDepth: max_depth}))
 
     def fit(self, train: DataFrame) -> TreeClassifier:
-        """Fit the numbering and the trees. For a repeatable fit, use ``repeatable_layout`` first."""
+        """Fit the numbering and the trees; repeatably, if ``train`` is a ``repeatable_layout``."""
         numbering = fit_numbering(train)
         if not numbering.labels:
             raise NoTrainingRows

@@ -73,7 +73,7 @@ def _head(vocabulary: DataFrame, max_bytes: int) -> pa.Array:
 
 
 def _count_known(documents: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
-    """Replace ``words`` by their rising positions in ``known``, their counts, and the other words."""
+    """Replace ``words`` by their rising positions in ``known``, their counts, and the rest."""
     word_lists = documents["words"]
     words = word_lists.flatten()
     owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().fill_null(0))

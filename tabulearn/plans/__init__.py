@@ -1 +1,5 @@
-"""Complete jobs. Each takes a session and a data folder, and returns its result as a DataFrame."""
+"""Complete jobs. Each takes a session and a data folder, and returns its result as a DataFrame.
+
+A job that makes more than its result, such as a fitted model, takes an ``artifact_dir`` to store it
+in. Its docstring names the folders that it writes there.
+"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import kmeans
 from tabulearn.operators.examples import SEPAL_MEASURES, sepal_points, zero_based
 from tabulearn.plans.features import SEPAL_POINTS_SQL
@@ -15,10 +16,20 @@ ITERATION_LIMITS = (0, 2, 4, 7, 10, 20)
 
 
 def kmeans_clusters(
-    spark: SparkSession, data_dir: str, k: int = 3, seed: int = 5, max_iterations: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 3,
+    seed: int = 5,
+    max_iterations: int = 20,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """Fit k-means, and give each flower its class, its cluster and that cluster's centre."""
+    """Fit k-means, and give each flower its class, its cluster and that cluster's centre.
+
+    Artifact: the ``centres``, which ``kmeans_assign`` can apply to other flowers.
+    """
     clustered = _fit_and_assign(spark, data_dir, k, seed, max_iterations)
+    if artifact_dir:
+        store_artifacts(artifact_dir, centres=_centre_table(clustered))
     return zero_based(clustered).select("flower_id", "label", "cluster", *_centre_columns())
 
 
@@ -26,10 +37,7 @@ def kmeans_centres(
     spark: SparkSession, data_dir: str, k: int = 3, seed: int = 5, max_iterations: int = 20
 ) -> DataFrame:
     """Fit k-means, and report each centre with the number and the cost of its members."""
-    clustered = _fit_and_assign(spark, data_dir, k, seed, max_iterations)
-    return clustered.groupBy("cluster", *_centre_columns()).agg(
-        F.count("*").alias("members"), F.sum("squared_distance").alias("cost")
-    )
+    return _centre_table(_fit_and_assign(spark, data_dir, k, seed, max_iterations))
 
 
 def kmeans_assign(
@@ -62,6 +70,12 @@ def _fit_and_assign(
     return assigned.withColumn("centre", F.lit(centres)[F.col("cluster")])
 
 
+def _centre_table(clustered: DataFrame) -> DataFrame:
+    return clustered.groupBy("cluster", *_centre_columns()).agg(
+        F.count("*").alias("members"), F.sum("squared_distance").alias("cost")
+    )
+
+
 def _centre_columns() -> list[Column]:
     return [F.col("centre")[0].alias("centre_length"), F.col("centre")[1].alias("centre_width")]
 

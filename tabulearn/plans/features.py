@@ -6,6 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.functions.vectors import norm, normalize
 from tabulearn.operators.examples import (
     FLOWER_MEASURES,
@@ -50,9 +51,10 @@ def one_hot_chain() -> Pipeline:
 
 
 def scaled_one_hot_chain() -> Pipeline:
-    """Standardise both sepal measures, and assemble them and their buckets' indicators."""
+    """From raw flowers, assemble both sepal measures, standardised, and their bucket indicators."""
     return Pipeline(
         stages=[
+            ComponentExtractor(outputCols=SEPAL_MEASURES),
             Standardizer(inputCols=SEPAL_MEASURES, outputCols=SEPAL_SCALED),
             bucketizer(SEPAL_SCALED, SEPAL_BUCKETS),
             one_hot_encoder(SEPAL_BUCKETS, SEPAL_INDICATORS),
@@ -78,10 +80,17 @@ def approx_feature_bins(spark: SparkSession, data_dir: str, bins: int = 10) -> D
     return quantile_cuts(measured_flowers(read_flowers(spark, data_dir)), FLOWER_MEASURES, bins)
 
 
-def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise the sepal measures to mean 0 and standard deviation 1."""
+def standard_scale(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
+    """Standardise the sepal measures to mean 0 and standard deviation 1.
+
+    Artifact: the fitted ``scaler``, a ``StandardizerModel``.
+    """
     points = sepal_points(read_flowers(spark, data_dir))
     scaler = Standardizer(inputCols=SEPAL_MEASURES, outputCols=SEPAL_SCALED).fit(points)
+    if artifact_dir:
+        store_artifacts(artifact_dir, scaler=scaler)
     return scaler.transform(points).select("flower_id", *SEPAL_SCALED)
 
 
@@ -100,7 +109,8 @@ def normalize_rows(spark: SparkSession, data_dir: str, p: float = 2.0) -> DataFr
 
 def bucket_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut both sepal measures into four buckets; infinite values fall into the outer ones."""
-    measured = ComponentExtractor(outputCols=SEPAL_MEASURES).transform(read_flowers(spark, data_dir))
+    flowers = read_flowers(spark, data_dir)
+    measured = ComponentExtractor(outputCols=SEPAL_MEASURES).transform(flowers)
     bucketed = bucket_chain().transform(measured.dropna(subset=SEPAL_MEASURES))
     buckets = [F.col(name).cast("int") for name in SEPAL_BUCKETS]
     return _with_feature_list(bucketed).select("flower_id", *buckets, "features")
@@ -113,10 +123,17 @@ def one_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_feature_list(encoded).select("flower_id", "features")
 
 
-def fit_then_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit scaling, bucketing and encoding on the labelled flowers, and apply it to the others."""
+def fit_then_apply_features(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
+    """Fit scaling, bucketing and encoding on the labelled flowers, and apply it to the others.
+
+    Artifact: the fitted ``chain``, a ``PipelineModel``.
+    """
     points = sepal_points(read_flowers(spark, data_dir))
     chain = scaled_one_hot_chain().fit(points.where(F.col("label").isNotNull()))
+    if artifact_dir:
+        store_artifacts(artifact_dir, chain=chain)
     encoded = chain.transform(points.where(F.col("label").isNull()))
     return _with_feature_list(encoded).select("flower_id", *SEPAL_SCALED, "features")
 
@@ -129,10 +146,16 @@ def polynomial_expand(spark: SparkSession, data_dir: str, degree: int = 2) -> Da
     return expanded.select("flower_id", vector_to_array(F.col("expanded")).alias("poly_features"))
 
 
-def index_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the labels by frequency, with the ordered label list as column metadata."""
+def index_labels(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
+    """Number the labels by frequency, with the ordered label list as column metadata.
+
+    Artifact: the fitted ``numbering``, a ``StringIndexerModel``.
+    """
     labels = read_flowers(spark, data_dir).select("flower_id", "label")
-    return apply_numbering(fit_numbering(labels), labels)
+    numbering = fit_numbering(labels)
+    if artifact_dir:
+        store_artifacts(artifact_dir, numbering=numbering)
+    return apply_numbering(numbering, labels)
 
 
 def _with_feature_list(encoded: DataFrame) -> DataFrame:

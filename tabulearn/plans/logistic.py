@@ -1,8 +1,11 @@
 """Jobs that tell the first two species apart by logistic regression on the sepal buckets.
 
 All of them use the same flowers and the same held-out quarter, so their results can be compared.
+The artifacts of a single model are the fitted ``chain``, a ``PipelineModel`` that scores raw rows,
+and a ``report`` of its coefficients and test metrics.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -11,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import evaluation, logistic
 from tabulearn.operators.examples import SEPAL_MEASURES, SPECIES, sepal_points, zero_based
 from tabulearn.operators.features import ComponentExtractor, bucketizer
@@ -23,6 +27,8 @@ TEST_SHARE = 0.25
 SPLIT_SEED = 0
 VARIANTS = {"bucketed": {}, "one_hot": {"one_hot": True}, "no_intercept": {"intercept": False}}
 
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogisticModels:
@@ -43,7 +49,7 @@ class LogisticModels:
         )
 
     def report(self) -> DataFrame:
-        """Each variant's coefficients, and its accuracy, ROC area and weighted F1 on the test set."""
+        """Each variant's coefficients, and its test accuracy, ROC area and weighted F1."""
         coefficients = local_table(
             self.examples.sparkSession,
             [(name, *logistic.coefficients(chain)) for name, chain in self.chains.items()],
@@ -90,19 +96,25 @@ def fit_logistic_models(
     return LogisticModels(examples, dict(zip(variants, chains, strict=True)))
 
 
-def logistic_bucketed(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_bucketed(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
     """Fit an intercept and one weight per bucket number, and score every flower."""
-    return fit_logistic_models(spark, data_dir, ["bucketed"]).predictions("bucketed")
+    return _fit_and_score(spark, data_dir, "bucketed", artifact_dir)
 
 
-def logistic_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_one_hot(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
     """Fit an intercept and one weight per bucket indicator, and score every flower."""
-    return fit_logistic_models(spark, data_dir, ["one_hot"]).predictions("one_hot")
+    return _fit_and_score(spark, data_dir, "one_hot", artifact_dir)
 
 
-def logistic_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+def logistic_no_intercept(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
     """Fit one weight per bucket number and no intercept, and score every flower."""
-    return fit_logistic_models(spark, data_dir, ["no_intercept"]).predictions("no_intercept")
+    return _fit_and_score(spark, data_dir, "no_intercept", artifact_dir)
 
 
 def logistic_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +128,17 @@ def logistic_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.report()
 
 
+def _fit_and_score(
+    spark: SparkSession, data_dir: str, variant: str, artifact_dir: str | None
+) -> DataFrame:
+    models = fit_logistic_models(spark, data_dir, [variant])
+    chain = models.chains[variant]
+    _LOG.info("Fitted %s: intercept %s, weights %s", variant, *logistic.coefficients(chain))
+    if artifact_dir:
+        store_artifacts(artifact_dir, chain=chain, report=models.report())
+    return models.predictions(variant)
+
+
 def _bucketing() -> PipelineModel:
     return PipelineModel(
         [ComponentExtractor(outputCols=SEPAL_MEASURES), bucketizer(SEPAL_MEASURES, SEPAL_BUCKETS)]

@@ -8,6 +8,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import evaluation
 from tabulearn.operators.examples import (
     FLOWER_MEASURES,
@@ -41,8 +42,8 @@ _SPECIMENS = {"key": "specimen_id", "features": SPECIMEN_MEASURES, "label": "tar
 def knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the exact k nearest identified specimens for every unidentified one."""
     specimens = measured_specimens(read_specimens(spark, data_dir))
-    is_query = F.col("target").isNull()
-    found = nearest_neighbours(specimens.where(is_query), specimens.where(~is_query), k, **_SPECIMENS)
+    queries, candidates = specimens.where("target IS NULL"), specimens.where("target IS NOT NULL")
+    found = nearest_neighbours(queries, candidates, k, **_SPECIMENS)
     return as_pairs(found, "specimen_id").withColumnRenamed("neighbour_label", "neighbour_target")
 
 
@@ -54,14 +55,24 @@ def approx_knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
 
 
 def knn_classify(
-    spark: SparkSession, data_dir: str, k: int = 5, test_share: float = 0.3, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    test_share: float = 0.3,
+    seed: int = 0,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """Hold out an exact share of the specimens, and classify each by its nearest training rows."""
+    """Hold out an exact share of the specimens, and classify each by its nearest training rows.
+
+    Artifact: the ``test_accuracy``.
+    """
     specimens = identified_specimens(read_specimens(spark, data_dir))
     test, train = separate(split_exactly(specimens, "specimen_id", test_share, seed))
     predicted = predict(nearest_neighbours(test, train, k, **_SPECIMENS)).select(
         "specimen_id", "target", F.lit(TEST).alias("split"), "prediction"
     )
+    if artifact_dir:
+        store_artifacts(artifact_dir, test_accuracy=_test_accuracy(predicted))
     return predicted.unionByName(train.drop(*SPECIMEN_MEASURES), allowMissingColumns=True)
 
 
@@ -69,8 +80,7 @@ def knn_test_accuracy(
     spark: SparkSession, data_dir: str, k: int = 5, test_share: float = 0.3, seed: int = 0
 ) -> DataFrame:
     """Report the accuracy of ``knn_classify`` on its held-out specimens."""
-    tested = separate(knn_classify(spark, data_dir, k, test_share, seed)).test
-    return evaluation.accuracy(tested.withColumnRenamed("target", "truth"))
+    return _test_accuracy(knn_classify(spark, data_dir, k, test_share, seed))
 
 
 def knn_sweep(
@@ -80,10 +90,12 @@ def knn_sweep(
     specimens = identified_specimens(read_specimens(spark, data_dir))
     test, train = separate(split_exactly(specimens, "specimen_id", test_share, seed, math.ceil))
     found = nearest_neighbours(test, train, max_k, **_SPECIMENS)
-    return accuracy_by_k(found, "target", range(1, max_k + 1))
+    return accuracy_by_k(found, "target", range(1, max_k + 1)).drop("is_best")
 
 
-def knn_cross_validate(spark: SparkSession, data_dir: str, k: int = 5, folds: int = 10) -> DataFrame:
+def knn_cross_validate(
+    spark: SparkSession, data_dir: str, k: int = 5, folds: int = 10
+) -> DataFrame:
     """Cross-validate over consecutive folds, with each fold's counts and the pooled accuracy."""
     found = _search_other_folds(spark, data_dir, k, folds)
     all_folds = Window.partitionBy("k")
@@ -95,9 +107,7 @@ def knn_cross_validate(spark: SparkSession, data_dir: str, k: int = 5, folds: in
 def knn_tune(spark: SparkSession, data_dir: str, max_k: int = 10, folds: int = 10) -> DataFrame:
     """Choose k by cross-validating every k up to ``max_k``, all folds and k from one search."""
     found = _search_other_folds(spark, data_dir, max_k, folds)
-    per_k = accuracy_by_k(found, "target", range(1, max_k + 1))
-    place = F.row_number().over(Window.partitionBy("total").orderBy(F.desc("correct"), "k"))
-    return per_k.withColumn("is_best", place == 1)
+    return accuracy_by_k(found, "target", range(1, max_k + 1))
 
 
 def knn_per_shard(
@@ -111,7 +121,8 @@ def knn_per_shard(
     """Train and test a separate classifier in each random shard, however large the shards are."""
     specimens = identified_specimens(read_specimens(spark, data_dir))
     dealt = with_random_parts(specimens, "specimen_id", shards, "shard", seed)
-    test, train = separate(split_exactly(dealt, "specimen_id", test_share, seed, math.ceil, "shard"))
+    split = split_exactly(dealt, "specimen_id", test_share, seed, math.ceil, by="shard")
+    test, train = separate(split)
     found = nearest_neighbours(test, train, k, within="shard", **_SPECIMENS)
     sizes = dealt.groupBy("shard").agg(F.count("*").alias("shard_rows"))
     tested = accuracy_by_k(found, "target", [k], by=["shard"])
@@ -119,7 +130,7 @@ def knn_per_shard(
 
 
 def knn_label_missing(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Identify the unlabelled flowers from their nearest labelled ones, on standardised measures."""
+    """Identify the unlabelled flowers from their nearest labelled ones, on scaled measures."""
     flowers = read_flowers(spark, data_dir)
     train = identified_flowers(flowers)
     unlabelled = measured_flowers(flowers).where(F.col("label").isNull())
@@ -146,10 +157,16 @@ def user_learner_fan_out(
     """
     specimens = identified_specimens(read_specimens(spark, data_dir))
     ks = list(range(1, max_k + 1))
-    runs = fan_out(specimens, InMemoryNeighbours, ks, folds=folds, min_shards=min_shards, **_SPECIMENS)
+    runs = fan_out(
+        specimens, InMemoryNeighbours, ks, folds=folds, min_shards=min_shards, **_SPECIMENS
+    )
     return pool(runs.withColumn("k", F.lit(ks)[F.col("setting")]), by=["k"])
 
 
+def _test_accuracy(classified: DataFrame) -> DataFrame:
+    return evaluation.accuracy(separate(classified).test.withColumnRenamed("target", "truth"))
+
+
 def _search_other_folds(spark: SparkSession, data_dir: str, k: int, folds: int) -> DataFrame:
     specimens = identified_specimens(read_specimens(spark, data_dir))
     folded = with_consecutive_parts(specimens, "specimen_id", folds, "fold")
@@ -222,7 +239,8 @@ spread AS (
 ),
 scaled AS (
     SELECT flower_id, label,
-           [coalesce([a, b, c, d][pos] / nullif(deviations[pos], 0), 0) FOR pos IN [1, 2, 3, 4]] AS x
+           [coalesce([a, b, c, d][pos] / nullif(deviations[pos], 0), 0)
+            FOR pos IN [1, 2, 3, 4]] AS x
     FROM (SELECT *, (FROM spread) AS deviations FROM measured)
 ),
 ballots AS (

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.sources.tables import read_table
 from tabulearn.sources.validation import apply_schema
 
@@ -15,9 +16,17 @@ PAGE_EDITS_SCHEMA = (
 )
 
 
-def load_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the edit tallies that satisfy the declared schema, under that schema."""
-    return apply_schema(read_table(spark, data_dir, "page_edits"), PAGE_EDITS_SCHEMA).admitted
+def load_page_edits(
+    spark: SparkSession, data_dir: str, artifact_dir: str | None = None
+) -> DataFrame:
+    """Load the edit tallies that satisfy the declared schema, under that schema.
+
+    Artifact: the ``rejected`` rows, each with its reason.
+    """
+    admitted, rejected = apply_schema(read_table(spark, data_dir, "page_edits"), PAGE_EDITS_SCHEMA)
+    if artifact_dir:
+        store_artifacts(artifact_dir, rejected=rejected)
+    return admitted
 
 
 def rejected_page_edits(spark: SparkSession, data_dir: str) -> DataFrame:

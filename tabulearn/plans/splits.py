@@ -1,29 +1,46 @@
-"""Jobs that divide examples into test and training sets, folds and shards.
-
-``tabulearn.operators.splits.separate`` turns a ``split`` column into two tables.
-"""
+"""Jobs that divide examples into test and training sets, folds and shards."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import splits
 from tabulearn.sources.tables import read_flowers, read_specimens
 
 
 def weighted_split(
-    spark: SparkSession, data_dir: str, test_share: float = 0.25, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    test_share: float = 0.25,
+    seed: int = 0,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """Send each flower to the test set with a given chance, the same way on every run."""
-    flowers = read_flowers(spark, data_dir).select("flower_id", "label")
-    return splits.split_by_chance(flowers, "flower_id", test_share, seed)
+    """Send each flower to the test set with a given chance, the same way on every run.
+
+    Artifacts: the whole rows as two separate tables, ``test`` and ``train``.
+    """
+    flowers = splits.split_by_chance(read_flowers(spark, data_dir), "flower_id", test_share, seed)
+    if artifact_dir:
+        store_artifacts(artifact_dir, **splits.separate(flowers)._asdict())
+    return flowers.select("flower_id", "label", "split")
 
 
 def exact_split(
-    spark: SparkSession, data_dir: str, test_share: float = 0.3, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    test_share: float = 0.3,
+    seed: int = 0,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """Shuffle the specimens and hold out an exact share of them, rounded down."""
-    specimens = read_specimens(spark, data_dir).select("specimen_id", "target")
-    return splits.split_exactly(specimens, "specimen_id", test_share, seed)
+    """Shuffle the specimens and hold out an exact share of them, rounded down.
+
+    Artifacts: the whole rows as two separate tables, ``test`` and ``train``.
+    """
+    specimens = read_specimens(spark, data_dir)
+    specimens = splits.split_exactly(specimens, "specimen_id", test_share, seed)
+    if artifact_dir:
+        store_artifacts(artifact_dir, **splits.separate(specimens)._asdict())
+    return specimens.select("specimen_id", "target", "split")
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, folds: int = 10) -> DataFrame:

@@ -44,7 +44,7 @@ def stream_clean_articles(
     state_dir: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Clean arriving articles into a stored table, each version once, and set parse errors aside."""
+    """Store each arriving version once, cleaned, and set parse errors aside in a quarantine."""
     cleaned = CleanArticles(spark, state_dir or new_folder(spark, "clean-articles"))
     articles = read_arrivals(spark, data_dir, "articles", ARTICLES_SCHEMA, files_per_batch)
     catch_up(*cleaned.writers(articles))

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.functions.vectors import normalize
 from tabulearn.operators import sparse_kmeans
 from tabulearn.operators.vocabulary import WordVectors, vectorize
@@ -17,7 +18,7 @@ from tabulearn.plans.words import WORD_OCCURRENCES_SQL, read_corpus
 
 
 class Topics(NamedTuple):
-    """``members`` has (article_id, word_count, cluster); ``centres`` has (cluster, word, weight)."""
+    """Tables of (article_id, word_count, cluster) and of (cluster, word, weight)."""
 
     members: DataFrame
     centres: DataFrame
@@ -59,10 +60,19 @@ def fit_topics(
 
 
 def article_word_vectors(
-    spark: SparkSession, data_dir: str, stop_word_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stop_word_file: str | None = None,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """Turn each valid article into a sparse vector of word counts, as input for the learners."""
-    return vectorize_articles(spark, data_dir, stop_word_file).vectors
+    """Turn each valid article into a sparse vector of word counts, as input for the learners.
+
+    Artifact: the ``vocabulary``, with each word's position.
+    """
+    vectors, vocabulary, _ = vectorize_articles(spark, data_dir, stop_word_file)
+    if artifact_dir:
+        store_artifacts(artifact_dir, vocabulary=vocabulary)
+    return vectors
 
 
 def article_vocabulary(
@@ -73,10 +83,20 @@ def article_vocabulary(
 
 
 def article_clusters(
-    spark: SparkSession, data_dir: str, stop_word_file: str | None = None, k: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    stop_word_file: str | None = None,
+    k: int = 3,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
-    """Group the articles that have words into topics."""
-    return fit_topics(spark, data_dir, stop_word_file, k).members
+    """Group the articles that have words into topics.
+
+    Artifact: the ``centres``, as a weight per cluster and word.
+    """
+    members, centres = fit_topics(spark, data_dir, stop_word_file, k)
+    if artifact_dir:
+        store_artifacts(artifact_dir, centres=centres)
+    return members
 
 
 def article_cluster_centres(

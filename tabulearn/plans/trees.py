@@ -1,6 +1,8 @@
 """Jobs that train, tune and explain trees and forests on the four flower measures.
 
-All of them use the flowers of the three known species and hold out the same 30%.
+All of them use the flowers of the three known species and hold out the same 30%. The artifacts of
+a training or tuning job are the ``model``, which ``TreeClassifier.load`` reads, and its
+``test_predictions`` and ``test_accuracy``.
 """
 
 from collections.abc import Sequence
@@ -9,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import evaluation, trees
 from tabulearn.operators.depth_search import DepthSearch, search_depth
 from tabulearn.operators.examples import FLOWER_MEASURES, SPECIES, identified_flowers
@@ -37,12 +40,19 @@ class Trained:
         return self.classifier.classify(self.examples)
 
     def test_predictions(self) -> DataFrame:
-        return self.classifier.classify(separate(self.examples).test)
+        return separate(self.predictions()).test.select("flower_id", "label", "predicted_label")
 
     def test_accuracy(self) -> DataFrame:
         """One row of ``correct``, ``total`` and ``accuracy``."""
-        pairs = self.test_predictions().select("label", "predicted_label")
-        return evaluation.accuracy(pairs.toDF("truth", "prediction"))
+        return evaluation.accuracy(self.test_predictions().toDF("flower_id", "truth", "prediction"))
+
+    def store(self, artifact_dir: str) -> None:
+        store_artifacts(
+            artifact_dir,
+            model=self.classifier.pipeline,
+            test_predictions=self.test_predictions(),
+            test_accuracy=self.test_accuracy(),
+        )
 
 
 @dataclass(frozen=True)
@@ -80,27 +90,41 @@ def train(spark: SparkSession, data_dir: str, *learners: trees.TreeLearner) -> l
 
 
 def tune(
-    spark: SparkSession, data_dir: str, learner: trees.TreeLearner, depths: Sequence[int], folds: int
+    spark: SparkSession,
+    data_dir: str,
+    learner: trees.TreeLearner,
+    depths: Sequence[int],
+    folds: int,
 ) -> Tuned:
-    """Cross-validate the depths on the training flowers alone, and refit the best on all of them."""
+    """Cross-validate the depths on the training flowers alone, and refit the best on them all."""
     examples = _split_flowers(spark, data_dir)
     search = search_depth(learner, separate(examples).train, "flower_id", depths, folds, SPLIT_SEED)
     return Tuned(examples, search.best, search)
 
 
-def decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:
+def decision_tree(
+    spark: SparkSession, data_dir: str, max_depth: int = 5, artifact_dir: str | None = None
+) -> DataFrame:
     """Train a decision tree, and give every flower its leaf and predicted label."""
     (tree,) = train(spark, data_dir, trees.decision_tree(FLOWER_MEASURES, max_depth))
+    if artifact_dir:
+        tree.store(artifact_dir)
     leaf = F.col("leaf").cast("int")
     return tree.predictions().select("flower_id", "label", "split", leaf, "predicted_label")
 
 
 def random_forest(
-    spark: SparkSession, data_dir: str, tree_count: int = 20, max_depth: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    tree_count: int = 20,
+    max_depth: int = 2,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
     """Train a random forest on polynomial features, and give every flower its species' shares."""
     learner = trees.polynomial_forest(FLOWER_MEASURES, tree_count, max_depth)
     (forest,) = train(spark, data_dir, learner)
+    if artifact_dir:
+        forest.store(artifact_dir)
     shares = forest.classifier.shares_of(SPECIES).alias("probabilities")
     return forest.predictions().select("flower_id", "label", "split", shares, "predicted_label")
 
@@ -115,10 +139,17 @@ def tree_test_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tune_tree(
-    spark: SparkSession, data_dir: str, depths: Sequence[int] = TREE_DEPTHS, folds: int = TREE_FOLDS
+    spark: SparkSession,
+    data_dir: str,
+    depths: Sequence[int] = TREE_DEPTHS,
+    folds: int = TREE_FOLDS,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
     """Choose the decision tree's depth by cross-validation, and test the best."""
-    return tune(spark, data_dir, trees.decision_tree(FLOWER_MEASURES), depths, folds).report()
+    tree = tune(spark, data_dir, trees.decision_tree(FLOWER_MEASURES), depths, folds)
+    if artifact_dir:
+        tree.store(artifact_dir)
+    return tree.report()
 
 
 def tune_forest(
@@ -126,9 +157,13 @@ def tune_forest(
     data_dir: str,
     depths: Sequence[int] = FOREST_DEPTHS,
     folds: int = FOREST_FOLDS,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
     """Choose the random forest's depth by cross-validation, and test the best."""
-    return tune(spark, data_dir, trees.polynomial_forest(FLOWER_MEASURES), depths, folds).report()
+    forest = tune(spark, data_dir, trees.polynomial_forest(FLOWER_MEASURES), depths, folds)
+    if artifact_dir:
+        forest.store(artifact_dir)
+    return forest.report()
 
 
 def tree_rules(spark: SparkSession, data_dir: str, max_depth: int = 5) -> DataFrame:

@@ -8,6 +8,7 @@ file with one per line.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import words
 from tabulearn.operators.articles import valid_articles
 from tabulearn.operators.stop_words import StopWords
@@ -39,20 +40,29 @@ def stop_word_list(
     return read_stop_words(spark, data_dir, stop_word_file).distinct()
 
 
-def remove_words(spark: SparkSession, data_dir: str, stop_word_file: str | None = None) -> DataFrame:
+def remove_words(
+    spark: SparkSession, data_dir: str, stop_word_file: str | None = None
+) -> DataFrame:
     """Give each valid article the ordered list of its words, and their number."""
     listed = words.with_words(*read_corpus(spark, data_dir, stop_word_file), key="article_id")
     return listed.select("article_id", "title", "words", F.size("words").alias("word_count"))
 
 
 def article_word_counts(
-    spark: SparkSession, data_dir: str, stop_word_file: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    stop_word_file: str | None = None,
+    artifact_dir: str | None = None,
 ) -> DataFrame:
     """Count every word of the valid articles, most frequent first.
 
     The per-article word lists stay available to further queries as the view ``article_words``.
+    Artifact: those lists, as ``article_words``. The view then reads them instead of the dump.
     """
     word_lists = remove_words(spark, data_dir, stop_word_file)
+    if artifact_dir:
+        store_artifacts(artifact_dir, article_words=word_lists)
+        word_lists = spark.read.parquet(f"{artifact_dir}/article_words")
     word_lists.createOrReplaceTempView("article_words")
     return words.count_words(word_lists).orderBy(F.desc("counts"), "word")
 

@@ -7,6 +7,8 @@ from tabulearn.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, so a failure costs one batch, not the backlog.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(256 * 2**30)}
+# By default Spark skips a new file whose modification time is a week behind the newest one.
+MAX_FILE_AGE = "36500d"
 
 
 def read_arrivals(
@@ -16,7 +18,7 @@ def read_arrivals(
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    return spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path)
 
 
 def append_to(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:

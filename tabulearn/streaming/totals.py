@@ -12,7 +12,7 @@ from tabulearn.sources.tables import read_if_present
 
 @dataclass(frozen=True)
 class TotalsTable:
-    """Each batch appends the new totals of the keys that it changed; the latest row of a key counts.
+    """Each batch appends the new totals of the keys it changed; a key's latest row counts.
 
     Nothing is overwritten, and a batch that is run again after a failure appends the same rows
     again, which changes nothing. The first batch of each ``generation`` carries all current rows

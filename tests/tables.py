@@ -22,7 +22,12 @@ COLUMNS = {
     },
     "stop_words": {"word": pa.string()},
     "page_edits": {"title": pa.string(), "number_of_edits": pa.int64(), "redacted": pa.bool_()},
-    "people": {"person_id": pa.int64(), "name": pa.string(), "age": pa.int64(), "address": _ADDRESS},
+    "people": {
+        "person_id": pa.int64(),
+        "name": pa.string(),
+        "age": pa.int64(),
+        "address": _ADDRESS,
+    },
     "flowers": {"flower_id": pa.int64(), "label": pa.float64(), "features": _SPARSE},
     "specimens": {"specimen_id": pa.int64(), "target": pa.int32(), "measures": _DOUBLES},
     "vector_entries": {"vector_id": pa.int64(), "idx": pa.int32(), "val": pa.float64()},

@@ -50,7 +50,7 @@ def test_convergence_follows_from_the_starting_centres(spark, filled_dir):
     assert (np.diff(steps.groupby("iterations").cost.sum()) <= 1e-9).all()
 
 
-def test_convergence_ends_at_the_fitted_centres_whatever_the_files(spark, sample_dir, reordered_dir):
+def test_convergence_ends_at_the_fit_whatever_the_files(spark, sample_dir, reordered_dir):
     last = clustering.kmeans_convergence(spark, sample_dir, limits=[20]).drop("iterations")
     assert_same_rows(clustering.kmeans_centres(spark, reordered_dir).collect(), last.collect())
 

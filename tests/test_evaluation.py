@@ -23,7 +23,7 @@ def scores(spark):
 
 def test_areas_agree_with_the_binary_evaluator(scores, as_if_large):
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="truth", numBins=0)
-    expected = {model: evaluator.evaluate(scores.where(F.col("model") == model)) for model in range(3)}
+    expected = {model: evaluator.evaluate(scores.where(f"model = {model}")) for model in range(3)}
 
     def areas(operator):
         return dict(operator(scores, ["model"]).select("model", "auc").collect())

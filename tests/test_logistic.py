@@ -49,7 +49,9 @@ def _assert_best_fit(variant, result):
 
 @pytest.fixture(scope="module")
 def scored(spark, sample_dir):
-    return {name: job(spark, sample_dir).orderBy("flower_id").toPandas() for name, job in JOBS.items()}
+    return {
+        name: job(spark, sample_dir).orderBy("flower_id").toPandas() for name, job in JOBS.items()
+    }
 
 
 @pytest.mark.parametrize("variant", JOBS)
@@ -103,7 +105,8 @@ def test_comparison_reproduces_the_scores_and_measures_the_test_rows(spark, samp
 def test_held_out_rows_do_not_affect_the_fit(spark, sample_dir, scored, tmp_path):
     train = scored["one_hot"].query("split == 'train'")
     kept = set(train.flower_id)
-    write_table(tmp_path, "flowers", [row for row in read_rows(sample_dir, "flowers") if row[0] in kept])
+    rows = [row for row in read_rows(sample_dir, "flowers") if row[0] in kept]
+    write_table(tmp_path, "flowers", rows)
     refitted = logistic.logistic_one_hot(spark, str(tmp_path)).orderBy("flower_id").toPandas()
     np.testing.assert_allclose(refitted.score, train.score, atol=1e-9)
 
@@ -111,7 +114,8 @@ def test_held_out_rows_do_not_affect_the_fit(spark, sample_dir, scored, tmp_path
 def test_a_saved_chain_scores_raw_rows(spark, sample_dir, tmp_path):
     chain = logistic.fit_logistic_models(spark, sample_dir, ["one_hot"]).chains["one_hot"]
     chain.save(str(tmp_path / "chain"))
-    raw = spark.createDataFrame([(1, None, stored(-0.8, 0.8)), (2, None, (4, [1], [-0.8]))], FLOWERS_SCHEMA)
+    rows = [(1, None, stored(-0.8, 0.8)), (2, None, (4, [1], [-0.8]))]
+    raw = spark.createDataFrame(rows, FLOWERS_SCHEMA)
     fresh, loaded = (
         score(model, raw.drop("label")).select("flower_id", "score", "prediction").collect()
         for model in (chain, PipelineModel.load(str(tmp_path / "chain")))

@@ -6,7 +6,11 @@ import pytest
 
 from tabulearn.operators.fan_out import fan_out, pool
 from tabulearn.operators.neighbours.cells import Sizing
-from tabulearn.operators.neighbours.search import approximate_neighbours, as_pairs, nearest_neighbours
+from tabulearn.operators.neighbours.search import (
+    approximate_neighbours,
+    as_pairs,
+    nearest_neighbours,
+)
 from tabulearn.operators.splits import split_exactly, with_random_parts
 from tabulearn.plans import neighbours
 from tests.compare import assert_share, query, squared_distances
@@ -102,7 +106,9 @@ def test_approximate_join_finds_nearly_all_true_neighbours(spark, filled_dir):
     _assert_nearly_nearest(pairs, rows.specimen_id, np.stack(rows.x))
 
 
-@pytest.mark.parametrize(("count", "sizing"), [(3, MANY_CELLS), (1500, MANY_CELLS), (1500, SLICED_CELLS)])
+@pytest.mark.parametrize(
+    ("count", "sizing"), [(3, MANY_CELLS), (1500, MANY_CELLS), (1500, SLICED_CELLS)]
+)
 def test_approximate_search_on_awkward_points(spark, count, sizing):
     rows = _awkward_points(count)
     table = spark.createDataFrame(rows)
@@ -173,10 +179,10 @@ def test_fan_out_pools_every_shard_and_fold(spark, filled_dir):
     specimens = _identified(spark, filled_dir, assign)
     runs = [(rows, fold) for _, rows in specimens.groupby("shard") for fold in set(rows.fold)]
     pooled = neighbours.user_learner_fan_out(spark, filled_dir).drop("accuracy")
-    assert sorted(pooled.collect()) == [
-        (k, len(runs), sum(_correct(rows, rows.fold == fold, k) for rows, fold in runs), len(specimens))
-        for k in range(1, 11)
-    ]
+    correct = {
+        k: sum(_correct(rows, rows.fold == fold, k) for rows, fold in runs) for k in range(1, 11)
+    }
+    assert sorted(pooled.collect()) == [(k, len(runs), correct[k], len(specimens)) for k in correct]
 
 
 def test_fan_out_adds_shards_to_keep_each_small(spark):
@@ -191,8 +197,9 @@ def test_fan_out_adds_shards_to_keep_each_small(spark):
             return np.full(len(features), self.answer)
 
     rows = _awkward_points()
+    table = spark.createDataFrame(rows)
     runs = fan_out(
-        spark.createDataFrame(rows), Always, ["x", "z"], key="id", features=AXES, label="label", rows_per_shard=100
+        table, Always, ["x", "z"], key="id", features=AXES, label="label", rows_per_shard=100
     )
     per_shard = pool(runs.where("setting = 0"), ["shard"]).toPandas()
     assert len(per_shard) == 15 and per_shard.total.max() < 150

@@ -48,9 +48,21 @@ def test_one_scan_no_python_and_few_shuffles(spark, awkward_dir, as_if_large, na
 @pytest.mark.parametrize(
     ("name", "pushed", "read"),
     [
-        ("people_in_country", "EqualTo(address.country,USA)", "name:string,address:struct<country:string>"),
-        ("article_word_counts", "IsNull(redirect_title)", "title:string,redirect_title:string,text:string"),
-        ("parse_error_rows", "EqualTo(title,<PARSE ERROR>)", "article_id:bigint,title:string,text:string"),
+        (
+            "people_in_country",
+            "EqualTo(address.country,USA)",
+            "name:string,address:struct<country:string>",
+        ),
+        (
+            "article_word_counts",
+            "IsNull(redirect_title)",
+            "title:string,redirect_title:string,text:string",
+        ),
+        (
+            "parse_error_rows",
+            "EqualTo(title,<PARSE ERROR>)",
+            "article_id:bigint,title:string,text:string",
+        ),
     ],
 )
 def test_filters_and_columns_reach_the_scan(spark, awkward_dir, name, pushed, read):
@@ -61,4 +73,5 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, name, pushed, re
 
 def test_a_page_ranks_only_its_best_words_per_task(spark, awkward_dir):
     plan = plan_of(JOBS["page_top_words"](spark, awkward_dir), "simple")
-    assert re.search(r"Exchange hashpartitioning\(title#\d+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)
+    shuffle_by_title = r"Exchange hashpartitioning\(title#\d+, \d+\)"
+    assert re.search(rf"{shuffle_by_title}.*\n.*WindowGroupLimit.*Partial", plan)

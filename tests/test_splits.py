@@ -88,7 +88,8 @@ def test_fewer_rows_than_parts_leave_the_last_parts_empty(spark):
 
 
 def test_random_shards_are_fair(spark, sample_dir):
-    for rows in _slices(splits.random_shards(spark, sample_dir).toPandas(), "specimen_id", "target"):
+    result = splits.random_shards(spark, sample_dir).toPandas()
+    for rows in _slices(result, "specimen_id", "target"):
         for shard in range(5):
             assert_share(rows.shard == shard, 0.2, 2)
 
@@ -104,7 +105,8 @@ def test_shard_profile_lists_every_shard_and_target(spark, filled_dir):
     consecutive = np.array_split(targets, 8)
     profile = splits.shard_profile(spark, filled_dir).toPandas()
     assert len(profile) == (8 + 5) * 3
-    assert profile.shard_rows.equals(profile.groupby(["layout", "shard"]).target_rows.transform("sum"))
+    summed = profile.groupby(["layout", "shard"]).target_rows.transform("sum")
+    assert profile.shard_rows.equals(summed)
     for (layout, target), rows in profile.sort_values("shard").groupby(["layout", "target"]):
         total = (targets == target).sum()
         assert rows.target_rows.sum() == total

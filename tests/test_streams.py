@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -26,7 +28,9 @@ def folders(tmp_path):
 
 
 @pytest.mark.parametrize(("job", "table", "sql"), TOTALS, ids=[job.__name__ for job, *_ in TOTALS])
-def test_totals_survive_late_rows_restarts_and_a_crash(spark, folders, monkeypatch, job, table, sql):
+def test_totals_survive_late_rows_restarts_and_a_crash(
+    spark, folders, monkeypatch, job, table, sql
+):
     data_dir, state_dir = folders
     rows = AWKWARD_ROWS[table]
     write_table(data_dir, table, rows[1::2])
@@ -60,6 +64,16 @@ def test_copies_are_stored_once_however_late_they_arrive(spark, folders):
     assert_matches_sql(CleanArticles(spark, state_dir).read_quarantine(), parse_errors, data_dir)
 
 
+def test_a_file_with_an_old_modification_time_still_counts(spark, folders):
+    data_dir, state_dir = folders
+    write_table(data_dir, "articles", AWKWARD_ROWS["articles"])
+    streams.stream_daily_errors(spark, data_dir, state_dir)
+    write_table(data_dir, "articles", AWKWARD_ROWS["articles"])
+    os.utime(f"{data_dir}/articles.parquet/part-1.parquet", (10**9, 10**9))
+    stored = streams.stream_daily_errors(spark, data_dir, state_dir)
+    assert_matches_sql(stored, streams.DAILY_ERRORS_SQL, data_dir)
+
+
 def test_old_generations_are_not_needed(spark, tmp_path):
     table = TotalsTable(spark, str(tmp_path), "name string", ["total"], batches_per_generation=2)
     for batch_id in (0, 1, 2, 2, 3, 4, 4):

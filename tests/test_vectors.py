@@ -100,11 +100,18 @@ def test_dot_products_of_vectors_too_wide_to_broadcast(spark, filled_dir, as_if_
 
 def test_user_function_mixes_columns_and_literals(spark):
     table = spark.createDataFrame([(2**60 + 1, "a"), (None, "b")], "number bigint, letter string")
-    describe = row_function(lambda mark, number, names, key: f"{mark}{number}{names[key]}", "string")
+    describe = row_function(lambda mark, n, endings, key: f"{mark}{n}{endings[key]}", "string")
     result = table.select(describe("#", F.col("number"), {"a": "st"}, F.col("letter")))
     assert result.collect() == [(f"#{2**60 + 1}st",), (None,)]
 
 
+def test_user_function_sees_lists_as_they_are(spark):
+    lists = [[1.0, None, nan], [], None, [2.0]]
+    table = spark.createDataFrame([(values,) for values in lists], "values array<double>")
+    seen = table.coalesce(1).select(row_function(repr, "string")(F.col("values")))
+    assert [text for (text,) in seen.collect()] == ["[1.0, None, nan]", "[]", None, "[2.0]"]
+
+
 def test_user_function_takes_and_returns_vectors(spark):
     rows = [(Vectors.sparse(4, {1: 3.0, 3: 4.0}),), (Vectors.dense(0.0, 0.0, 1.0),), (None,)]
     leading = row_function(lambda vector, n: Vectors.dense(vector.toArray()[:n]), VectorUDT())
