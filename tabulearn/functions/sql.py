@@ -21,7 +21,7 @@ _REMOVE_WORDS = """
 CREATE OR REPLACE TEMPORARY FUNCTION remove_words(tokens ARRAY<STRING>)
 RETURNS ARRAY<STRING>
 RETURN filter(tokens, token -> length(token) >= {min_length}
-                               AND token NOT IN ({stop_words})
+                               AND NOT {is_stop_word}
                                AND token NOT RLIKE '{forbidden}')
 """
 
@@ -33,11 +33,14 @@ def register_get_element(spark: SparkSession) -> None:
 
 def register_remove_words(spark: SparkSession, stop_words: Collection[str]) -> None:
     """Define ``remove_words(tokens)``, which keeps the meaningful words of a token list."""
-    # Hexadecimal literals need no quoting, whatever the list holds. The empty word, which is too
-    # short anyway, keeps the IN list valid when there are no stop words.
-    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted({"", *stop_words}))
-    spark.sql(
-        _REMOVE_WORDS.format(
-            min_length=MIN_WORD_LENGTH, stop_words=literals, forbidden=DIGIT_OR_UNDERSCORE
-        )
-    )
+    rules = {"min_length": MIN_WORD_LENGTH, "forbidden": DIGIT_OR_UNDERSCORE}
+    spark.sql(_REMOVE_WORDS.format(is_stop_word=is_one_of("token", stop_words), **rules))
+
+
+def is_one_of(name: str, texts: Collection[str]) -> str:
+    """SQL that tests whether a column or variable equals one of the texts.
+
+    They are written as hexadecimal literals, which need no quoting whatever the texts hold.
+    """
+    literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in sorted(texts))
+    return f"({name} IN ({literals}))" if texts else "false"

@@ -58,7 +58,7 @@ class StandardizerModel(
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fitted = zip(self.getInputCols(), self.getMeans(), self.getDeviations(), strict=True)
         scaled = [
-            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            (F.col(name) - mean) / deviation if deviation else F.when(F.isnotnull(name), 0.0)
             for name, mean, deviation in fitted
         ]
         return dataset.withColumns(dict(zip(self.getOutputCols(), scaled, strict=True)))

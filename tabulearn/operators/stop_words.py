@@ -3,26 +3,29 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulearn.functions.sql import is_one_of
+
 MAX_INLINE_LINES = 10_000
 
 
 class StopWords:
     """A stop-word list, given as a table with one line per ``word``.
 
-    A list of ordinary length is read once and becomes a hash set inside the expression, so that
-    applying it costs no join. A longer one stays a table and is joined.
+    A list of ordinary length is read once, as ``inline_words``, and becomes a hash set inside the
+    expression, so that applying it costs no join. A longer one stays a table and is joined.
     """
 
     def __init__(self, lines: DataFrame, max_inline_lines: int = MAX_INLINE_LINES) -> None:
         self._lines = lines.select("word").dropna()
         head = self._lines.take(max_inline_lines + 1)
         self.is_inline = len(head) <= max_inline_lines
-        self.inline_words = sorted({row.word for row in head}) if self.is_inline else []
+        self.inline_words = {row.word for row in head} if self.is_inline else set()
+        self._word_is_listed = is_one_of("word", self.inline_words)
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``is_stop_word`` to a table with a ``word`` column; false for a null word."""
         if self.is_inline:
-            flagged = rows.withColumn("is_stop_word", F.col("word").isin(self.inline_words))
+            flagged = rows.withColumn("is_stop_word", F.expr(self._word_is_listed))
         else:
             listed = self._lines.distinct().withColumn("is_stop_word", F.lit(True))
             flagged = rows.join(listed, "word", "left")
@@ -31,13 +34,13 @@ class StopWords:
     def remove_rows(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose ``word`` is on the list."""
         if self.is_inline:
-            return rows.where(~F.col("word").isin(self.inline_words))
+            return rows.where(~F.expr(self._word_is_listed))
         return rows.join(self._lines, "word", "left_anti")
 
     def remove_from_lists(self, rows: DataFrame, key: str) -> DataFrame:
         """Take the stop words out of a ``words`` list. Rows that share a ``key`` must be copies."""
         if self.is_inline:
-            kept = F.filter("words", lambda word: ~word.isin(self.inline_words))
+            kept = F.expr(f"filter(words, word -> NOT {self._word_is_listed})")
             return rows.withColumn("words", kept)
         found = (
             rows.select(key, F.explode(F.array_distinct("words")).alias("word"))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tabulearn.operators.ordering import number_rows
 from tabulearn.operators.sparse import collect_entries
-from tabulearn.operators.words import count_words
+from tabulearn.operators.words import count_listed_words
 from tabulearn.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -43,7 +43,7 @@ def vectorize(word_lists: DataFrame, key: str, max_head_bytes: int = MAX_HEAD_BY
     without words gives an empty vector.
     """
     documents = materialize(word_lists.select(key, "words"))
-    numbered, size = number_rows(count_words(documents), [F.desc("counts"), "word"], "idx")
+    numbered, size = number_rows(count_listed_words(documents), [F.desc("counts"), "word"], "idx")
     vocabulary = numbered.select(F.col("idx").cast("int"), "word", "counts")
 
     head = _head(vocabulary, max_head_bytes)

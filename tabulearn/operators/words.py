@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulearn.functions.dates import month_start, month_text
-from tabulearn.functions.sql import register_remove_words
 from tabulearn.functions.text import OUTCOMES, candidate_words, token_outcome, tokenize
 from tabulearn.operators.stop_words import StopWords
 from tabulearn.runtime import local_table
@@ -36,7 +35,14 @@ def occurrences(documents: DataFrame, stop_words: StopWords, keep: Sequence[str]
     return stop_words.remove_rows(documents.select(*keep, word))
 
 
-def count_words(word_lists: DataFrame) -> DataFrame:
+def word_counts(documents: DataFrame, stop_words: StopWords) -> DataFrame:
+    """The ``counts`` of every meaningful ``word``."""
+    # Spark would move a filter on the outcome alone back before the count, onto every occurrence.
+    counts_if_kept = F.when(F.col("outcome") == "kept", F.col("counts"))
+    return _token_counts(documents, stop_words).where(counts_if_kept > 0).drop("outcome")
+
+
+def count_listed_words(word_lists: DataFrame) -> DataFrame:
     """The ``counts`` of every ``word`` in the ``words`` lists."""
     # A plain explode would make Spark compute each list twice, once to filter out empty ones.
     counted = (
@@ -85,23 +91,20 @@ def word_totals(documents: DataFrame, stop_words: StopWords, by: Sequence[str] =
 
 def removal_report(documents: DataFrame, stop_words: StopWords) -> DataFrame:
     """One row per removal rule and one for the kept words, with the tokens each accounts for."""
-    per_token = documents.select(F.explode(tokenize(F.col("text"))).alias("word")).groupBy("word")
-    outcomes = stop_words.flag(per_token.count()).select(
-        token_outcome(F.col("word"), F.col("is_stop_word")).alias("outcome"), "count"
-    )
     lines = []
     for outcome in OUTCOMES:
-        counts = F.when(F.col("outcome") == outcome, F.col("count"))
+        counts = F.when(F.col("outcome") == outcome, F.col("counts"))
         tokens = F.coalesce(F.sum(counts), F.lit(0))
         lines.append(
             F.struct(
                 F.lit(outcome).alias("outcome"),
                 tokens.alias("tokens"),
                 F.count(counts).alias("distinct_tokens"),
-                F.try_divide(tokens, F.sum("count")).alias("share"),
+                F.try_divide(tokens, F.sum("counts")).alias("share"),
             )
         )
-    return outcomes.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    report = _token_counts(documents, stop_words).agg(F.array(*lines).alias("lines"))
+    return report.select(F.inline("lines"))
 
 
 def estimate_monthly_vocabulary(
@@ -166,14 +169,9 @@ def estimate_frequent_words(
     )
 
 
-def register_occurrences(documents: DataFrame, stop_words: StopWords, view: str) -> None:
-    """Give SQL the function ``remove_words(tokens)`` and a view with one row per ``word``.
-
-    A list too long to be inlined in the function is applied to the view by a join.
-    """
-    register_remove_words(documents.sparkSession, stop_words.inline_words)
-    kept = F.call_function("remove_words", tokenize(F.col("text")))
-    rows = documents.select(kept.alias("words")).select(F.explode_outer("words").alias("word"))
-    if not stop_words.is_inline:
-        rows = stop_words.remove_rows(rows)
-    rows.dropna().createOrReplaceTempView(view)
+def _token_counts(documents: DataFrame, stop_words: StopWords) -> DataFrame:
+    """Count all tokens first, so that the removal rules run once per distinct token."""
+    tokens = documents.select(F.explode(tokenize(F.col("text"))).alias("word"))
+    counted = tokens.groupBy("word").agg(F.count("*").alias("counts"))
+    outcome = token_outcome(F.col("word"), F.col("is_stop_word"))
+    return stop_words.flag(counted).select("word", "counts", outcome.alias("outcome"))

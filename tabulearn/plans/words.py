@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulearn.artifacts import store_artifacts
+from tabulearn.functions.sql import register_remove_words
 from tabulearn.operators import words
 from tabulearn.operators.articles import valid_articles
 from tabulearn.operators.stop_words import StopWords
@@ -44,8 +45,7 @@ def remove_words(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None
 ) -> DataFrame:
     """Give each valid article the ordered list of its words, and their number."""
-    listed = words.with_words(*read_corpus(spark, data_dir, stop_word_file), key="article_id")
-    return listed.select("article_id", "title", "words", F.size("words").alias("word_count"))
+    return _word_lists(*read_corpus(spark, data_dir, stop_word_file))
 
 
 def article_word_counts(
@@ -59,12 +59,16 @@ def article_word_counts(
     The per-article word lists stay available to further queries as the view ``article_words``.
     Artifact: those lists, as ``article_words``. The view then reads them instead of the dump.
     """
-    word_lists = remove_words(spark, data_dir, stop_word_file)
+    articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
+    word_lists = _word_lists(articles, stop_words)
     if artifact_dir:
         store_artifacts(artifact_dir, article_words=word_lists)
         word_lists = spark.read.parquet(f"{artifact_dir}/article_words")
+        counts = words.count_listed_words(word_lists)
+    else:
+        counts = words.word_counts(articles, stop_words)
     word_lists.createOrReplaceTempView("article_words")
-    return words.count_words(word_lists).orderBy(F.desc("counts"), "word")
+    return counts.orderBy(F.desc("counts"), "word")
 
 
 def top_words_sql(
@@ -75,9 +79,15 @@ def top_words_sql(
 ) -> DataFrame:
     """Answer a SQL question about the words; by default, which five are the most frequent.
 
-    The question can use the view ``word_occurrences`` and the function ``remove_words``.
+    The question can use the view ``word_occurrences`` and, if the stop-word list is short enough
+    to be inlined, the function ``remove_words``.
     """
-    words.register_occurrences(*read_corpus(spark, data_dir, stop_word_file), "word_occurrences")
+    articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
+    words.occurrences(articles, stop_words).createOrReplaceTempView("word_occurrences")
+    if stop_words.is_inline:
+        register_remove_words(spark, stop_words.inline_words)
+    else:
+        spark.sql("DROP TEMPORARY FUNCTION IF EXISTS remove_words")
     return spark.sql(question)
 
 
@@ -131,6 +141,11 @@ def approx_frequent_words(
     return words.estimate_frequent_words(*read_corpus(spark, data_dir, stop_word_file), min_share)
 
 
+def _word_lists(articles: DataFrame, stop_words: StopWords) -> DataFrame:
+    listed = words.with_words(articles, stop_words, "article_id")
+    return listed.select("article_id", "title", "words", F.size("words").alias("word_count"))
+
+
 # The same results in DuckDB SQL. The tests compare the jobs with them.
 
 STOP_WORD_LIST_SQL = "SELECT DISTINCT word FROM stop_words"

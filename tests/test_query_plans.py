@@ -71,6 +71,11 @@ def test_filters_and_columns_reach_the_scan(spark, awkward_dir, name, pushed, re
     assert f"ReadSchema: struct<{read}>" in plan
 
 
+def test_removal_rules_run_after_the_count(spark, awkward_dir):
+    plan = plan_of(JOBS["article_word_counts"](spark, awkward_dir), "simple")
+    assert plan.rindex("RLIKE") < plan.index("HashAggregate")
+
+
 def test_a_page_ranks_only_its_best_words_per_task(spark, awkward_dir):
     plan = plan_of(JOBS["page_top_words"](spark, awkward_dir), "simple")
     shuffle_by_title = r"Exchange hashpartitioning\(title#\d+, \d+\)"

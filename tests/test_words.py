@@ -45,18 +45,13 @@ def test_all_forms_of_word_removal_agree(spark, sample_dir, stop_words):
     assert read_articles(spark, sample_dir).where(F.size(F.array_distinct(forms)) > 1).isEmpty()
 
 
-def _occurrences_through_sql(documents, stop_words):
-    operators.register_occurrences(documents, stop_words, "occurrences")
-    return documents.sparkSession.sql("SELECT word FROM occurrences")
-
-
 @pytest.mark.parametrize(
     "operator",
     [
         operators.occurrences,
         operators.word_totals,
         operators.removal_report,
-        _occurrences_through_sql,
+        operators.word_counts,
         lambda documents, stop_words: operators.with_words(documents, stop_words, "article_id"),
     ],
 )
@@ -67,6 +62,13 @@ def test_a_list_too_long_to_inline_gives_the_same_result(spark, awkward_dir, ope
     assert_same_rows(operator(documents, joined).collect(), operator(documents, inlined).collect())
 
 
+def test_an_empty_list_removes_nothing(spark, tmp_path):
+    write_table(tmp_path, "articles", [(1, "Lake", None, None, "the reed")])
+    write_table(tmp_path, "stop_words", [])
+    assert words.remove_words(spark, str(tmp_path)).first().words == ["the", "reed"]
+    assert words.article_word_counts(spark, str(tmp_path)).collect() == [("reed", 1), ("the", 1)]
+
+
 def test_word_counts_use_a_text_file_and_come_most_frequent_first(spark, tmp_path):
     write_table(tmp_path, "articles", [(1, "Lake", None, None, "reed the fern moss fern the")])
     (tmp_path / "stop.txt").write_text("the\n")
