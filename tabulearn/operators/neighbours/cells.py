@@ -45,6 +45,7 @@ class Cells:
     query_rows: np.ndarray
     candidate_rows: np.ndarray
     router: Router
+    overlapping: bool
 
     @property
     def candidate_slices(self) -> np.ndarray:
@@ -99,7 +100,7 @@ def divide(
 ) -> Cells:
     """Give a cell to all rows of two tables of (id, label, group, axes).
 
-    With ``overlap``, a candidate near a border is put into the cells on both sides.
+    With ``overlap``, a candidate near a border is put into the cells on both sides, if that pays.
     """
     row_count = candidates.count()
     wanted_cells = max(sizing.min_cells, math.ceil(row_count / sizing.rows_per_cell))
@@ -110,7 +111,7 @@ def divide(
     cell_map = CellMap.fit(sample.coordinates, wanted_cells, min_points)
     if overlap:
         sampled_share = len(sample.groups) / max(row_count, 1)
-        cell_map = cell_map.with_margins(sample.coordinates, sampled_share, search.k)
+        cell_map = cell_map.with_overlap(sample.coordinates, sampled_share, search.k)
     cells_of = F.arrow_udf(lambda *columns: cell_map.cells_of(*columns), "array<int>")
     placed = materialize(
         queries.withColumn("is_query", F.lit(True))
@@ -139,6 +140,7 @@ def divide(
         query_rows=per_cell("query_rows", 0),
         candidate_rows=per_cell("candidate_rows", 0),
         router=router,
+        overlapping=cell_map.overlap is not None,
     )
 
 

@@ -35,15 +35,6 @@ class Splits(NamedTuple):
             nodes = 2 * nodes + (points[axes[nodes], rows] >= cuts[nodes])
         return nodes
 
-    def regions(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The lower and upper corners of the leaves' regions, which together cover all space."""
-        lower, upper = np.full((width, 1), -np.inf), np.full((width, 1), np.inf)
-        for axes, cuts in zip(self.axes, self.cuts, strict=True):
-            first_children = 2 * np.arange(len(axes))
-            lower, upper = lower.repeat(2, axis=1), upper.repeat(2, axis=1)
-            upper[axes, first_children] = lower[axes, first_children + 1] = cuts
-        return lower, upper
-
 
 class Matches(NamedTuple):
     """Pairs of row numbers with their squared distance, nearest first within each query."""
@@ -90,13 +81,13 @@ def boxes_in_reach(
     ``lower`` and ``upper`` are the corners of the leaves' boxes, NaN for a leaf to be skipped.
     Points come in ascending order, and all pairs of one point in the same piece.
     """
+    lower, upper, points = map(np.ascontiguousarray, (lower, upper, points))
     levels = [(lower, upper)]
     while lower.shape[1] > 1:
         lower = np.fmin(lower[:, ::2], lower[:, 1::2])
         upper = np.fmax(upper[:, ::2], upper[:, 1::2])
         levels.append((lower, upper))
 
-    points = np.ascontiguousarray(points)
     everyone = np.arange(points.shape[1])
     pending = [(len(levels) - 1, everyone, np.zeros_like(everyone))]
     while pending:

@@ -59,16 +59,17 @@ def approximate_neighbours(
     """Find k near other rows for every row, searching each row's own cell only.
 
     Cells overlap by about the distance of a k-th neighbour, so few true neighbours are missed, and
-    the second visit and the merge of the exact search are saved. Distances are exact.
+    the second visit and the merge of the exact search are saved. Where overlap would cost more
+    than it saves, the exact search runs instead. Distances are always exact.
     """
     rows = _standard_form(points, key, features, None, None)
     cells = divide(rows, rows, _search(features, k + 1), sizing, overlap=True)
-    if len(cells.query_rows) > 1 and (cells.candidate_rows[cells.query_rows > 0] <= k).any():
-        found = _search_exactly(divide(rows, rows, cells.search, sizing))
-    else:
+    if cells.overlapping:
         found = cells.visit(cells.queries, cells.query_rows, cells.search.run, _found_schema(cells))
         if cells.candidate_slices.max() > 1:
             found = _merge(found, k + 1)
+    else:
+        found = _search_exactly(cells)
     others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
     return found.select(F.col("id").alias(key), F.slice(others, 1, k).alias("neighbours"))
 
