@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.operators.splits import with_random_parts
+from tabulearn.runtime import partition_by_number
 
 ROWS_PER_SHARD = 50_000
 
@@ -65,7 +66,7 @@ def fan_out(
         return pa.table(list(columns), names=["shard", "fold", "setting", "correct", "total"])
 
     return (
-        dealt.repartitionById(shards, "shard")
+        partition_by_number(dealt, "shard", shards)
         .groupBy("shard")
         .applyInArrow(run_shard, "shard int, fold int, setting int, correct int, total int")
     )

@@ -25,7 +25,9 @@ TOLERANCE = 1e-7
 def count_cells(rows: DataFrame, bucketing: PipelineModel) -> DataFrame:
     """The ``count`` of rows per combination of buckets and 0/1 ``label``."""
     buckets = bucketing.stages[-1].getOutputCols()
-    return materialize(bucketing.transform(rows).groupBy(*buckets, "label").count())
+    cells = bucketing.transform(rows).groupBy(*buckets, "label").count()
+    # In a fixed order, the solver's sums come out the same to the last bit on every run.
+    return materialize(cells.orderBy(*buckets, "label"))
 
 
 def fit(

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tabulearn.functions.draws import random_fraction
 from tabulearn.operators.neighbours.cell_map import CellMap
 from tabulearn.operators.neighbours.tasks import Points, Router, Search
-from tabulearn.runtime import materialize
+from tabulearn.runtime import materialize, partition_by_number
 
 MIN_SAMPLE = 1024
 MIN_SAMPLE_PER_CELL = 32
@@ -80,7 +80,7 @@ class Cells:
             # Both sides come from one table. Without new aliases, cogroup confuses their columns.
             aliased = [F.col(name).alias(name) for name in rows.columns]
             placed = sliced.select(tile.alias("tile"), "candidate_slice", *aliased)
-            return placed.repartitionById(max(1, int(tile_count)), "tile")
+            return partition_by_number(placed, "tile", tile_count)
 
         asking = tiled(queries, _own_slice(query_slices), _every_slice(candidate_slices))
         offered = tiled(self.candidates, _every_slice(query_slices), _own_slice(candidate_slices))

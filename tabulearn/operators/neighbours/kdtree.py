@@ -120,6 +120,7 @@ def nearest(
     distinct, copy_of = distinct_points(asked)
     found = _search(candidates, distinct[:-1], k, distinct[-1])
 
+    # Give every query a copy of its distinct point's run of matches.
     starts = np.searchsorted(found.queries, np.arange(distinct.shape[1] + 1))
     lengths = np.diff(starts)[copy_of]
     rows = np.repeat(np.arange(len(copy_of)), lengths)

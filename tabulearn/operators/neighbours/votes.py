@@ -47,14 +47,18 @@ def accuracy_by_k(
     sequence of neighbour labels are counted first, so each such pattern is voted on only once.
     ``is_best`` marks the first k with the most right predictions.
     """
-    patterns = found.groupBy(
-        *by, F.col(label).alias("truth"), F.col("neighbours.label").alias("labels")
-    ).count()
-    total = F.coalesce(F.sum("count"), F.lit(0))
+    is_right = F.transform(
+        F.lit(list(ks)), lambda k: majority(F.slice("labels", 1, k))["label"] == F.col("truth")
+    )
+    patterns = (
+        found.groupBy(*by, F.col(label).alias("truth"), F.col("neighbours.label").alias("labels"))
+        .count()
+        .withColumn("is_right", is_right)
+    )
+    total = F.zeroifnull(F.sum("count"))
     lines = []
-    for k in ks:
-        is_right = majority(F.slice("labels", 1, k))["label"] == F.col("truth")
-        correct = F.coalesce(F.sum(F.when(is_right, F.col("count"))), F.lit(0))
+    for place, k in enumerate(ks):
+        correct = F.zeroifnull(F.sum(F.when(F.col("is_right")[place], F.col("count"))))
         lines.append(F.struct(F.lit(k).alias("k"), correct.alias("correct"), total.alias("total")))
     best_line = F.array_position("lines.correct", F.array_max("lines.correct")).cast("int")
     best_k = F.element_at("lines.k", best_line)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulearn.operators.joins import broadcast_if_small
-from tabulearn.runtime import materialize
+from tabulearn.runtime import materialize, partition_by_number
 
 # ``monotonically_increasing_id`` holds the partition above, and the row number in, this many bits.
 _ROW_NUMBER_BITS = 33
@@ -67,7 +67,7 @@ def running_totals(
 
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = (
-        ranges.repartitionById(max(1, ranges.rdd.getNumPartitions()), "_range")
+        partition_by_number(ranges, "_range", ranges.rdd.getNumPartitions())
         .withColumns({f"_within_{name}": F.sum(name).over(so_far) for name in columns})
         .withColumn("_piece", F.struct(*piece))
         .join(broadcast_if_small(offsets), "_piece")

@@ -73,7 +73,7 @@ def _with_dense_centres(
 def _with_centre_table(
     vectors: DataFrame, key: str, k: int, seed: int, max_iterations: int, head_size: int
 ) -> Clustering:
-    """Lloyd's steps as joins. Only k sizes and k norms per step leave the cluster.
+    """Lloyd's steps as joins. Only k sizes and k norms are collected per step.
 
     The fit ends when no vector changes its cluster, or before a step that would empty one.
     """
@@ -132,7 +132,9 @@ def _nearest(vectors: DataFrame, key: str, centres: DataFrame, k: int, head_size
     )
     value = F.coalesce("val", F.lit(0.0))
     scores = [
-        F.struct((squared_norms[number] or 0.0) - 2 * F.sum(value * weight), F.lit(number))
-        for number, weight in enumerate(weights)
+        (squared_norm or 0.0) - 2 * F.sum(value * weight)
+        for squared_norm, weight in zip(squared_norms, weights, strict=True)
     ]
-    return weighted.groupBy(key).agg(F.array_min(F.array(*scores))["col2"].alias("cluster"))
+    nearest = F.array_position("scores", F.array_min("scores")).cast("int") - 1
+    scored = weighted.groupBy(key).agg(F.array(*scores).alias("scores"))
+    return scored.select(key, nearest.alias("cluster"))

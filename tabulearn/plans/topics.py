@@ -14,7 +14,7 @@ from tabulearn.operators import sparse_kmeans
 from tabulearn.operators.vocabulary import WordVectors, vectorize
 from tabulearn.operators.words import with_words
 from tabulearn.plans.articles import VALID_ARTICLES_SQL
-from tabulearn.plans.words import WORD_OCCURRENCES_SQL, read_corpus
+from tabulearn.plans.words import KEPT_TOKENS_SQL, read_corpus
 
 
 class Topics(NamedTuple):
@@ -110,7 +110,7 @@ def article_cluster_centres(
 
 ARTICLE_WORD_ENTRIES_SQL = f"""
 SELECT article_id, word, count(DISTINCT position)::INT AS occurrences
-FROM ({WORD_OCCURRENCES_SQL}) GROUP BY article_id, word
+FROM ({KEPT_TOKENS_SQL}) GROUP BY article_id, word
 """
 
 VOCABULARY_SQL = f"""

@@ -16,6 +16,10 @@ from tabulearn.operators.stop_words import StopWords
 from tabulearn.plans.articles import VALID_ARTICLES_SQL
 from tabulearn.sources.tables import read_articles, read_stop_words, read_table
 
+WORD_COUNTS_QUESTION = """
+SELECT word, count(*) AS counts FROM word_occurrences GROUP BY word ORDER BY counts DESC, word
+"""
+
 TOP_WORDS_QUESTION = """
 SELECT row_number() OVER (ORDER BY counts DESC, word) AS place, word, counts
 FROM (
@@ -48,6 +52,13 @@ def remove_words(
     return _word_lists(*read_corpus(spark, data_dir, stop_word_file))
 
 
+def word_occurrences(
+    spark: SparkSession, data_dir: str, stop_word_file: str | None = None
+) -> DataFrame:
+    """List every occurrence of a word as a row of its own, with the article that it is in."""
+    return words.occurrences(*read_corpus(spark, data_dir, stop_word_file), keep=["article_id"])
+
+
 def article_word_counts(
     spark: SparkSession,
     data_dir: str,
@@ -83,7 +94,8 @@ def top_words_sql(
     to be inlined, the function ``remove_words``.
     """
     articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
-    words.occurrences(articles, stop_words).createOrReplaceTempView("word_occurrences")
+    occurrences = words.occurrences(articles, stop_words, keep=["article_id"])
+    occurrences.createOrReplaceTempView("word_occurrences")
     if stop_words.is_inline:
         register_remove_words(spark, stop_words.inline_words)
     else:
@@ -91,6 +103,13 @@ def top_words_sql(
     return spark.sql(question)
 
 
+def word_counts_sql(
+    spark: SparkSession, data_dir: str, stop_word_file: str | None = None
+) -> DataFrame:
+    """Count every word through SQL, most frequent first."""
+    return top_words_sql(spark, data_dir, stop_word_file, WORD_COUNTS_QUESTION)
+
+
 def article_word_totals(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None
 ) -> DataFrame:
@@ -163,19 +182,21 @@ FROM (
 )
 """
 
-WORD_OCCURRENCES_SQL = f"SELECT * FROM ({TOKEN_OUTCOMES_SQL}) WHERE outcome = 'kept'"
+KEPT_TOKENS_SQL = f"SELECT * FROM ({TOKEN_OUTCOMES_SQL}) WHERE outcome = 'kept'"
+
+WORD_OCCURRENCES_SQL = f"SELECT article_id, word FROM ({KEPT_TOKENS_SQL})"
 
 WORD_LISTS_SQL = f"""
 WITH lists AS (
     SELECT article_id, list(word ORDER BY position) AS kept
-    FROM (SELECT DISTINCT article_id, position, word FROM ({WORD_OCCURRENCES_SQL}))
+    FROM (SELECT DISTINCT article_id, position, word FROM ({KEPT_TOKENS_SQL}))
     GROUP BY article_id
 )
 SELECT article_id, title, coalesce(kept, []) AS words, len(words)::INT AS word_count
 FROM ({VALID_ARTICLES_SQL}) LEFT JOIN lists USING (article_id)
 """
 
-WORD_COUNTS_SQL = f"SELECT word, count(*) AS counts FROM ({WORD_OCCURRENCES_SQL}) GROUP BY word"
+WORD_COUNTS_SQL = f"SELECT word, count(*) AS counts FROM ({KEPT_TOKENS_SQL}) GROUP BY word"
 
 TOP_WORDS_SQL = f"""
 SELECT (row_number() OVER (ORDER BY counts DESC, word))::INT AS place, word, counts
@@ -185,14 +206,14 @@ FROM ({WORD_COUNTS_SQL}) ORDER BY place LIMIT 5
 WORD_TOTALS_SQL = f"""
 SELECT (SELECT count(*) FROM ({VALID_ARTICLES_SQL})) AS valid_rows,
        count(*) AS total_words, count(DISTINCT word) AS distinct_words
-FROM ({WORD_OCCURRENCES_SQL})
+FROM ({KEPT_TOKENS_SQL})
 """
 
 PAGE_VOCABULARY_SQL = f"""
 WITH versions AS (SELECT title, count(*) AS valid_rows FROM ({VALID_ARTICLES_SQL}) GROUP BY title),
 used AS (
     SELECT title, count(*) AS total, count(DISTINCT word) AS different
-    FROM ({WORD_OCCURRENCES_SQL}) GROUP BY title
+    FROM ({KEPT_TOKENS_SQL}) GROUP BY title
 ),
 edits AS (SELECT title, max(number_of_edits) AS number_of_edits FROM page_edits GROUP BY title)
 SELECT title, valid_rows, coalesce(total, 0) AS total_words,
@@ -203,7 +224,7 @@ FROM versions LEFT JOIN used USING (title) LEFT JOIN edits USING (title)
 PAGE_TOP_WORDS_SQL = f"""
 SELECT title, (row_number() OVER (PARTITION BY title ORDER BY counts DESC, word))::INT AS place,
        word, counts
-FROM (SELECT title, word, count(*) AS counts FROM ({WORD_OCCURRENCES_SQL}) GROUP BY title, word)
+FROM (SELECT title, word, count(*) AS counts FROM ({KEPT_TOKENS_SQL}) GROUP BY title, word)
 QUALIFY place <= 5
 """
 

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_STEPS = 8
+MAX_PARTITIONS = 65_536
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,6 +49,11 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def partition_by_number(table: DataFrame, column: str, count: int) -> DataFrame:
+    """Deal groups numbered from 0 to ``count - 1`` evenly over tasks, which hashing would not."""
+    return table.repartitionById(min(max(int(count), 1), MAX_PARTITIONS), column)
+
+
 def run_concurrently[Item, Result](
     spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -31,6 +31,8 @@ EXPECTED = {
     words.stop_word_list: words.STOP_WORD_LIST_SQL,
     words.remove_words: words.WORD_LISTS_SQL,
     words.article_word_counts: words.WORD_COUNTS_SQL,
+    words.word_occurrences: words.WORD_OCCURRENCES_SQL,
+    words.word_counts_sql: words.WORD_COUNTS_SQL,
     words.top_words_sql: words.TOP_WORDS_SQL,
     words.article_word_totals: words.WORD_TOTALS_SQL,
     words.page_vocabulary: words.PAGE_VOCABULARY_SQL,

@@ -99,7 +99,7 @@ def test_vocabulary_estimates_are_close(spark, any_dir):
         SELECT if(grouping(month) = 1, 'all', month) AS period, count(*) AS total,
                count(DISTINCT word) AS different
         FROM (SELECT strftime(revised_at, '%Y-%m') AS month, word
-              FROM ({words.WORD_OCCURRENCES_SQL}))
+              FROM ({words.KEPT_TOKENS_SQL}))
         GROUP BY ROLLUP (month) HAVING period IS NOT NULL
         """,
     ).set_index("period")
