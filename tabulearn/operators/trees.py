@@ -21,7 +21,14 @@ from tabulearn.operators.training import NoTrainingRows
 
 type TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 
-_COLUMNS = {"featuresCol": "inputs", "labelCol": "label_index", "leafCol": "leaf"}
+_SHARED_PARAMS = {
+    "featuresCol": "inputs",
+    "labelCol": "label_index",
+    "leafCol": "leaf",
+    "impurity": "gini",
+    # Rows remember their node, so each level neither ships the trees nor walks them from the root.
+    "cacheNodeIds": True,
+}
 
 
 @dataclass(frozen=True)
@@ -91,7 +98,7 @@ def decision_tree(
 ) -> TreeLearner:
     """One Gini tree on the feature columns."""
     estimator = DecisionTreeClassifier(
-        impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed, **_COLUMNS
+        maxDepth=max_depth, maxBins=max_bins, seed=seed, **_SHARED_PARAMS
     )
     return TreeLearner(features, [assembler(features, "inputs")], estimator)
 
@@ -101,7 +108,7 @@ def polynomial_forest(
 ) -> TreeLearner:
     """A Gini random forest on all monomials of degree 1 and 2 of the feature columns."""
     estimator = RandomForestClassifier(
-        impurity="gini", numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=seed, **_COLUMNS
+        numTrees=trees, maxDepth=max_depth, maxBins=max_bins, seed=seed, **_SHARED_PARAMS
     )
     expansion = PolynomialExpansion(degree=2, inputCol="measures", outputCol="inputs")
     return TreeLearner(features, [assembler(features, "measures"), expansion], estimator)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         # This zone skipped 30 December 2011, which exposes any result that depends on the zone.
         .config("spark.sql.session.timeZone", "Pacific/Apia")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
