@@ -10,6 +10,12 @@ DIGIT_OR_UNDERSCORE = "[0-9_]"
 OUTCOMES = ("short", "stop_word", "digit_or_underscore", "kept")
 
 
+def lower_case(text: Column) -> Column:
+    """Unicode's default lower-casing. Plain ``lower`` follows the JVM's locale, so that on a
+    Turkish machine it would turn I into a dotless i."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def tokenize(text: Column, separator: str | None = None) -> Column:
     """Lower-case a text and list its non-empty tokens in order. Null text gives null.
 
@@ -17,8 +23,8 @@ def tokenize(text: Column, separator: str | None = None) -> Column:
     expression as ``separator`` to split on something else.
     """
     if separator is None:
-        return F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
-    return F.array_remove(F.split(F.lower(text), separator), "")
+        return F.regexp_extract_all(lower_case(text), F.lit(r"\w+"), 0)
+    return F.array_remove(F.split(lower_case(text), separator), "")
 
 
 def token_outcome(token: Column, is_stop_word: Column) -> Column:
@@ -43,4 +49,4 @@ def candidate_words(text: Column) -> Column:
     Equal to ``remove_words(tokenize(text), [])``, but one scan of the text does both steps.
     """
     whole_run_of_letters = rf"(?<!\w)[a-z]{{{MIN_WORD_LENGTH},}}+(?!\w)"
-    return F.regexp_extract_all(F.lower(text), F.lit(whole_run_of_letters), 0)
+    return F.regexp_extract_all(lower_case(text), F.lit(whole_run_of_letters), 0)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.functions.dates import day_text
+from tabulearn.functions.text import lower_case
 
 # The title that the dump reader gives to a record it could not parse.
 PARSE_ERROR_TITLE = "<PARSE ERROR>"
@@ -32,7 +33,7 @@ def clean(articles: DataFrame) -> DataFrame:
         "article_id",
         "title",
         day_text(F.col("revised_at")).alias("date_text"),
-        F.lower("text").alias("text"),
+        lower_case(F.col("text")).alias("text"),
     )
 
 

@@ -62,13 +62,14 @@ def stored(*values: float) -> tuple:
 
 _MARCH, _APRIL = datetime(2024, 3, 7, 23, 59, 59), datetime(2024, 4, 1)
 _SKIPPED_DAY = datetime(2011, 12, 30, 12)
+_UNUSUAL_CHARACTERS = "\N{KELVIN SIGN}elvin\N{ZERO WIDTH SPACE}scale Цветок \N{BLOSSOM}"
 
 AWKWARD_ROWS = {
     "articles": [
         (9, "Lake", None, _MARCH, "The lake, the LAKE and [[the|shore]]: Über café_2 ab abc x1y"),
         (9, "Lake", None, _MARCH, "The lake, the LAKE and [[the|shore]]: Über café_2 ab abc x1y"),
         (-4, "Lake", None, _SKIPPED_DAY, "reed fern moss pine alder birch\nreed\tfern it's"),
-        (11, "lake ", None, None, "Kelvin​scale Цветок 🌼 shore padded Upper " + "z" * 3000),
+        (11, "lake ", None, None, f"{_UNUSUAL_CHARACTERS} shore padded Upper " + "z" * 3000),
         (12, "", None, _APRIL, ""),
         (13, "Marks", None, _APRIL, "?! -- ..."),
         (14, "Stops", None, _APRIL, "the and THE"),

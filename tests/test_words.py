@@ -3,7 +3,7 @@ from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import functions as F
 
 from tabulearn.functions.sql import register_remove_words
-from tabulearn.functions.text import candidate_words, remove_words, tokenize
+from tabulearn.functions.text import candidate_words, lower_case, remove_words, tokenize
 from tabulearn.operators import words as operators
 from tabulearn.operators.stop_words import StopWords
 from tabulearn.plans import articles, words
@@ -26,6 +26,17 @@ def test_tokenize(spark, text, tokens):
     assert spark.range(1).select(tokenize(F.lit(text))).first()[0] == tokens
 
 
+def test_lower_casing_ignores_the_machines_locale(spark):
+    locales = spark.sparkContext._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        (lowered,) = spark.range(1).select(lower_case(F.lit("IRIS ΟΔΟΣ"))).first()
+    finally:
+        locales.setDefault(usual)
+    assert lowered == "iris οδος"
+
+
 @pytest.mark.parametrize(("separator", "pattern"), [(None, r"\W+"), (r"\s", r"\s")])
 def test_tokenize_agrees_with_regex_tokenizer(spark, sample_dir, separator, pattern):
     texts = read_articles(spark, sample_dir).select("text").dropna()
