@@ -5,8 +5,10 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A token is no word if it is shorter than this, or if it holds one of these characters.
 MIN_WORD_LENGTH = 3
 DIGIT_OR_UNDERSCORE = "[0-9_]"
+# What can become of a token, in the order in which the rules apply.
 OUTCOMES = ("short", "stop_word", "digit_or_underscore", "kept")
 
 

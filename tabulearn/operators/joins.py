@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tabulearn.runtime import local_table
 
 SAMPLE_SHARE = 0.001
+# A key is hot if it has more rows than this, and gets one salt for every so many.
 ROWS_PER_SALT = 100_000
+# Any further key has under 0.1% of the rows, and is left to Spark's adaptive skew handling.
 MAX_HOT_KEYS = 1000
 MAX_SALTS = 16_384
 MAX_BROADCAST_ROWS = 500_000

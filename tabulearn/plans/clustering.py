@@ -11,7 +11,9 @@ from tabulearn.operators.examples import SEPAL_MEASURES, sepal_points, zero_base
 from tabulearn.plans.features import SEPAL_POINTS_SQL
 from tabulearn.sources.tables import read_flowers
 
+# (length, width) per cluster, for assigning without a fit.
 DEFAULT_CENTRES = ((-0.5, 0.5), (0.0, -0.25), (0.5, 0.5))
+# The numbers of iterations after which convergence is shown.
 ITERATION_LIMITS = (0, 2, 4, 7, 10, 20)
 
 

@@ -23,6 +23,7 @@ from tabulearn.sources.tables import read_flowers
 
 TEST_SHARE = 0.3
 SPLIT_SEED = 1
+# The depths that tuning tries, and the number of folds that it compares them on.
 TREE_DEPTHS, TREE_FOLDS = (2, 4, 6, 10), 5
 FOREST_DEPTHS, FOREST_FOLDS = (2, 4, 8, 12), 2
 # The measures as rules name them.
