@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,29 +28,6 @@ class _Cluster(NamedTuple):
     mean: Sequence[float]
 
 
-def fit_model(vectors: DataFrame, k: int, seed: int, max_iterations: int) -> KMeansModel:
-    """Fit Spark ML's k-means on a ``vector`` column, making sure that all k clusters are used.
-
-    A single sampling pass can come up with fewer than k distinct starting centres, when one
-    outlier or one much-repeated point takes all the draws. The fit is then repeated with more
-    passes. If clusters are still missing, there are fewer than k distinct points.
-    """
-    for steps in START_STEPS:
-        model = KMeans(
-            featuresCol="vector",
-            predictionCol="cluster",
-            k=k,
-            seed=seed,
-            maxIter=max_iterations,
-            initSteps=steps,
-            tol=TOLERANCE,
-            solver="row",
-        ).fit(vectors)
-        if all(model.summary.clusterSizes):
-            break
-    return model
-
-
 def fit_centres(
     points: DataFrame, key: str, columns: Sequence[str], k: int, seed: int, max_iterations: int
 ) -> Centres:
@@ -100,8 +77,18 @@ def convergence(
 def _fit(
     points: DataFrame, columns: Sequence[str], k: int, seed: int, max_iterations: int
 ) -> Centres:
-    vectors = points.select(array_to_vector(F.array(*columns)).alias("vector"))
-    model = fit_model(vectors, k, seed, max_iterations)
+    """Fit Spark ML's k-means, making sure that all k clusters are used.
+
+    A single sampling pass can come up with fewer than k distinct starting centres, when one
+    outlier or one much-repeated point takes all the draws. The fit is then repeated with more
+    passes. If clusters are still missing, there are fewer than k distinct points.
+    """
+    vectors = points.select(array_to_vector(F.array(*columns)).alias("features"))
+    learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
+    for steps in START_STEPS:
+        model = learner.setInitSteps(steps).fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

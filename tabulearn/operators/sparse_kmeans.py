@@ -1,32 +1,67 @@
-"""K-means on sparse vectors whose size may grow with the data, such as word counts."""
+"""K-means on sparse vectors whose size may grow with the data, such as word counts.
 
+Spark ML's k-means does not suit them. Its centres must fit on one machine, and it starts from
+single rows, which for text often leaves a cluster of one document, or is unsettled after 20 passes.
+Here the start is worked out on a small sample, so that a few passes over the table are enough.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulearn.functions.vectors import sparse_to_ml_vector, sparse_vector
+from tabulearn.functions.draws import random_fraction
 from tabulearn.operators.joins import head_and_tail_join
-from tabulearn.operators.kmeans import fit_model
-from tabulearn.operators.training import partition_count, repeatable_layout
+from tabulearn.operators.sparse_batch import SparseBatch
+from tabulearn.operators.training import NoTrainingRows
 from tabulearn.runtime import materialize
 
-VECTORS_PER_PARTITION = 200_000
-# Spark ML broadcasts the dense centres, and adds up one dense sum per partition and cluster.
 MAX_BROADCAST_WEIGHTS = 2**22
-MAX_SUMMED_WEIGHTS = 2**28
+# A fit stops once a step lowers the cost by no more than this share.
+TOLERANCE = 1e-5
+
+# The sample is smaller, down to the minimum, where the vectors have very many entries.
+SAMPLE_VECTORS_PER_CLUSTER = 500
+MIN_SAMPLE_VECTORS_PER_CLUSTER = 20
+MAX_SAMPLE_ENTRIES = 2_000_000
+SAMPLE_RESTARTS = 8
+SAMPLE_ITERATIONS = 100
 
 
 class Clustering(NamedTuple):
     """``members`` is the input with ``cluster`` in place of the vector. ``centres`` has, for each
-    position ``idx``, a list ``weights`` with one number per cluster."""
+    position ``idx`` in use, a list ``weights`` with one number per cluster."""
 
     members: DataFrame
     centres: DataFrame
 
 
+class _Centres(NamedTuple):
+    """``weights`` has a row per cluster, and a column for each of the ``positions``."""
+
+    positions: np.ndarray
+    weights: np.ndarray
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        offsets = np.arange(len(self.positions) + 1) * len(self.weights)
+        lists = pa.ListArray.from_arrays(offsets, self.weights.T.ravel())
+        return spark.createDataFrame(pa.table({"idx": self.positions, "weights": lists}))
+
+
+class _Step(NamedTuple):
+    """How one set of centres divides the vectors."""
+
+    sizes: list[int]
+    cost: float
+    clustering: Callable[[], Clustering]
+
+
 def cluster(
     vectors: DataFrame,
     key: str,
@@ -38,103 +73,150 @@ def cluster(
 ) -> Clustering:
     """Cluster rows of (key, indices, vals) on all ``size`` positions.
 
-    While the dense centres are small, Spark ML fits them. Beyond that they stay a table and each
-    iteration is a join. That join is fastest if low positions are the frequently used ones, as in
-    a frequency-ordered vocabulary.
+    While the centres are small they are sent to the tasks. Beyond that they stay a table and each
+    step is a join, which is fastest if low positions are the frequently used ones, as in a
+    frequency-ordered vocabulary. A step that would empty a cluster ends the fit before it.
     """
-    partitions = partition_count(vectors, VECTORS_PER_PARTITION)
-    if size * k <= max_broadcast_weights and size * partitions <= MAX_SUMMED_WEIGHTS:
-        sparse = sparse_vector(F.lit(size), F.col("indices"), F.col("vals"))
-        converted = vectors.withColumn("vector", sparse_to_ml_vector(sparse))
-        laid_out = repeatable_layout(converted.drop("indices", "vals"), key, partitions)
-        return _with_dense_centres(laid_out, size, k, seed, max_iterations)
-    laid_out = repeatable_layout(vectors, key, partitions)
-    return _with_centre_table(laid_out, key, k, seed, max_iterations, max_broadcast_weights // k)
-
-
-def _with_dense_centres(
-    vectors: DataFrame, size: int, k: int, seed: int, max_iterations: int
-) -> Clustering:
-    model = fit_model(vectors, k, seed, max_iterations)
-    weights = np.column_stack(model.clusterCenters())
-    centres = pa.table(
-        {
-            "idx": np.arange(size, dtype=np.int32),
-            "weights": pa.ListArray.from_arrays(
-                np.arange(size + 1) * weights.shape[1], weights.ravel()
-            ),
-        }
-    )
-    return Clustering(
-        model.transform(vectors).drop("vector"), vectors.sparkSession.createDataFrame(centres)
-    )
-
-
-def _with_centre_table(
-    vectors: DataFrame, key: str, k: int, seed: int, max_iterations: int, head_size: int
-) -> Clustering:
-    """Lloyd's steps as joins. Only k sizes and k norms are collected per step.
-
-    The fit ends when no vector changes its cluster, or before a step that would empty one.
-    """
-    assigned = _starting_members(vectors, key, k, seed)
-    census, result = _census(assigned, key), None
-    for _ in range(max_iterations + 1):
-        centres = _means(vectors.join(assigned, key), [members for members, _ in census])
-        assigned = materialize(_nearest(vectors, key, centres, len(census), head_size))
-        previous, census = census, _census(assigned, key)
-        emptied = len(census) < len(previous)
-        if result is None or not emptied:
-            result = Clustering(vectors.drop("indices", "vals").join(assigned, key), centres)
-        if emptied or census == previous:
+    vectors = materialize(vectors)
+    start = _starting_centres(_sample(vectors, k, seed), k, seed)
+    if size * k <= max_broadcast_weights:
+        steps = _steps_in_place(vectors, size, start)
+    else:
+        steps = _steps_by_join(vectors, key, start, head_size=max_broadcast_weights // k)
+
+    last = next(steps)
+    for step in islice(steps, max_iterations):
+        if not all(step.sizes):
             break
-    return result
-
-
-def _starting_members(vectors: DataFrame, key: str, k: int, seed: int) -> DataFrame:
-    """Draw up to k distinct vectors, each the only member of its cluster."""
-    drawn = (
-        vectors.groupBy(F.xxhash64(F.lit(seed), "indices", "vals").alias("draw"))
-        .agg(F.min(key).alias(key))
-        .orderBy("draw")
-        .limit(k)
-    )
-    keys = drawn.agg(F.sort_array(F.collect_list(key)).alias("keys"))
-    return materialize(keys.select(F.posexplode("keys").alias("cluster", key)))
+        gain, last = last.cost - step.cost, step
+        if gain <= TOLERANCE * abs(step.cost):
+            break
+    return last.clustering()
+
+
+def _sample(vectors: DataFrame, k: int, seed: int) -> SparseBatch:
+    """Draw vectors by their content, so that a much-repeated one is in the sample only once."""
+    drawn = vectors.select("indices", "vals", F.xxhash64("indices", "vals").alias("content"))
+    distinct, entries = drawn.agg(F.approx_count_distinct("content"), F.sum(F.size("vals"))).first()
+    if not distinct:
+        raise NoTrainingRows
+    share = min(SAMPLE_VECTORS_PER_CLUSTER * k / distinct, MAX_SAMPLE_ENTRIES / max(entries, 1))
+    share = max(share, MIN_SAMPLE_VECTORS_PER_CLUSTER * k / distinct)
+    sample = drawn.where(random_fraction("content", seed, "start") < share).distinct()
+    return SparseBatch.of(sample.toArrow().sort_by("content"))
+
+
+def _starting_centres(sample: SparseBatch, k: int, seed: int) -> _Centres:
+    """The best of several fits on the sample, each from a random division of it."""
+    positions, columns = np.unique(sample.positions, return_inverse=True)
+    sample, k = replace(sample, positions=columns), min(k, sample.count)
+    random = np.random.default_rng(seed)
+
+    def fit(clusters: np.ndarray) -> tuple[float, np.ndarray]:
+        for _ in range(SAMPLE_ITERATIONS):
+            weights, previous = np.zeros((k, len(positions))), clusters
+            sample.add_to(weights, clusters)
+            weights /= np.bincount(clusters, minlength=k).clip(min=1)[:, None]
+            clusters, distances = sample.nearest(weights)
+            unused = np.setdiff1d(np.arange(k), clusters)
+            clusters[np.argsort(-distances)[: len(unused)]] = unused
+            if (clusters == previous).all():
+                break
+        return distances.sum(), weights
+
+    fits = [fit(random.permutation(sample.count) % k) for _ in range(SAMPLE_RESTARTS)]
+    return _Centres(positions, min(fits, key=lambda cost_and_weights: cost_and_weights[0])[1])
+
+
+def _steps_in_place(vectors: DataFrame, size: int, start: _Centres) -> Iterator[_Step]:
+    centres = np.zeros((len(start.weights), size))
+    centres[:, start.positions] = start.weights
+    while True:
+        sums, sizes, cost = _sum_members(vectors, centres)
+        yield _Step(sizes.tolist(), cost, partial(_assign_in_place, vectors, centres))
+        centres = sums / sizes.clip(min=1)[:, None]
+
+
+def _sum_members(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """Each cluster's summed vectors and size, and the cost. Only subtotals are shuffled."""
+    k, size = centres.shape
+    # Two columns after the positions hold the size and the cost, so one aggregation sums it all.
+    shape = (k, size + 2)
+
+    def subtotal(batches):
+        totals = np.zeros(shape)
+        for batch in map(SparseBatch.of, batches):
+            clusters, distances = batch.nearest(centres)
+            batch.add_to(totals, clusters)
+            totals[:, size] += np.bincount(clusters, minlength=k)
+            totals[:, size + 1] += np.bincount(clusters, distances, k)
+        slots = np.flatnonzero(totals)
+        yield pa.record_batch({"slot": slots, "total": totals.flat[slots]})
+
+    subtotals = vectors.select("indices", "vals").mapInArrow(subtotal, "slot bigint, total double")
+    summed = subtotals.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
+    totals = np.zeros(shape)
+    totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
+    return totals[:, :size], totals[:, size].astype(int), totals[:, size + 1].sum()
+
+
+def _assign_in_place(vectors: DataFrame, centres: np.ndarray) -> Clustering:
+    def assign(batches):
+        for batch in batches:
+            clusters, _ = SparseBatch.of(batch).nearest(centres)
+            kept = batch.drop_columns(["indices", "vals"])
+            yield kept.append_column("cluster", pa.array(clusters, pa.int32()))
+
+    schema = vectors.drop("indices", "vals").schema.add("cluster", "integer")
+    fitted = _Centres(np.arange(centres.shape[1], dtype=np.int32), centres)
+    return Clustering(vectors.mapInArrow(assign, schema), fitted.table(vectors.sparkSession))
+
+
+def _steps_by_join(
+    vectors: DataFrame, key: str, start: _Centres, head_size: int
+) -> Iterator[_Step]:
+    """Only a few numbers per cluster are collected in each step."""
+    k, centres = len(start.weights), start.table(vectors.sparkSession)
+    while True:
+        assigned = materialize(_assign_by_join(vectors, key, centres, k, head_size))
+        figures = assigned.groupBy("cluster").agg(F.count("*"), F.sum("distance")).collect()
+        members_of = {number: members for number, members, _ in figures}
+        sizes = [members_of.get(number, 0) for number in range(k)]
+        members = vectors.join(assigned.drop("distance"), key)
+        clustering = partial(Clustering, members.drop("indices", "vals"), centres)
+        yield _Step(sizes, sum(cost for *_, cost in figures), clustering)
+        centres = materialize(_mean_table(members, sizes))
+
+
+def _assign_by_join(
+    vectors: DataFrame, key: str, centres: DataFrame, k: int, head_size: int
+) -> DataFrame:
+    """``SparseBatch.nearest`` as a join: each key's ``cluster`` and squared ``distance``."""
+    weights = [F.zeroifnull(F.col("weights")[number]) for number in range(k)]
+    squared_lengths = centres.agg(*[F.sum(weight * weight) for weight in weights]).first()
+    is_head = F.col("idx") < head_size
+    weighted = head_and_tail_join(_entries(vectors, key), centres, "idx", is_head, "left")
+    value = F.zeroifnull("val")
+    distances = [
+        (squared_length or 0.0) + F.sum(value * (value - 2 * weight))
+        for squared_length, weight in zip(squared_lengths, weights, strict=True)
+    ]
+    least = F.array_min("distances")
+    nearest = F.array_position("distances", least).cast("int") - 1
+    measured = weighted.groupBy(key).agg(F.array(*distances).alias("distances"))
+    return measured.select(key, nearest.alias("cluster"), least.alias("distance"))
 
 
-def _census(assigned: DataFrame, key: str) -> list[tuple[int, int]]:
-    """Per non-empty cluster, in order: the number of members and a fingerprint of who they are."""
-    counted = assigned.groupBy("cluster").agg(F.count("*"), F.bit_xor(F.xxhash64(key)))
-    return [(members, fingerprint) for _, members, fingerprint in sorted(counted.collect())]
+def _mean_table(members: DataFrame, sizes: list[int]) -> DataFrame:
+    weights = [
+        F.sum(F.when(F.col("cluster") == number, F.col("val")).otherwise(0.0)) / max(size, 1)
+        for number, size in enumerate(sizes)
+    ]
+    by_position = _entries(members, "cluster").dropna().groupBy("idx")
+    return by_position.agg(F.array(*weights).alias("weights"))
 
 
 def _entries(vectors: DataFrame, keep: str) -> DataFrame:
+    """One row per stored entry, and a row of nulls for a vector without any."""
     pairs = F.arrays_zip("indices", "vals")
     return vectors.select(keep, F.inline_outer(pairs).alias("idx", "val"))
-
-
-def _means(members: DataFrame, sizes: list[int]) -> DataFrame:
-    weights = [
-        F.sum(F.when(F.col("cluster") == number, F.col("val")).otherwise(0.0)) / size
-        for number, size in enumerate(sizes)
-    ]
-    by_position = _entries(members, "cluster").dropna().groupBy("idx")
-    return materialize(by_position.agg(F.array(*weights).alias("weights")))
-
-
-def _nearest(vectors: DataFrame, key: str, centres: DataFrame, k: int, head_size: int) -> DataFrame:
-    """The nearest centre c of a vector x has the least |c|² - 2 x·c, so only x's entries matter."""
-    weights = [F.coalesce(F.col("weights")[number], F.lit(0.0)) for number in range(k)]
-    squared_norms = centres.agg(*[F.sum(weight * weight) for weight in weights]).first()
-    weighted = head_and_tail_join(
-        _entries(vectors, key), centres, "idx", F.col("idx") < head_size, "left"
-    )
-    value = F.coalesce("val", F.lit(0.0))
-    scores = [
-        (squared_norm or 0.0) - 2 * F.sum(value * weight)
-        for squared_norm, weight in zip(squared_norms, weights, strict=True)
-    ]
-    nearest = F.array_position("scores", F.array_min("scores")).cast("int") - 1
-    scored = weighted.groupBy(key).agg(F.array(*scores).alias("scores"))
-    return scored.select(key, nearest.alias("cluster"))

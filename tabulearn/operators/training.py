@@ -19,21 +19,16 @@ class NoTrainingRows(ValueError):
         super().__init__("There are no rows to fit a model on.")
 
 
-def partition_count(examples: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> int:
-    """How many partitions to train on. It depends on the row count alone, not on the cluster."""
-    row_count = examples.count()
-    if not row_count:
-        raise NoTrainingRows
-    if_small = min(SMALL_TABLE_PARTITIONS, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
-    return max(if_small, math.ceil(row_count / rows_per_partition))
-
-
-def repeatable_layout(examples: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+def repeatable_layout(examples: DataFrame, key: str) -> DataFrame:
     """Store the examples in partitions and an order that depend on nothing but their keys.
 
     Spark ML seeds its sampling per partition, so a seed alone does not make a fit repeatable: the
     same rows in other files, or after a shuffle, give another model. The stored copy also spares
     every further pass of a fit the work of preparing the examples.
     """
-    partitioned = examples.repartition(partitions or partition_count(examples), key)
-    return materialize(partitioned.sortWithinPartitions(key))
+    row_count = examples.count()
+    if not row_count:
+        raise NoTrainingRows
+    if_small = min(SMALL_TABLE_PARTITIONS, math.ceil(row_count / MIN_ROWS_PER_PARTITION))
+    partitions = max(if_small, math.ceil(row_count / ROWS_PER_PARTITION))
+    return materialize(examples.repartition(partitions, key).sortWithinPartitions(key))
