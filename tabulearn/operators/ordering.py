@@ -50,8 +50,11 @@ def running_totals(
     ``order`` must tell the rows of a group apart. A group is cut into ranges that are summed
     independently, so it can be of any size; only one subtotal per range meets in one task.
     """
+    # Sorting by ``order`` alone is cheap, and leaves little to do for the window's slower sort.
     ranges = materialize(
-        table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+        table.repartitionByRange(*by, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_range", F.spark_partition_id())
     )
     piece = ["_range", *by]
 
