@@ -19,19 +19,22 @@ MIN_SAMPLE = 1024
 MIN_SAMPLE_PER_CELL = 32
 # Allows for repeated points, and for the cell count being raised to a power of two.
 OVERSAMPLING = 4
-# Bounds the sample, hence the number of cells and everything that is kept per cell.
-MAX_SAMPLE_VALUES = 2**24
 MAX_LANDMARKS = 65_536
 
 
 @dataclass(frozen=True)
 class Sizing:
-    """A cell is meant to hold ``rows_per_cell`` candidates. However rows are distributed, no task
-    gets much more than ``rows_per_task`` queries and as many candidates."""
+    """How the work is divided.
+
+    A cell is meant to hold ``rows_per_cell`` candidates. However rows are distributed, no task gets
+    much more than ``rows_per_task`` queries and as many candidates. ``max_sample_values`` bounds
+    the sample that the cells are fitted on, hence their number and all that is kept per cell.
+    """
 
     rows_per_cell: int = 200_000
     rows_per_task: int = 500_000
     min_cells: int = 8
+    max_sample_values: int = 2**24
 
 
 @dataclass(frozen=True)
@@ -106,7 +109,8 @@ def divide(
     wanted_cells = max(sizing.min_cells, math.ceil(row_count / sizing.rows_per_cell))
     min_points = max(MIN_SAMPLE_PER_CELL, 2 * search.k)
     wanted_sample = max(MIN_SAMPLE, OVERSAMPLING * min_points * wanted_cells)
-    sample = _draw_sample(candidates, row_count, wanted_sample, search.axes)
+    sample_rows = min(wanted_sample, sizing.max_sample_values // len(search.axes))
+    sample = _draw_sample(candidates, row_count, sample_rows, search.axes)
 
     cell_map = CellMap.fit(sample.coordinates, wanted_cells, min_points)
     if overlap:
@@ -144,9 +148,8 @@ def divide(
     )
 
 
-def _draw_sample(candidates: DataFrame, row_count: int, wanted: int, axes: list[str]) -> Points:
-    """A repeatable sample in random order, never of more than ``MAX_SAMPLE_VALUES`` numbers."""
-    rows = min(wanted, MAX_SAMPLE_VALUES // len(axes))
+def _draw_sample(candidates: DataFrame, row_count: int, rows: int, axes: list[str]) -> Points:
+    """A repeatable sample in random order, of about and at most ``rows`` candidates."""
     draw = random_fraction("id", 0, "cells")
     drawn = candidates.where(draw < rows / max(row_count, 1)).orderBy(draw).limit(rows)
     return Points.of(drawn.select("group", *axes).toArrow(), axes)

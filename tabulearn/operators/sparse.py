@@ -14,15 +14,8 @@ MAX_BROADCAST_SIZE = 1_000_000
 
 
 def sum_entries(entries: DataFrame, key: str, size: int) -> DataFrame:
-    """Reduce loose entries to one per vector and position, by adding them up.
-
-    Entries outside the vector or without a finite value are skipped. They leave one row with a
-    null ``idx`` and ``val`` behind, so that a vector without usable entries still exists.
-    """
-    usable = F.col("idx").between(0, size - 1) & is_finite(F.col("val"))
-    return entries.groupBy(key, F.when(usable, F.col("idx")).alias("idx")).agg(
-        F.sum(F.when(usable, F.col("val"))).alias("val")
-    )
+    """Reduce loose entries to one per vector and position, by adding up the usable ones."""
+    return _usable(entries, key, size).groupBy(key, "idx").agg(F.sum("val").alias("val"))
 
 
 def collect_entries(positions: DataFrame, key: str, size: int) -> DataFrame:
@@ -44,14 +37,8 @@ def dot_products(
     entries: DataFrame, key: str, size: int, max_broadcast_size: int = MAX_BROADCAST_SIZE
 ) -> DataFrame:
     """Each vector's ``self_dot``, its ``norm``, and its ``total_dot`` with the sum of all."""
-    skipped = -1
-    positions = sum_entries(entries, key, size).fillna({"idx": skipped, "val": 0.0})
-    # Summed straight from the entries, the totals need no shuffle by vector.
-    totals = (
-        sum_entries(entries.withColumn(key, F.lit(0)), key, size)
-        .select("idx", F.col("val").alias("total"))
-        .fillna({"idx": skipped, "total": 0.0})
-    )
+    positions = sum_entries(entries, key, size)
+    totals = _usable(entries, key, size).groupBy("idx").agg(F.sum("val").alias("total"))
     if size <= max_broadcast_size:
         paired = positions.join(F.broadcast(totals), "idx")
     else:
@@ -94,3 +81,13 @@ def describe_positions(entries: DataFrame, key: str, size: int) -> DataFrame:
         F.least("least", zero_if_any).alias("min_value"),
         F.greatest("greatest", zero_if_any).alias("max_value"),
     )
+
+
+def _usable(entries: DataFrame, key: str, size: int) -> DataFrame:
+    """Turn each entry outside the vector, or without a finite value, into a 0 at position 0.
+
+    That adds nothing, and keeps a vector that has no other entries.
+    """
+    is_usable = F.col("idx").between(0, size - 1) & is_finite(F.col("val"))
+    kept = [F.when(is_usable, F.col(name)).otherwise(0).alias(name) for name in ("idx", "val")]
+    return entries.select(key, *kept)

@@ -79,6 +79,7 @@ def _count_known(documents: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
     owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().fill_null(0))
     positions = pc.index_in(words, known).fill_null(-1).to_numpy()
     is_known = positions >= 0
+    # One integer per (document, position), so that a single sort orders and counts them.
     entries, counts = np.unique(owners[is_known] << 32 | positions[is_known], return_counts=True)
 
     def per_list(sorted_owners: np.ndarray, values: pa.Array) -> pa.ListArray:

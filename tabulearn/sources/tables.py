@@ -2,7 +2,10 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import UserDefinedType
 
+from tabulearn.functions.vectors import ml_vector_to_sparse
 from tabulearn.runtime import local_table
 
 ARTICLES_SCHEMA = (
@@ -49,7 +52,11 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "flowers", FLOWERS_SCHEMA)
+    """Read the flowers. Features stored as Spark ML or MLlib vectors become sparse structs."""
+    flowers = read_table(spark, data_dir, "flowers")
+    if isinstance(flowers.schema["features"].dataType, UserDefinedType):
+        return flowers.withColumn("features", ml_vector_to_sparse(F.col("features")))
+    return flowers
 
 
 def read_specimens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
+import pytest
+from pyspark.ml import linalg
+from pyspark.mllib import linalg as older_linalg
 from pyspark.sql.types import StructType
 
+from tabulearn.plans.features import bucket_features
 from tabulearn.plans.records import PAGE_EDITS_SCHEMA, load_page_edits
+from tabulearn.plans.vectors import labeled_examples, vector_element_sql
 from tabulearn.plans.words import stop_word_list
 from tabulearn.sources.validation import apply_schema
 
@@ -29,6 +34,20 @@ def test_each_rejected_row_names_its_first_fault(spark):
     ]
 
 
+@pytest.mark.parametrize("vectors", [linalg.Vectors, older_linalg.Vectors], ids=["ml", "mllib"])
+def test_flowers_may_be_stored_with_a_vector_column(spark, tmp_path, vectors):
+    rows = [(1, 2.0, vectors.sparse(3, {1: 0.7})), (2, 1.0, vectors.dense(-1, 0)), (3, 1.0, None)]
+    flowers = spark.createDataFrame(rows, ["flower_id", "label", "features"])
+    flowers.write.parquet(str(tmp_path / "flowers.parquet"))
+
+    def result_of(job):
+        return sorted(job(spark, str(tmp_path)).collect())
+
+    assert result_of(labeled_examples) == [(1, 1, [0, 0.7, 0]), (2, 0, [-1, 0])]
+    assert result_of(vector_element_sql) == [(1, 0, 0.7), (2, -1, 0), (3, None, None)]
+    assert result_of(bucket_features) == [(1, 2, 3, [2, 3]), (2, 0, 2, [0, 2])]
+
+
 def test_word_list_lines_are_kept_as_written(spark, tmp_path):
     file = tmp_path / "stop.txt"
     file.write_bytes("the\nThe\n the\n\ncafé\r\nthe".encode())
