@@ -49,7 +49,7 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and inspect.signature(member).return_annotation is DataFrame
+        and inspect.signature(member, eval_str=True).return_annotation is DataFrame
     }
 
 

@@ -3,14 +3,16 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from tabulearn.operators.fan_out import fan_out, pool
-from tabulearn.operators.neighbours.cells import Sizing
+from tabulearn.operators.neighbours.cells import Sizing, divide
 from tabulearn.operators.neighbours.search import (
     approximate_neighbours,
     as_pairs,
     nearest_neighbours,
 )
+from tabulearn.operators.neighbours.tasks import Search
 from tabulearn.operators.splits import split_exactly, with_random_parts
 from tabulearn.plans import neighbours
 from tests.compare import assert_share, query, squared_distances
@@ -81,6 +83,18 @@ def test_exact_search_equals_brute_force(spark, sizing, rule):
     assert [row.neighbours for row in found.orderBy("id").collect()] == expected
 
 
+def test_no_task_is_crowded_by_a_much_repeated_point(spark):
+    table = spark.createDataFrame(_awkward_points()[["id", "label", *AXES]].assign(group=0))
+    cells = divide(table, table, Search(AXES, k=5, across=False), SLICED_CELLS)
+
+    def measure(queries, candidates):
+        return queries[:1].append_column("load", [[max(len(queries), len(candidates))]])
+
+    loads = cells.visit(cells.queries, cells.query_rows, measure, StructType().add("load", "long"))
+    assert cells.query_rows.max() > 500 > cells.candidate_rows.max()
+    assert loads.toPandas().load.max() < 1.3 * SLICED_CELLS.rows_per_task
+
+
 def test_a_query_without_candidates_gets_an_empty_list(spark):
     table = spark.createDataFrame(_awkward_points(10))
     found = nearest_neighbours(table, table.limit(0), 5, key="id", features=AXES, label="label")
