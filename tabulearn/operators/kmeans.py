@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulearn.operators.training import repeatable_layout
+from tabulearn.operators.training import NoTrainingRows, repeatable_layout
 from tabulearn.runtime import local_table
 
 type Centres = Sequence[Sequence[float]]
@@ -31,8 +31,14 @@ class _Cluster(NamedTuple):
 def fit_centres(
     points: DataFrame, key: str, columns: Sequence[str], k: int, seed: int, max_iterations: int
 ) -> Centres:
-    """Fit k centres. The same points give the same centres, however they are stored."""
-    laid_out = repeatable_layout(points.select(key, *columns), key)
+    """Fit k centres, or one per distinct point if there are fewer.
+
+    The same points give the same centres, however they are stored.
+    """
+    try:
+        laid_out = repeatable_layout(points.select(key, *columns), key)
+    except NoTrainingRows:
+        return []
     return _fit(laid_out, columns, k, seed, max_iterations)
 
 
@@ -41,7 +47,7 @@ def assign(points: DataFrame, columns: Sequence[str], centres: Centres) -> DataF
     distances = F.array(*[_squared_distance(columns, centre) for centre in centres])
     cluster = F.array_position("_distances", F.col("squared_distance")).cast("int") - 1
     return (
-        points.withColumn("_distances", distances)
+        points.withColumn("_distances", distances.cast("array<double>"))
         .withColumn("squared_distance", F.array_min("_distances"))
         .withColumn("cluster", cluster)
         .drop("_distances")
@@ -56,7 +62,11 @@ def convergence(
     A longer fit passes through the centres of every shorter one, so a single run of Lloyd's steps
     serves all limits. One aggregation measures the current centres and yields the next.
     """
-    laid_out = repeatable_layout(points.select(key, *columns), key)
+    schema = "iterations int, cluster int, centre array<double>, members bigint, cost double"
+    try:
+        laid_out = repeatable_layout(points.select(key, *columns), key)
+    except NoTrainingRows:
+        return local_table(points.sparkSession, [], schema)
     centres = _fit(laid_out, columns, k, seed, max_iterations=0)
     clusters = _measure(laid_out, columns, centres)
     rows, settled = [], False
@@ -70,7 +80,6 @@ def convergence(
                 (iterations, number, centres[number], cluster.members, cluster.cost)
                 for number, cluster in enumerate(clusters)
             ]
-    schema = "iterations int, cluster int, centre array<double>, members bigint, cost double"
     return local_table(points.sparkSession, rows, schema)
 
 

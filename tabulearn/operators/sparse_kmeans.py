@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tabulearn.functions.draws import random_fraction
 from tabulearn.operators.joins import head_and_tail_join
 from tabulearn.operators.sparse_batch import SparseBatch
-from tabulearn.operators.training import NoTrainingRows
 from tabulearn.runtime import materialize
 
 MAX_BROADCAST_WEIGHTS = 2**22
@@ -78,7 +77,10 @@ def cluster(
     frequency-ordered vocabulary. A step that would empty a cluster ends the fit before it.
     """
     vectors = materialize(vectors)
-    start = _starting_centres(_sample(vectors, k, seed), k, seed)
+    sample = _sample(vectors, k, seed)
+    if not sample.count:
+        return _assign_in_place(vectors, np.zeros((k, 0)))
+    start = _starting_centres(sample, k, seed)
     if size * k <= max_broadcast_weights:
         steps = _steps_in_place(vectors, size, start)
     else:
@@ -98,9 +100,8 @@ def _sample(vectors: DataFrame, k: int, seed: int) -> SparseBatch:
     """Draw vectors by their content, so that a much-repeated one is in the sample only once."""
     drawn = vectors.select("indices", "vals", F.xxhash64("indices", "vals").alias("content"))
     distinct, entries = drawn.agg(F.approx_count_distinct("content"), F.sum(F.size("vals"))).first()
-    if not distinct:
-        raise NoTrainingRows
-    share = min(SAMPLE_VECTORS_PER_CLUSTER * k / distinct, MAX_SAMPLE_ENTRIES / max(entries, 1))
+    distinct, entries = distinct or 1, entries or 1
+    share = min(SAMPLE_VECTORS_PER_CLUSTER * k / distinct, MAX_SAMPLE_ENTRIES / entries)
     share = max(share, MIN_SAMPLE_VECTORS_PER_CLUSTER * k / distinct)
     sample = drawn.where(random_fraction("content", seed, "start") < share).distinct()
     return SparseBatch.of(sample.toArrow().sort_by("content"))

@@ -69,7 +69,8 @@ def _fit_and_assign(
     points = sepal_points(read_flowers(spark, data_dir))
     centres = kmeans.fit_centres(points, "flower_id", SEPAL_MEASURES, k, seed, max_iterations)
     assigned = kmeans.assign(points, SEPAL_MEASURES, centres)
-    return assigned.withColumn("centre", F.lit(centres)[F.col("cluster")])
+    centre = F.lit(centres).cast("array<array<double>>")[F.col("cluster")]
+    return assigned.withColumn("centre", centre)
 
 
 def _centre_table(clustered: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 import numpy as np
 import pytest
 
-from tabulearn.operators.training import NoTrainingRows
-from tabulearn.plans import clustering
+from tabulearn.plans import clustering, topics
 from tabulearn.plans.features import SEPAL_POINTS_SQL
 from tests.compare import assert_same_rows, query, squared_distances
 from tests.tables import stored, write_table
@@ -62,6 +61,18 @@ def test_three_distinct_points_give_three_clusters(spark, tmp_path):
     assert sorted(row.members for row in centres) == [1, 1, 500]
 
 
-def test_an_empty_table_cannot_be_clustered(spark, empty_dir):
-    with pytest.raises(NoTrainingRows):
-        clustering.kmeans_clusters(spark, empty_dir)
+@pytest.mark.parametrize(
+    "job",
+    [
+        clustering.kmeans_clusters,
+        clustering.kmeans_centres,
+        clustering.kmeans_convergence,
+        topics.article_clusters,
+        topics.article_cluster_centres,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_an_empty_table_has_no_clusters(spark, empty_dir, awkward_dir, job):
+    result = job(spark, empty_dir)
+    assert result.collect() == []
+    assert result.dtypes == job(spark, awkward_dir).dtypes
