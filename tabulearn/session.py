@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Beyond 128 sketches in a task, about ten years of months, Spark would sort every word instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # No row is ever too late for the streams, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
