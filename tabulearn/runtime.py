@@ -49,6 +49,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """Write a table as Parquet in the shared folder, and read it back.
+
+    Unlike a checkpoint, the result is compressed, can be read column by column, and has a size
+    that the planner knows.
+    """
+    folder = new_folder(table.sparkSession, purpose)
+    table.write.parquet(folder, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
 def partition_by_number(table: DataFrame, column: str, count: int) -> DataFrame:
     """Deal groups numbered from 0 to ``count - 1`` evenly over tasks, which hashing would not."""
     return table.repartitionById(min(max(int(count), 1), MAX_PARTITIONS), column)
