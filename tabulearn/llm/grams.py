@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulearn.llm.batches import row_numbers, sliced_values
+from tabulearn.llm.batches import binary_array, byte_view, row_numbers, sliced_values
 from tabulearn.runtime import stored
 
 # The marks around every text. The end is a token; the start is only ever context.
@@ -41,7 +41,8 @@ class GramCounts(NamedTuple):
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Spell each text as START, the keys of its lower-cased words, END; also give the offsets."""
-    as_text = texts.cast(pa.large_binary()).view(pa.large_string())
+    # Arrow's ascii_lower misreads an array whose offsets do not start at 0, as after a cast slice.
+    as_text = binary_array(*byte_view(texts)).view(pa.large_string())
     parts = pc.ascii_split_whitespace(pc.ascii_lower(as_text))
     words = parts.flatten().dictionary_encode()
     distinct = words.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)
