@@ -42,13 +42,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def pattern_borders(data: np.ndarray) -> np.ndarray:
+def pattern_borders(texts: pa.Array) -> np.ndarray:
     """Mark bytes where a match of ``SPLIT_PATTERN`` starts, whatever the rest of the text is.
 
     These are the last white space before a word, the word itself if that white space is no blank,
     and punctuation after a letter or digit. Not every match is marked, so the spans between the
     marks must still be split by the pattern.
     """
+    data, offsets = byte_view(texts)
     raw = data.tobytes()
 
     def is_in(table: bytes) -> np.ndarray:
@@ -57,6 +58,8 @@ def pattern_borders(data: np.ndarray) -> np.ndarray:
     borders = np.zeros(len(data), bool)
     before_word = is_in(_IS_SPACE)[:-1] & ~is_in(_MAY_START_SPACE)[1:]
     borders[:-1] = before_word
+    # The white space that ends one text does not stand before the next text's first word.
+    borders[offsets[offsets > 0] - 1] = False
     borders[1:] |= before_word & (data[:-1] != ord(" "))
     borders[1:] |= is_in(_IS_ALPHANUMERIC)[:-1] & is_in(_IS_PUNCTUATION)[1:]
     return borders
@@ -71,7 +74,7 @@ class SpanCache:
 
     def __init__(
         self,
-        find_borders: Callable[[np.ndarray], np.ndarray],
+        find_borders: Callable[[pa.Array], np.ndarray],
         convert: Callable[[list[bytes]], list[bytes]],
         max_bytes: int = CACHE_BYTES,
     ):
@@ -83,7 +86,7 @@ class SpanCache:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         data, text_offsets = byte_view(texts)
-        is_border = np.append(self._find_borders(data), True)
+        is_border = np.append(self._find_borders(texts), True)
         is_border[text_offsets] = True
         borders = np.flatnonzero(is_border)
         spans = binary_array(data, borders).dictionary_encode()

@@ -150,7 +150,8 @@ class TrieSegmenter:
         return best, count, {}
 
 
-def _blank_borders(data: np.ndarray) -> np.ndarray:
+def _blank_borders(texts: pa.Array) -> np.ndarray:
+    data, _ = byte_view(texts)
     borders = data == ord(" ")
     borders[1:] &= data[:-1] != ord(" ")
     return borders
