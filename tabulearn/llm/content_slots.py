@@ -6,6 +6,7 @@ that holds the bulk of the varying prose.
 """
 
 from collections.abc import Iterator
+from itertools import takewhile
 
 from tabulearn.llm.dom import HEADINGS, TEXT, Node, parse
 from tabulearn.llm.wrappers import induce_wrapper
@@ -33,7 +34,7 @@ BULK_SHARE, HEADLINE_SHARE = 2 / 3, 0.2
 def main_texts(sources: list[str]) -> list[tuple[str, int]]:
     """Return the article of each of one site's pages, and how many of its leaves are template."""
     pages = [parse(source) for source in sources]
-    views = [_without_furniture(page, _size(page), False) for page in pages]
+    views = [_without_furniture(page, _frames(page), False) for page in pages]
     # Copies of an article vote once, or they would make it look constant.
     firsts = {}
     for number, view in enumerate(views):
@@ -48,7 +49,7 @@ def main_texts(sources: list[str]) -> list[tuple[str, int]]:
 
 def _is_constant(leaf: Node) -> bool:
     same = leaf.slot.texts[leaf.text]
-    return same >= 2 and 2 * same > leaf.slot.texts.total()
+    return same >= 2 and 2 * same >= leaf.slot.texts.total()
 
 
 def _is_fixed(leaf: Node) -> bool:
@@ -56,10 +57,6 @@ def _is_fixed(leaf: Node) -> bool:
     return same >= FIXED_PAGES and same >= FIXED_SHARE * leaf.slot.texts.total()
 
 
-def _size(node: Node) -> int:
-    return sum(len(leaf.text) for leaf in node.leaves())
-
-
 def _elements(node: Node) -> Iterator[Node]:
     waiting = [node]
     while waiting:
@@ -67,31 +64,59 @@ def _elements(node: Node) -> Iterator[Node]:
         waiting += [child for child in reversed(node.children) if not child.text]
 
 
-def _without_furniture(node: Node, page_size: int, in_article: bool) -> Node:
+def _frames(page: Node) -> set[Node]:
+    """The elements around ``main``, or around the only headline that has paragraphs beside it.
+
+    A form, or a box named "with-sidebar", can hold the whole article, and is no furniture then.
+    """
+    mains, headed = [], []
+
+    def visit(node: Node, path: tuple[Node, ...]) -> None:
+        if node.tag == "main":
+            mains.append(path)
+        elif node.tag == "h1":
+            outside_articles = takewhile(lambda outer: outer.tag != "article", path)
+            if not any(map(_is_site_part, outside_articles)):
+                headed.append(path)
+        for child in node.children:
+            if not child.text:
+                visit(child, (*path, child))
+
+    visit(page, ())
+    around = headed[0] if len(headed) == 1 else ()
+    frames = {box for box in around if any(node.tag == "p" for node in _elements(box))}
+    return frames.union(*mains[:1])
+
+
+def _is_site_part(node: Node) -> bool:
+    """Whether an element is one that may have a headline of its own, such as the site's name."""
+    return node.tag in ("aside", "footer", "nav") or _is_site_header(node)
+
+
+def _is_site_header(node: Node) -> bool:
+    is_header = node.tag == "header" or not node.names.isdisjoint(("banner", "header", "masthead"))
+    return is_header and node.names.isdisjoint(("article", "entry", "post", "story"))
+
+
+def _without_furniture(node: Node, frames: set[Node], in_article: bool) -> Node:
     """Copy the elements that are not marked as furniture. The leaves are shared."""
     copy = Node(node.tag, node.names)
     in_article = in_article or node.tag in ("article", "main")
     for child in node.children:
         if child.text:
             copy.children.append(child)
-        elif not _is_furniture(child, page_size, in_article):
-            inner = _without_furniture(child, page_size, in_article)
+        elif "hidden" not in child.names and (
+            child in frames or not _is_furniture(child, in_article)
+        ):
+            inner = _without_furniture(child, frames, in_article)
             if inner.children:
                 copy.children.append(inner)
     return copy
 
 
-def _is_furniture(node: Node, page_size: int, in_article: bool) -> bool:
-    if "hidden" in node.names:
-        return True
-    is_header = not in_article and (node.tag == "header" or "header" in node.names)
-    is_header = is_header and node.names.isdisjoint(("article", "entry", "post", "story"))
-    if not (is_header or node.tag in FURNITURE_TAGS or node.names & FURNITURE_NAMES):
-        return False
-    # A form or a "with-sidebar" box may frame the whole article.
-    tags = {element.tag for element in _elements(node)}
-    has_article = not is_header and "h1" in tags and len(tags) > 2
-    return not ("main" in tags or (has_article and 4 * _size(node) > page_size))
+def _is_furniture(node: Node, in_article: bool) -> bool:
+    is_marked = node.tag in FURNITURE_TAGS or not node.names.isdisjoint(FURNITURE_NAMES)
+    return is_marked or (not in_article and _is_site_header(node))
 
 
 def _article(page: Node) -> list[str]:
