@@ -16,7 +16,7 @@ PACKED_VIEWS = pa.struct({view: pa.binary() for view in VIEWS})
 
 TRIGRAM_BITS = 10
 CATEGORY_BUCKETS = 128
-# Every measure is spread over this many levels, so that a linear model can single out a range.
+# Every measure is spread over this many features, so that a linear model can bend its response.
 LEVELS = 12
 
 _CAPITALS = string.ascii_uppercase.encode()
@@ -77,8 +77,9 @@ def _trigram_profile(texts: pa.Array) -> np.ndarray:
 
 
 def _measures(data: bytes) -> tuple[float, ...]:
-    """Two measures of repetition and eight of layout, scaled so that most lie from 0 to 1."""
+    """Two measures of repetition and nine of layout, scaled so that most lie from 0 to 1."""
     words = data.split()
+    widths = np.fromiter(map(len, words), np.int64, len(words))
     size, n_words, n_lines = max(len(data), 1), max(len(words), 1), data.count(b"\n") + 1
 
     def share_of(characters: bytes) -> float:
@@ -95,10 +96,11 @@ def _measures(data: bytes) -> tuple[float, ...]:
         share_of(_DIGITS),
         2 * share_of(_SENTENCE_MARKS),
         1.5 * share_of(_OTHER_MARKS),
+        np.count_nonzero(widths[1:] == widths[:-1]) / n_words,
     )
 
 
 def _levels(measures: np.ndarray) -> np.ndarray:
-    """Share each measure between the two nearest of ``LEVELS`` evenly spaced levels."""
-    places = np.clip(measures, 0, 1)[:, :, None] * (LEVELS - 1)
-    return np.maximum(1 - np.abs(places - np.arange(LEVELS)), 0).reshape(len(measures), -1) / 2
+    """Let each measure fill its features like a thermometer, so what is learnt carries upwards."""
+    filled = np.clip(measures[:, :, None] * LEVELS - np.arange(LEVELS), 0, 1)
+    return filled.reshape(len(measures), -1) / 4
