@@ -1,40 +1,72 @@
-"""Word removal and vector access, callable by name from SQL.
-
-Both are SQL functions, which Spark inlines into the calling query.
-"""
+"""Word removal and vector access, callable by name from SQL."""
 
 from collections.abc import Collection
+from contextlib import suppress
 
-from pyspark.sql import SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabulearn.functions.text import DIGIT_OR_UNDERSCORE, MIN_WORD_LENGTH
+from tabulearn.runtime import ship_with_tasks
 
-_GET_ELEMENT = """
-CREATE OR REPLACE TEMPORARY FUNCTION get_element(
+ship_with_tasks(__name__)
+
+# Spark inlines these into the calling query, but each takes only one type of vector.
+SPARSE_ACCESS = """
+CREATE TEMPORARY FUNCTION get_element(
     vector STRUCT<size: INT, indices: ARRAY<INT>, vals: ARRAY<DOUBLE>>, pos INT)
 RETURNS DOUBLE
 RETURN CASE WHEN pos >= 0 AND pos < vector.size
             THEN coalesce(get(vector.vals, int(array_position(vector.indices, pos)) - 1), 0D) END
 """
 
+DENSE_ACCESS = """
+CREATE TEMPORARY FUNCTION get_element(vector ARRAY<DOUBLE>, pos INT)
+RETURNS DOUBLE
+RETURN get(vector, pos)
+"""
+
+_DROP_ACCESS = "DROP TEMPORARY FUNCTION IF EXISTS get_element"
+
 _REMOVE_WORDS = """
 CREATE OR REPLACE TEMPORARY FUNCTION remove_words(tokens ARRAY<STRING>)
 RETURNS ARRAY<STRING>
-RETURN filter(tokens, token -> length(token) >= {min_length}
-                               AND NOT {is_stop_word}
-                               AND token NOT RLIKE '{forbidden}')
+RETURN filter({unlisted}, token -> length(token) >= {min_length} AND token NOT RLIKE '{forbidden}')
 """
 
 
 def register_get_element(spark: SparkSession) -> None:
-    """Define ``get_element(sparse_vector, position)``: 0 if not stored, null outside the vector."""
-    spark.sql(_GET_ELEMENT)
+    """Define ``get_element(vector, position)`` for both dense lists and sparse vectors.
 
+    Positions count from 0. An unstored one gives 0, and one outside the vector gives null.
+    """
+    spark.sql(_DROP_ACCESS)
+    spark.udf.register("get_element", F.arrow_udf(_get_element, "double"))
 
-def register_remove_words(spark: SparkSession, stop_words: Collection[str]) -> None:
-    """Define ``remove_words(tokens)``, which keeps the meaningful words of a token list."""
+
+def ask_about_vectors(spark: SparkSession, question: str, access: str) -> DataFrame:
+    """Answer SQL that may call ``get_element`` on either kind of vector.
+
+    ``access`` defines it for the kind that is expected. A question that needs no other stays in
+    the JVM that way. Afterwards the session has the function for both kinds.
+    """
+    spark.sql(_DROP_ACCESS)
+    spark.sql(access)
+    try:
+        with suppress(AnalysisException):
+            return spark.sql(question)
+    finally:
+        register_get_element(spark)
+    return spark.sql(question)
+
+
+def register_remove_words(spark: SparkSession, unlisted: str) -> None:
+    """Define ``remove_words(tokens)``, given SQL for those ``tokens`` that are no stop words."""
     rules = {"min_length": MIN_WORD_LENGTH, "forbidden": DIGIT_OR_UNDERSCORE}
-    spark.sql(_REMOVE_WORDS.format(is_stop_word=is_one_of("token", stop_words), **rules))
+    spark.sql(_REMOVE_WORDS.format(unlisted=unlisted, **rules))
 
 
 def is_one_of(name: str, texts: Collection[str]) -> str:
@@ -44,3 +76,19 @@ def is_one_of(name: str, texts: Collection[str]) -> str:
     """
     literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in sorted(texts))
     return f"({name} IN ({literals}))" if texts else "false"
+
+
+def _get_element(vectors: pa.Array, positions: pa.Array) -> pa.Array:
+    if vectors.null_count == len(vectors):
+        return pa.nulls(len(vectors), pa.float64())
+    wanted = positions.cast(pa.int64()).fill_null(-1).to_numpy()
+    if not pa.types.is_struct(vectors.type):
+        sizes = vectors.value_lengths().fill_null(0).to_numpy()
+        places = pa.array(np.cumsum(sizes) - sizes + wanted, mask=(wanted < 0) | (wanted >= sizes))
+        return vectors.flatten().take(places).cast(pa.float64())
+    sizes, indices, values = vectors.flatten()
+    rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().fill_null(0))
+    is_wanted = indices.flatten().to_numpy() == wanted[rows]
+    found = np.zeros(len(vectors))
+    found[rows[is_wanted]] = values.flatten().cast(pa.float64()).to_numpy()[is_wanted]
+    return pa.array(found, mask=(wanted < 0) | (wanted >= sizes.fill_null(0).to_numpy()))

@@ -1,12 +1,12 @@
 """Running a user's own Python function on every row."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import islice, repeat
 from typing import Any
 
 import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -29,7 +29,7 @@ def row_function(
     null gives null without a call. ``result_type`` is a Spark type, such as ``"double"``,
     ``"array<double>"`` or ``VectorUDT()``.
     """
-    declared = DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
+    declared = _declared(result_type)
 
     def apply(*arguments: Any) -> Column:
         places = [place for place, argument in enumerate(arguments) if isinstance(argument, Column)]
@@ -41,17 +41,47 @@ def row_function(
             inputs = [repeat(literal) for literal in literals]
             for place, batch in zip(places, batches, strict=True):
                 inputs[place] = _to_python(batch)
-            results = [
-                None if any(row[place] is None for place in places) else function(*row)
-                for row in zip(*inputs, strict=False)
-            ]
-            return _to_arrow(results, declared)
+            return _to_arrow(_call(function, inputs, places), declared)
 
         return F.arrow_udf(run_batch, declared)(*[arguments[place] for place in places])
 
     return apply
 
 
+def register_row_function(
+    spark: SparkSession, name: str, function: Callable[..., Any], result_type: DataType | str
+) -> None:
+    """Make a plain Python function callable from SQL under ``name``.
+
+    It behaves as with ``row_function``. SQL passes literals as constant columns, so a null literal
+    gives null too. Decimals, which is what SQL makes of ``2.5``, arrive as floats.
+    """
+    declared = _declared(result_type)
+
+    def run_batch(*batches):
+        inputs = [_to_python(batch.cast(_without_decimals(batch.type))) for batch in batches]
+        return _to_arrow(_call(function, inputs, range(len(inputs))), declared)
+
+    spark.udf.register(name, F.arrow_udf(run_batch, declared))
+
+
+def _declared(result_type: DataType | str) -> DataType:
+    return DataType.fromDDL(result_type) if isinstance(result_type, str) else result_type
+
+
+def _call(function: Callable[..., Any], inputs: list[Iterable], columns: Sequence[int]) -> list:
+    return [
+        None if any(row[place] is None for place in columns) else function(*row)
+        for row in zip(*inputs, strict=False)
+    ]
+
+
+def _without_decimals(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(kind):
+        return pa.list_(_without_decimals(kind.value_type))
+    return pa.float64() if pa.types.is_decimal(kind) else kind
+
+
 def _to_python(batch: pa.Array) -> list:
     """Like ``to_pylist``, but it knows vectors and is many times faster on lists of numbers."""
     kind = batch.type

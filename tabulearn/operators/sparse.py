@@ -11,11 +11,38 @@ from tabulearn.operators.joins import salted_join
 
 # A table with one number per position is broadcast for vectors up to this size.
 MAX_BROADCAST_SIZE = 1_000_000
+_DIGIT_BITS = 26
+# Below this place, the unit of the second digit would be too small for a double.
+_LOWEST_TOP_PLACE = -40
 
 
 def sum_entries(entries: DataFrame, key: str, size: int) -> DataFrame:
-    """Reduce loose entries to one per vector and position, by adding up the usable ones."""
-    return _usable(entries, key, size).groupBy(key, "idx").agg(F.sum("val").alias("val"))
+    """Reduce loose entries to one per vector and position, by adding up the usable ones.
+
+    The sum does not depend on their order, and entries that cancel give exactly 0. Each value is
+    cut into three digits of ``_DIGIT_BITS`` bits, at places that are the same for all values.
+    Doubles add up to 2**26 such digits without rounding, so tasks can add in any order. The few
+    totals of a position are then added from the highest place down.
+    """
+    value, base = F.col("val"), 2.0**_DIGIT_BITS
+    top = F.greatest(F.floor(F.log2(F.abs(value)) / _DIGIT_BITS), F.lit(_LOWEST_TOP_PLACE))
+    unit = F.pow(base, F.col("place"))
+    digits = [value - F.col("rest"), F.col("rest") - F.col("last"), F.col("last")]
+    totals = [
+        F.struct((lower - F.col("place")).alias("depth"), F.sum(digit).alias("total"))
+        for lower, digit in enumerate(digits)
+    ]
+    from_highest = F.sort_array(F.flatten(F.collect_list("totals")))["total"]
+    return (
+        _usable(entries, key, size)
+        .withColumn("place", top)
+        .withColumns({"rest": value % unit, "last": value % (unit / base)})
+        .groupBy(key, "idx", "place")
+        .agg(F.array(*totals).alias("totals"))
+        .repartition(key)
+        .groupBy(key, "idx")
+        .agg(F.aggregate(from_highest, F.lit(0.0), lambda high, low: high + low).alias("val"))
+    )
 
 
 def collect_entries(positions: DataFrame, key: str, size: int) -> DataFrame:

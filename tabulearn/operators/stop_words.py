@@ -1,52 +1,95 @@
-"""Applying a stop-word list of any length."""
+"""Applying a stop-word list inside the scanning task, so that no word is shuffled for it."""
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabulearn.functions.sql import is_one_of
+from tabulearn.functions.sql import is_one_of, register_remove_words
+from tabulearn.runtime import ship_with_tasks
 
-MAX_INLINE_LINES = 10_000
+ship_with_tasks(__name__)
+
+MAX_INLINE_WORDS = 10_000
+MAX_LIST_BYTES = 2**30
+_BYTES_PER_WORD = 80
 
 
 class StopWords:
     """A stop-word list, given as a table with one line per ``word``.
 
-    A list of ordinary length is read once, as ``inline_words``, and becomes a hash set inside the
-    expression, so that applying it costs no join. A longer one stays a table and is joined.
+    Up to ``max_inline_words`` distinct words become a hash set inside the expression. More are
+    broadcast to an Arrow function instead, which gives the same results. They are measured first,
+    and a list that would take over ``max_bytes`` of a task's memory is refused.
     """
 
-    def __init__(self, lines: DataFrame, max_inline_lines: int = MAX_INLINE_LINES) -> None:
-        self._lines = lines.select("word").dropna()
-        head = self._lines.take(max_inline_lines + 1)
-        self.is_inline = len(head) <= max_inline_lines
-        self.inline_words = {row.word for row in head} if self.is_inline else set()
-        self._word_is_listed = is_one_of("word", self.inline_words)
+    def __init__(
+        self,
+        lines: DataFrame,
+        max_inline_words: int = MAX_INLINE_WORDS,
+        max_bytes: int = MAX_LIST_BYTES,
+    ) -> None:
+        self._spark = lines.sparkSession
+        lines = lines.select("word").dropna()
+        head = lines.take(max_inline_words + 1)
+        is_short = len(head) <= max_inline_words
+        words = {row.word for row in head} if is_short else _distinct_words(lines, max_bytes)
+        self.is_inline = len(words) <= max_inline_words
+        if self.is_inline:
+            self._word_is_listed = is_one_of("word", words)
+        else:
+            shared = self._spark.sparkContext.broadcast(words)
+            self._is_listed = F.arrow_udf(lambda batch: _listed(batch, shared.value), "boolean")
+            self._unlisted = F.arrow_udf(
+                lambda lists: _without_listed(lists, shared.value), "array<string>"
+            )
 
     def flag(self, rows: DataFrame) -> DataFrame:
         """Add ``is_stop_word`` to a table with a ``word`` column; false for a null word."""
-        if self.is_inline:
-            flagged = rows.withColumn("is_stop_word", F.expr(self._word_is_listed))
-        else:
-            listed = self._lines.distinct().withColumn("is_stop_word", F.lit(True))
-            flagged = rows.join(listed, "word", "left")
-        return flagged.fillna(False, "is_stop_word")
+        return rows.withColumn("is_stop_word", self._has_word()).fillna(False, "is_stop_word")
 
     def remove_rows(self, rows: DataFrame) -> DataFrame:
         """Drop the rows whose ``word`` is on the list."""
+        return rows.where(~self._has_word())
+
+    def remove_from_lists(self, rows: DataFrame) -> DataFrame:
+        """Take the stop words out of a ``words`` list."""
         if self.is_inline:
-            return rows.where(~F.expr(self._word_is_listed))
-        return rows.join(self._lines, "word", "left_anti")
+            return rows.withColumn("words", F.expr(self._inline_filter("words")))
+        return rows.withColumn("words", self._unlisted("words"))
 
-    def remove_from_lists(self, rows: DataFrame, key: str) -> DataFrame:
-        """Take the stop words out of a ``words`` list. Rows that share a ``key`` must be copies."""
+    def register_remove_words(self) -> None:
+        """Define ``remove_words(tokens)`` for SQL, which keeps the meaningful words of a list."""
         if self.is_inline:
-            kept = F.expr(f"filter(words, word -> NOT {self._word_is_listed})")
-            return rows.withColumn("words", kept)
-        found = (
-            rows.select(key, F.explode(F.array_distinct("words")).alias("word"))
-            .join(self._lines, "word", "left_semi")
-            .groupBy(key)
-            .agg(F.collect_set("word").alias("_found"))
-        )
-        kept = F.filter("words", lambda word: ~F.array_contains("_found", word).eqNullSafe(True))
-        return rows.join(found, key, "left").withColumn("words", kept).select(*rows.columns)
+            register_remove_words(self._spark, self._inline_filter("tokens"))
+        else:
+            self._spark.udf.register("without_stop_words", self._unlisted)
+            register_remove_words(self._spark, "without_stop_words(tokens)")
+
+    def _has_word(self) -> Column:
+        return F.expr(self._word_is_listed) if self.is_inline else self._is_listed("word")
+
+    def _inline_filter(self, name: str) -> str:
+        return f"filter({name}, word -> NOT {self._word_is_listed})"
+
+
+def _distinct_words(lines: DataFrame, max_bytes: int) -> set[str]:
+    distinct = lines.distinct()
+    (size,) = distinct.agg(F.sum(F.octet_length("word") + _BYTES_PER_WORD)).first()
+    if size > max_bytes:
+        raise ValueError(f"The stop words need {size} bytes per task; max_bytes is {max_bytes}.")
+    return set(distinct.toArrow()["word"].to_pylist())
+
+
+def _listed(batch: pa.Array, words: set[str]) -> pa.Array:
+    encoded = batch.dictionary_encode()
+    found = pa.array([word in words for word in encoded.dictionary.to_pylist()], pa.bool_())
+    return found.take(encoded.indices)
+
+
+def _without_listed(lists: pa.ListArray, words: set[str]) -> pa.ListArray:
+    tokens = lists.flatten()
+    is_kept = ~_listed(tokens, words).fill_null(True).to_numpy(zero_copy_only=False)
+    ends = np.cumsum(lists.value_lengths().fill_null(0))
+    offsets = np.append(0, np.cumsum(is_kept))[np.append(0, ends)]
+    return pa.ListArray.from_arrays(offsets, tokens.filter(is_kept), mask=lists.is_null())

@@ -5,7 +5,9 @@ a very busy group sends more than one row per task and word through a shuffle.
 """
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,12 +23,13 @@ HLL_REGISTER_BITS = 14
 FREQUENT_ITEMS_ERROR_FACTOR = 3.5
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 SKETCH_MERGE_GROUPS = 512
+_DEFAULT_PATTERN = {"counts": None}
 
 
-def with_words(documents: DataFrame, stop_words: StopWords, key: str) -> DataFrame:
+def with_words(documents: DataFrame, stop_words: StopWords) -> DataFrame:
     """Replace ``text`` by ``words``: its meaningful words, in order and with repeats."""
     candidates = documents.withColumn("words", candidate_words(F.col("text"))).drop("text")
-    return stop_words.remove_from_lists(candidates, key)
+    return stop_words.remove_from_lists(candidates)
 
 
 def occurrences(documents: DataFrame, stop_words: StopWords, keep: Sequence[str] = ()) -> DataFrame:
@@ -37,9 +40,19 @@ def occurrences(documents: DataFrame, stop_words: StopWords, keep: Sequence[str]
 
 def word_counts(documents: DataFrame, stop_words: StopWords) -> DataFrame:
     """The ``counts`` of every meaningful ``word``."""
+    return counts_by_pattern(documents, stop_words, _DEFAULT_PATTERN)
+
+
+def counts_by_pattern(
+    documents: DataFrame, stop_words: StopWords, separators: Mapping[str, str | None]
+) -> DataFrame:
+    """Count every meaningful ``word`` under several ways of splitting, in one scan of the text.
+
+    ``separators`` maps the name of each column of counts to its separator for ``tokenize``.
+    """
     # Spark would move a filter on the outcome alone back before the count, onto every occurrence.
-    counts_if_kept = F.when(F.col("outcome") == "kept", F.col("counts"))
-    return _token_counts(documents, stop_words).where(counts_if_kept > 0).drop("outcome")
+    total_if_kept = F.when(F.col("outcome") == "kept", reduce(operator.add, map(F.col, separators)))
+    return _token_counts(documents, stop_words, separators).where(total_if_kept > 0).drop("outcome")
 
 
 def count_listed_words(word_lists: DataFrame) -> DataFrame:
@@ -103,8 +116,8 @@ def removal_report(documents: DataFrame, stop_words: StopWords) -> DataFrame:
                 F.try_divide(tokens, F.sum("counts")).alias("share"),
             )
         )
-    report = _token_counts(documents, stop_words).agg(F.array(*lines).alias("lines"))
-    return report.select(F.inline("lines"))
+    counted = _token_counts(documents, stop_words, _DEFAULT_PATTERN)
+    return counted.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def estimate_monthly_vocabulary(
@@ -169,9 +182,15 @@ def estimate_frequent_words(
     )
 
 
-def _token_counts(documents: DataFrame, stop_words: StopWords) -> DataFrame:
+def _token_counts(
+    documents: DataFrame, stop_words: StopWords, separators: Mapping[str, str | None]
+) -> DataFrame:
     """Count all tokens first, so that the removal rules run once per distinct token."""
-    tokens = documents.select(F.explode(tokenize(F.col("text"))).alias("word"))
-    counted = tokens.groupBy("word").agg(F.count("*").alias("counts"))
+    splittings = F.array(*[tokenize(F.col("text"), pattern) for pattern in separators.values()])
+    tokens = documents.select(F.posexplode(splittings).alias("way", "tokens")).select(
+        "way", F.explode("tokens").alias("word")
+    )
+    counts = [F.count_if(F.col("way") == way).alias(name) for way, name in enumerate(separators)]
     outcome = token_outcome(F.col("word"), F.col("is_stop_word"))
-    return stop_words.flag(counted).select("word", "counts", outcome.alias("outcome"))
+    flagged = stop_words.flag(tokens.groupBy("word").agg(*counts))
+    return flagged.select("word", *separators, outcome.alias("outcome"))

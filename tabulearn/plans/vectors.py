@@ -1,13 +1,13 @@
 """Jobs on list columns and sparse vectors."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulearn.functions.sql import register_get_element
-from tabulearn.functions.user import row_function
+from tabulearn.functions.sql import DENSE_ACCESS, SPARSE_ACCESS, ask_about_vectors
+from tabulearn.functions.user import register_row_function, row_function
 from tabulearn.functions.vectors import is_finite, list_to_ml_vector, sparse_to_list
 from tabulearn.operators import sparse, statistics
 from tabulearn.operators.examples import SPECIMEN_MEASURES, with_specimen_measures, zero_based
@@ -23,6 +23,15 @@ SELECT flower_id, get_element(features, 0) AS sepal_length, get_element(features
 FROM flower_vectors
 """
 
+NORM_QUESTION = """
+SELECT target, count(*) AS total_rows, count(norm) AS measured_rows,
+       avg(norm) AS mean_norm, max(norm) AS max_norm,
+       avg(first_measure) FILTER (WHERE norm IS NOT NULL) AS mean_first_measure
+FROM (SELECT target, p_norm(measures, 2) AS norm, get_element(measures, 0) AS first_measure
+      FROM specimen_measures)
+GROUP BY target
+"""
+
 
 def array_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread each specimen's list of measures into plain columns, whatever its length."""
@@ -61,9 +70,25 @@ def vector_element_sql(
 
     The question can use the view ``flower_vectors`` and the function ``get_element``.
     """
-    register_get_element(spark)
     read_flowers(spark, data_dir).createOrReplaceTempView("flower_vectors")
-    return spark.sql(question)
+    return ask_about_vectors(spark, question, SPARSE_ACCESS)
+
+
+def user_function_sql(
+    spark: SparkSession,
+    data_dir: str,
+    question: str = NORM_QUESTION,
+    functions: Mapping[str, tuple[Callable, str]] | None = None,
+) -> DataFrame:
+    """Answer a SQL question with your own Python functions; by default, each species' norms.
+
+    ``functions`` maps each SQL name to a function and its result type, and defaults to ``p_norm``.
+    The question can also use the view ``specimen_measures`` and the function ``get_element``.
+    """
+    for name, (function, result_type) in (functions or {"p_norm": (_p_norm, "double")}).items():
+        register_row_function(spark, name, function, result_type)
+    read_specimens(spark, data_dir).createOrReplaceTempView("specimen_measures")
+    return ask_about_vectors(spark, question, DENSE_ACCESS)
 
 
 def labeled_examples(spark: SparkSession, data_dir: str, as_vectors: bool = False) -> DataFrame:
@@ -105,7 +130,9 @@ def _leading(values: Sequence[float], count: int) -> list[float]:
     return list(values[:count])
 
 
-def _p_norm(values: Sequence[float], p: float) -> float:
+def _p_norm(values: Sequence[float | None], p: float) -> float | None:
+    if not values or None in values or not all(map(math.isfinite, values)):
+        return None
     largest = max(map(abs, values))
     return largest and largest * math.fsum(abs(value / largest) ** p for value in values) ** (1 / p)
 
@@ -137,6 +164,17 @@ FROM (
 )
 """
 
+NORMS_BY_SPECIES_SQL = """
+SELECT target, count(*) AS total_rows, count(norm) AS measured_rows, avg(norm) AS mean_norm,
+       max(norm) AS max_norm, avg(measures[1]) FILTER (norm IS NOT NULL) AS mean_first_measure
+FROM (
+    SELECT *, CASE WHEN len([value FOR value IN measures IF isfinite(value)]) = len(measures)
+                   THEN sqrt(list_sum([value * value FOR value IN measures])) END AS norm
+    FROM specimens
+)
+GROUP BY target
+"""
+
 DENSE_FLOWERS_SQL = """
 SELECT flower_id, label,
        [coalesce(features.vals[list_position(features.indices, pos)], 0)

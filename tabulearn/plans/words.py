@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulearn.artifacts import store_artifacts
-from tabulearn.functions.sql import register_remove_words
 from tabulearn.operators import words
 from tabulearn.operators.articles import valid_articles
 from tabulearn.operators.stop_words import StopWords
 from tabulearn.plans.articles import VALID_ARTICLES_SQL
 from tabulearn.sources.tables import read_articles, read_stop_words, read_table
 
+# Splits at everything but the letters, marks and decimal digits of any script, and the underscore.
+UNICODE_SEPARATOR = r"[^\p{L}\p{M}\p{Nd}_]+"
+
 WORD_COUNTS_QUESTION = """
 SELECT word, count(*) AS counts FROM word_occurrences GROUP BY word ORDER BY counts DESC, word
 """
@@ -90,16 +92,12 @@ def top_words_sql(
 ) -> DataFrame:
     """Answer a SQL question about the words; by default, which five are the most frequent.
 
-    The question can use the view ``word_occurrences`` and, if the stop-word list is short enough
-    to be inlined, the function ``remove_words``.
+    The question can use the view ``word_occurrences`` and the function ``remove_words``.
     """
     articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
     occurrences = words.occurrences(articles, stop_words, keep=["article_id"])
     occurrences.createOrReplaceTempView("word_occurrences")
-    if stop_words.is_inline:
-        register_remove_words(spark, stop_words.inline_words)
-    else:
-        spark.sql("DROP TEMPORARY FUNCTION IF EXISTS remove_words")
+    stop_words.register_remove_words()
     return spark.sql(question)
 
 
@@ -145,6 +143,21 @@ def word_removal_report(
     return words.removal_report(*read_corpus(spark, data_dir, stop_word_file))
 
 
+def token_pattern_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    stop_word_file: str | None = None,
+    separator: str = UNICODE_SEPARATOR,
+) -> DataFrame:
+    """Count the words under the default token pattern and under a separator of your own.
+
+    The default knows only ASCII, so it makes "ber" of "über". The comparison shows what it breaks
+    up or loses. ``separator`` is any Java regular expression.
+    """
+    separators = {"default_counts": None, "custom_counts": separator}
+    return words.counts_by_pattern(*read_corpus(spark, data_dir, stop_word_file), separators)
+
+
 def approx_vocabulary_size(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None
 ) -> DataFrame:
@@ -161,7 +174,7 @@ def approx_frequent_words(
 
 
 def _word_lists(articles: DataFrame, stop_words: StopWords) -> DataFrame:
-    listed = words.with_words(articles, stop_words, "article_id")
+    listed = words.with_words(articles, stop_words)
     return listed.select("article_id", "title", "words", F.size("words").alias("word_count"))
 
 
@@ -235,3 +248,19 @@ FROM (SELECT unnest(['short', 'stop_word', 'digit_or_underscore', 'kept']) AS ou
 LEFT JOIN ({TOKEN_OUTCOMES_SQL}) USING (outcome)
 GROUP BY outcome
 """
+
+COUNTS_BY_PATTERN_SQL = rf"""
+WITH valid AS ({VALID_ARTICLES_SQL}),
+tokens AS (
+    SELECT unnest(regexp_extract_all(lower(text), '[a-z0-9_]+')) AS word, false AS is_custom
+    FROM valid
+    UNION ALL
+    SELECT unnest(regexp_extract_all(lower(text), '[\pL\pM\p{{Nd}}_]+')), true FROM valid
+)
+SELECT word, count(*) FILTER (NOT is_custom) AS default_counts,
+       count(*) FILTER (is_custom) AS custom_counts
+FROM tokens
+WHERE length(word) >= 3 AND NOT regexp_matches(word, '[0-9_]')
+  AND word NOT IN (SELECT word FROM stop_words)
+GROUP BY word
+"""

@@ -41,9 +41,9 @@ COLUMNS = {
 }
 
 
-def write_table(folder, name: str, rows) -> None:
-    """Add one file with the given rows to a table in the folder."""
-    table_dir = Path(folder) / f"{name}.parquet"
+def write_table(folder, name: str, rows, partition: str = "") -> None:
+    """Add one file with the given rows to a table in the folder, or to a sub-folder of it."""
+    table_dir = Path(folder) / f"{name}.parquet" / partition
     table_dir.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
     file = table_dir / f"part-{len(list(table_dir.iterdir()))}.parquet"

@@ -38,12 +38,14 @@ EXPECTED = {
     words.page_vocabulary: words.PAGE_VOCABULARY_SQL,
     words.page_top_words: words.PAGE_TOP_WORDS_SQL,
     words.word_removal_report: words.WORD_REMOVAL_REPORT_SQL,
+    words.token_pattern_comparison: words.COUNTS_BY_PATTERN_SQL,
     topics.article_word_vectors: topics.WORD_VECTORS_SQL,
     topics.article_vocabulary: topics.VOCABULARY_SQL,
     vectors.array_elements: vectors.ARRAY_ELEMENTS_SQL,
     vectors.elementwise_sum: vectors.ELEMENTWISE_SUM_SQL,
     vectors.apply_user_function: vectors.LEADING_MEASURES_AND_NORM_SQL,
     vectors.vector_element_sql: vectors.SEPAL_ELEMENTS_SQL,
+    vectors.user_function_sql: vectors.NORMS_BY_SPECIES_SQL,
     vectors.labeled_examples: vectors.LABELED_EXAMPLES_SQL,
     vectors.sparse_from_entries: vectors.SPARSE_VECTORS_SQL,
     vectors.vector_dot_norm: vectors.DOT_PRODUCTS_SQL,

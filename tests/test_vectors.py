@@ -1,5 +1,5 @@
-from itertools import pairwise
-from math import inf, nan
+from itertools import pairwise, permutations
+from math import fsum, inf, nan
 
 import numpy as np
 import pytest
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from tabulearn.functions import vectors
 from tabulearn.functions.sql import register_get_element
 from tabulearn.functions.user import row_function
-from tabulearn.operators.sparse import dot_products
+from tabulearn.operators.sparse import dot_products, sum_entries
+from tabulearn.plans import vectors as jobs
 from tabulearn.plans.vectors import DOT_PRODUCTS_SQL, labeled_examples
 from tabulearn.sources.tables import read_vector_entries
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.tables import write_table
 
 LISTS = [None, [], [0.0, 0.0], [1.5], [0.0, -2.0, 0.0, 0.0, 5e-324, 0.0], [nan, inf, 0.0, -inf]]
 
@@ -55,11 +57,59 @@ def test_vector_columns_survive_parquet(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(("position", "expected"), [(-1, None), (0, 0.0), (2, 7.0), (3, None)])
 def test_component_access_in_python_and_sql(spark, position, expected):
     register_get_element(spark)
-    table = spark.range(1).select(vectors.list_to_sparse(F.lit([0.0, 0.0, 7.0])).alias("vector"))
-    both = table.select(
-        vectors.component(F.col("vector"), position), F.expr(f"get_element(vector, {position})")
-    )
-    assert both.first() == (expected, expected)
+    table = spark.createDataFrame([(None,), ([0.0, 0.0, 7.0],), ([],)], "dense array<double>")
+    table = table.coalesce(1).withColumn("sparse", vectors.list_to_sparse(F.col("dense")))
+    by_name = [F.expr(f"get_element({name}, {position})") for name in ("dense", "sparse")]
+    forms = table.select(vectors.component(F.col("sparse"), position), *by_name)
+    assert forms.collect() == [(None,) * 3, (expected,) * 3, (None,) * 3]
+
+
+def test_a_question_may_mix_dense_and_sparse_vectors(spark, tmp_path):
+    write_table(tmp_path, "flowers", [(1, 1.0, (4, [1], [0.5]))])
+    question = "SELECT get_element(features, 1), get_element(array(1, 2.5), 1) FROM flower_vectors"
+    assert jobs.vector_element_sql(spark, str(tmp_path), question).collect() == [(0.5, 2.5)]
+    assert jobs.vector_element_sql(spark, str(tmp_path)).collect() == [(1, 0.0, 0.5)]
+    assert spark.sql(question).collect() == [(0.5, 2.5)]
+
+
+def test_a_users_functions_are_callable_from_sql(spark, tmp_path):
+    write_table(tmp_path, "specimens", [(1, 0, [1.0, 2.0]), (2, 0, None)])
+    functions = {
+        "scaled": (lambda values, factor: [value * factor for value in values], "array<double>"),
+        "halved_id": (lambda number: number // 2, "int"),
+    }
+    question = "SELECT halved_id(specimen_id), scaled(measures, 1.5) FROM specimen_measures"
+    answer = jobs.user_function_sql(spark, str(tmp_path), question, functions)
+    assert [kind for _, kind in answer.dtypes] == ["int", "array<double>"]
+    assert answer.collect() == [(0, [1.5, 3.0]), (1, None)]
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_entries_that_cancel_give_zero_in_every_order(spark, tmp_path, files):
+    orders = enumerate(permutations([0.1, 0.2, -0.1, -0.2]))
+    rows = [(vector, 7, value) for vector, order in orders for value in order]
+    for file in range(files):
+        write_table(tmp_path, "vector_entries", rows[file::files])
+    built = jobs.sparse_from_entries(spark, str(tmp_path)).collect()
+    assert sorted(built) == [(vector, 5000, [], []) for vector in range(24)]
+    assert jobs.sparse_feature_summary(spark, str(tmp_path)).collect() == []
+
+
+def test_sums_are_the_same_in_any_order_and_at_any_magnitude(spark):
+    random, groups = np.random.default_rng(0), [[1e308, 5e-324, -1e308], [2.0**26, -0.5, 0.5]]
+    for spread in (1, 20, 300):
+        values = (random.normal(size=30) * 10.0 ** random.integers(-spread, spread, 30)).tolist()
+        groups += [values, values + [-value for value in values[1:]], [*values[:1], -values[0] / 2]]
+    rows = [
+        (order, idx, float(value))
+        for order in range(4)
+        for idx, values in enumerate(groups)
+        for value in random.permutation(values)
+    ]
+    table = spark.createDataFrame(rows, "id int, idx int, val double").repartition(3)
+    sums = sum_entries(table, "id", len(groups)).select("idx", "val").distinct().orderBy("idx")
+    expected = pytest.approx(list(map(fsum, groups)), rel=1e-15, abs=0)
+    assert [row.val for row in sums.collect()] == expected
 
 
 @pytest.mark.parametrize("p", [1, 2, 3, inf])

@@ -1,15 +1,18 @@
+import re
+from itertools import islice, product
+from string import ascii_lowercase
+
 import pytest
 from pyspark.ml.feature import RegexTokenizer
 from pyspark.sql import functions as F
 
-from tabulearn.functions.sql import register_remove_words
 from tabulearn.functions.text import candidate_words, lower_case, remove_words, tokenize
 from tabulearn.operators import words as operators
 from tabulearn.operators.stop_words import StopWords
 from tabulearn.plans import articles, words
 from tabulearn.sources.tables import read_articles, read_stop_words
-from tests.compare import assert_same_rows, query
-from tests.tables import write_table
+from tests.compare import assert_same_rows, plan_of, query
+from tests.tables import read_rows, write_table
 
 
 @pytest.mark.parametrize(
@@ -45,8 +48,10 @@ def test_tokenize_agrees_with_regex_tokenizer(spark, sample_dir, separator, patt
 
 
 @pytest.mark.parametrize("stop_words", [[], ["los", "it's", "back\\", "${env:HOME}"]])
-def test_all_forms_of_word_removal_agree(spark, sample_dir, stop_words):
-    register_remove_words(spark, stop_words)
+@pytest.mark.parametrize("max_inline_words", [0, 10])
+def test_all_forms_of_word_removal_agree(spark, sample_dir, stop_words, max_inline_words):
+    lines = spark.createDataFrame([(word,) for word in stop_words], "word string")
+    StopWords(lines, max_inline_words).register_remove_words()
     text = F.col("text")
     forms = F.array(
         remove_words(tokenize(text), stop_words),
@@ -63,14 +68,48 @@ def test_all_forms_of_word_removal_agree(spark, sample_dir, stop_words):
         operators.word_totals,
         operators.removal_report,
         operators.word_counts,
-        lambda documents, stop_words: operators.with_words(documents, stop_words, "article_id"),
+        operators.with_words,
     ],
 )
 def test_a_list_too_long_to_inline_gives_the_same_result(spark, awkward_dir, operator):
     documents, inlined = words.read_corpus(spark, awkward_dir)
-    joined = StopWords(read_stop_words(spark, awkward_dir), max_inline_lines=2)
-    assert inlined.is_inline and not joined.is_inline
-    assert_same_rows(operator(documents, joined).collect(), operator(documents, inlined).collect())
+    sent = StopWords(read_stop_words(spark, awkward_dir), max_inline_words=2)
+    assert inlined.is_inline and not sent.is_inline
+    assert_same_rows(operator(documents, sent).collect(), operator(documents, inlined).collect())
+
+
+@pytest.mark.parametrize("kind", ["repeated", "distinct"])
+def test_long_lists_work_from_sql_and_shuffle_no_occurrences(
+    spark, sample_dir, tmp_path, as_if_large, kind
+):
+    repeated = read_rows(sample_dir, "stop_words") * 60
+    distinct = [("".join(word),) for word in islice(product(ascii_lowercase, repeat=4), 50_000)]
+    lines = repeated if kind == "repeated" else distinct
+    write_table(tmp_path, "stop_words", [("abcd",), *lines])
+    write_table(tmp_path, "articles", [(1, "Lake", None, None, "abcd reed abcd")])
+    question = """
+        SELECT word, remove_words(array('abcd', word, NULL, 'a_b', word)), remove_words(NULL)
+        FROM word_occurrences
+    """
+    answer = words.top_words_sql(spark, str(tmp_path), question=question)
+    assert answer.collect() == [("reed", ["reed", "reed"], None)]
+
+    plan = plan_of(words.page_top_words(spark, str(tmp_path)), "simple")
+    assert "Join" not in plan and ("ArrowEvalPython" in plan) == (kind == "distinct")
+    assert re.search(r"partial_count", plan[plan.rindex("Exchange") :].splitlines()[1])
+
+
+def test_a_list_too_large_for_the_tasks_is_refused(spark, awkward_dir):
+    with pytest.raises(ValueError, match="max_bytes is 100"):
+        StopWords(read_stop_words(spark, awkward_dir), max_inline_words=2, max_bytes=100)
+
+
+def test_any_separator_can_be_compared(spark, tmp_path):
+    write_table(tmp_path, "articles", [(1, "Lake", None, None, "Über well-fed café")])
+    write_table(tmp_path, "stop_words", [("café",)])
+    compared = words.token_pattern_comparison(spark, str(tmp_path), separator=" ")
+    by_default = [(word, 1, 0) for word in ("ber", "well", "fed", "caf")]
+    assert_same_rows(compared.collect(), [*by_default, ("über", 0, 1), ("well-fed", 0, 1)])
 
 
 def test_an_empty_list_removes_nothing(spark, tmp_path):
