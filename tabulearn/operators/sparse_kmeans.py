@@ -6,15 +6,16 @@ Here the start is worked out on a small sample, so that a few passes over the ta
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulearn.functions.draws import random_fraction
 from tabulearn.operators.joins import head_and_tail_join
@@ -25,12 +26,20 @@ MAX_BROADCAST_WEIGHTS = 2**22
 # A fit stops once a step lowers the cost by no more than this share.
 TOLERANCE = 1e-5
 
-# The sample is smaller, down to the minimum, where the vectors have very many entries.
-SAMPLE_VECTORS_PER_CLUSTER = 500
-MIN_SAMPLE_VECTORS_PER_CLUSTER = 20
-MAX_SAMPLE_ENTRIES = 2_000_000
-SAMPLE_RESTARTS = 8
-SAMPLE_ITERATIONS = 100
+
+@dataclass(frozen=True)
+class StartingSample:
+    """The bounded sample that the starting centres are fitted on, on one machine.
+
+    It has about ``per_cluster`` distinct vectors per cluster. Where those would have more than
+    ``max_entries`` entries it has fewer, down to ``min_per_cluster``. The best of ``restarts`` fits
+    is taken.
+    """
+
+    per_cluster: int = 500
+    min_per_cluster: int = 20
+    max_entries: int = 2_000_000
+    restarts: int = 8
 
 
 class Clustering(NamedTuple):
@@ -69,18 +78,21 @@ def cluster(
     seed: int,
     max_iterations: int,
     max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS,
+    starting_sample: StartingSample = StartingSample(),
 ) -> Clustering:
     """Cluster rows of (key, indices, vals) on all ``size`` positions.
 
     While the centres are small they are sent to the tasks. Beyond that they stay a table and each
     step is a join, which is fastest if low positions are the frequently used ones, as in a
-    frequency-ordered vocabulary. A step that would empty a cluster ends the fit before it.
+    frequency-ordered vocabulary. ``max_iterations`` holds for each fit on the sample, and for the
+    steps over the table. A centre that loses all its members moves to the vector that lies
+    furthest from its own centre.
     """
     vectors = materialize(vectors)
-    sample = _sample(vectors, k, seed)
+    sample = _sample(vectors, k, seed, starting_sample)
     if not sample.count:
         return _assign_in_place(vectors, np.zeros((k, 0)))
-    start = _starting_centres(sample, k, seed)
+    start = _starting_centres(sample, k, seed, starting_sample.restarts, max(max_iterations, 1))
     if size * k <= max_broadcast_weights:
         steps = _steps_in_place(vectors, size, start)
     else:
@@ -88,33 +100,60 @@ def cluster(
 
     last = next(steps)
     for step in islice(steps, max_iterations):
-        if not all(step.sizes):
-            break
+        if step.sizes.count(0) > last.sizes.count(0):
+            continue
         gain, last = last.cost - step.cost, step
-        if gain <= TOLERANCE * abs(step.cost):
+        if all(step.sizes) and gain <= TOLERANCE * abs(step.cost):
             break
     return last.clustering()
 
 
-def _sample(vectors: DataFrame, k: int, seed: int) -> SparseBatch:
+def assign(
+    vectors: DataFrame,
+    key: str,
+    size: int,
+    centres: DataFrame,
+    max_broadcast_weights: int = MAX_BROADCAST_WEIGHTS,
+) -> DataFrame:
+    """Replace each vector by its nearest ``cluster``, given ``centres`` as a ``Clustering`` has.
+
+    Without any centres the cluster is null.
+    """
+    first = centres.first()
+    if first is None:
+        return vectors.drop("indices", "vals").withColumn("cluster", F.lit(None).cast("int"))
+    k = len(first.weights)
+    if size * k <= max_broadcast_weights:
+        table, dense = centres.toArrow(), np.zeros((k, size))
+        weights = table["weights"].combine_chunks().flatten().to_numpy()
+        dense[:, table["idx"].to_numpy()] = weights.reshape(-1, k).T
+        return _assign_in_place(vectors, dense).members
+    vectors = materialize(vectors)
+    assigned = _assign_by_join(vectors, key, centres, k, max_broadcast_weights // k)
+    return vectors.drop("indices", "vals").join(assigned.drop("distance"), key)
+
+
+def _sample(vectors: DataFrame, k: int, seed: int, bounds: StartingSample) -> SparseBatch:
     """Draw vectors by their content, so that a much-repeated one is in the sample only once."""
     drawn = vectors.select("indices", "vals", F.xxhash64("indices", "vals").alias("content"))
     distinct, entries = drawn.agg(F.approx_count_distinct("content"), F.sum(F.size("vals"))).first()
     distinct, entries = distinct or 1, entries or 1
-    share = min(SAMPLE_VECTORS_PER_CLUSTER * k / distinct, MAX_SAMPLE_ENTRIES / entries)
-    share = max(share, MIN_SAMPLE_VECTORS_PER_CLUSTER * k / distinct)
+    share = min(bounds.per_cluster * k / distinct, bounds.max_entries / entries)
+    share = max(share, bounds.min_per_cluster * k / distinct)
     sample = drawn.where(random_fraction("content", seed, "start") < share).distinct()
     return SparseBatch.of(sample.toArrow().sort_by("content"))
 
 
-def _starting_centres(sample: SparseBatch, k: int, seed: int) -> _Centres:
+def _starting_centres(
+    sample: SparseBatch, k: int, seed: int, restarts: int, iterations: int
+) -> _Centres:
     """The best of several fits on the sample, each from a random division of it."""
     positions, columns = np.unique(sample.positions, return_inverse=True)
     sample, k = replace(sample, positions=columns), min(k, sample.count)
     random = np.random.default_rng(seed)
 
     def fit(clusters: np.ndarray) -> tuple[float, np.ndarray]:
-        for _ in range(SAMPLE_ITERATIONS):
+        for _ in range(iterations):
             weights, previous = np.zeros((k, len(positions))), clusters
             sample.add_to(weights, clusters)
             weights /= np.bincount(clusters, minlength=k).clip(min=1)[:, None]
@@ -125,7 +164,7 @@ def _starting_centres(sample: SparseBatch, k: int, seed: int) -> _Centres:
                 break
         return distances.sum(), weights
 
-    fits = [fit(random.permutation(sample.count) % k) for _ in range(SAMPLE_RESTARTS)]
+    fits = [fit(random.permutation(sample.count) % k) for _ in range(restarts)]
     return _Centres(positions, min(fits, key=lambda cost_and_weights: cost_and_weights[0])[1])
 
 
@@ -135,9 +174,23 @@ def _steps_in_place(vectors: DataFrame, size: int, start: _Centres) -> Iterator[
     while True:
         sums, sizes, cost = _sum_members(vectors, centres)
         yield _Step(sizes.tolist(), cost, partial(_assign_in_place, vectors, centres))
+        if not sizes.all():
+            furthest = _furthest(vectors, centres)
+            sums[sizes.argmin(), furthest.indices] = furthest.vals
         centres = sums / sizes.clip(min=1)[:, None]
 
 
+def _furthest(vectors: DataFrame, centres: np.ndarray) -> Row:
+    def measure(batches):
+        for batch in batches:
+            _, distances = SparseBatch.of(batch).nearest(centres)
+            yield batch.append_column("distance", pa.array(distances))
+
+    plain = vectors.select("indices", "vals")
+    measured = plain.mapInArrow(measure, StructType([*plain.schema]).add("distance", "double"))
+    return measured.orderBy(F.desc("distance"), "indices", "vals").first()
+
+
 def _sum_members(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Each cluster's summed vectors and size, and the cost. Only subtotals are shuffled."""
     k, size = centres.shape
@@ -186,6 +239,10 @@ def _steps_by_join(
         members = vectors.join(assigned.drop("distance"), key)
         clustering = partial(Clustering, members.drop("indices", "vals"), centres)
         yield _Step(sizes, sum(cost for *_, cost in figures), clustering)
+        if not all(sizes):
+            furthest = vectors.join(assigned, key).orderBy(F.desc("distance"), "indices", "vals")
+            seed = furthest.limit(1).drop("distance").withColumn("cluster", F.lit(sizes.index(0)))
+            members = members.unionByName(seed)
         centres = materialize(_mean_table(members, sizes))
 
 

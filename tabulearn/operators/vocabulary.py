@@ -9,8 +9,8 @@ are joined, so no frequent word ever becomes a shuffle key.
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +28,13 @@ _HEAD_STEPS = 1024
 _COUNTED_SCHEMA = "indices array<int>, counts array<int>, rare array<string>"
 
 
+class Vocabulary(NamedTuple):
+    """``table`` has (idx, word, counts), and ``size`` rows."""
+
+    table: DataFrame
+    size: int
+
+
 class WordVectors(NamedTuple):
     """``vectors`` has (key, size, indices, counts); ``vocabulary`` has (idx, word, counts)."""
 
@@ -36,26 +43,39 @@ class WordVectors(NamedTuple):
     size: int
 
 
-def vectorize(word_lists: DataFrame, key: str, max_head_bytes: int = MAX_HEAD_BYTES) -> WordVectors:
-    """Count the ``words`` of each document, of which there is one per ``key``.
+def number_words(word_lists: DataFrame) -> Vocabulary:
+    """Number the ``words`` from 0 by falling total count, ties in alphabetical order."""
+    numbered, size = number_rows(count_listed_words(word_lists), [F.desc("counts"), "word"], "idx")
+    return Vocabulary(numbered.select(F.col("idx").cast("int"), "word", "counts"), size)
+
+
+def count_words(
+    word_lists: DataFrame, key: str, vocabulary: Vocabulary, max_head_bytes: int = MAX_HEAD_BYTES
+) -> DataFrame:
+    """Replace the ``words`` of each ``key`` by ``size``, rising ``indices`` and their ``counts``.
 
-    Words are numbered from 0 by falling total count, ties in alphabetical order. A document
-    without words gives an empty vector.
+    Words outside the vocabulary are left out, and a document without others gives an empty vector.
     """
-    documents = materialize(word_lists.select(key, "words"))
-    numbered, size = number_rows(count_listed_words(documents), [F.desc("counts"), "word"], "idx")
-    vocabulary = numbered.select(F.col("idx").cast("int"), "word", "counts")
+    head = _head(vocabulary.table, max_head_bytes)
 
-    head = _head(vocabulary, max_head_bytes)
-    counted = documents.mapInArrow(
-        lambda batches: (_count_known(batch, head) for batch in batches),
-        StructType([documents.schema[key], *StructType.fromDDL(_COUNTED_SCHEMA)]),
-    )
-    if len(head) < size:
-        tail = vocabulary.where(F.col("idx") >= len(head))
-        counted = _append_rare_words(materialize(counted), tail, key, size)
-    vectors = counted.select(key, F.lit(size).alias("size"), "indices", "counts")
-    return WordVectors(vectors, vocabulary, size)
+    def count(batches):
+        known = pd.Index(head.to_numpy(zero_copy_only=False))
+        return (_count_known(batch, known) for batch in batches)
+
+    others = word_lists.drop("words").schema
+    schema = StructType([*others, *StructType.fromDDL(_COUNTED_SCHEMA)])
+    counted = word_lists.mapInArrow(count, schema)
+    if len(head) < vocabulary.size:
+        tail = vocabulary.table.where(F.col("idx") >= len(head))
+        counted = _append_rare_words(materialize(counted), tail, key, vocabulary.size)
+    return counted.select(*others.names, F.lit(vocabulary.size).alias("size"), "indices", "counts")
+
+
+def vectorize(word_lists: DataFrame, key: str, max_head_bytes: int = MAX_HEAD_BYTES) -> WordVectors:
+    """Count the ``words`` of each document, of which there is one per ``key``, over all of them."""
+    documents = materialize(word_lists.select(key, "words"))
+    vocabulary = number_words(documents)
+    return WordVectors(count_words(documents, key, vocabulary, max_head_bytes), *vocabulary)
 
 
 def _head(vocabulary: DataFrame, max_bytes: int) -> pa.Array:
@@ -72,12 +92,14 @@ def _head(vocabulary: DataFrame, max_bytes: int) -> pa.Array:
     return head.select("idx", "word").toArrow().sort_by("idx")["word"].combine_chunks()
 
 
-def _count_known(documents: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
+def _count_known(documents: pa.RecordBatch, known: pd.Index) -> pa.RecordBatch:
     """Replace ``words`` by their rising positions in ``known``, their counts, and the rest."""
     word_lists = documents["words"]
     words = word_lists.flatten()
     owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().fill_null(0))
-    positions = pc.index_in(words, known).fill_null(-1).to_numpy()
+    encoded = words.dictionary_encode()
+    positions = known.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+    positions = positions[encoded.indices.to_numpy()]
     is_known = positions >= 0
     # One integer per (document, position), so that a single sort orders and counts them.
     entries, counts = np.unique(owners[is_known] << 32 | positions[is_known], return_counts=True)

@@ -5,57 +5,84 @@ Copies of an article count once, and every word of the corpus is a position of t
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulearn.artifacts import store_artifacts
 from tabulearn.functions.vectors import normalize
 from tabulearn.operators import sparse_kmeans
-from tabulearn.operators.vocabulary import WordVectors, vectorize
+from tabulearn.operators.sparse_kmeans import StartingSample
+from tabulearn.operators.vocabulary import Vocabulary, count_words, number_words, vectorize
 from tabulearn.operators.words import with_words
 from tabulearn.plans.articles import VALID_ARTICLES_SQL
 from tabulearn.plans.words import KEPT_TOKENS_SQL, read_corpus
+from tabulearn.runtime import new_folder
 
 
 class Topics(NamedTuple):
-    """Tables of (article_id, word_count, cluster) and of (cluster, word, weight)."""
+    """Tables of (article_id, word_count, cluster), (cluster, word, weight), (idx, word, counts)."""
 
     members: DataFrame
     centres: DataFrame
+    vocabulary: DataFrame
 
 
-def vectorize_articles(
-    spark: SparkSession, data_dir: str, stop_word_file: str | None = None
-) -> WordVectors:
-    """The articles' vectors together with the vocabulary that numbers their positions."""
+def article_word_lists(
+    spark: SparkSession, data_dir: str, stop_word_file: str | None = None, *keep: Column
+) -> DataFrame:
+    """The ``article_id`` and ``words`` of each distinct valid article, and any columns to keep."""
     articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
-    versions = articles.select("article_id", "text").distinct()
-    return vectorize(with_words(versions, stop_words, "article_id"), "article_id")
+    return with_words(articles.select("article_id", *keep, "text").distinct(), stop_words)
 
 
 def fit_topics(
-    spark: SparkSession,
-    data_dir: str,
-    stop_word_file: str | None = None,
-    k: int = 3,
-    seed: int = 5,
-    max_iterations: int = 20,
+    word_lists: DataFrame, k: int = 3, seed: int = 5, max_iterations: int = 20, **options: object
 ) -> Topics:
-    """Run k-means on the word counts, scaled to length 1 so that long articles do not dominate."""
-    vectors, vocabulary, size = vectorize_articles(spark, data_dir, stop_word_file)
-    scaled = vectors.where(F.size("indices") > 0).select(
-        "article_id",
-        F.aggregate("counts", F.lit(0), lambda total, count: total + count).alias("word_count"),
-        "indices",
-        normalize(F.col("counts").cast("array<double>")).alias("vals"),
+    """Run k-means on the word counts, scaled to length 1 so that long articles do not dominate.
+
+    ``options`` are those of ``sparse_kmeans.cluster``.
+    """
+    vectors, vocabulary, size = vectorize(word_lists, "article_id")
+    scaled = _unit_vectors(vectors.where(F.size("indices") > 0))
+    members, centres = sparse_kmeans.cluster(
+        scaled, "article_id", size, k, seed, max_iterations, **options
     )
-    members, centres = sparse_kmeans.cluster(scaled, "article_id", size, k, seed, max_iterations)
     weights = centres.join(vocabulary, "idx").select(
         F.posexplode("weights").alias("cluster", "weight"), "word"
     )
     return Topics(
         members.select("article_id", "word_count", "cluster"),
         weights.where(F.col("weight") != 0).select("cluster", "word", "weight"),
+        vocabulary,
+    )
+
+
+def assign_topics(word_lists: DataFrame, model_dir: str, **options: object) -> DataFrame:
+    """Replace ``words`` by ``known_words``, ``unknown_words`` and the nearest stored ``cluster``.
+
+    It is null for an article without known words. ``options`` go to ``sparse_kmeans.assign``.
+    """
+    words, weights = (
+        word_lists.sparkSession.read.parquet(f"{model_dir}/{name}")
+        for name in ("vocabulary", "centres")
+    )
+    size, (last,) = words.count(), weights.agg(F.max("cluster")).first()
+    per_cluster = [
+        F.sum(F.when(F.col("cluster") == number, F.col("weight")).otherwise(0.0))
+        for number in range((last or 0) + 1)
+    ]
+    centres = weights.groupBy("word").agg(F.array(*per_cluster).alias("weights"))
+    centres = centres.join(words, "word").select("idx", "weights")
+    counted = count_words(
+        word_lists.withColumn("all_words", F.size("words")), "article_id", Vocabulary(words, size)
+    )
+    assigned = sparse_kmeans.assign(_unit_vectors(counted), "article_id", size, centres, **options)
+    known = F.col("word_count")
+    return assigned.select(
+        *word_lists.drop("words").columns,
+        known.alias("known_words"),
+        (F.col("all_words") - known).alias("unknown_words"),
+        F.when(known > 0, F.col("cluster")).alias("cluster"),
     )
 
 
@@ -69,7 +96,8 @@ def article_word_vectors(
 
     Artifact: the ``vocabulary``, with each word's position.
     """
-    vectors, vocabulary, _ = vectorize_articles(spark, data_dir, stop_word_file)
+    word_lists = article_word_lists(spark, data_dir, stop_word_file)
+    vectors, vocabulary, _ = vectorize(word_lists, "article_id")
     if artifact_dir:
         store_artifacts(artifact_dir, vocabulary=vocabulary)
     return vectors
@@ -79,7 +107,7 @@ def article_vocabulary(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None
 ) -> DataFrame:
     """List every distinct word with its position in the word-count vectors."""
-    return vectorize_articles(spark, data_dir, stop_word_file).vocabulary
+    return number_words(article_word_lists(spark, data_dir, stop_word_file)).table
 
 
 def article_clusters(
@@ -88,22 +116,59 @@ def article_clusters(
     stop_word_file: str | None = None,
     k: int = 3,
     artifact_dir: str | None = None,
+    sample_per_cluster: int = StartingSample.per_cluster,
 ) -> DataFrame:
     """Group the articles that have words into topics.
 
-    Artifact: the ``centres``, as a weight per cluster and word.
+    The fit starts from centres found on ``sample_per_cluster`` articles per topic. Artifacts: the
+    ``centres``, as a weight per cluster and word, and the ``vocabulary``.
     """
-    members, centres = fit_topics(spark, data_dir, stop_word_file, k)
+    word_lists = article_word_lists(spark, data_dir, stop_word_file)
+    topics = fit_topics(word_lists, k, starting_sample=StartingSample(sample_per_cluster))
     if artifact_dir:
-        store_artifacts(artifact_dir, centres=centres)
-    return members
+        store_artifacts(artifact_dir, centres=topics.centres, vocabulary=topics.vocabulary)
+    return topics.members
 
 
 def article_cluster_centres(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None, k: int = 3
 ) -> DataFrame:
     """Show what each topic is about: the weight of every word in its centre."""
-    return fit_topics(spark, data_dir, stop_word_file, k).centres
+    return fit_topics(article_word_lists(spark, data_dir, stop_word_file), k).centres
+
+
+def assign_article_topics(
+    spark: SparkSession, data_dir: str, model_dir: str, stop_word_file: str | None = None
+) -> DataFrame:
+    """Assign every article to a topic from the artifact folder of an earlier fit."""
+    return assign_topics(article_word_lists(spark, data_dir, stop_word_file), model_dir)
+
+
+def new_article_topics(
+    spark: SparkSession,
+    data_dir: str,
+    stop_word_file: str | None = None,
+    k: int = 3,
+    new_from: str = "2024-01-01",
+    artifact_dir: str | None = None,
+) -> DataFrame:
+    """Learn and store topics from the older articles, then assign all articles without refitting.
+
+    An article is old if it was revised before ``new_from``. ``unknown_words`` shows how far newer
+    ones have drifted from the vocabulary. Artifacts: the ``centres`` and the ``vocabulary``.
+    """
+    is_old = (F.col("revised_at") < F.lit(new_from).cast("timestamp_ntz")).eqNullSafe(True)
+    word_lists = article_word_lists(spark, data_dir, stop_word_file, is_old.alias("is_old"))
+    topics = fit_topics(word_lists.where("is_old"), k)
+    folder = artifact_dir or new_folder(spark, "topics")
+    store_artifacts(folder, centres=topics.centres, vocabulary=topics.vocabulary)
+    return assign_topics(word_lists, folder)
+
+
+def _unit_vectors(counted: DataFrame) -> DataFrame:
+    total = F.aggregate("counts", F.lit(0), lambda total, count: total + count)
+    scaled = normalize(F.col("counts").cast("array<double>"))
+    return counted.withColumns({"word_count": total, "vals": scaled}).drop("size", "counts")
 
 
 # The same results in DuckDB SQL. The tests compare the jobs with them.
