@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import islice, product
 from typing import Any, Protocol
 
 import numpy as np
@@ -39,7 +40,8 @@ def fan_out(
     """Cross-validate ``make_learner(parameter)`` for every parameter, separately in every shard.
 
     The learner needs its rows in memory, so the table is dealt by its unique key into as many
-    random shards as it takes to keep each near ``rows_per_shard``. Every row is shuffled once, and
+    random shards as it takes to keep each near ``rows_per_shard``. While there are fewer shards
+    than cores, each is copied to several tasks, which share its folds and parameters. Every row is
     tested once per parameter. The result has a row of ``correct`` and ``total`` per ``shard``,
     ``fold`` and ``setting``, the parameter's position in ``parameters``. A fold that has nothing to
     train on counts as all wrong.
@@ -47,28 +49,32 @@ def fan_out(
     shards = max(min_shards, math.ceil(examples.count() / rows_per_shard))
     dealt = with_random_parts(examples.select(key, label, *features), key, shards, "shard", seed)
     dealt = with_random_parts(dealt, key, folds, "fold", seed)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    copies = max(1, min(cores // shards, folds * len(parameters)))
+    first_task = F.col("shard") * copies
+    tasks = dealt.withColumn("task", F.explode(F.sequence(first_task, first_task + copies - 1)))
 
-    def run_shard(rows: pa.Table) -> pa.Table:
+    def run_task(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by(key)
+        shard, copy = divmod(rows["task"][0].as_py(), copies)
         points = np.column_stack([rows[name].to_numpy() for name in features])
         truth, fold_of_row = rows[label].to_numpy(), rows["fold"].to_numpy()
+        all_runs = product(np.unique(fold_of_row), enumerate(parameters))
         runs = []
-        for fold in np.unique(fold_of_row):
-            held_out = fold_of_row == fold
-            for setting, parameter in enumerate(parameters):
-                correct = 0
-                if not held_out.all():
-                    learner = make_learner(parameter)
-                    learner.fit(points[~held_out], truth[~held_out])
-                    correct = np.sum(learner.predict(points[held_out]) == truth[held_out])
-                runs.append((rows["shard"][0].as_py(), fold, setting, correct, held_out.sum()))
-        columns = np.array(runs, dtype=np.int32).T
+        for fold, (setting, parameter) in islice(all_runs, copy, None, copies):
+            held_out, correct = fold_of_row == fold, 0
+            if not held_out.all():
+                learner = make_learner(parameter)
+                learner.fit(points[~held_out], truth[~held_out])
+                correct = np.sum(learner.predict(points[held_out]) == truth[held_out])
+            runs.append((shard, fold, setting, correct, held_out.sum()))
+        columns = np.array(runs, dtype=np.int32).reshape(-1, 5).T
         return pa.table(list(columns), names=["shard", "fold", "setting", "correct", "total"])
 
     return (
-        partition_by_number(dealt, "shard", shards)
-        .groupBy("shard")
-        .applyInArrow(run_shard, "shard int, fold int, setting int, correct int, total int")
+        partition_by_number(tasks, "task", shards * copies)
+        .groupBy("task")
+        .applyInArrow(run_task, "shard int, fold int, setting int, correct int, total int")
     )
 
 

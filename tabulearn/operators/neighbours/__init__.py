@@ -1,7 +1,7 @@
 """Nearest-neighbour search and classification for tables with a few numeric features.
 
-* ``cell_map`` divides space into cells of about equally many rows.
-* ``cells`` brings the rows of each cell to a task.
+* ``cell_map`` divides space into parts of about equally many rows.
+* ``cells`` divides a table in two steps, into regions and cells, and brings each cell to a task.
 * ``search`` is the exact and the approximate join, built on those cells.
 * ``votes`` turns neighbours into predictions and accuracies.
 * ``tasks`` and ``kdtree`` hold the array code that runs inside one task.

@@ -1,107 +1,49 @@
-"""A division of space into cells of about equally many candidates, fitted on a sample of them."""
+"""A division of space into parts of about equally many candidates, fitted on a sample of them."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
-from tabulearn.operators.neighbours.kdtree import (
-    Splits,
-    boxes_in_reach,
-    distinct_points,
-    nearest,
-    split_evenly,
-)
-from tabulearn.operators.neighbours.tasks import as_points, cell_lists
+from tabulearn.operators.neighbours.kdtree import Splits, distinct_points, split_evenly
 from tabulearn.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TILT = 1e-9
-MARGIN_PROBES_PER_CELL = 32
-# A cell's margin is wide enough for this share of its points.
-MARGIN_QUANTILE = 0.75
-# Overlap pays only while a candidate lands in no more cells than this, on average.
-MAX_MEAN_COPIES = 6
-COPY_PROBES = 2048
-
-
-class Overlap(NamedTuple):
-    """Per cell, the box around its sampled points and a squared distance, its margin."""
-
-    lower: np.ndarray
-    upper: np.ndarray
-    margins: np.ndarray
+NODES_SCHEMA = "node bigint, axis bigint, cut double"
 
 
 @dataclass(frozen=True)
 class CellMap:
-    """With an ``overlap``, a candidate also goes to any other cell within both cells' margins."""
-
     splits: Splits
-    overlap: Overlap | None = None
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int, min_points: int) -> "CellMap":
-        """Make at least ``cells`` cells, as long as each gets ``min_points`` distinct points."""
+    def fit(cls, sample: np.ndarray, parts: int, min_points: int) -> "CellMap":
+        """Make at least ``parts`` parts, as long as each gets ``min_points`` distinct points."""
         distinct, _ = distinct_points(sample)
         affordable = max(1, distinct.shape[1] // min_points)
-        depth = min((cells - 1).bit_length(), affordable.bit_length() - 1)
+        depth = min((parts - 1).bit_length(), affordable.bit_length() - 1)
         return cls(split_evenly(_tilted(distinct), depth)[0])
 
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> "CellMap":
+        nodes = nodes.sort_by("node")
+        levels = [slice(2**n - 1, 2 ** (n + 1) - 1) for n in range(len(nodes).bit_length())]
+        axes, cuts = nodes["axis"].to_numpy(), nodes["cut"].to_numpy()
+        return cls(Splits([axes[level] for level in levels], [cuts[level] for level in levels]))
+
+    def nodes(self) -> pa.Table:
+        """One row per cut, so that many maps can be kept in a table."""
+        axes = np.concatenate([np.zeros(0, np.int64), *self.splits.axes])
+        cuts = np.concatenate([np.zeros(0), *self.splits.cuts])
+        return pa.table({"node": np.arange(len(axes)), "axis": axes, "cut": cuts})
+
     def __len__(self) -> int:
         return 1 << len(self.splits.axes)
 
-    def home_cells(self, points: np.ndarray) -> np.ndarray:
-        return self.splits.locate(_tilted(points))
-
-    def with_overlap(self, sample: np.ndarray, sampled_share: float, k: int) -> "CellMap":
-        """Give each cell the typical distance of a k-th neighbour in it as its margin.
-
-        That is the distance between neighbours in the sample, scaled to the table's density. The
-        map stays without overlap if that would not pay, or if a cell might hold under k points.
-        """
-        distinct, _ = distinct_points(sample)
-        cells, home = range(len(self)), self.home_cells(distinct)
-        if np.bincount(home, minlength=len(cells)).min() < k:
-            return self
-        members = pd.DataFrame(distinct.T).groupby(home)
-        lower, upper = members.min().to_numpy().T, members.max().to_numpy().T
-
-        probes = distinct[:, :: max(1, distinct.shape[1] // (MARGIN_PROBES_PER_CELL * len(self)))]
-        found = nearest(distinct, probes, 2)
-        to_other = pd.Series(found.squared_distances, self.home_cells(probes)[found.queries])
-        typical = to_other[to_other > 0].groupby(level=0).quantile(MARGIN_QUANTILE)
-        scale = (k * sampled_share) ** (2 / len(sample))
-        margins = typical.reindex(cells, fill_value=0).to_numpy() * scale
-        overlapping = replace(self, overlap=Overlap(lower, upper, margins))
-
-        some = sample[:, :COPY_PROBES]
-        placements = overlapping._placements(some, np.ones(some.shape[1], bool))
-        copies = sum(len(rows) for rows, _ in placements)
-        return overlapping if copies <= MAX_MEAN_COPIES * some.shape[1] else self
-
-    def cells_of(self, is_query: pa.Array, *axes: pa.Array) -> pa.Array:
-        """Per row, the list of its cells."""
-        is_candidate = ~is_query.to_numpy(zero_copy_only=False)
-        placements = self._placements(as_points(list(axes)), is_candidate)
-        return cell_lists(list(placements), len(is_query))
-
-    def _placements(
-        self, points: np.ndarray, is_candidate: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        home = self.home_cells(points)
-        yield np.arange(len(home)), home
-        if self.overlap:
-            lower, upper, margins = self.overlap
-            reach = np.where(is_candidate, margins[home], -1.0)
-            for rows, cells in boxes_in_reach(lower, upper, points, reach):
-                gaps = points[:, rows] - points[:, rows].clip(lower[:, cells], upper[:, cells])
-                wanted = (cells != home[rows]) & ((gaps * gaps).sum(axis=0) <= margins[cells])
-                yield rows[wanted], cells[wanted]
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        return self.splits.locate(_tilted(points)).astype(np.int32)
 
 
 def _tilted(points: np.ndarray) -> np.ndarray:

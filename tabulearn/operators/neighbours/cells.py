@@ -1,8 +1,14 @@
-"""Bringing queries and candidates that lie close together into the same task."""
+"""Bringing queries and candidates that lie close together into the same task.
+
+A bounded sample divides space into *regions*, whose map every task gets. A region is one *cell*,
+unless it has too many candidates for a task. Then it is divided again, on the executors and by a
+sample of its own, and the maps and boxes of its cells stay tables. So the number of cells follows
+the number of candidates without limit.
+"""
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,15 +17,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulearn.functions.draws import random_fraction
-from tabulearn.operators.neighbours.cell_map import CellMap
-from tabulearn.operators.neighbours.tasks import Points, Router, Search
-from tabulearn.runtime import materialize, partition_by_number
+from tabulearn.operators.joins import broadcast_if_small
+from tabulearn.operators.neighbours.cell_map import NODES_SCHEMA, CellMap
+from tabulearn.operators.neighbours.tasks import Boxes, Points, Router, Search, as_points
+from tabulearn.runtime import local_table, materialize, partition_by_number
+
+type Task = Callable[[pa.Table, pa.Table], pa.Table]
 
 MIN_SAMPLE = 1024
 MIN_SAMPLE_PER_CELL = 32
 # Allows for repeated points, and for the cell count being raised to a power of two.
 OVERSAMPLING = 4
 MAX_LANDMARKS = 65_536
+_PIECE = StructType().add("piece", "integer")
 
 
 @dataclass(frozen=True)
@@ -28,7 +38,7 @@ class Sizing:
 
     A cell is meant to hold ``rows_per_cell`` candidates. However rows are distributed, no task gets
     much more than ``rows_per_task`` queries and as many candidates. ``max_sample_values`` bounds
-    the sample that the cells are fitted on, hence their number and all that is kept per cell.
+    the sample that the regions are fitted on, hence their number, but not that of the cells.
     """
 
     rows_per_cell: int = 200_000
@@ -39,72 +49,110 @@ class Sizing:
 
 @dataclass(frozen=True)
 class Cells:
-    """Stored queries and candidates with their ``cell``, and exact figures for each cell."""
+    """Stored queries and candidates, each with its ``region`` and ``cell``.
+
+    ``divided`` gives each divided region its ``first_cell`` and its number of ``pieces``, and
+    ``boxes`` describes those pieces. Both are None while every region is a single cell.
+    """
 
     search: Search
     sizing: Sizing
-    queries: DataFrame
-    candidates: DataFrame
-    query_rows: np.ndarray
-    candidate_rows: np.ndarray
     router: Router
-    overlapping: bool
+    placed: DataFrame
+    cell_count: int
+    query_count: int
+    divided: DataFrame | None = None
+    boxes: DataFrame | None = None
+
+    @property
+    def queries(self) -> DataFrame:
+        return self.placed.where("is_query").drop("is_query").withColumn("reach", F.lit(math.inf))
 
     @property
-    def candidate_slices(self) -> np.ndarray:
-        return self._slices(self.candidate_rows).clip(min=1)
-
-    def count(self, queries: DataFrame) -> np.ndarray:
-        """The number of rows that ask for each cell."""
-        counted = queries.groupBy("cell").count().toArrow()
-        return _per_cell(counted, "count", len(self.query_rows), 0)
-
-    def visit(
-        self,
-        queries: DataFrame,
-        query_rows: np.ndarray,
-        task: Callable[[pa.Table, pa.Table], pa.Table],
-        added: StructType,
+    def candidates(self) -> DataFrame:
+        return self.placed.where(~F.col("is_query")).drop("is_query")
+
+    def visit(self, queries: DataFrame, task: Task, added: StructType) -> DataFrame:
+        """Run ``task(queries, candidates)`` per cell; it returns the queries plus ``added``."""
+        return self._meet(queries, self.candidates, "cell", task, added)
+
+    def route(self, visitors: DataFrame) -> DataFrame:
+        """Repeat a visitor of a ``region`` for each ``cell`` there within its ``radius``."""
+        if self.divided is None:
+            return visitors.withColumn("cell", F.col("region"))
+        axes, across = self.search.axes, self.search.across
+
+        def near_pieces(rows: pa.Table, figures: pa.Table) -> pa.Table:
+            boxes = Boxes.of(figures, "piece", figures["pieces"][0].as_py(), axes)
+            found, pieces = boxes.near(Points.of(rows, axes), rows["radius"].to_numpy(), across)
+            return rows.take(found).append_column("piece", pa.array(pieces))
+
+        return self._into_pieces(visitors, self.boxes, near_pieces)
+
+    def divide_further(self, crowded: dict[int, int], min_points: int) -> "Cells":
+        """Divide the regions, given with their numbers of candidates, by their own points."""
+        axes, cell_count, plans = self.search.axes, self.cell_count, []
+        rows_per_cell = min(self.sizing.rows_per_cell, self.sizing.rows_per_task / 2)
+        for region, rows in crowded.items():
+            pieces = 1 << (math.ceil(rows / rows_per_cell) - 1).bit_length()
+            plans.append((region, cell_count, pieces, OVERSAMPLING * min_points * pieces / rows))
+            cell_count += pieces
+        schema = "region int, first_cell int, pieces int, share double"
+        divided = F.broadcast(local_table(self.placed.sparkSession, plans, schema))
+        members = self.candidates.join(divided, "region")
+
+        def fit(sample: pa.Table) -> pa.Table:
+            points, pieces = Points.of(sample, axes).coordinates, sample["pieces"][0].as_py()
+            nodes = CellMap.fit(points, pieces, min_points).nodes()
+            return nodes.append_column("region", pa.repeat(sample["region"][0], len(nodes)))
+
+        def locate(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+            pieces = CellMap.from_nodes(nodes).locate(Points.of(rows, axes).coordinates)
+            return rows.append_column("piece", pa.array(pieces))
+
+        sample = members.where(random_fraction("id", 0, "pieces") < F.col("share"))
+        maps = sample.groupBy("region").applyInArrow(fit, f"{NODES_SCHEMA}, region int")
+        finer = replace(self, cell_count=cell_count, divided=divided)
+        finer = replace(finer, placed=finer._into_pieces(self.placed.drop("cell"), maps, locate))
+        piece = (F.col("cell") - F.col("first_cell")).alias("piece")
+        by_piece = finer.candidates.join(divided, "region").groupBy("region", "pieces", piece)
+        return replace(finer, boxes=materialize(by_piece.agg(*_ranges(axes, F.lit(True)))))
+
+    def _into_pieces(self, rows: DataFrame, per_region: DataFrame, task: Task) -> DataFrame:
+        """Add ``cell``. In a divided region, ``task`` chooses the piece by that region's rows."""
+        whole = rows.join(self.divided, "region", "left_anti").withColumn("cell", F.col("region"))
+        chosen = self._meet(rows.join(self.divided, "region"), per_region, "region", task, _PIECE)
+        cell = (F.col("first_cell") + F.col("piece")).alias("cell")
+        return materialize(whole.unionByName(chosen.select(*rows.columns, cell)))
+
+    def _meet(
+        self, rows: DataFrame, shared: DataFrame, on: str, task: Task, added: StructType
     ) -> DataFrame:
-        """Run ``task(queries, candidates)`` per cell; it returns the queries plus ``added``.
-
-        A crowded side of a cell is cut into slices. Each pair of a query slice and a candidate
-        slice is a *tile* with a task of its own, so a query gives one row per ``candidate_slice``.
-        """
-        query_slices, candidate_slices = self._slices(query_rows), self.candidate_slices
-        *first_tiles, tile_count = np.cumsum([0, *(query_slices * candidate_slices)])
-        tile_in_cell = F.col("query_slice") * _of_cell(candidate_slices) + F.col("candidate_slice")
-        tile = _of_cell(first_tiles) + tile_in_cell
-
-        def tiled(rows: DataFrame, query_slice: Column, candidate_slice: Column) -> DataFrame:
-            sliced = rows.select(
-                "*", query_slice.alias("query_slice"), candidate_slice.alias("candidate_slice")
-            )
+        """Cut the rows of each value of ``on`` into slices, and give each the shared rows too."""
+        needed = F.ceil(F.count("*") / self.sizing.rows_per_task).cast("int")
+        slices = broadcast_if_small(rows.groupBy(on).agg(needed.alias("slices")))
+        tasks = self.cell_count + self.query_count // self.sizing.rows_per_task
+
+        def tiled(table: DataFrame, slice_number: Column) -> DataFrame:
+            sliced = table.join(slices, on).withColumn("slice", slice_number)
             # Both sides come from one table. Without new aliases, cogroup confuses their columns.
-            aliased = [F.col(name).alias(name) for name in rows.columns]
-            placed = sliced.select(tile.alias("tile"), "candidate_slice", *aliased)
-            return partition_by_number(placed, "tile", tile_count)
+            aliased = [F.col(name).alias(name) for name in table.columns]
+            placed = sliced.select((F.col(on) + F.col("slice")).alias("task"), *aliased)
+            return partition_by_number(placed, "task", tasks)
 
-        asking = tiled(queries, _own_slice(query_slices), _every_slice(candidate_slices))
-        offered = tiled(self.candidates, _every_slice(query_slices), _own_slice(candidate_slices))
+        asking = tiled(rows, F.pmod(F.xxhash64("id"), "slices").cast("int"))
+        offered = tiled(shared, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
         schema = StructType([*asking.schema, *added]).toNullable()
         return (
-            asking.groupBy("tile")
-            .cogroup(offered.groupBy("tile"))
+            asking.groupBy("task", on)
+            .cogroup(offered.groupBy("task", on))
             .applyInArrow(lambda left, right: task(left, right), schema)
+            .drop("task")
         )
 
-    def _slices(self, rows: np.ndarray) -> np.ndarray:
-        return -(-rows // self.sizing.rows_per_task)
-
-
-def divide(
-    queries: DataFrame, candidates: DataFrame, search: Search, sizing: Sizing, overlap: bool = False
-) -> Cells:
-    """Give a cell to all rows of two tables of (id, label, group, axes).
 
-    With ``overlap``, a candidate near a border is put into the cells on both sides, if that pays.
-    """
+def divide(queries: DataFrame, candidates: DataFrame, search: Search, sizing: Sizing) -> Cells:
+    """Give a region and a cell to all rows of two tables of (id, label, group, axes)."""
     row_count = candidates.count()
     wanted_cells = max(sizing.min_cells, math.ceil(row_count / sizing.rows_per_cell))
     min_points = max(MIN_SAMPLE_PER_CELL, 2 * search.k)
@@ -112,40 +160,28 @@ def divide(
     sample_rows = min(wanted_sample, sizing.max_sample_values // len(search.axes))
     sample = _draw_sample(candidates, row_count, sample_rows, search.axes)
 
-    cell_map = CellMap.fit(sample.coordinates, wanted_cells, min_points)
-    if overlap:
-        sampled_share = len(sample.groups) / max(row_count, 1)
-        cell_map = cell_map.with_overlap(sample.coordinates, sampled_share, search.k)
-    cells_of = F.arrow_udf(lambda *columns: cell_map.cells_of(*columns), "array<int>")
+    regions = CellMap.fit(sample.coordinates, wanted_cells, min_points)
+    region_of = F.arrow_udf(lambda *axes: pa.array(regions.locate(as_points(axes))), "int")
     placed = materialize(
         queries.withColumn("is_query", F.lit(True))
         .unionByName(_first_copies(candidates, search).withColumn("is_query", F.lit(False)))
-        .withColumn("cell", F.explode(cells_of("is_query", *search.axes)))
+        .withColumn("region", region_of(*search.axes))
     )
-
-    figures = _measure(placed, search.axes)
-
-    def per_cell(name: str, default: float) -> np.ndarray:
-        return _per_cell(figures, name, len(cell_map), default)
+    is_candidate = ~F.col("is_query")
+    counts = F.count_if("is_query").alias("queries"), F.count_if(is_candidate).alias("candidates")
+    figures = placed.groupBy("region").agg(*counts, *_ranges(search.axes, is_candidate)).toArrow()
+    sizes = zip(figures["region"].to_pylist(), figures["candidates"].to_pylist(), strict=True)
+    crowded = {region: rows for region, rows in sorted(sizes) if rows > sizing.rows_per_task}
 
     router = Router(
         search,
-        lower=np.stack([per_cell(f"least_{axis}", np.nan) for axis in search.axes]),
-        upper=np.stack([per_cell(f"greatest_{axis}", np.nan) for axis in search.axes]),
-        least_group=per_cell("least_group", 0),
-        greatest_group=per_cell("greatest_group", 0),
+        Boxes.of(figures, "region", len(regions), search.axes),
+        is_divided=np.isin(np.arange(len(regions)), list(crowded)),
         landmarks=sample[:MAX_LANDMARKS],
     )
-    return Cells(
-        search,
-        sizing,
-        queries=placed.where("is_query").drop("is_query").withColumn("reach", F.lit(math.inf)),
-        candidates=placed.where(~F.col("is_query")).drop("is_query"),
-        query_rows=per_cell("query_rows", 0),
-        candidate_rows=per_cell("candidate_rows", 0),
-        router=router,
-        overlapping=cell_map.overlap is not None,
-    )
+    placed = placed.withColumn("cell", F.col("region"))
+    cells = Cells(search, sizing, router, placed, len(regions), sum(figures["queries"].to_pylist()))
+    return cells.divide_further(crowded, min_points) if crowded else cells
 
 
 def _draw_sample(candidates: DataFrame, row_count: int, rows: int, axes: list[str]) -> Points:
@@ -165,36 +201,9 @@ def _first_copies(candidates: DataFrame, search: Search) -> DataFrame:
     return numbered.where(F.col("copy") <= search.k).drop("copy")
 
 
-def _measure(placed: DataFrame, axes: list[str]) -> pa.Table:
-    is_candidate = ~F.col("is_query")
-    ranges = [
+def _ranges(axes: list[str], is_candidate: Column) -> list[Column]:
+    return [
         extreme(F.when(is_candidate, F.col(name))).alias(f"{prefix}_{name}")
         for name in (*axes, "group")
         for prefix, extreme in (("least", F.min), ("greatest", F.max))
     ]
-    query_rows = F.count_if("is_query").alias("query_rows")
-    candidate_rows = F.count_if(is_candidate).alias("candidate_rows")
-    return placed.groupBy("cell").agg(query_rows, candidate_rows, *ranges).toArrow()
-
-
-def _per_cell(figures: pa.Table, name: str, cells: int, default: float) -> np.ndarray:
-    values = np.full(cells, default)
-    values[figures["cell"].to_numpy()] = figures[name].fill_null(default).to_numpy()
-    return values
-
-
-def _own_slice(slices: np.ndarray) -> Column:
-    return F.pmod(F.xxhash64("id"), _of_cell(slices)).cast("int")
-
-
-def _every_slice(slices: np.ndarray) -> Column:
-    """Repeats a row for each slice of the other side, and drops it if that side is empty."""
-    count = _of_cell(slices)
-    return F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1)))
-
-
-def _of_cell(values: Sequence[int]) -> Column:
-    """Look up the row's cell in a list with one number per cell."""
-    # One string literal, which Spark folds into an array, is far cheaper to send than many numbers.
-    listed = F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")
-    return listed[F.col("cell")]

@@ -5,6 +5,7 @@ equal distances by smaller id. Keys must be unique and features finite.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tabulearn.operators.neighbours.tasks import Search
 from tabulearn.runtime import materialize
 
 DEFAULT_SIZING = Sizing()
+DEFAULT_SLACK = 2.0
 _QUERY = ["id", "label", "group"]
 
 
@@ -47,29 +49,32 @@ def nearest_neighbours(
     queries, candidates = (
         _standard_form(table, key, features, label, group) for table in (queries, candidates)
     )
-    found = _search_exactly(divide(queries, candidates, search, sizing))
+    found = _search_cells(divide(queries, candidates, search, sizing))
     if group:
         return found.toDF(key, label, group, "neighbours")
     return found.drop("group").toDF(key, label, "neighbours")
 
 
 def approximate_neighbours(
-    points: DataFrame, k: int, *, key: str, features: Sequence[str], sizing: Sizing = DEFAULT_SIZING
+    points: DataFrame,
+    k: int,
+    *,
+    key: str,
+    features: Sequence[str],
+    slack: float = DEFAULT_SLACK,
+    sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
-    """Find k near other rows for every row, searching each row's own cell only.
+    """Find k near other rows for every row, with far fewer visits to other cells.
 
-    Cells overlap by about the distance of a k-th neighbour, so few true neighbours are missed, and
-    the second visit and the merge of the exact search are saved. Where overlap would cost more
-    than it saves, the exact search runs instead. Distances are always exact.
+    A row skips the cells that could not improve on its k-th distance by the factor ``slack``. So
+    each neighbour returned is at most that many times as far as the true one at its place, on any
+    data. A row that lacks neighbours at home searches exactly. Distances are always exact.
     """
+    if slack < 1:
+        raise ValueError(f"slack must be at least 1, not {slack}")
     rows = _standard_form(points, key, features, None, None)
-    cells = divide(rows, rows, _search(features, k + 1), sizing, overlap=True)
-    if cells.overlapping:
-        found = cells.visit(cells.queries, cells.query_rows, cells.search.run, _found_schema(cells))
-        if cells.candidate_slices.max() > 1:
-            found = _merge(found, k + 1)
-    else:
-        found = _search_exactly(cells)
+    search = replace(_search(features, k + 1), radius_share=slack**-2)
+    found = _search_cells(divide(rows, rows, search, sizing))
     others = F.filter("neighbours", lambda neighbour: neighbour["id"] != F.col("id"))
     return found.select(F.col("id").alias(key), F.slice(others, 1, k).alias("neighbours"))
 
@@ -109,19 +114,15 @@ def _found_schema(cells: Cells) -> StructType:
     return StructType().add("neighbours", ArrayType(neighbour))
 
 
-def _search_exactly(cells: Cells) -> DataFrame:
-    routed_schema = _found_schema(cells).add("other_cells", ArrayType(IntegerType()))
-    at_home = materialize(
-        cells.visit(cells.queries, cells.query_rows, cells.router.run, routed_schema)
-    )
+def _search_cells(cells: Cells) -> DataFrame:
+    routed = _found_schema(cells).add("radius", "double").add("regions", ArrayType(IntegerType()))
+    at_home = materialize(cells.visit(cells.queries, cells.router.run, routed))
 
-    # Any slice of the home cell gives a valid reach, so the first one speaks for the query.
-    visitors = at_home.where(F.col("candidate_slice") == 0).select(
-        *_QUERY, *cells.search.axes, F.explode("other_cells").alias("cell"), "reach"
-    )
-    elsewhere = cells.visit(visitors, cells.count(visitors), cells.search.run, _found_schema(cells))
+    leaving = at_home.withColumns({"home": F.col("cell"), "region": F.explode("regions")})
+    visitors = cells.route(leaving.drop("cell", "neighbours", "regions")).where("cell != home")
+    elsewhere = cells.visit(visitors, cells.search.run, _found_schema(cells))
 
-    is_final = (F.size("other_cells") == 0) & bool(cells.candidate_slices.max() == 1)
+    is_final = F.size("regions") == 0
     partial = at_home.where(~is_final).unionByName(elsewhere, allowMissingColumns=True)
     final = at_home.where(is_final).select(*_QUERY, "neighbours")
     return final.unionByName(_merge(partial, cells.search.k))

@@ -23,13 +23,6 @@ def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)), values)
 
 
-def cell_lists(pairs: list[tuple[np.ndarray, np.ndarray]], count: int) -> pa.ListArray:
-    """Turn pieces of (row, cell) pairs into one list of cells for each of ``count`` rows."""
-    rows, cells = np.hstack([np.zeros((2, 0), int), *pairs])
-    order = np.argsort(rows, kind="stable")
-    return as_lists(rows[order], pa.array(cells[order], pa.int32()), count)
-
-
 @dataclass(frozen=True)
 class Points:
     """Coordinates of shape (axes, rows), and each row's fold or shard."""
@@ -47,11 +40,16 @@ class Points:
 
 @dataclass(frozen=True)
 class Search:
-    """The k nearest candidates of the query's own ``group`` or, if ``across``, of any other."""
+    """The k nearest candidates of the query's own ``group`` or, if ``across``, of any other.
+
+    A query that has k neighbours already visits only the cells within ``radius_share`` of its
+    reach. With a share of 1 the search is exact.
+    """
 
     axes: list[str]
     k: int
     across: bool
+    radius_share: float = 1.0
 
     def run(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
         """Add ``neighbours`` to the queries, and narrow their ``reach``."""
@@ -91,48 +89,75 @@ class Search:
         return narrowed
 
 
+@dataclass(frozen=True)
+class Boxes:
+    """For each part of a map, the box around its candidates and the range of their groups."""
+
+    lower: np.ndarray
+    upper: np.ndarray
+    least_group: np.ndarray
+    greatest_group: np.ndarray
+
+    @classmethod
+    def of(cls, figures: pa.Table, number: str, count: int, axes: list[str]) -> "Boxes":
+        def per_part(name: str, default: float) -> np.ndarray:
+            values = np.full(count, default)
+            values[figures[number].to_numpy()] = figures[name].fill_null(default).to_numpy()
+            return values
+
+        return cls(
+            np.stack([per_part(f"least_{axis}", np.nan) for axis in axes]),
+            np.stack([per_part(f"greatest_{axis}", np.nan) for axis in axes]),
+            per_part("least_group", 0),
+            per_part("greatest_group", 0),
+        )
+
+    def near(self, points: Points, radius: np.ndarray, across: bool) -> tuple[np.ndarray, ...]:
+        """The (point, part) pairs within a squared radius that may hold an eligible candidate."""
+        pairs = [np.zeros((2, 0), int)]
+        for group in np.unique(points.groups):
+            if across:
+                useful = (self.least_group != group) | (self.greatest_group != group)
+            else:
+                useful = (self.least_group <= group) & (group <= self.greatest_group)
+            boxes = np.where(useful, self.lower, np.nan), np.where(useful, self.upper, np.nan)
+            asking = np.flatnonzero(points.groups == group)
+            for rows, parts in boxes_in_reach(*boxes, points[asking].coordinates, radius[asking]):
+                pairs.append((asking[rows], parts))
+        rows, parts = np.hstack(pairs)
+        order = np.argsort(rows, kind="stable")
+        return rows[order], parts[order].astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Router:
-    """Knows, per cell, the box around its candidates and the range of their groups.
+    """Knows the regions' boxes, and which regions are divided into several cells.
 
     ``landmarks`` are some candidates from all over the table. They give a finite reach to a query
     that found fewer than k neighbours at home, which would otherwise have to visit every cell.
     """
 
     search: Search
-    lower: np.ndarray
-    upper: np.ndarray
-    least_group: np.ndarray
-    greatest_group: np.ndarray
+    regions: Boxes
+    is_divided: np.ndarray
     landmarks: Points
 
     def run(self, queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        """Search the home cell, and list the ``other_cells`` that may hold nearer candidates."""
+        """Search the home cell, then add the ``radius`` to look in and the ``regions`` there."""
         searched = self.search.run(queries, candidates)
         points = Points.of(searched, self.search.axes)
-        home, reach = searched["cell"].to_numpy(), searched["reach"].to_numpy().copy()
+        home, reach = searched["region"].to_numpy(), searched["reach"].to_numpy().copy()
 
         unbounded = np.isinf(reach)
         found = self.search.match(points[unbounded], self.landmarks, reach[unbounded])
         reach[unbounded] = self.search.narrow(reach[unbounded], found)
+        radius = np.where(unbounded, reach, reach * self.search.radius_share)
 
-        visits = []
-        for group in np.unique(points.groups):
-            asking = np.flatnonzero(points.groups == group)
-            boxes = self._boxes_for(group)
-            for rows, cells in boxes_in_reach(*boxes, points[asking].coordinates, reach[asking]):
-                away = cells != home[asking[rows]]
-                visits.append((asking[rows[away]], cells[away]))
-        other_cells = cell_lists(visits, searched.num_rows)
-        return _with_reach(searched, reach).append_column("other_cells", other_cells)
-
-    def _boxes_for(self, group: int) -> tuple[np.ndarray, np.ndarray]:
-        """The boxes of the cells that may hold candidates for a query of this group."""
-        if self.search.across:
-            useful = (self.least_group != group) | (self.greatest_group != group)
-        else:
-            useful = (self.least_group <= group) & (group <= self.greatest_group)
-        return np.where(useful, self.lower, np.nan), np.where(useful, self.upper, np.nan)
+        rows, regions = self.regions.near(points, radius, self.search.across)
+        is_new = (regions != home[rows]) | self.is_divided[regions]
+        to_visit = as_lists(rows[is_new], pa.array(regions[is_new]), searched.num_rows)
+        routed = _with_reach(searched, reach).append_column("radius", pa.array(radius))
+        return routed.append_column("regions", to_visit)
 
 
 def _with_reach(queries: pa.Table, reach: np.ndarray) -> pa.Table:

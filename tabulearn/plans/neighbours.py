@@ -4,6 +4,9 @@ Distances are Euclidean. Equal distances favour the smaller id, and tied votes t
 """
 
 import math
+from collections.abc import Callable, Sequence
+from pkgutil import resolve_name
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,13 +15,13 @@ from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import evaluation
 from tabulearn.operators.examples import (
     FLOWER_MEASURES,
+    SPECIES,
     SPECIMEN_MEASURES,
-    identified_flowers,
     identified_specimens,
     measured_flowers,
     measured_specimens,
 )
-from tabulearn.operators.fan_out import fan_out, pool
+from tabulearn.operators.fan_out import ROWS_PER_SHARD, Learner, fan_out, pool
 from tabulearn.operators.features import Standardizer
 from tabulearn.operators.neighbours.search import (
     approximate_neighbours,
@@ -34,6 +37,7 @@ from tabulearn.operators.splits import (
     with_random_parts,
 )
 from tabulearn.plans.features import MEASURED_FLOWERS_SQL
+from tabulearn.runtime import materialize
 from tabulearn.sources.tables import read_flowers, read_specimens
 
 _SPECIMENS = {"key": "specimen_id", "features": SPECIMEN_MEASURES, "label": "target"}
@@ -41,15 +45,15 @@ _SPECIMENS = {"key": "specimen_id", "features": SPECIMEN_MEASURES, "label": "tar
 
 def knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the exact k nearest identified specimens for every unidentified one."""
-    specimens = measured_specimens(read_specimens(spark, data_dir))
+    specimens = materialize(measured_specimens(read_specimens(spark, data_dir)))
     queries, candidates = specimens.where("target IS NULL"), specimens.where("target IS NOT NULL")
     found = nearest_neighbours(queries, candidates, k, **_SPECIMENS)
     return as_pairs(found, "specimen_id").withColumnRenamed("neighbour_label", "neighbour_target")
 
 
 def approx_knn_join(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Find k near other specimens for every specimen, missing a few to save a second search."""
-    specimens = measured_specimens(read_specimens(spark, data_dir))
+    """Find k near other specimens for every specimen, missing a few to visit fewer cells."""
+    specimens = materialize(measured_specimens(read_specimens(spark, data_dir)))
     found = approximate_neighbours(specimens, k, key="specimen_id", features=SPECIMEN_MEASURES)
     return as_pairs(found, "specimen_id").drop("neighbour_label")
 
@@ -66,7 +70,7 @@ def knn_classify(
 
     Artifact: the ``test_accuracy``.
     """
-    specimens = identified_specimens(read_specimens(spark, data_dir))
+    specimens = _identified(spark, data_dir)
     test, train = separate(split_exactly(specimens, "specimen_id", test_share, seed))
     predicted = predict(nearest_neighbours(test, train, k, **_SPECIMENS)).select(
         "specimen_id", "target", F.lit(TEST).alias("split"), "prediction"
@@ -87,7 +91,7 @@ def knn_sweep(
     spark: SparkSession, data_dir: str, max_k: int = 10, test_share: float = 0.25, seed: int = 0
 ) -> DataFrame:
     """Report the held-out accuracy of every k up to ``max_k``, all from one split and search."""
-    specimens = identified_specimens(read_specimens(spark, data_dir))
+    specimens = _identified(spark, data_dir)
     test, train = separate(split_exactly(specimens, "specimen_id", test_share, seed, math.ceil))
     found = nearest_neighbours(test, train, max_k, **_SPECIMENS)
     return accuracy_by_k(found, "target", range(1, max_k + 1)).drop("is_best")
@@ -119,7 +123,7 @@ def knn_per_shard(
     seed: int = 0,
 ) -> DataFrame:
     """Train and test a separate classifier in each random shard, however large the shards are."""
-    specimens = identified_specimens(read_specimens(spark, data_dir))
+    specimens = _identified(spark, data_dir)
     dealt = with_random_parts(specimens, "specimen_id", shards, "shard", seed)
     split = split_exactly(dealt, "specimen_id", test_share, seed, math.ceil, by="shard")
     test, train = separate(split)
@@ -131,9 +135,9 @@ def knn_per_shard(
 
 def knn_label_missing(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Identify the unlabelled flowers from their nearest labelled ones, on scaled measures."""
-    flowers = read_flowers(spark, data_dir)
-    train = identified_flowers(flowers)
-    unlabelled = measured_flowers(flowers).where(F.col("label").isNull())
+    flowers = materialize(measured_flowers(read_flowers(spark, data_dir)))
+    train = flowers.where(F.col("label").isin(*SPECIES))
+    unlabelled = flowers.where(F.col("label").isNull())
     scaling = Standardizer(inputCols=FLOWER_MEASURES, outputCols=FLOWER_MEASURES, withMean=False)
     scaler = scaling.fit(train)
     found = nearest_neighbours(
@@ -148,19 +152,31 @@ def knn_label_missing(spark: SparkSession, data_dir: str, k: int = 5) -> DataFra
 
 
 def user_learner_fan_out(
-    spark: SparkSession, data_dir: str, max_k: int = 10, folds: int = 4, min_shards: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    learner: Callable[[Any], Learner] | str = InMemoryNeighbours,
+    parameter: str = "k",
+    values: Sequence[Any] = range(1, 11),
+    folds: int = 4,
+    rows_per_shard: int = ROWS_PER_SHARD,
 ) -> DataFrame:
-    """Run a single-machine learner for every k, fold and shard, and pool the counts per k.
+    """Cross-validate a single-machine learner for every value of a parameter, and pool the counts.
 
-    The learner here is an in-memory nearest-neighbour vote. ``fan_out`` takes any other with
-    ``fit`` and ``predict``.
+    ``learner(value)`` makes an object with ``fit`` and ``predict``; it can also be named as
+    ``module:name``. The default is an in-memory nearest-neighbour vote. A table of more than
+    ``rows_per_shard`` rows is dealt into shards of about that size, which are validated apart.
     """
     specimens = identified_specimens(read_specimens(spark, data_dir))
-    ks = list(range(1, max_k + 1))
+    make, values = resolve_name(learner) if isinstance(learner, str) else learner, list(values)
     runs = fan_out(
-        specimens, InMemoryNeighbours, ks, folds=folds, min_shards=min_shards, **_SPECIMENS
+        specimens, make, values, folds=folds, rows_per_shard=rows_per_shard, **_SPECIMENS
     )
-    return pool(runs.withColumn("k", F.lit(ks)[F.col("setting")]), by=["k"])
+    return pool(runs.withColumn(parameter, F.lit(values)[F.col("setting")]), by=[parameter])
+
+
+def _identified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splitting and searching take several passes, so the usable rows are stored once."""
+    return materialize(identified_specimens(read_specimens(spark, data_dir)))
 
 
 def _test_accuracy(classified: DataFrame) -> DataFrame:
@@ -168,7 +184,7 @@ def _test_accuracy(classified: DataFrame) -> DataFrame:
 
 
 def _search_other_folds(spark: SparkSession, data_dir: str, k: int, folds: int) -> DataFrame:
-    specimens = identified_specimens(read_specimens(spark, data_dir))
+    specimens = _identified(spark, data_dir)
     folded = with_consecutive_parts(specimens, "specimen_id", folds, "fold")
     return nearest_neighbours(folded, folded, k, across="fold", **_SPECIMENS)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import splits
+from tabulearn.runtime import materialize
 from tabulearn.sources.tables import read_flowers, read_specimens
 
 
@@ -66,7 +67,8 @@ def shard_profile(
     spark: SparkSession, data_dir: str, consecutive: int = 8, random: int = 5, seed: int = 0
 ) -> DataFrame:
     """Compare the size and class mix of consecutive shards with those of random shards."""
-    specimens = read_specimens(spark, data_dir).where(F.col("target").isNotNull())
+    identified = read_specimens(spark, data_dir).where(F.col("target").isNotNull())
+    specimens = materialize(identified.select("specimen_id", "target"))
     by_range = splits.with_consecutive_parts(specimens, "specimen_id", consecutive, "shard")
     by_draw = splits.with_random_parts(specimens, "specimen_id", random, "shard", seed)
 

@@ -16,10 +16,13 @@ from tabulearn.operators.neighbours.tasks import Search
 from tabulearn.operators.splits import split_exactly, with_random_parts
 from tabulearn.plans import neighbours
 from tests.compare import assert_share, query, squared_distances
+from tests.tables import write_table
 
 AXES = ["a", "b", "c"]
 MANY_CELLS = Sizing(rows_per_cell=60, rows_per_task=10_000)
 SLICED_CELLS = Sizing(rows_per_cell=300, rows_per_task=150, min_cells=4)
+# The sample allows just two regions, so nearly all the dividing is left to the executors.
+DIVIDED_REGIONS = Sizing(rows_per_cell=60, rows_per_task=200, max_sample_values=3 * 120)
 
 
 def _awkward_points(count=1500):
@@ -59,7 +62,9 @@ def _identified(spark, data_dir, assign):
     return rows.merge(assigned).sort_values("specimen_id")
 
 
-@pytest.mark.parametrize("sizing", [MANY_CELLS, SLICED_CELLS], ids=["many cells", "sliced cells"])
+@pytest.mark.parametrize(
+    "sizing", [MANY_CELLS, SLICED_CELLS, DIVIDED_REGIONS], ids=["many", "sliced", "divided"]
+)
 @pytest.mark.parametrize("rule", [{}, {"within": "shard"}, {"across": "fold"}], ids=str)
 def test_exact_search_equals_brute_force(spark, sizing, rule):
     rows = _awkward_points()
@@ -83,16 +88,34 @@ def test_exact_search_equals_brute_force(spark, sizing, rule):
     assert [row.neighbours for row in found.orderBy("id").collect()] == expected
 
 
-def test_no_task_is_crowded_by_a_much_repeated_point(spark):
-    table = spark.createDataFrame(_awkward_points()[["id", "label", *AXES]].assign(group=0))
-    cells = divide(table, table, Search(AXES, k=5, across=False), SLICED_CELLS)
+def _tiles(spark, rows, sizing):
+    """The number of queries and of candidates in each task of the first visit."""
+    table = spark.createDataFrame(rows[["id", *AXES]].assign(label=0, group=0))
+    cells = divide(table, table, Search(AXES, k=5, across=False), sizing)
 
     def measure(queries, candidates):
-        return queries[:1].append_column("load", [[max(len(queries), len(candidates))]])
+        asking = queries[:1].append_column("asking", [[len(queries)]])
+        return asking.append_column("offered", [[len(candidates)]])
+
+    loads = StructType().add("asking", "long").add("offered", "long")
+    return cells.visit(cells.queries, measure, loads).toPandas()
+
 
-    loads = cells.visit(cells.queries, cells.query_rows, measure, StructType().add("load", "long"))
-    assert cells.query_rows.max() > 500 > cells.candidate_rows.max()
-    assert loads.toPandas().load.max() < 1.3 * SLICED_CELLS.rows_per_task
+def test_no_task_is_crowded_by_a_much_repeated_point(spark):
+    tiles = _tiles(spark, _awkward_points(), SLICED_CELLS)
+    assert tiles.groupby("cell").asking.sum().max() > 500
+    assert tiles[["asking", "offered"]].max().max() < 1.3 * SLICED_CELLS.rows_per_task
+
+
+def test_work_follows_the_rows_however_small_the_sample(spark):
+    def tiles(count):
+        points = pd.DataFrame(np.random.default_rng(0).normal(size=(count, 3)), columns=AXES)
+        return _tiles(spark, points.assign(id=range(count)), DIVIDED_REGIONS)
+
+    few, many = tiles(1500), tiles(15_000)
+    assert many.region.nunique() == 2 and many.offered.max() <= DIVIDED_REGIONS.rows_per_task
+    assert 5 * len(few) <= len(many) <= 16 * len(few)
+    assert many.asking @ many.offered <= 16 * few.asking @ few.offered
 
 
 def test_a_query_without_candidates_gets_an_empty_list(spark):
@@ -130,6 +153,17 @@ def test_approximate_search_on_awkward_points(spark, count, sizing):
     _assert_nearly_nearest(as_pairs(found, "id").toPandas(), rows.id, rows[AXES].to_numpy())
 
 
+@pytest.mark.parametrize("sizing", [MANY_CELLS, DIVIDED_REGIONS], ids=["many", "divided"])
+def test_approximate_search_on_heavy_tails_keeps_its_bound(spark, sizing):
+    points = np.random.default_rng(0).standard_cauchy((1500, 3))
+    table = spark.createDataFrame(pd.DataFrame(points, columns=AXES).assign(id=range(1500)))
+    found = approximate_neighbours(table, 5, key="id", features=AXES, sizing=sizing)
+    pairs = as_pairs(found, "id").toPandas().sort_values(["query_id", "place"])
+    _assert_nearly_nearest(pairs, np.arange(1500), points)
+    nearest = np.sqrt(np.sort(squared_distances(points, points), axis=1)[:, 1:6])
+    assert (pairs.distance <= 2 * nearest.ravel() + 1e-9).all()
+
+
 def test_classification_is_exact_given_its_split(spark, filled_dir):
     result = neighbours.knn_classify(spark, filled_dir)
     rows = _identified(spark, filled_dir, lambda _: result)
@@ -185,20 +219,40 @@ def test_each_shard_is_classified_on_its_own(spark, filled_dir):
     ]
 
 
-def test_fan_out_pools_every_shard_and_fold(spark, filled_dir):
+@pytest.mark.parametrize("rows_per_shard", [50_000, 200])
+def test_fan_out_pools_every_shard_and_fold(spark, filled_dir, rows_per_shard):
     def assign(ids):
-        dealt = with_random_parts(ids, "specimen_id", 8, "shard", 0)
+        shards = math.ceil(ids.count() / rows_per_shard)
+        dealt = with_random_parts(ids, "specimen_id", shards, "shard", 0)
         return with_random_parts(dealt, "specimen_id", 4, "fold", 0)
 
     specimens = _identified(spark, filled_dir, assign)
     runs = [(rows, fold) for _, rows in specimens.groupby("shard") for fold in set(rows.fold)]
-    pooled = neighbours.user_learner_fan_out(spark, filled_dir).drop("accuracy")
+    pooled = neighbours.user_learner_fan_out(spark, filled_dir, rows_per_shard=rows_per_shard)
+    pooled = pooled.drop("accuracy")
     correct = {
         k: sum(_correct(rows, rows.fold == fold, k) for rows, fold in runs) for k in range(1, 11)
     }
     assert sorted(pooled.collect()) == [(k, len(runs), correct[k], len(specimens)) for k in correct]
 
 
+def test_the_fan_out_job_takes_any_learner(spark, tmp_path):
+    class Threshold:
+        def __init__(self, cut):
+            self.cut = cut
+
+        def fit(self, features, labels):
+            pass
+
+        def predict(self, features):
+            return (features[:, 0] > self.cut).astype(int)
+
+    write_table(tmp_path, "specimens", [(n, int(n >= 30), [float(n)] * 4) for n in range(40)])
+    pooled = neighbours.user_learner_fan_out(spark, str(tmp_path), Threshold, "cut", [9.5, 29.5])
+    counts = pooled.select("cut", "correct", "total")
+    assert sorted(counts.collect()) == [(9.5, 20, 40), (29.5, 40, 40)]
+
+
 def test_fan_out_adds_shards_to_keep_each_small(spark):
     class Always:
         def __init__(self, answer):
