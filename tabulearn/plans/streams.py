@@ -34,7 +34,8 @@ def stream_word_counts(
     """Keep a stored word frequency table up to date as articles arrive."""
     counts = WordCounts(spark, state_dir or new_folder(spark, "word-counts"))
     articles = read_arrivals(spark, data_dir, "articles", ARTICLES_SCHEMA, files_per_batch)
-    catch_up(counts.writer(articles, StopWords(read_stop_words(spark, data_dir, stop_word_file))))
+    stop_words = StopWords(read_stop_words(spark, data_dir, stop_word_file))
+    catch_up(spark, counts.writer(articles, stop_words))
     return counts.read()
 
 
@@ -47,7 +48,7 @@ def stream_clean_articles(
     """Store each arriving version once, cleaned, and set parse errors aside in a quarantine."""
     cleaned = CleanArticles(spark, state_dir or new_folder(spark, "clean-articles"))
     articles = read_arrivals(spark, data_dir, "articles", ARTICLES_SCHEMA, files_per_batch)
-    catch_up(*cleaned.writers(articles))
+    catch_up(spark, cleaned.writer(articles))
     return cleaned.read()
 
 
@@ -60,7 +61,7 @@ def stream_daily_errors(
     """Monitor the parse-error share and the redirects per day while rows arrive out of order."""
     errors = DailyErrors(spark, state_dir or new_folder(spark, "daily-errors"))
     articles = read_arrivals(spark, data_dir, "articles", ARTICLES_SCHEMA, files_per_batch)
-    catch_up(errors.writer(articles))
+    catch_up(spark, errors.writer(articles))
     return errors.read()
 
 
@@ -73,7 +74,7 @@ def stream_model_accuracy(
     """Track each model's accuracy per month as its predictions arrive."""
     accuracy = MonthlyAccuracy(spark, state_dir or new_folder(spark, "model-accuracy"))
     scores = read_arrivals(spark, data_dir, "model_scores", MODEL_SCORES_SCHEMA, files_per_batch)
-    catch_up(accuracy.writer(scores, read_flowers(spark, data_dir)))
+    catch_up(spark, accuracy.writer(scores, read_flowers(spark, data_dir)))
     return accuracy.read()
 
 
@@ -91,7 +92,7 @@ def stream_flower_scoring(
 
     scoring = FlowerScoring(spark, state_dir or new_folder(spark, "flower-scoring"))
     flowers = read_arrivals(spark, data_dir, "flowers", FLOWERS_SCHEMA, files_per_batch)
-    catch_up(scoring.writer(flowers, scoring.stored_classifier(train)))
+    catch_up(spark, scoring.writer(flowers, scoring.stored_classifier(train)))
     return scoring.read()
 
 

@@ -2,6 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+# No row is ever too late for the streams, so their state must be able to outgrow the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     # Checkpoint files go away once no DataFrame refers to them.
@@ -10,11 +18,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Beyond 128 sketches in a task, about ten years of months, Spark would sort every word instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    # No row is ever too late for the streams, so their state must be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_SETTINGS,
 }
 
 

@@ -5,24 +5,17 @@ resumes where it stopped. Rows arrive late by months and all of them count, so t
 watermarks.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tabulearn.operators.articles import audit, clean, is_parse_error, valid_articles
+from tabulearn.operators.articles import audit, clean, is_parse_error, is_valid, valid_articles
 from tabulearn.operators.stop_words import StopWords
 from tabulearn.operators.words import occurrences
-from tabulearn.runtime import ship_with_tasks
-from tabulearn.sources.tables import ARTICLES_SCHEMA
-from tabulearn.streaming.files import append_to
+from tabulearn.runtime import materialize
+from tabulearn.sources.tables import ARTICLES_SCHEMA, read_if_present
 from tabulearn.streaming.totals import TotalsTable
 
-ship_with_tasks(__name__)
-
 
 class WordCounts:
     """The frequency of every word. A batch writes only the words that it contained."""
@@ -63,39 +56,36 @@ class DailyErrors:
 class CleanArticles:
     """Valid versions in one table and parse errors in a quarantine, each version once.
 
-    The state holds the ids seen so far, never a text.
+    A batch drops its own copies, in each task first, and then the ids that are stored already.
+    That makes a repeated batch harmless too, so the two tables are the only state. Of those it
+    reads just the ids, and only within its own range of ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
-    def writers(self, articles: DataFrame) -> list[DataStreamWriter]:
-        outputs = {"articles": clean(articles), "quarantine": articles.where(is_parse_error())}
-        return [
-            append_to(
-                rows.mapInArrow(_drop_nearby_copies, rows.schema).dropDuplicates(["article_id"]),
-                table=f"{self._folder}/{name}",
-                checkpoint=f"{self._folder}/checkpoints/{name}",
-            )
-            for name, rows in outputs.items()
-        ]
+    def writer(self, articles: DataFrame) -> DataStreamWriter:
+        writer = articles.where(is_valid() | is_parse_error()).writeStream.foreachBatch(self.add)
+        return writer.option("checkpointLocation", f"{self._folder}/checkpoints/versions")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        versions = materialize(batch.dropDuplicates(["article_id"]))
+        least, greatest = versions.agg(F.min("article_id"), F.max("article_id")).first()
+        outputs = {"articles": clean(versions), "quarantine": versions.where(is_parse_error())}
+        for name, rows in outputs.items():
+            path = f"{self._folder}/{name}"
+            stored = read_if_present(batch.sparkSession, path, "article_id bigint")
+            nearby = stored.where(F.col("article_id").between(least, greatest))
+            rows.join(nearby, "article_id", "left_anti").write.mode("append").parquet(path)
 
     def read(self) -> DataFrame:
         schema = "article_id bigint, title string, date_text string, text string"
-        return self._spark.read.schema(schema).parquet(f"{self._folder}/articles")
+        return read_if_present(self._spark, f"{self._folder}/articles", schema)
 
     def read_quarantine(self) -> DataFrame:
-        return self._spark.read.schema(ARTICLES_SCHEMA).parquet(f"{self._folder}/quarantine")
+        return read_if_present(self._spark, f"{self._folder}/quarantine", ARTICLES_SCHEMA)
 
 
 def _publish(totals: DataFrame, table: TotalsTable, checkpoint: str) -> DataStreamWriter:
     writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
     return writer.option("checkpointLocation", checkpoint)
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """On a stream, ``dropDuplicates`` has no step before its shuffle. This is that step: without
-    it, all copies of a much-repeated version would go to one task."""
-    for batch in batches:
-        _, firsts = np.unique(batch["article_id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)

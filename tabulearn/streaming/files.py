@@ -1,8 +1,9 @@
 """Arriving Parquet files as a stream, and running a stream over what has arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tabulearn.session import STATE_SETTINGS
 from tabulearn.sources.tables import table_path
 
 # A backlog is worked off in batches of this size, so a failure costs one batch, not the backlog.
@@ -14,11 +15,15 @@ MAX_FILE_AGE = "36500d"
 def read_arrivals(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table's files as a stream, in the order in which they arrive."""
+    """Read a table's files as a stream, in the order in which they arrive.
+
+    They may lie in sub-folders at any depth, such as ``load=1``. Folder names add no columns.
+    """
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else DEFAULT_BATCH_LIMIT
     # A file stream refuses the path of a single file, but takes a pattern that matches only it.
     path = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(path)
+    reader = spark.readStream.schema(schema).options(maxFileAge=MAX_FILE_AGE, **limit)
+    return reader.parquet(path, recursiveFileLookup=True)
 
 
 def append_to(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
@@ -26,17 +31,28 @@ def append_to(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint)
 
 
-def catch_up(*writers: DataStreamWriter) -> None:
-    """Process everything that has arrived since the writers' checkpoints, then stop.
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream with its state in RocksDB, unless the session has made a choice of its own.
+
+    A stream copies the session's settings as it starts, so they are restored at once.
+    """
+    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_SETTINGS[name])
+    try:
+        return writer.start()
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything that has arrived since the writer's checkpoint, then stop.
 
-    To keep a stream running instead, call ``start()`` on its writer.
+    To keep a stream running instead, pass its writer to ``start``.
     """
-    queries = []
+    query = start(spark, writer.trigger(availableNow=True))
     try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -1,14 +1,16 @@
 """A Parquet table of running totals that a stream updates and corrects."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabulearn.runtime import local_table
 from tabulearn.sources.tables import read_if_present
 
+_REGISTER_SCHEMA = "generation bigint"
+
 
 @dataclass(frozen=True)
 class TotalsTable:
@@ -16,7 +18,8 @@ class TotalsTable:
 
     Nothing is overwritten, and a batch that is run again after a failure appends the same rows
     again, which changes nothing. The first batch of each ``generation`` carries all current rows
-    forward, so a reader needs only the last two generations and older ones may be expired.
+    forward and then enters it in a register. Only the last two generations are ever listed or
+    read, and older ones may be expired.
     """
 
     spark: SparkSession
@@ -27,19 +30,27 @@ class TotalsTable:
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._latest(self._versions()).drop("batch_id")
+        register = read_if_present(self.spark, f"{self.path}/complete", _REGISTER_SCHEMA)
+        (complete,) = register.agg(F.max("generation")).first()
+        # The next generation may have been written without reaching the register.
+        return self._latest(self._versions((complete or 0) + 1)).drop("batch_id")
 
     def upsert(self, changed: DataFrame, batch_id: int) -> None:
         """Store new totals for some keys. Suits ``foreachBatch`` in update mode."""
         rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         generation, place = divmod(batch_id, self.batches_per_generation)
-        if generation and not place:
-            rows = self._latest(rows.unionByName(self._versions()))
+        is_first = generation and not place
+        if is_first:
+            rows = self._latest(rows.unionByName(self._versions(generation)))
         rows.write.mode("append").parquet(f"{self.path}/generation={generation}")
+        if is_first:
+            entry = local_table(self.spark, [(generation,)], _REGISTER_SCHEMA)
+            entry.write.mode("append").parquet(f"{self.path}/complete")
 
     def add(self, increments: DataFrame, batch_id: int) -> None:
         """Add one batch's counts to the totals as they were before that batch."""
-        before = self._latest(self._versions().where(F.col("batch_id") < batch_id))
+        versions = self._versions(batch_id // self.batches_per_generation)
+        before = self._latest(versions.where(F.col("batch_id") < batch_id))
         summed = (
             increments.withColumn("batch_id", F.lit(batch_id))
             .unionByName(before)
@@ -48,14 +59,15 @@ class TotalsTable:
         )
         self.upsert(summed.where(F.col("batch_id") == batch_id), batch_id)
 
-    def _versions(self) -> DataFrame:
+    def _versions(self, generation: int) -> DataFrame:
+        """The rows of a generation, which may be half written, and of the complete one before."""
         counters = ", ".join(f"{name} bigint" for name in (*self.totals, "batch_id"))
-        schema = f"{self.key_schema}, {counters}, generation int"
-        stored = read_if_present(self.spark, self.path, schema)
-        generations = [re.findall(r"/generation=(\d+)/", file)[-1] for file in stored.inputFiles()]
-        # The newest generation may still be half written; the one before it is complete.
-        oldest_needed = max(map(int, generations), default=0) - 1
-        return stored.where(F.col("generation") >= oldest_needed).drop("generation")
+        schema = f"{self.key_schema}, {counters}"
+        earlier, current = (
+            read_if_present(self.spark, f"{self.path}/generation={number}", schema)
+            for number in (generation - 1, generation)
+        )
+        return earlier.unionByName(current)
 
     def _keys(self, versions: DataFrame) -> list[str]:
         return [name for name in versions.columns if name not in (*self.totals, "batch_id")]

@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +65,49 @@ def test_copies_are_stored_once_however_late_they_arrive(spark, folders):
     assert_matches_sql(CleanArticles(spark, state_dir).read_quarantine(), parse_errors, data_dir)
 
 
+def test_a_cleaning_batch_that_is_run_again_adds_nothing(spark, folders, monkeypatch):
+    data_dir, state_dir = folders
+    write_table(data_dir, "articles", AWKWARD_ROWS["articles"])
+    add = CleanArticles.add
+
+    def store_then_crash(*arguments):
+        add(*arguments)
+        raise OSError("lost before the batch was committed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+        patch.setattr(CleanArticles, "add", store_then_crash)
+        streams.stream_clean_articles(spark, data_dir, state_dir)
+    stored = streams.stream_clean_articles(spark, data_dir, state_dir)
+    assert_matches_sql(stored, streams.CLEAN_VERSIONS_SQL, data_dir)
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "sql"),
+    [
+        *TOTALS,
+        (streams.stream_clean_articles, "articles", streams.CLEAN_VERSIONS_SQL),
+        (streams.stream_flower_scoring, "flowers", "SELECT flower_id, label FROM flowers"),
+    ],
+    ids=["word counts", "daily errors", "model accuracy", "clean articles", "flower scoring"],
+)
+def test_files_may_arrive_in_new_partition_folders(spark, tmp_path, job, table, sql):
+    data_dir, state_dir = str(tmp_path / "data"), str(tmp_path / "state")
+    for name in {"stop_words", "flowers"} - {table}:
+        write_table(data_dir, name, AWKWARD_ROWS[name])
+    for load in (0, 1):
+        write_table(data_dir, table, AWKWARD_ROWS[table][load::2], f"site=a/load={load}")
+        stored = job(spark, data_dir, state_dir).drop("scorable", "predicted_label")
+        assert_matches_sql(stored, sql, data_dir)
+
+
+def test_state_is_kept_in_rocksdb_in_any_session(spark, folders):
+    data_dir, state_dir = folders
+    write_table(data_dir, "articles", AWKWARD_ROWS["articles"])
+    streams.stream_word_counts(spark, data_dir, state_dir)
+    assert list(Path(state_dir).rglob("*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_file_with_an_old_modification_time_still_counts(spark, folders):
     data_dir, state_dir = folders
     write_table(data_dir, "articles", AWKWARD_ROWS["articles"])
