@@ -4,26 +4,29 @@ import argparse
 import ast
 import inspect
 import reprlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from tabulearn.catalog import JOBS
+from tabulearn.catalog import JOBS, Job
 from tabulearn.session import create_session
 
 PREVIEW_ROWS = 20
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_jobs()
+        _list_jobs(jobs)
         return
 
-    job, options = JOBS[arguments.job], dict(arguments.options)
-    unknown = options.keys() - _options_of(arguments.job).keys()
+    job, options = jobs[arguments.job], dict(arguments.options)
+    unknown = options.keys() - _options_of(job).keys()
     if unknown:
         parser.error(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    for name, default in _options_of(job).items():
+        if default is inspect.Parameter.empty and name not in options:
+            parser.error(f"{arguments.job} needs --set {name}=...")
     result = job(create_session(f"tabulearn {arguments.job}"), arguments.data_dir, **options)
     if arguments.output:
         result.write.partitionBy(*arguments.partition_by).parquet(arguments.output)
@@ -31,12 +34,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(PREVIEW_ROWS)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabulearn", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show every job with its options")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job", help="a name from the list")
+    run.add_argument("job", choices=jobs, metavar="job", help="a name from the list")
     run.add_argument("data_dir", help="the folder that holds the input tables")
     run.add_argument("--output", help="a new folder for the result as Parquet; else a preview")
     run.add_argument("--partition-by", nargs="+", default=[], metavar="COLUMN")
@@ -62,16 +65,19 @@ def _option(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _options_of(name: str) -> dict[str, Any]:
+def _options_of(job: Job) -> dict[str, Any]:
     """A job's parameters after the session and the data folder, with their defaults."""
-    _, _, *options = inspect.signature(JOBS[name]).parameters.values()
+    _, _, *options = inspect.signature(job).parameters.values()
     return {option.name: option.default for option in options}
 
 
-def _list_jobs() -> None:
-    for name, job in JOBS.items():
+def _list_jobs(jobs: Mapping[str, Job]) -> None:
+    for name, job in jobs.items():
         print(f"{name}\n    {inspect.getdoc(job).splitlines()[0]}")
-        options = [f"{key}={reprlib.repr(value)}" for key, value in _options_of(name).items()]
+        options = [
+            key if value is inspect.Parameter.empty else f"{key}={reprlib.repr(value)}"
+            for key, value in _options_of(job).items()
+        ]
         if options:
             print(f"    options: {', '.join(options)}")
 

@@ -14,6 +14,7 @@ from tabulearn.plans import (
     logistic,
     neighbours,
     records,
+    scoring,
     splits,
     streams,
     topics,
@@ -35,13 +36,14 @@ _MODULES = (
     clustering,
     logistic,
     trees,
+    scoring,
     neighbours,
     evaluation,
     streams,
 )
 
 
-def _jobs_of(module: ModuleType) -> dict[str, Job]:
+def jobs_of(module: ModuleType) -> dict[str, Job]:
     """A job is a public function of a plan module that returns a DataFrame."""
     return {
         name: member
@@ -53,4 +55,4 @@ def _jobs_of(module: ModuleType) -> dict[str, Job]:
     }
 
 
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_of(module).items()}
+JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in jobs_of(module).items()}

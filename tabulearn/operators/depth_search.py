@@ -5,6 +5,7 @@ here each fold is fitted once, at the greatest depth, and one pass over its vali
 that fit cut to every depth. The accuracies are the same, for a fraction of the passes.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
@@ -15,11 +16,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulearn.operators.labels import count_labels
 from tabulearn.operators.splits import with_random_parts
 from tabulearn.operators.training import NoTrainingRows, repeatable_layout
 from tabulearn.operators.tree_nodes import read_nodes
 from tabulearn.operators.trees import TreeClassifier, TreeLearner
-from tabulearn.runtime import run_concurrently
+from tabulearn.runtime import MAX_CONCURRENT_STEPS, run_concurrently
 
 
 @dataclass(frozen=True)
@@ -33,32 +35,46 @@ class DepthSearch:
 
 
 def search_depth(
-    learner: TreeLearner, train: DataFrame, key: str, depths: Sequence[int], folds: int, seed: int
+    learner: TreeLearner,
+    train: DataFrame,
+    key: str,
+    depths: Sequence[int],
+    folds: int,
+    seed: int,
+    concurrent_fits: int = MAX_CONCURRENT_STEPS,
 ) -> DepthSearch:
     """Cross-validate all depths on the same random folds, and refit the best on all of ``train``.
 
     Label numbering, bins and trees are fitted anew within each fold. Ties go to the smaller depth.
+    Spark ML holds the training rows of each running fit, so fewer ``concurrent_fits`` need less
+    memory and disk.
     """
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least 2 folds, not {folds}")
     depths = sorted(depths)
     examples = train.select(key, "label", *learner.features)
-    examples = repeatable_layout(with_random_parts(examples, key, folds, "fold", seed), key)
+    examples = with_random_parts(examples, key, folds, "fold", seed)
+    fold_counts = [Counter() for _ in range(folds)]
+    for fold, label, count in count_labels(examples, ["fold"]):
+        fold_counts[fold][label] = count
+    counts = sum(fold_counts, Counter())
+    examples = repeatable_layout(examples, key, counts.total())
     deepest = learner.with_depth(depths[-1])
 
     def validate(fold: int) -> Sequence[float | None]:
         in_fold = F.col("fold") == fold
         try:
-            classifier = deepest.fit(examples.where(~in_fold))
+            classifier = deepest.fit(examples.where(~in_fold), counts - fold_counts[fold])
         except NoTrainingRows:
             return [None] * len(depths)
         return accuracy_by_depth(classifier, examples.where(in_fold), depths)
 
-    per_fold = run_concurrently(train.sparkSession, validate, range(folds))
+    per_fold = run_concurrently(train.sparkSession, validate, range(folds), concurrent_fits)
     accuracies = dict(zip(depths, zip(*per_fold, strict=True), strict=True))
     means = {depth: _mean_of_known(values) for depth, values in accuracies.items()}
     best_depth = max(depths, key=lambda depth: means[depth] or 0.0)
-    return DepthSearch(accuracies, means, best_depth, learner.with_depth(best_depth).fit(examples))
+    best = learner.with_depth(best_depth).fit(examples, counts)
+    return DepthSearch(accuracies, means, best_depth, best)
 
 
 def accuracy_by_depth(

@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCols
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.functions.vectors import component, is_finite
@@ -16,6 +16,7 @@ from tabulearn.functions.vectors import component, is_finite
 # Borders of the four buckets for values scaled to about -1 to 1. Bucketizer orders -0.0 below
 # 0.0, so the middle border is -0.0 to keep both zeros in one bucket.
 BUCKET_SPLITS = (-math.inf, -0.5, -0.0, 0.5, math.inf)
+_SAFE_MAGNITUDE = 2.0**300
 
 
 class ComponentExtractor(
@@ -57,8 +58,11 @@ class StandardizerModel(
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         fitted = zip(self.getInputCols(), self.getMeans(), self.getDeviations(), strict=True)
+        # Halving is exact, and keeps the difference of any two finite values finite.
         scaled = [
-            (F.col(name) - mean) / deviation if deviation else F.when(F.isnotnull(name), 0.0)
+            (F.col(name) / 2 - mean / 2) / deviation * 2
+            if deviation
+            else F.when(F.isnotnull(name), 0.0)
             for name, mean, deviation in fitted
         ]
         return dataset.withColumns(dict(zip(self.getOutputCols(), scaled, strict=True)))
@@ -87,18 +91,32 @@ class Standardizer(
 
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
         values = [F.when(is_finite(F.col(name)), F.col(name)) for name in self.getInputCols()]
-        # Floating-point error can leave a constant column with a tiny deviation instead of 0.
-        spreads = [F.when(F.min(value) < F.max(value), F.stddev_samp(value)) for value in values]
-        means, deviations = dataset.agg(F.array(*map(F.avg, values)), F.array(*spreads)).first()
+        fitted = dataset.agg(*map(_mean_and_deviation, values)).first()
         centre = self.getOrDefault(self.withMean)
         return StandardizerModel(
             inputCols=self.getInputCols(),
             outputCols=self.getOutputCols(),
-            means=[(mean or 0.0) if centre else 0.0 for mean in means],
-            deviations=[deviation or 0.0 for deviation in deviations],
+            means=[(mean or 0.0) if centre else 0.0 for mean, _ in fitted],
+            deviations=[deviation or 0.0 for _, deviation in fitted],
         )
 
 
+def _mean_and_deviation(value: Column) -> Column:
+    """Squares of very large or very small values leave a double's range, so those are rescaled."""
+
+    def measured(unit: float) -> Column:
+        # Floating-point error can leave a constant column with a tiny deviation instead of 0.
+        deviation = F.when(F.min(value) < F.max(value), F.stddev_samp(value / unit) * unit)
+        return F.array(F.avg(value / unit) * unit, deviation)
+
+    largest = F.max(F.abs(value))
+    return (
+        F.when(largest > _SAFE_MAGNITUDE, measured(_SAFE_MAGNITUDE**2))
+        .when(largest < 1 / _SAFE_MAGNITUDE, measured(_SAFE_MAGNITUDE**-2))
+        .otherwise(measured(1.0))
+    )
+
+
 def bucketizer(
     inputs: Sequence[str], outputs: Sequence[str], splits: Sequence[float] = BUCKET_SPLITS
 ) -> Bucketizer:

@@ -39,7 +39,7 @@ def fit_centres(
         laid_out = repeatable_layout(points.select(key, *columns), key)
     except NoTrainingRows:
         return []
-    return _fit(laid_out, columns, k, seed, max_iterations)
+    return _fit(laid_out, columns, k, seed, max_iterations)[0]
 
 
 def assign(points: DataFrame, columns: Sequence[str], centres: Centres) -> DataFrame:
@@ -67,8 +67,7 @@ def convergence(
         laid_out = repeatable_layout(points.select(key, *columns), key)
     except NoTrainingRows:
         return local_table(points.sparkSession, [], schema)
-    centres = _fit(laid_out, columns, k, seed, max_iterations=0)
-    clusters = _measure(laid_out, columns, centres)
+    centres, clusters = _fit(laid_out, columns, k, seed, max_iterations=0)
     rows, settled = [], False
     for iterations in range(max(limits) + 1):
         if iterations and not settled:
@@ -85,8 +84,8 @@ def convergence(
 
 def _fit(
     points: DataFrame, columns: Sequence[str], k: int, seed: int, max_iterations: int
-) -> Centres:
-    """Fit Spark ML's k-means, making sure that all k clusters are used.
+) -> tuple[Centres, list[_Cluster]]:
+    """Fit Spark ML's k-means and measure its clusters, making sure that all k are used.
 
     A single sampling pass can come up with fewer than k distinct starting centres, when one
     outlier or one much-repeated point takes all the draws. The fit is then repeated with more
@@ -96,9 +95,11 @@ def _fit(
     learner = KMeans(k=k, seed=seed, maxIter=max_iterations, tol=TOLERANCE, solver="row")
     for steps in START_STEPS:
         model = learner.setInitSteps(steps).fit(vectors)
-        if all(model.summary.clusterSizes):
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        clusters = _measure(points, columns, centres)
+        if sum(cluster.members > 0 for cluster in clusters) == k:
             break
-    return [centre.tolist() for centre in model.clusterCenters()]
+    return centres, clusters
 
 
 def _squared_distance(columns: Sequence[str], centre: Sequence[float]) -> Column:

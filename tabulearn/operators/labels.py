@@ -1,48 +1,92 @@
-"""Numbering numeric labels by frequency, as tree learners need them."""
+"""Numbering numeric labels by frequency, as tree learners need them.
+
+The finite labels are numbered from 0, most frequent first, ties in the order of their decimal
+text. This is ``StringIndexer.fit``, except that NaN and infinities are no classes, both zeros are
+one class, and the numbering is a table that can have any length.
+"""
+
+import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
-from pyspark.ml.feature import StringIndexerModel
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.functions.vectors import is_finite
+from tabulearn.operators.joins import head_and_tail_join
+from tabulearn.operators.ordering import number_rows
+from tabulearn.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
+INDEX = "label_index"
 # The label list travels in the schema, so it has to be small.
-MAX_LABELS = 100_000
+MAX_LISTED_LABELS = 100_000
 
 
-def fit_numbering(
-    examples: DataFrame, label: str = "label", index: str = "label_index"
-) -> StringIndexerModel:
-    """Number the finite labels from 0, most frequent first, ties in the order of their text.
+def fit_numbering(examples: DataFrame, label: str = "label") -> DataFrame:
+    """Return every distinct finite ``label`` with its ``label_index``."""
+    as_text = F.arrow_udf(lambda batch: pa.array(list(map(_text, batch.to_numpy()))), "string")
+    counted = _counted(examples, label).withColumn("text", as_text("label"))
+    numbered, _ = number_rows(counted, [F.desc("count"), "text"], INDEX)
+    return numbered.select("label", F.col(INDEX).cast("int"))
 
-    This is ``StringIndexer.fit``, except that NaN and infinities are no classes, both zeros are
-    one class, and a column with too many values to be a label is refused before it is collected.
-    """
-    value = F.col(label) + 0
-    counted = (
-        examples.where(is_finite(value))
-        .groupBy(value.alias("value"))
-        .agg(F.count("*").alias("rows"))
-        .withColumn("text", F.col("value").cast("string"))
-        .orderBy(F.desc("rows"))
-        .take(MAX_LABELS + 1)
-    )
-    if len(counted) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} distinct values.")
-    counted.sort(key=lambda row: (-row.rows, np.format_float_positional(row.value, trim="0")))
-    return StringIndexerModel.from_labels([row.text for row in counted], label, index)
-
-
-def apply_numbering(numbering: StringIndexerModel, examples: DataFrame) -> DataFrame:
-    """Add the integer index column, null for a label that the numbering does not know.
-
-    The ordered label list is attached as Spark ML column metadata, from which tree learners read
-    the number of classes.
+
+def apply_numbering(
+    numbering: DataFrame, examples: DataFrame, label: str = "label", listed: int = MAX_LISTED_LABELS
+) -> DataFrame:
+    """Add ``label_index``, null for a label that the numbering does not know.
+
+    The ``listed`` most frequent labels are sent to the tasks, and only rows with others are joined.
+    The column's Spark ML metadata has the ordered labels or, if there are more, their number.
     """
-    labels = list(numbering.labels)
-    known = F.lit([float(text) for text in labels]).cast("array<double>")
-    place = F.array_position(known, F.col(numbering.getInputCol()).cast("double"))
-    metadata = {"ml_attr": {"type": "nominal", "name": numbering.getOutputCol(), "vals": labels}}
-    index = F.nullif(place.cast("int") - 1, F.lit(-1))
-    return examples.select("*", index.alias(numbering.getOutputCol(), metadata=metadata))
+    head = numbering.where(F.col(INDEX) <= listed).toArrow().sort_by(INDEX)["label"].to_pylist()
+    if len(head) <= listed:
+        return with_label_index(examples, head, label)
+    # Rows without a class can be many, so they share a key that is in the broadcast head.
+    no_class = numbering.limit(1).select(F.lit(math.nan), F.lit(None).cast("int"))
+    lookup = numbering.select("label", INDEX).union(no_class).toDF("_class", INDEX)
+    keyed = examples.withColumn("_class", F.coalesce(_class_of(label), F.lit(math.nan)))
+    joined = head_and_tail_join(keyed, lookup, "_class", F.zeroifnull(INDEX) < listed, "left")
+    return joined.drop("_class").withMetadata(INDEX, _nominal(num_vals=numbering.count()))
+
+
+def count_labels(examples: DataFrame, by: Sequence[str] = ()) -> list:
+    """Fetch the rows of (``by``, ``label``, ``count``) for a learner, which has few classes."""
+    counted = _counted(examples, "label", by).take(MAX_LISTED_LABELS + 1)
+    if len(counted) > MAX_LISTED_LABELS:
+        raise ValueError("The label has too many distinct values to be learnt as classes.")
+    return counted
+
+
+def by_frequency(counts: Mapping[float, int]) -> list[float]:
+    """Put counted labels in the order of their numbers."""
+    return sorted(counts, key=lambda label: (-counts[label], _text(label)))
+
+
+def with_label_index(examples: DataFrame, labels: list[float], label: str = "label") -> DataFrame:
+    """Add each label's position in a list, with the list as metadata for Spark ML's learners."""
+    texts = list(map(_text, labels))
+    # One string literal, which Spark folds into an array, is far cheaper to send than many numbers.
+    known = F.from_json(F.lit(f"[{','.join(texts)}]"), "array<double>")
+    index = F.nullif(F.array_position(known, _class_of(label)).cast("int") - 1, F.lit(-1))
+    return examples.select("*", index.alias(INDEX, metadata=_nominal(vals=texts)))
+
+
+def _class_of(label: str) -> Column:
+    value = F.col(label).cast("double") + 0
+    return F.when(is_finite(value), value)
+
+
+def _counted(examples: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    classes = examples.select(*by, _class_of(label).alias("label")).dropna(subset="label")
+    return classes.groupBy(*by, "label").count()
+
+
+def _text(label: float) -> str:
+    return np.format_float_positional(label, trim="0")
+
+
+def _nominal(**values: object) -> dict:
+    return {"ml_attr": {"type": "nominal", "name": INDEX, **values}}

@@ -19,14 +19,15 @@ class NoTrainingRows(ValueError):
         super().__init__("There are no rows to fit a model on.")
 
 
-def repeatable_layout(examples: DataFrame, key: str) -> DataFrame:
+def repeatable_layout(examples: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
     """Store the examples in partitions and an order that depend on nothing but their keys.
 
     Spark ML seeds its sampling per partition, so a seed alone does not make a fit repeatable: the
     same rows in other files, or after a shuffle, give another model. The stored copy also spares
-    every further pass of a fit the work of preparing the examples.
+    every further pass of a fit the work of preparing the examples. A known ``row_count`` saves
+    the scan that counts them.
     """
-    row_count = examples.count()
+    row_count = examples.count() if row_count is None else row_count
     if not row_count:
         raise NoTrainingRows
     if_small = min(SMALL_TABLE_PARTITIONS, math.ceil(row_count / MIN_ROWS_PER_PARTITION))

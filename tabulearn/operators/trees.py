@@ -1,6 +1,6 @@
 """Decision trees and random forests, fitted together with their label numbering and features."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel, Transformer
@@ -10,20 +10,20 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import PolynomialExpansion
+from pyspark.ml.feature import PolynomialExpansion, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.operators.features import assembler
-from tabulearn.operators.labels import apply_numbering, fit_numbering
+from tabulearn.operators.labels import INDEX, by_frequency, count_labels, with_label_index
 from tabulearn.operators.training import NoTrainingRows
 
 type TreeModel = DecisionTreeClassificationModel | RandomForestClassificationModel
 
 _SHARED_PARAMS = {
     "featuresCol": "inputs",
-    "labelCol": "label_index",
+    "labelCol": INDEX,
     "leafCol": "leaf",
     "impurity": "gini",
     # Rows remember their node, so each level neither ships the trees nor walks them from the root.
@@ -81,16 +81,20 @@ class TreeLearner:
     def with_depth(self, max_depth: int) -> "TreeLearner":
         return replace(self, estimator=self.estimator.copy({self.estimator.maxDepth: max_depth}))
 
-    def fit(self, train: DataFrame) -> TreeClassifier:
-        """Fit the numbering and the trees; repeatably, if ``train`` is a ``repeatable_layout``."""
-        numbering = fit_numbering(train)
-        if not numbering.labels:
+    def fit(self, train: DataFrame, counts: Mapping[float, int] | None = None) -> TreeClassifier:
+        """Fit the numbering and the trees; repeatably, if ``train`` is a ``repeatable_layout``.
+
+        Passing the ``counts`` of its labels, where they are known, saves a pass over the rows.
+        """
+        labels = by_frequency(dict(count_labels(train)) if counts is None else counts)
+        if not labels:
             raise NoTrainingRows
         # Copies, because a stage shared by concurrent fits would share its JVM object too.
         stages = [stage.copy() for stage in self.stages]
-        prepared = PipelineModel(stages).transform(apply_numbering(numbering, train))
+        prepared = PipelineModel(stages).transform(with_label_index(train, labels))
         model = self.estimator.copy().fit(prepared)
-        return TreeClassifier(PipelineModel([numbering.setHandleInvalid("keep"), *stages, model]))
+        numbering = StringIndexerModel.from_labels(list(map(str, labels)), "label", INDEX, "keep")
+        return TreeClassifier(PipelineModel([numbering, *stages, model]))
 
 
 def decision_tree(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import kmeans
 from tabulearn.operators.examples import SEPAL_MEASURES, sepal_points, zero_based
+from tabulearn.operators.scoring import score_flowers
 from tabulearn.plans.features import SEPAL_POINTS_SQL
 from tabulearn.sources.tables import read_flowers
 
@@ -43,9 +44,15 @@ def kmeans_centres(
 
 
 def kmeans_assign(
-    spark: SparkSession, data_dir: str, centres: kmeans.Centres = DEFAULT_CENTRES
+    spark: SparkSession, data_dir: str, centres: kmeans.Centres | str = DEFAULT_CENTRES
 ) -> DataFrame:
-    """Assign every flower to the nearest of the given (length, width) centres, without fitting."""
+    """Assign every flower to the nearest of the given (length, width) centres, without fitting.
+
+    ``centres`` can also be the path of the table that ``kmeans_clusters`` stores.
+    """
+    if isinstance(centres, str):
+        scored = score_flowers(sepal_points(read_flowers(spark, data_dir)), centres)
+        return scored.select("flower_id", "cluster", "squared_distance")
     assigned = kmeans.assign(sepal_points(read_flowers(spark, data_dir)), SEPAL_MEASURES, centres)
     return assigned.select("flower_id", "cluster", "squared_distance")
 

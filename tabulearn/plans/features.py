@@ -149,7 +149,7 @@ def polynomial_expand(spark: SparkSession, data_dir: str, degree: int = 2) -> Da
 def index_labels(spark: SparkSession, data_dir: str, artifact_dir: str | None = None) -> DataFrame:
     """Number the labels by frequency, with the ordered label list as column metadata.
 
-    Artifact: the fitted ``numbering``, a ``StringIndexerModel``.
+    Artifact: the fitted ``numbering``, a table that ``apply_numbering`` takes.
     """
     labels = read_flowers(spark, data_dir).select("flower_id", "label")
     numbering = fit_numbering(labels)

@@ -15,10 +15,11 @@ from tabulearn.artifacts import store_artifacts
 from tabulearn.operators import evaluation, trees
 from tabulearn.operators.depth_search import DepthSearch, search_depth
 from tabulearn.operators.examples import FLOWER_MEASURES, SPECIES, identified_flowers
+from tabulearn.operators.labels import count_labels
 from tabulearn.operators.splits import separate, split_by_chance
 from tabulearn.operators.training import repeatable_layout
 from tabulearn.operators.tree_rules import coverage, rule_text
-from tabulearn.runtime import local_table, run_concurrently
+from tabulearn.runtime import MAX_CONCURRENT_STEPS, local_table, run_concurrently
 from tabulearn.sources.tables import read_flowers
 
 TEST_SHARE = 0.3
@@ -86,8 +87,11 @@ class Tuned(Trained):
 def train(spark: SparkSession, data_dir: str, *learners: trees.TreeLearner) -> list[Trained]:
     """Fit each learner on the training flowers."""
     examples = _split_flowers(spark, data_dir)
-    training = repeatable_layout(separate(examples).train.drop("split"), "flower_id")
-    return run_concurrently(spark, lambda each: Trained(examples, each.fit(training)), learners)
+    training = separate(examples).train.drop("split")
+    counts = dict(count_labels(training))
+    training = repeatable_layout(training, "flower_id", sum(counts.values()))
+    fitted = run_concurrently(spark, lambda learner: learner.fit(training, counts), learners)
+    return [Trained(examples, classifier) for classifier in fitted]
 
 
 def tune(
@@ -96,10 +100,13 @@ def tune(
     learner: trees.TreeLearner,
     depths: Sequence[int],
     folds: int,
+    concurrent_fits: int = MAX_CONCURRENT_STEPS,
 ) -> Tuned:
     """Cross-validate the depths on the training flowers alone, and refit the best on them all."""
     examples = _split_flowers(spark, data_dir)
-    search = search_depth(learner, separate(examples).train, "flower_id", depths, folds, SPLIT_SEED)
+    search = search_depth(
+        learner, separate(examples).train, "flower_id", depths, folds, SPLIT_SEED, concurrent_fits
+    )
     return Tuned(examples, search.best, search)
 
 
@@ -145,9 +152,11 @@ def tune_tree(
     depths: Sequence[int] = TREE_DEPTHS,
     folds: int = TREE_FOLDS,
     artifact_dir: str | None = None,
+    concurrent_fits: int = MAX_CONCURRENT_STEPS,
 ) -> DataFrame:
     """Choose the decision tree's depth by cross-validation, and test the best."""
-    tree = tune(spark, data_dir, trees.decision_tree(FLOWER_MEASURES), depths, folds)
+    learner = trees.decision_tree(FLOWER_MEASURES)
+    tree = tune(spark, data_dir, learner, depths, folds, concurrent_fits)
     if artifact_dir:
         tree.store(artifact_dir)
     return tree.report()
@@ -159,9 +168,11 @@ def tune_forest(
     depths: Sequence[int] = FOREST_DEPTHS,
     folds: int = FOREST_FOLDS,
     artifact_dir: str | None = None,
+    concurrent_fits: int = MAX_CONCURRENT_STEPS,
 ) -> DataFrame:
     """Choose the random forest's depth by cross-validation, and test the best."""
-    forest = tune(spark, data_dir, trees.polynomial_forest(FLOWER_MEASURES), depths, folds)
+    learner = trees.polynomial_forest(FLOWER_MEASURES)
+    forest = tune(spark, data_dir, learner, depths, folds, concurrent_fits)
     if artifact_dir:
         forest.store(artifact_dir)
     return forest.report()

@@ -66,10 +66,13 @@ def partition_by_number(table: DataFrame, column: str, count: int) -> DataFrame:
 
 
 def run_concurrently[Item, Result](
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    step: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = MAX_CONCURRENT_STEPS,
 ) -> list[Result]:
     """Run ``step`` for every item side by side, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
         return [future.result() for future in running]
 

@@ -51,9 +51,9 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "articles")
 
 
-def read_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_flowers(spark: SparkSession, data_dir: str, name: str = "flowers") -> DataFrame:
     """Read the flowers. Features stored as Spark ML or MLlib vectors become sparse structs."""
-    flowers = read_table(spark, data_dir, "flowers")
+    flowers = read_table(spark, data_dir, name)
     if isinstance(flowers.schema["features"].dataType, UserDefinedType):
         return flowers.withColumn("features", ml_vector_to_sparse(F.col("features")))
     return flowers

@@ -35,3 +35,9 @@ def test_an_unknown_option_is_refused(awkward_dir, capsys):
     with pytest.raises(SystemExit):
         main(["run", "class_counts", awkward_dir, "--set", "k=3"])
     assert "class_counts has no option k" in capsys.readouterr().err
+
+
+def test_a_missing_option_is_asked_for(awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "score_with_model", awkward_dir])
+    assert "score_with_model needs --set model=" in capsys.readouterr().err
