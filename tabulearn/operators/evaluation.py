@@ -5,12 +5,17 @@ log of predictions from many models is evaluated in one job and the result is a
 column, where given, says how many examples a row stands for.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabulearn.operators.ordering import running_totals
+from tabulearn.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 AUC_QUANTILES = 1000
 AUC_QUANTILE_ACCURACY = 2000
@@ -79,7 +84,8 @@ def weighted_f1(predictions: DataFrame, by: Sequence[str], weight: str | None =
 def roc_curve(scores: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
     """One point per distinct ``score``, given a boolean column ``is_positive``."""
     true_positives, false_positives = F.col("running_positives"), F.col("running_negatives")
-    return _descending_thresholds(scores, by, weight).select(
+    thresholds = _thresholds(_ranked(scores), by, weight)
+    return running_totals(thresholds, by, [F.desc("threshold")], ["positives", "negatives"]).select(
         *by,
         "threshold",
         true_positives.alias("true_positives"),
@@ -90,18 +96,46 @@ def roc_curve(scores: DataFrame, by: Sequence[str], weight: str | None = None) -
 
 
 def roc_auc(scores: DataFrame, by: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The exact share of (positive, negative) pairs that are ranked rightly, ties counting half."""
+    """The exact share of (positive, negative) pairs that are ranked rightly, ties counting half.
+
+    The distinct scores are sorted into ranges. Each task counts the rightly ranked pairs within
+    its range, and those between ranges follow from one subtotal per range.
+    """
+    order = [*by, F.desc("threshold")]
+    ranges = (
+        _thresholds(_ranked(scores), by, weight)
+        .repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .select(F.spark_partition_id().alias("range"), *by, "positives", "negatives")
+    )
+    schema = ranges.schema.toNullable().add("right_pairs", "double")
+    earlier = Window.partitionBy(*by).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    outranking = F.zeroifnull(F.sum("positives").over(earlier)).cast("double")
     return (
-        _descending_thresholds(scores, by, weight)
+        ranges.mapInArrow(_range_subtotals, schema)
+        .withColumn("right_pairs", F.col("right_pairs") + outranking * F.col("negatives"))
         .groupBy(*by)
         .agg(
             F.sum("positives").alias("positives"),
             F.sum("negatives").alias("negatives"),
-            _area_under_curve().alias("auc"),
+            _share_of_pairs(F.col("right_pairs")).alias("auc"),
         )
     )
 
 
+def roc_auc_of_few_scores(
+    scores: DataFrame, by: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """The same ``auc`` by a plain window, for groups with a bounded number of distinct scores."""
+    running = F.sum("positives").over(Window.partitionBy(*by).orderBy(F.desc("threshold")))
+    return (
+        _thresholds(_ranked(scores), by, weight)
+        .withColumn("outranking", running - F.col("positives") / 2)
+        .groupBy(*by)
+        .agg(_share_of_pairs(F.col("negatives") * F.col("outranking")).alias("auc"))
+    )
+
+
 def estimate_roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The area under the ROC curve to within 0.002, from one pass that sorts nothing.
 
@@ -129,15 +163,7 @@ def estimate_roc_auc(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     stand_ins = sketched.select(*group, F.posexplode("quantiles").alias("class", "scores")).select(
         *group, (F.col("class") == 1).alias("is_positive"), F.explode("scores").alias("score")
     )
-    # A group now has at most 2 * AUC_QUANTILES rows, so a plain window will do.
-    running = F.sum("positives").over(Window.partitionBy(*by).orderBy(F.desc("threshold")))
-    return (
-        _thresholds(stand_ins, group, None)
-        .withColumn("running_positives", running)
-        .groupBy(*group)
-        .agg(_area_under_curve().alias("auc"))
-        .toDF(*by, "positives", "negatives", "auc")
-    )
+    return roc_auc_of_few_scores(stand_ins, group).toDF(*by, "positives", "negatives", "auc")
 
 
 def _rows(weight: str | None) -> Column:
@@ -166,13 +192,26 @@ def _thresholds(scores: DataFrame, by: Sequence[str], weight: str | None) -> Dat
     )
 
 
-def _descending_thresholds(scores: DataFrame, by: Sequence[str], weight: str | None) -> DataFrame:
-    thresholds = _thresholds(_ranked(scores), by, weight)
-    return running_totals(thresholds, by, [F.desc("threshold")], ["positives", "negatives"])
-
-
-def _area_under_curve() -> Column:
+def _range_subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum up each group's thresholds, which come in falling order, and count its right pairs."""
+    totals = {}
+    for batch in batches:
+        keys, first = batch.column_names[:-2], 0
+        positives, negatives = batch["positives"].to_numpy(), batch["negatives"].to_numpy()
+        numbered = pa.table(batch).append_column("row", [np.arange(batch.num_rows)])
+        runs = numbered.group_by(keys).aggregate([("row", "max")]).sort_by("row_max")
+        for run in runs.to_pylist():
+            group, rows = tuple(run[key] for key in keys), slice(first, run["row_max"] + 1)
+            above, below, pairs = totals.get(group, (0, 0, 0.0))
+            pairs += (above + np.cumsum(positives[rows]) - positives[rows] / 2) @ negatives[rows]
+            totals[group] = above + positives[rows].sum(), below + negatives[rows].sum(), pairs
+            first = rows.stop
+    if totals:
+        columns = zip(*[(*group, *sums) for group, sums in totals.items()], strict=True)
+        schema = batch.schema.append(pa.field("right_pairs", pa.float64()))
+        yield pa.record_batch(list(columns), schema)
+
+
+def _share_of_pairs(right_pairs: Column) -> Column:
     # Doubles, because the number of pairs overflows a bigint from a few billion rows on.
-    outranking = F.col("running_positives") - F.col("positives") / 2
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("negatives") * outranking), pairs)
+    return F.try_divide(F.sum(right_pairs), F.sum("positives").cast("double") * F.sum("negatives"))

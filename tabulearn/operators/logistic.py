@@ -22,12 +22,12 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-7
 
 
-def count_cells(rows: DataFrame, bucketing: PipelineModel) -> DataFrame:
-    """The ``count`` of rows per combination of buckets and 0/1 ``label``."""
+def count_cells(rows: DataFrame, bucketing: PipelineModel, *by: str) -> DataFrame:
+    """The ``count`` of rows per combination of buckets, 0/1 ``label`` and any further columns."""
     buckets = bucketing.stages[-1].getOutputCols()
-    cells = bucketing.transform(rows).groupBy(*buckets, "label").count()
+    cells = bucketing.transform(rows).groupBy(*by, *buckets, "label").count()
     # In a fixed order, the solver's sums come out the same to the last bit on every run.
-    return materialize(cells.orderBy(*buckets, "label"))
+    return materialize(cells.repartition(1).sortWithinPartitions(*by, *buckets, "label"))
 
 
 def fit(

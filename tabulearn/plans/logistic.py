@@ -20,7 +20,7 @@ from tabulearn.operators.examples import SEPAL_MEASURES, SPECIES, sepal_points,
 from tabulearn.operators.features import ComponentExtractor, bucketizer
 from tabulearn.operators.splits import separate, split_by_chance
 from tabulearn.plans.features import SEPAL_BUCKETS
-from tabulearn.runtime import local_table, materialize, run_concurrently
+from tabulearn.runtime import local_table, run_concurrently
 from tabulearn.sources.tables import read_flowers
 
 TEST_SHARE = 0.25
@@ -36,6 +36,7 @@ class LogisticModels:
 
     examples: DataFrame
     chains: Mapping[str, PipelineModel]
+    test_cells: DataFrame
 
     def predictions(self, variant: str) -> DataFrame:
         return logistic.score(self.chains[variant], self.examples).select(
@@ -58,17 +59,16 @@ class LogisticModels:
         scored, by = self._scored_test_cells(), ["model_name"]
         metrics = [
             evaluation.accuracy(scored, by, "count").select(*by, "total", "accuracy"),
-            evaluation.roc_auc(scored, by, "count").select(*by, "auc"),
+            evaluation.roc_auc_of_few_scores(scored, by, "count"),
             evaluation.weighted_f1(scored, by, "count").select(*by, "weighted_f1"),
         ]
         report = reduce(lambda left, right: left.join(right, by, "left"), metrics, coefficients)
         return report.withColumnRenamed("total", "test_rows").fillna({"test_rows": 0})
 
     def _scored_test_cells(self) -> DataFrame:
-        """Flowers in the same buckets score alike, so one pass over the test set serves all."""
-        cells = logistic.count_cells(separate(self.examples).test, _bucketing())
+        """Flowers in the same buckets score alike, so their counts serve all models."""
         scored = [
-            logistic.score_cells(chain, cells).select(
+            logistic.score_cells(chain, self.test_cells).select(
                 F.lit(name).alias("model_name"),
                 F.col("label").alias("truth"),
                 (F.col("label") == 1).alias("is_positive"),
@@ -78,22 +78,23 @@ class LogisticModels:
             )
             for name, chain in self.chains.items()
         ]
-        return materialize(reduce(DataFrame.unionByName, scored))
+        together = reduce(DataFrame.unionByName, scored)
+        return self.examples.sparkSession.createDataFrame(together.toArrow(), together.schema)
 
 
 def fit_logistic_models(
     spark: SparkSession, data_dir: str, variants: Sequence[str] = tuple(VARIANTS)
 ) -> LogisticModels:
-    """Fit the named variants from a single pass over the training flowers."""
+    """Fit the named variants from a single pass, which also counts the test flowers."""
     two_species = read_flowers(spark, data_dir).where(F.col("label").isin(*SPECIES[:2]))
     examples = zero_based(sepal_points(two_species))
     examples = split_by_chance(examples, "flower_id", TEST_SHARE, SPLIT_SEED)
     bucketing = _bucketing()
-    cells = logistic.count_cells(separate(examples).train, bucketing)
+    cells = separate(logistic.count_cells(examples, bucketing, "split"))
     chains = run_concurrently(
-        spark, lambda name: logistic.fit(cells, bucketing, **VARIANTS[name]), variants
+        spark, lambda name: logistic.fit(cells.train, bucketing, **VARIANTS[name]), variants
     )
-    return LogisticModels(examples, dict(zip(variants, chains, strict=True)))
+    return LogisticModels(examples, dict(zip(variants, chains, strict=True)), cells.test)
 
 
 def logistic_bucketed(

@@ -6,6 +6,7 @@ import pytest
 
 from tabulearn.catalog import JOBS
 from tests.compare import plan_of
+from tests.tables import AWKWARD_ROWS, write_table
 
 # The jobs that must stay in the JVM, with the most shuffles that each may need.
 SHUFFLE_BUDGET = {
@@ -80,3 +81,25 @@ def test_a_page_ranks_only_its_best_words_per_task(spark, awkward_dir):
     plan = plan_of(JOBS["page_top_words"](spark, awkward_dir), "simple")
     shuffle_by_title = r"Exchange hashpartitioning\(title#\d+, \d+\)"
     assert re.search(rf"{shuffle_by_title}.*\n.*WindowGroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        *[(name, "specimens") for name in JOBS if "knn_" in name and name != "knn_label_missing"],
+        ("knn_label_missing", "flowers"),
+        ("shard_profile", "specimens"),
+        ("logistic_comparison", "flowers"),
+    ],
+)
+def test_jobs_of_many_passes_read_their_source_once(spark, tmp_path, monkeypatch, name, table):
+    write_table(tmp_path, table, AWKWARD_ROWS[table])
+    checkpoint = type(spark.range(0)).checkpoint
+
+    def store_then_spoil_the_source(rows):
+        stored = checkpoint(rows)
+        (tmp_path / f"{table}.parquet" / "part-0.parquet").write_text("made unreadable on purpose")
+        return stored
+
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", store_then_spoil_the_source)
+    assert JOBS[name](spark, str(tmp_path)).collect()
