@@ -53,7 +53,7 @@ def with_fields(table: DataFrame, struct: Column) -> DataFrame:
 
 
 def rows_kept_by(table: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Return the rows that ``judge`` marks as ``kept``, as they were before it added any columns."""
+    """Return the rows that ``judge`` marks as ``kept``, as they were before it added columns."""
     original = unused_name()
     return judge(table.withColumn(original, F.struct("*"))).where("kept").select(f"{original}.*")
 

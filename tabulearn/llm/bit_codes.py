@@ -20,7 +20,7 @@ from tabulearn.llm.batches import binary_array, byte_view
 from tabulearn.runtime import partition_by_number, stored
 
 MIN_BITS = 256
-# Standard deviations of the estimate. A neighbour that only just belongs is missed 0.6% of the time.
+# Standard deviations of the estimate. A borderline neighbour is missed 0.6% of the time.
 CONFIDENCE = 2.5
 # The components that one side of a tile holds, which is 16,384 vectors of 64.
 BLOCK_VALUES = 1 << 20
@@ -107,7 +107,8 @@ class BitCodeIndex:
         def tiled(table: DataFrame, blocks: int, stride: int, partners: int, partner_stride: int):
             first = F.pmod(F.xxhash64("id"), blocks) * stride
             last = first + (partners - 1) * partner_stride
-            tiles = table.withColumn("tile", F.explode(F.sequence(first, last, F.lit(partner_stride))))
+            own_tiles = F.sequence(first, last, F.lit(partner_stride))
+            tiles = table.withColumn("tile", F.explode(own_tiles))
             tiles = tiles.withColumn("task", F.pmod("tile", 1 << 30).cast("int"))
             return partition_by_number(tiles, "task", blocks * partners).groupBy("task", "tile")
 
@@ -139,7 +140,8 @@ def build_index(
     """
     usable = stored(_usable(vectors, key, vector), "vectors")
     size = usable.count()
-    sums = usable.select(F.posexplode("vector")).groupBy("pos").agg(F.sum(F.col("col") / max(size, 1)))
+    components = usable.select(F.posexplode("vector").alias("position", "value"))
+    sums = components.groupBy("position").agg(F.sum(F.col("value") / max(size, 1)))
     centre = np.array([mean for _, mean in sorted(sums.collect())] or [0.0])
     quantizer = Quantizer(centre, 8 * math.ceil(max(min_bits, len(centre)) / 8), seed)
 
@@ -154,7 +156,8 @@ def build_index(
                 ["id", "vector", "code", "centre_product", "stretch", "deviation"],
             )
 
-    return BitCodeIndex(stored(usable.mapInArrow(add_codes, _INDEX_SCHEMA), "codes"), size, quantizer)
+    codes = stored(usable.mapInArrow(add_codes, _INDEX_SCHEMA), "codes")
+    return BitCodeIndex(codes, size, quantizer)
 
 
 def best_in_tile(

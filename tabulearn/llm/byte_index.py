@@ -80,7 +80,7 @@ def link_fingerprints(
 
 
 def shard_layouts(min_matches: int, key_bytes: int) -> list[tuple[int, ...]]:
-    """Choose few sets of ``key_bytes`` positions, so that any ``min_matches`` positions hold one."""
+    """Choose few sets of ``key_bytes`` positions, so that any ``min_matches`` hold one of them."""
     uncovered = [set(matches) for matches in combinations(range(POSITIONS), min_matches)]
     layouts = []
     while uncovered:

@@ -76,7 +76,8 @@ class QualityModel:
             return struct_array(sigmoid(np.array(odds)), _SCORES)
 
         scores = arrow_column(lambda: compute, _SCORES, *view_inputs(text, self.categories))
-        return with_fields(documents, scores).withColumn("kept", F.col("quality_score") >= threshold)
+        is_good = F.col("quality_score") >= threshold
+        return with_fields(documents, scores).withColumn("kept", is_good)
 
 
 def fit_quality_model(
@@ -185,7 +186,7 @@ def _surest(
     quotas: tuple[int, int],
     min_confidence: float,
 ) -> pa.Table:
-    """Score all unused documents, and return each view's surest of each class for the other view."""
+    """Score all unused documents, and return each view's surest of each class for the other."""
 
     def propose(batches):
         best = {}
@@ -211,7 +212,8 @@ def _surest(
     )
     quota = F.when(F.col("label") == 0, quotas[0]).otherwise(quotas[1])
     for spread in ([F.pmod("digest", _RANKING_GROUPS)], []):
-        order = Window.partitionBy("pupil", "label", *spread).orderBy(F.desc("confidence"), "digest")
+        order = Window.partitionBy("pupil", "label", *spread)
+        order = order.orderBy(F.desc("confidence"), "digest")
         ranked = proposals.withColumn("rank", F.row_number().over(order))
         proposals = ranked.where((F.col("rank") <= max(quotas)) & (F.col("rank") <= quota))
     return proposals.toArrow().sort_by("digest")

@@ -1,4 +1,4 @@
-"""Connected components: of one task's links in memory, and of any number of links on the cluster."""
+"""Connected components of one task's links in memory, or of any number of links on the cluster."""
 
 from itertools import count
 

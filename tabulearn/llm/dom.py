@@ -92,7 +92,7 @@ class _Builder:
         self.path = [Node("body")]
         self._too_deep = Counter()
         self._parts, self._linked, self._in_link = [], 0, False
-        # The control or hidden inline element being skipped: its tag, nesting and depth in the tree.
+        # The control or hidden inline element being skipped: its tag, nesting and depth.
         self._skipped, self._nesting, self._skip_depth = None, 0, 0
 
     def add_text(self, raw: str) -> None:

@@ -50,7 +50,11 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, by comparing it with other pages of its host."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).select(
-        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_template_blocks"
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        "n_template_blocks",
     )
 
 

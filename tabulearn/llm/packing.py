@@ -148,7 +148,7 @@ def assemble_sequences(placed: DataFrame, ids: str = "token_ids") -> DataFrame:
     """Join placed pieces into one row per sequence: its packed ids and its pieces' ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", F.col(ids).alias("ids"))))
     return placed.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda head, tail: F.concat(head, tail)).alias(ids),
+        F.aggregate(in_order["ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias(ids),
         in_order["length"].alias("lengths"),
     )
 

@@ -149,7 +149,7 @@ def fit_suffix_tree(
 
 
 def _grow(counts: GramCounts, root_total: float, settings: TreeSettings) -> Nodes:
-    """Test the contexts level by level, each against the distribution that its suffix ended with."""
+    """Test the contexts level by level, each against the final distribution of its suffix."""
     start = {"key": START, "length": 1, "context": 0, "suffix": 0, "count": counts.texts}
     keys, lengths, contexts, suffixes, seen = (
         np.append(counts.frequent[name].to_numpy(), value) for name, value in start.items()

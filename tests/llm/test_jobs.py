@@ -101,7 +101,8 @@ def test_pipeline_packs_the_good_documents_once(spark, sample_dir):
 def test_stages_take_odd_rows_and_keep_clashing_columns(spark, sample_dir, tmp_path, rows):
     read_table(spark, sample_dir, "labels").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
     nothing = F.lit(None).cast("string")
-    extra = dict.fromkeys(["kept", "reason", "quality_score", "fingerprint", "length"], F.lit("mine"))
+    clashing = ["kept", "reason", "quality_score", "fingerprint", "length"]
+    extra = dict.fromkeys(clashing, F.lit("mine"))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)
     docs = docs.withColumns({"lang": nothing, "source": nothing, **extra})
     *filters, (_, pack) = corpus_pipeline.STAGES

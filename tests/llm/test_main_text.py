@@ -47,7 +47,8 @@ def _page(layout, seed):
         varying=_line(seed + 500, 12),
         comments="".join(f"<div><p>{_line(seed + 700 + n, 60)}</div>" for n in range(seed % 7)),
     )
-    return f"<html><head><title>{title}</title></head><body>{source}", "\n".join([title, *paragraphs])
+    article = "\n".join([title, *paragraphs])
+    return f"<html><head><title>{title}</title></head><body>{source}", article
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)

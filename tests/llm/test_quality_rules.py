@@ -18,7 +18,7 @@ def _by_brute_force(text):
     windows = [tuple(words[first : first + 5]) for first in range(len(words) - 4)]
     seen = Counter(windows)
     repeated = {
-        first + step for first, window in enumerate(windows) for step in range(5) if seen[window] > 1
+        first + step for first, gram in enumerate(windows) for step in range(5) if seen[gram] > 1
     }
     return (
         len(words),

@@ -45,8 +45,8 @@ def _flipped(value, bits):
 
 def _near_copies():
     original = words_of(prose(7, 1500))
-    edits = [" ".join([*original[:place], "edit", *original[place + 1 :]]) for place in (9, 500, 990)]
-    return [(100 + number, text) for number, text in enumerate([*edits, " ".join(original).upper()])]
+    edits = [" ".join([*original[:at], "edit", *original[at + 1 :]]) for at in (9, 500, 990)]
+    return list(enumerate([*edits, " ".join(original).upper()], 100))
 
 
 @pytest.mark.parametrize(("min_matches", "key_bytes"), [(1, 0), (2, 1), (4, 2), (4, 3), (8, 2)])

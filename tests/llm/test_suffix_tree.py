@@ -56,7 +56,8 @@ class PlainTree:
         }
         scale = (1 - sum(own.values())) / (1 - sum(inherited.values()))
         divergence = (seen - sum(followers.values())) * math.log(scale)
-        divergence += sum(n * math.log(own[word] / inherited[word]) for word, n in followers.items())
+        for word, count in followers.items():
+            divergence += count * math.log(own[word] / inherited[word])
         if divergence >= settings.min_divergence * len(followers):
             self.states[context] = own, scale
 
@@ -92,7 +93,8 @@ def test_scores_equal_a_plain_tree(spark, settings):
     tree = fit_suffix_tree(_table(spark, training), settings=settings)
     plain = PlainTree(training, settings)
     assert tree.nodes.is_retained.sum() == len(plain.states)
-    assert_same_rows(tree.score(scored).collect(), [(key, *plain.score(text)) for key, text in rows])
+    expected = [(key, *plain.score(text)) for key, text in rows]
+    assert_same_rows(tree.score(scored).collect(), expected)
 
 
 def test_every_context_gives_a_distribution():
@@ -117,7 +119,8 @@ def test_blocks_hold_whole_texts_and_no_short_rest(monkeypatch):
     monkeypatch.setattr(grams, "_BLOCK_SYMBOLS", 400)
     texts = pa.array(_chains(0, 100), pa.binary())
     blocks = list(grams._blocks([pa.record_batch([texts], ["text"])]))
-    assert len(blocks) > 3 and all(block[0] == grams.START and len(block) >= 300 for block in blocks)
+    assert len(blocks) > 3
+    assert all(block[0] == grams.START and len(block) >= 300 for block in blocks)
     assert [symbol for block in blocks for symbol in block] == list(grams.symbols_of(texts)[0])
 
 

@@ -16,13 +16,15 @@ LABELLED = "url string, blocked int"
 def _labelled_urls(seed, count):
     """Made-up URLs. The unwanted ones give themselves away in either the host or the path."""
     draw, rows = random.Random(seed), []
-    plain, unwanted = ["garden", "news", "recipe", "school", "travel"], ["casino", "pills", "betting"]
+    plain = ["garden", "news", "recipe", "school", "travel"]
+    unwanted = ["casino", "pills", "betting"]
     for _ in range(count):
         parts, blocked = draw.choices(plain, k=2), draw.random() < 0.3
         if blocked:
             parts[draw.randrange(2)] = draw.choice(unwanted)
         name = "".join(draw.choices("abcdefghiklmnoprstu", k=6))
-        rows.append((f"https://{name}{parts[0]}.example/{parts[1]}/{draw.randrange(999)}", +blocked))
+        url = f"https://{name}{parts[0]}.example/{parts[1]}/{draw.randrange(999)}"
+        rows.append((url, int(blocked)))
     return rows
 
 
@@ -41,7 +43,7 @@ def test_unseen_hosts_are_judged_well(spark, model):
 def test_urls_are_split_and_the_longest_rule_wins(spark, model):
     expected = [
         ("HTTP://Www.Example.NET/en/Page?x=/y#z", "www.example.net", "/en/Page", "example.net/en/"),
-        ("http://casino.example.net/en/pills", "casino.example.net", "/en/pills", "example.net/en/"),
+        ("http://casino.example.net/en/", "casino.example.net", "/en/", "example.net/en/"),
         ("http://example.net/EN/", "example.net", "/EN/", "net/"),
         ("http://myexample.net/en/", "myexample.net", "/en/", "net/"),
         ("http://net/", "net", "/", "net/"),
