@@ -5,6 +5,7 @@ change from page to page too. Those are told by their markup, and by lying outsi
 that holds the bulk of the varying prose.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import takewhile
 
@@ -27,8 +28,11 @@ BOX_TAGS = frozenset({"center", "div", "header", "section"})
 
 # Within the flow of an article, a repeated line is template only on this much evidence.
 FIXED_PAGES, FIXED_SHARE = 8, 0.9
-# The share of the prose that draws the search into a box, and the share if it has the headline.
-BULK_SHARE, HEADLINE_SHARE = 2 / 3, 0.2
+# A share of the prose that outweighs all beside it, and one below which a part does not count.
+BULK_SHARE, MINOR_SHARE = 2 / 3, 0.2
+# A line of up to this many characters may be a name, a date or a label rather than a sentence.
+SHORT_LINE = 50
+_DIGIT = re.compile("[0-9]")
 
 
 def main_texts(sources: list[str]) -> list[tuple[str, int]]:
@@ -121,24 +125,60 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
 
 def _article(page: Node) -> list[str]:
     prose: dict[Node, int] = {}
+    _drop_threads(page, has_text_before=False)
     if not _weigh(page, prose, _is_constant):
         # Nothing varies, so the other pages are near copies of this one and prove little.
         _weigh(page, prose, _is_fixed)
-    headlines = [
+    headlines = {
         node
         for node in _elements(page)
         if node.tag == "h1" and not all(map(_is_constant, node.leaves()))
-    ]
-    region = _region(page, prose, headlines)
-    above = []
-    for element in _elements(page):
-        if element is region:
-            break
-        if element in headlines:
-            above = [element]
-    if any(element.tag == "h1" for element in _elements(region)):
-        above = []
-    return [text for part in (*above, region) for text in _content(part, prose)]
+    }
+    region = _marked_article(page, prose, headlines) or _prose_region(page, prose, headlines)
+    parts = [region]
+    if not any(element.tag == "h1" for element in _elements(region)):
+        before = takewhile(lambda element: element is not region, _elements(page))
+        parts[:0] = [element for element in before if element in headlines][-1:]
+    return [text for part in parts for text in _content(part, prose)]
+
+
+def _drop_threads(node: Node, has_text_before: bool) -> bool:
+    """Remove runs of posts that follow a text. On a page of nothing else, they are the content."""
+    kept = []
+    for child in node.children:
+        if child.tag in ("p", TEXT):
+            leaves = child.leaves()
+            has_text_before |= any(_is_long(leaf) and not _is_constant(leaf) for leaf in leaves)
+        elif has_text_before and _is_thread(child):
+            continue
+        else:
+            has_text_before = _drop_threads(child, has_text_before)
+        if child.text or child.children:
+            kept.append(child)
+    node.children = kept
+    return has_text_before
+
+
+def _is_thread(box: Node) -> bool:
+    """Whether a box holds posts: texts that each have a short line with a date, link or label."""
+
+    def is_post(node: Node) -> bool:
+        has_subheading = any(inner.tag in ("h1", "h2", "h3") for inner in _elements(node))
+        if has_subheading or node.tag not in ("article", "div", "li"):
+            return False
+        leaves = node.leaves()
+        return len(leaves) > 1 and any(
+            not _is_long(leaf) and (leaf.linked or _is_constant(leaf) or _DIGIT.search(leaf.text))
+            for leaf in (leaves[0], leaves[-1])
+        )
+
+    entries = [child for child in box.children if child.tag not in HEADINGS]
+    has_headline = any(child.tag == "h1" for child in box.children)
+    return len(entries) > 1 and not has_headline and all(map(is_post, entries))
+
+
+def _is_long(leaf: Node) -> bool:
+    return len(leaf.text) - leaf.linked > SHORT_LINE
 
 
 def _weigh(node: Node, prose: dict[Node, int], is_template) -> int:
@@ -151,50 +191,59 @@ def _weigh(node: Node, prose: dict[Node, int], is_template) -> int:
     return prose[node]
 
 
-def _region(node: Node, prose: dict[Node, int], headlines: list[Node]) -> Node:
-    """Find the element that holds the article: one marked as such, or else by the prose."""
+def _marked_article(page: Node, prose: dict[Node, int], headlines: set[Node]) -> Node | None:
+    """The ``article`` element with the headline or the most prose, unless it is a mere teaser."""
+    ranks = {
+        element: (not headlines.isdisjoint(_elements(element)), prose[element])
+        for element in _elements(page)
+        if element.tag == "article"
+    }
+    best = max(ranks, key=ranks.get, default=None)
+    return best if best and ranks[best] > (False, MINOR_SHARE * prose[page]) else None
 
-    def has_headline(box: Node) -> bool:
-        return any(element in headlines for element in _elements(box) if element.tag == "h1")
 
-    marked = [
-        element
-        for element in _elements(node)
-        if element.tag == "article"
-        and (has_headline(element) or prose[element] > HEADLINE_SHARE * prose[node])
-    ]
-    if marked:
-        return max(marked, key=lambda article: (has_headline(article), prose[article]))
+def _prose_region(node: Node, prose: dict[Node, int], headlines: set[Node]) -> Node:
+    """Go down towards the headline's text or, without one, the longest unbroken flow of prose."""
+
+    def own_flow(box: Node) -> int:
+        return sum(prose[child] for child in box.children if _is_flow(child))
+
     node = next((element for element in _elements(node) if element.tag == "main"), node)
-    while prose[node]:
-        boxes = [child for child in node.children if child.tag not in FLOW_TAGS]
-        titled = [box for box in boxes if has_headline(box) and prose[box]]
-        bulk = max(boxes, key=prose.get, default=None)
-        if titled and (prose[titled[0]] >= HEADLINE_SHARE * prose[node] or _is_text(titled[0], 2)):
-            node = titled[0]
-        elif (
-            bulk
-            and prose[bulk] >= BULK_SHARE * prose[node]
-            and not any(prose[child] for child in node.children if child.tag in FLOW_TAGS)
-            and not _is_repeated(bulk, node, prose)
-        ):
-            node = bulk
-        else:
+    while boxes := [child for child in node.children if prose[child] and not _is_flow(child)]:
+        titled = next((box for box in boxes if not headlines.isdisjoint(_elements(box))), None)
+        best = max(boxes, key=lambda box: max(map(own_flow, _elements(box))))
+        has_headline = not headlines.isdisjoint(node.children)
+        is_own_text = own_flow(node) > (0 if has_headline else prose[best] / 2)
+        if titled and (prose[titled] >= MINOR_SHARE * prose[node] or _is_text(titled)):
+            node = titled
+        elif is_own_text or _is_section(best, boxes, prose):
             break
+        else:
+            node = best
     return node
 
 
-def _is_text(box: Node, paragraphs: int) -> bool:
-    """Whether a box holds that many plain paragraphs, unlike a title box with its byline."""
-    return sum(node.tag == "p" and not node.names for node in _elements(box)) >= paragraphs
+def _is_flow(node: Node) -> bool:
+    """A ``div`` with just one run of text serves as a paragraph."""
+    return node.tag in FLOW_TAGS or (node.tag, *[one.tag for one in node.children]) == ("div", TEXT)
+
+
+def _is_text(box: Node) -> bool:
+    """Whether a box holds plain paragraphs, unlike a title box with its byline."""
+    return sum(node.tag == "p" and not node.names for node in _elements(box)) > 1
+
+
+def _is_section(box: Node, boxes: list[Node], prose: dict[Node, int]) -> bool:
+    """Whether a box is one of several parts of one text. Nameless boxes need more likeness."""
 
+    def tags_in(node: Node) -> set[str]:
+        return {child.tag for child in node.children}
 
-def _is_repeated(box: Node, parent: Node, prose: dict[Node, int]) -> bool:
-    """Whether a box is one of several alike that hold prose, such as the sections of a text."""
-    return box.tag not in ("td", "tr") and any(
-        other is not box and prose[other] and (other.tag, other.names) == (box.tag, box.names)
-        for other in parent.children
-    )
+    alike = [other for other in boxes if (other.tag, other.names) == (box.tag, box.names)]
+    if box.names or box.tag == "section":
+        return len(alike) > 1
+    total = sum(prose[other] for other in alike if tags_in(other) == tags_in(box))
+    return prose[box] < BULK_SHARE * total
 
 
 def _content(node: Node, prose: dict[Node, int]) -> Iterator[str]:

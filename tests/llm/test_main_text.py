@@ -33,8 +33,15 @@ LAYOUTS = {
     "no h1": "<div><p>{notice}</div><div><h2>{title}</h2>{body}</div><div class=x>{varying}</div>",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{varying}</table>""",
+    "posts below the text": "<div>{links}</div><div><h1>{title}</h1>{body}<div>{posts}</div></div>",
+    "long thread, no h1": """<div><div><h2>{title}</h2>{body}</div><div><h3>{varying}</h3>{posts}
+        {posts}</div><div><h4>About</h4><p>{varying}<ul><li>{links}</ul></div></div>""",
+    "boxes as paragraphs": "<div>{links}</div><div><h1>{title}</h1>{boxes}</div><p>{varying}",
+    "sections": "<div>{varying}</div><div><h1>{title}</h1>{sections}</div><div>{notice}</div>",
+    "line breaks": "<table><tr><td>{links}<td><b>{title}</b><br>{lines}<td>{varying}</table>",
     "framed by a form": "<form><div>{links}</div><div><h1>{title}</h1>{body}</div></form>",
 }
+NAMELESS_TEMPLATES = {"no h1", "nameless boxes", "title apart"}
 
 
 def _page(layout, seed):
@@ -42,6 +49,10 @@ def _page(layout, seed):
     source = LAYOUTS[layout].format(
         title=title,
         body="".join(f"<p>{paragraph}" for paragraph in paragraphs),
+        boxes="".join(f"<div>{paragraph}</div>" for paragraph in paragraphs),
+        sections="".join(f"<section><p>{paragraph}</section>" for paragraph in paragraphs),
+        lines="<br><br>".join(paragraphs),
+        posts="".join(f"<div><b>Al, {n} May</b><p>{_line(seed + n, 70)}</div>" for n in (1, 2)),
         links=" | ".join(f"<a href='/{n}'>{_line(seed + n, 3)}</a>" for n in range(5)),
         notice=_line(999, 400),
         varying=_line(seed + 500, 12),
@@ -57,6 +68,18 @@ def test_articles_are_found_in_any_layout(layout):
     assert [text for text, _ in main_texts(sources)] == list(articles)
 
 
+@pytest.mark.parametrize("layout", [name for name in LAYOUTS if name not in NAMELESS_TEMPLATES])
+def test_markup_alone_suffices_unless_the_template_is_nameless_prose(layout):
+    source, article = _page(layout, 6)
+    assert main_texts([source]) == [(article, 0)]
+
+
+def test_posts_are_the_content_of_a_page_that_has_nothing_else():
+    posts = [(f"Al, {day} May", _line(day, 30)) for day in (1, 2, 3)]
+    source = "<div>" + "".join(f"<div><b>{line}</b><p>{text}</div>" for line, text in posts)
+    assert main_texts([source])[0][0] == "\n".join(map("\n".join, posts))
+
+
 def test_only_the_other_pages_expose_a_long_nameless_notice():
     (source, article), (other, _) = _page("no h1", 4), _page("no h1", 5)
     assert main_texts([source])[0] != (article, 0) and main_texts([source])[0][1] == 0
