@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulearn.llm.batches import binary_array, byte_view
 from tabulearn.runtime import partition_by_number, stored
@@ -26,10 +27,7 @@ CONFIDENCE = 2.5
 BLOCK_VALUES = 1 << 20
 _WORKING_VALUES = 1 << 21
 
-_INDEX_SCHEMA = (
-    "id bigint, vector array<double>, "
-    "code binary, centre_product double, stretch double, deviation double"
-)
+_SCALARS = ("centre_product", "stretch", "deviation")
 
 
 @dataclass(frozen=True)
@@ -144,6 +142,9 @@ def build_index(
     sums = components.groupBy("position").agg(F.sum(F.col("value") / max(size, 1)))
     centre = np.array([mean for _, mean in sorted(sums.collect())] or [0.0])
     quantizer = Quantizer(centre, 8 * math.ceil(max(min_bits, len(centre)) / 8), seed)
+    schema = StructType([*usable.schema]).add("code", "binary")
+    for name in _SCALARS:
+        schema.add(name, "double")
 
     def add_codes(batches):
         rotation = quantizer.rotation()
@@ -151,12 +152,10 @@ def build_index(
             with np.errstate(over="ignore", invalid="ignore"):
                 codes, *scalars = quantizer.encode(_matrix(batch["vector"], len(centre)), rotation)
             packed = binary_array(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])
-            yield pa.record_batch(
-                [*batch.columns, packed.cast(pa.binary()), *scalars],
-                ["id", "vector", "code", "centre_product", "stretch", "deviation"],
-            )
+            columns = [*batch.columns, packed.cast(pa.binary()), *scalars]
+            yield pa.record_batch(columns, schema.names)
 
-    codes = stored(usable.mapInArrow(add_codes, _INDEX_SCHEMA), "codes")
+    codes = stored(usable.mapInArrow(add_codes, schema), "codes")
     return BitCodeIndex(codes, size, quantizer)
 
 
@@ -188,9 +187,8 @@ class _CodeBlock:
         self.vectors = _matrix(rows["vector"], len(quantizer.centre))
         bits = np.unpackbits(byte_view(rows["code"])[0]).reshape(len(rows), -1)
         self.signs = np.where(bits, np.float32(1), np.float32(-1)).T
-        self.centre_product, self.stretch, self.deviation = (
-            rows[name].to_numpy() for name in ("centre_product", "stretch", "deviation")
-        )
+        scalars = (rows[name].to_numpy() for name in _SCALARS)
+        self.centre_product, self.stretch, self.deviation = scalars
 
     def upper_bounds(self, queries: np.ndarray, confidence: float) -> np.ndarray:
         directions, lengths = self.quantizer.directions(queries, self.rotation)
@@ -233,9 +231,7 @@ class _CodeBlock:
 
 
 def _usable(table: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = table.select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector")
-    )
+    rows = table.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
     return rows.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
