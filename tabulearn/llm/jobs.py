@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from tabulearn.llm import byte_bpe
 from tabulearn.llm.bit_codes import build_index
 from tabulearn.llm.co_training import CoTraining, fit_quality_model
+from tabulearn.llm.json_tokenizer import tokenize
 from tabulearn.llm.main_text import extract_main_text
-from tabulearn.llm.packing import Capacity, packing_plan
+from tabulearn.llm.packing import (
+    Capacity,
+    assemble_sequences,
+    cut_pieces,
+    packing_plan,
+    place_pieces,
+)
 from tabulearn.llm.pre_tokens import TOKEN_ID, tokenizer_file
 from tabulearn.llm.quality_rules import apply_quality_rules
 from tabulearn.llm.simhash import MAX_DISTANCE, SHINGLE_WORDS, near_duplicate_classes
@@ -128,6 +135,19 @@ def packed_documents(
     return packing_plan(_texts(spark, data_dir), path, END_OF_DOCUMENT, Capacity(sequence_tokens))
 
 
+def training_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    sequence_tokens: int = Capacity.tokens,
+    tokenizer: str = PACKING_TOKENIZER,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Pack all documents, and deliver each sequence's token ids and the lengths of its pieces."""
+    encoded = tokenize(_texts(spark, data_dir), tokenizer_file(tokenizer, tokenizer_dir))
+    pieces = cut_pieces(encoded.select("token_ids"), sequence_tokens, END_OF_DOCUMENT)
+    return assemble_sequences(place_pieces(pieces, Capacity(sequence_tokens)))
+
+
 def document_token_counts(
     spark: SparkSession,
     data_dir: str,

@@ -2,6 +2,7 @@
 
 import html
 import re
+import runpy
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,16 @@ def test_one_row_per_document(spark, sample_dir, job):
     assert sorted(found.doc_id) == sorted(_read(sample_dir, "documents").doc_id)
 
 
+def test_the_command_line_writes_training_sequences(spark, sample_dir, tmp_path, monkeypatch):
+    arguments = ["run", "training_sequences", sample_dir, "--output", f"{tmp_path}/out.parquet"]
+    monkeypatch.setattr("sys.argv", ["tabulearn.llm", *arguments])
+    monkeypatch.setattr("tabulearn.__main__.create_session", lambda _: spark)
+    runpy.run_module("tabulearn.llm", run_name="__main__")
+    sizes = _read(tmp_path, "out").token_ids.str.len() // 4
+    assert sizes.max() == 1024 and sizes.mean() > 1000
+    assert sizes.sum() == jobs.packed_documents(spark, sample_dir).toPandas().length.sum()
+
+
 def test_pipeline_packs_the_good_documents_once(spark, sample_dir):
     packed = corpus_pipeline.run(spark, sample_dir).toPandas()
     documents = _read(sample_dir, "documents").merge(_read(sample_dir, "labels"), how="left")
