@@ -3,13 +3,17 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder.
 All but the last return those documents' own columns, extra ones included whatever their names.
 An empty table passes through every stage as an empty table.
+
+As a script, for ``spark-submit``, this offers the job ``pipeline`` and the single corpus jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tabulearn.__main__ import main
+from tabulearn.catalog import jobs_of
+from tabulearn.llm import jobs
 from tabulearn.llm.batches import rows_kept_by
 from tabulearn.llm.co_training import fit_quality_model
-from tabulearn.llm.jobs import END_OF_DOCUMENT, PACKING_TOKENIZER
 from tabulearn.llm.packing import packing_plan
 from tabulearn.llm.pre_tokens import tokenizer_file
 from tabulearn.llm.quality_rules import apply_quality_rules
@@ -49,7 +53,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Long texts are cut, a null or empty one is a single end token, and repeated rows are all packed.
     """
-    return packing_plan(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return packing_plan(docs, tokenizer_file(jobs.PACKING_TOKENIZER), jobs.END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -66,3 +70,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs={"pipeline": run, **jobs_of(jobs)})
