@@ -26,7 +26,8 @@ def count_cells(rows: DataFrame, bucketing: PipelineModel, *by: str) -> DataFram
     """The ``count`` of rows per combination of buckets, 0/1 ``label`` and any further columns."""
     buckets = bucketing.stages[-1].getOutputCols()
     cells = bucketing.transform(rows).groupBy(*by, *buckets, "label").count()
-    # In a fixed order, the solver's sums come out the same to the last bit on every run.
+    # There are a few dozen cells, however long the table is. In one partition and a fixed order,
+    # the solver's sums come out the same to the last bit on every run.
     return materialize(cells.repartition(1).sortWithinPartitions(*by, *buckets, "label"))
 
 

@@ -3,6 +3,8 @@
 import math
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulearn.runtime import materialize
 
@@ -19,6 +21,16 @@ class NoTrainingRows(ValueError):
         super().__init__("There are no rows to fit a model on.")
 
 
+def without_model(examples: DataFrame, schema: str) -> DataFrame:
+    """Stand in for predictions if nothing was learnt: null in each column that the rows lack."""
+    return examples.select(
+        *[
+            (F.col(name) if name in examples.columns else F.lit(None)).cast(kind).alias(name)
+            for name, kind in ((field.name, field.dataType) for field in StructType.fromDDL(schema))
+        ]
+    )
+
+
 def repeatable_layout(examples: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
     """Store the examples in partitions and an order that depend on nothing but their keys.
 

@@ -2,7 +2,8 @@
 
 All of them use the same flowers and the same held-out quarter, so their results can be compared.
 The artifacts of a single model are the fitted ``chain``, a ``PipelineModel`` that scores raw rows,
-and a ``report`` of its coefficients and test metrics.
+and a ``report`` of its coefficients and test metrics. Without training rows a single model's scores
+are null, and the comparison raises ``NoTrainingRows``.
 """
 
 import logging
@@ -19,6 +20,7 @@ from tabulearn.operators import evaluation, logistic
 from tabulearn.operators.examples import SEPAL_MEASURES, SPECIES, sepal_points, zero_based
 from tabulearn.operators.features import ComponentExtractor, bucketizer
 from tabulearn.operators.splits import separate, split_by_chance
+from tabulearn.operators.training import NoTrainingRows, without_model
 from tabulearn.plans.features import SEPAL_BUCKETS
 from tabulearn.runtime import local_table, run_concurrently
 from tabulearn.sources.tables import read_flowers
@@ -27,6 +29,10 @@ TEST_SHARE = 0.25
 SPLIT_SEED = 0
 VARIANTS = {"bucketed": {}, "one_hot": {"one_hot": True}, "no_intercept": {"intercept": False}}
 
+_PREDICTIONS_SCHEMA = (
+    "flower_id bigint, label double, split string, length_bucket int, width_bucket int, "
+    "score double, probability double, prediction double"
+)
 _LOG = logging.getLogger(__name__)
 
 
@@ -86,10 +92,7 @@ def fit_logistic_models(
     spark: SparkSession, data_dir: str, variants: Sequence[str] = tuple(VARIANTS)
 ) -> LogisticModels:
     """Fit the named variants from a single pass, which also counts the test flowers."""
-    two_species = read_flowers(spark, data_dir).where(F.col("label").isin(*SPECIES[:2]))
-    examples = zero_based(sepal_points(two_species))
-    examples = split_by_chance(examples, "flower_id", TEST_SHARE, SPLIT_SEED)
-    bucketing = _bucketing()
+    examples, bucketing = _split_flowers(spark, data_dir), _bucketing()
     cells = separate(logistic.count_cells(examples, bucketing, "split"))
     chains = run_concurrently(
         spark, lambda name: logistic.fit(cells.train, bucketing, **VARIANTS[name]), variants
@@ -132,7 +135,10 @@ def logistic_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fit_and_score(
     spark: SparkSession, data_dir: str, variant: str, artifact_dir: str | None
 ) -> DataFrame:
-    models = fit_logistic_models(spark, data_dir, [variant])
+    try:
+        models = fit_logistic_models(spark, data_dir, [variant])
+    except NoTrainingRows:
+        return without_model(_split_flowers(spark, data_dir), _PREDICTIONS_SCHEMA)
     chain = models.chains[variant]
     _LOG.info("Fitted %s: intercept %s, weights %s", variant, *logistic.coefficients(chain))
     if artifact_dir:
@@ -140,6 +146,12 @@ def _fit_and_score(
     return models.predictions(variant)
 
 
+def _split_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    two_species = read_flowers(spark, data_dir).where(F.col("label").isin(*SPECIES[:2]))
+    examples = zero_based(sepal_points(two_species))
+    return split_by_chance(examples, "flower_id", TEST_SHARE, SPLIT_SEED)
+
+
 def _bucketing() -> PipelineModel:
     return PipelineModel(
         [ComponentExtractor(outputCols=SEPAL_MEASURES), bucketizer(SEPAL_MEASURES, SEPAL_BUCKETS)]

@@ -1,22 +1,20 @@
 """Jobs that score flowers with a model that an earlier job has stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulearn.artifacts import store_artifacts
 from tabulearn.operators.examples import FLOWER_MEASURES, identified_flowers
 from tabulearn.operators.scoring import score_flowers
-from tabulearn.operators.training import NoTrainingRows, repeatable_layout
+from tabulearn.operators.training import NoTrainingRows, repeatable_layout, without_model
 from tabulearn.operators.trees import decision_tree
 from tabulearn.runtime import new_folder
 from tabulearn.sources.tables import read_flowers
 
-_TREE_RESULTS = {
-    "predicted_label": "double",
-    "probabilities": "array<double>",
-    "lower_bounds": "array<double>",
-    "upper_bounds": "array<double>",
-}
+_RULED_SCHEMA = (
+    "flower_id bigint, predicted_label double, probabilities array<double>, "
+    "lower_bounds array<double>, upper_bounds array<double>"
+)
 
 
 def score_with_model(
@@ -40,11 +38,8 @@ def stored_model_scoring(
     try:
         examples = repeatable_layout(identified_flowers(flowers), "flower_id")
     except NoTrainingRows:
-        nulls = {name: F.lit(None).cast(kind) for name, kind in _TREE_RESULTS.items()}
-        scored = flowers.withColumns(nulls)
-    else:
-        folder = artifact_dir or new_folder(spark, "flower-tree")
-        classifier = decision_tree(FLOWER_MEASURES, max_depth).fit(examples)
-        store_artifacts(folder, model=classifier.pipeline)
-        scored = score_with_model(spark, data_dir, f"{folder}/model")
-    return scored.where(F.col("label").isNull()).select("flower_id", *_TREE_RESULTS)
+        return without_model(flowers.where("label IS NULL"), _RULED_SCHEMA)
+    folder = artifact_dir or new_folder(spark, "flower-tree")
+    store_artifacts(folder, model=decision_tree(FLOWER_MEASURES, max_depth).fit(examples).pipeline)
+    scored = score_with_model(spark, data_dir, f"{folder}/model").where("label IS NULL")
+    return scored.select(*StructType.fromDDL(_RULED_SCHEMA).names)

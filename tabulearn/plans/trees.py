@@ -2,7 +2,8 @@
 
 All of them use the flowers of the three known species and hold out the same 30%. The artifacts of
 a training or tuning job are the ``model``, which ``TreeClassifier.load`` reads, and its
-``test_predictions`` and ``test_accuracy``.
+``test_predictions`` and ``test_accuracy``. Without training rows, the jobs that give a row per
+flower leave its predictions null, and those that describe a model raise ``NoTrainingRows``.
 """
 
 from collections.abc import Sequence
@@ -17,7 +18,7 @@ from tabulearn.operators.depth_search import DepthSearch, search_depth
 from tabulearn.operators.examples import FLOWER_MEASURES, SPECIES, identified_flowers
 from tabulearn.operators.labels import count_labels
 from tabulearn.operators.splits import separate, split_by_chance
-from tabulearn.operators.training import repeatable_layout
+from tabulearn.operators.training import NoTrainingRows, repeatable_layout, without_model
 from tabulearn.operators.tree_rules import coverage, rule_text
 from tabulearn.runtime import MAX_CONCURRENT_STEPS, local_table, run_concurrently
 from tabulearn.sources.tables import read_flowers
@@ -114,7 +115,10 @@ def decision_tree(
     spark: SparkSession, data_dir: str, max_depth: int = 5, artifact_dir: str | None = None
 ) -> DataFrame:
     """Train a decision tree, and give every flower its leaf and predicted label."""
-    (tree,) = train(spark, data_dir, trees.decision_tree(FLOWER_MEASURES, max_depth))
+    try:
+        (tree,) = train(spark, data_dir, trees.decision_tree(FLOWER_MEASURES, max_depth))
+    except NoTrainingRows:
+        return _unscored(spark, data_dir, "leaf int")
     if artifact_dir:
         tree.store(artifact_dir)
     leaf = F.col("leaf").cast("int")
@@ -130,7 +134,10 @@ def random_forest(
 ) -> DataFrame:
     """Train a random forest on polynomial features, and give every flower its species' shares."""
     learner = trees.polynomial_forest(FLOWER_MEASURES, tree_count, max_depth)
-    (forest,) = train(spark, data_dir, learner)
+    try:
+        (forest,) = train(spark, data_dir, learner)
+    except NoTrainingRows:
+        return _unscored(spark, data_dir, "probabilities array<double>")
     if artifact_dir:
         forest.store(artifact_dir)
     shares = forest.classifier.shares_of(SPECIES).alias("probabilities")
@@ -211,6 +218,11 @@ def forest_rules(
     )
 
 
+def _unscored(spark: SparkSession, data_dir: str, detail: str) -> DataFrame:
+    schema = f"flower_id bigint, label double, split string, {detail}, predicted_label double"
+    return without_model(_split_flowers(spark, data_dir), schema)
+
+
 def _split_flowers(spark: SparkSession, data_dir: str) -> DataFrame:
     flowers = identified_flowers(read_flowers(spark, data_dir))
     return split_by_chance(flowers, "flower_id", TEST_SHARE, SPLIT_SEED)

@@ -126,4 +126,9 @@ def test_a_saved_chain_scores_raw_rows(spark, sample_dir, tmp_path):
 
 def test_an_empty_table_cannot_be_fitted(spark, empty_dir):
     with pytest.raises(NoTrainingRows):
-        logistic.logistic_bucketed(spark, empty_dir)
+        logistic.logistic_comparison(spark, empty_dir)
+
+
+def test_no_flowers_give_no_scores(spark, empty_dir, awkward_dir):
+    empty, filled = (logistic.logistic_bucketed(spark, each) for each in (empty_dir, awkward_dir))
+    assert (empty.dtypes, empty.collect()) == (filled.dtypes, [])

@@ -165,4 +165,10 @@ def test_a_single_species_gives_one_rule_and_ties_go_to_the_smaller_depth(spark,
 
 def test_an_empty_table_cannot_be_fitted(spark, empty_dir):
     with pytest.raises(NoTrainingRows):
-        trees.decision_tree(spark, empty_dir)
+        trees.tune_tree(spark, empty_dir)
+
+
+@pytest.mark.parametrize("job", [trees.decision_tree, trees.random_forest])
+def test_no_flowers_give_no_predictions(spark, empty_dir, awkward_dir, job):
+    result = job(spark, empty_dir)
+    assert (result.dtypes, result.collect()) == (job(spark, awkward_dir).dtypes, [])
