@@ -33,32 +33,41 @@ BULK_SHARE, MINOR_SHARE = 2 / 3, 0.2
 # A line of up to this many characters may be a name, a date or a label rather than a sentence.
 SHORT_LINE = 50
 _DIGIT = re.compile("[0-9]")
+_TITLE = re.compile("<title>([^<]+)", re.IGNORECASE)
 
 
 def main_texts(sources: list[str]) -> list[tuple[str, int]]:
     """Return the article of each of one site's pages, and how many of its leaves are template."""
     pages = [parse(source) for source in sources]
     views = [_without_furniture(page, _frames(page), False) for page in pages]
-    # Copies of an article vote once, or they would make it look constant.
+    # Versions of one article vote once, or they would make it look constant.
     firsts = {}
-    for number, view in enumerate(views):
-        firsts.setdefault(tuple(leaf.text for leaf in view.leaves()), number)
+    for number, (source, view) in enumerate(zip(sources, views, strict=True)):
+        firsts.setdefault(_identity(source, view), number)
     voters = set(firsts.values())
     induce_wrapper(pages, [number in voters for number in range(len(pages))])
+    fixed_votes = max(FIXED_PAGES, FIXED_SHARE * len(voters))
     return [
-        ("\n".join(_article(view)), sum(map(_is_constant, page.leaves())))
+        ("\n".join(_article(view, fixed_votes)), sum(map(_is_constant, page.leaves())))
         for page, view in zip(pages, views, strict=True)
     ]
 
 
-def _is_constant(leaf: Node) -> bool:
-    same = leaf.slot.texts[leaf.text]
-    return same >= 2 and 2 * same >= leaf.slot.texts.total()
+def _identity(source: str, view: Node) -> tuple[str, ...]:
+    """The page's title and headings if it has both, and otherwise all of its text."""
+    title = _TITLE.search(source)
+    headings = [element for element in _elements(view) if element.tag in HEADINGS]
+    if title and headings:
+        return title[1], *(leaf.text for heading in headings for leaf in heading.leaves())
+    return tuple(leaf.text for leaf in view.leaves())
+
 
+def _votes(leaf: Node) -> int:
+    return leaf.slot.texts[leaf.text]
 
-def _is_fixed(leaf: Node) -> bool:
-    same = leaf.slot.texts[leaf.text]
-    return same >= FIXED_PAGES and same >= FIXED_SHARE * leaf.slot.texts.total()
+
+def _is_constant(leaf: Node) -> bool:
+    return _votes(leaf) >= 2 and 2 * _votes(leaf) >= leaf.slot.texts.total()
 
 
 def _elements(node: Node) -> Iterator[Node]:
@@ -123,12 +132,12 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
     return is_marked or (not in_article and _is_site_header(node))
 
 
-def _article(page: Node) -> list[str]:
+def _article(page: Node, fixed_votes: float) -> list[str]:
     prose: dict[Node, int] = {}
     _drop_threads(page, has_text_before=False)
     if not _weigh(page, prose, _is_constant):
         # Nothing varies, so the other pages are near copies of this one and prove little.
-        _weigh(page, prose, _is_fixed)
+        _weigh(page, prose, lambda leaf: _votes(leaf) >= fixed_votes)
     headlines = {
         node
         for node in _elements(page)
@@ -139,7 +148,10 @@ def _article(page: Node) -> list[str]:
     if not any(element.tag == "h1" for element in _elements(region)):
         before = takewhile(lambda element: element is not region, _elements(page))
         parts[:0] = [element for element in before if element in headlines][-1:]
-    return [text for part in parts for text in _content(part, prose)]
+    leaves = [leaf for part in parts for leaf in _content(part, prose)]
+    varying = [leaf for leaf in leaves if _votes(leaf) < fixed_votes]
+    # If most of the text stands on nearly every page, the pages are near copies and it is theirs.
+    return [leaf.text for leaf in (varying if 2 * len(varying) >= len(leaves) else leaves)]
 
 
 def _drop_threads(node: Node, has_text_before: bool) -> bool:
@@ -246,13 +258,12 @@ def _is_section(box: Node, boxes: list[Node], prose: dict[Node, int]) -> bool:
     return prose[box] < BULK_SHARE * total
 
 
-def _content(node: Node, prose: dict[Node, int]) -> Iterator[str]:
-    """The texts below a node, without template and without boxes or lists of links."""
+def _content(node: Node, prose: dict[Node, int]) -> Iterator[Node]:
+    """The leaves below a node, without constant boxes and without boxes or lists of links."""
     varying = {(child.tag, child.names) for child in node.children if prose[child]}
     for child in node.children:
         if child.text:
-            if not _is_fixed(child):
-                yield child.text
+            yield child
             continue
         if child.tag in BOX_TAGS or child.tag in ("ol", "ul"):
             leaves = child.leaves()

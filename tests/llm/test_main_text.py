@@ -97,6 +97,19 @@ def test_copies_and_shared_lines_stay_but_a_line_on_every_page_goes():
     assert main_texts(signed) == [(f"story {number}", 1) for number in range(10)]
 
 
+@pytest.mark.parametrize("layout", ["semantic", "table", "long thread, no h1"])
+@pytest.mark.parametrize("others", [0, 20])
+def test_a_crowd_of_near_copies_keeps_its_article(layout, others):
+    source, article = _page(layout, 3)
+    last_line = article.splitlines()[-1]
+    pages = [
+        [text.replace(last_line, f"{last_line} edit {number}") for text in (source, article)]
+        for number in range(15)
+    ]
+    sources, articles = zip(*pages, *(_page(layout, 4 * seed) for seed in range(1, others)))
+    assert [text for text, _ in main_texts(sources)] == list(articles)
+
+
 @pytest.mark.parametrize(
     ("source", "text"),
     [
