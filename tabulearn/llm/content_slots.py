@@ -1,8 +1,8 @@
 """Reading the article out of pages that have been aligned with their wrapper.
 
 Constant slots are template. Not every varying slot is content, since menus, adverts and comments
-change from page to page too. Those are told by their markup, and by lying outside the element
-that holds the bulk of the varying prose.
+change from page to page too. Those are told by their markup or their form, and by lying outside
+the element that holds the headline and its prose.
 """
 
 import re
@@ -10,18 +10,9 @@ from collections.abc import Iterator
 from itertools import takewhile
 
 from tabulearn.llm.dom import HEADINGS, TEXT, Node, parse
+from tabulearn.llm.furniture import without_furniture
 from tabulearn.llm.wrappers import induce_wrapper
 
-# Elements that stand around an article, and the words that sites commonly name such parts with.
-FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
-FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice overlay pager pagination popup promo recommended related replies
-    reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar
-    widget""".split()
-)
 # Elements that are part of a text's own flow, as opposed to boxes that divide a page.
 FLOW_TAGS = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
 BOX_TAGS = frozenset({"center", "div", "header", "section"})
@@ -39,7 +30,7 @@ _TITLE = re.compile("<title>([^<]+)", re.IGNORECASE)
 def main_texts(sources: list[str]) -> list[tuple[str, int]]:
     """Return the article of each of one site's pages, and how many of its leaves are template."""
     pages = [parse(source) for source in sources]
-    views = [_without_furniture(page, _frames(page), False) for page in pages]
+    views = [without_furniture(page) for page in pages]
     # Versions of one article vote once, or they would make it look constant.
     firsts = {}
     for number, (source, view) in enumerate(zip(sources, views, strict=True)):
@@ -56,7 +47,7 @@ def main_texts(sources: list[str]) -> list[tuple[str, int]]:
 def _identity(source: str, view: Node) -> tuple[str, ...]:
     """The page's title and headings if it has both, and otherwise all of its text."""
     title = _TITLE.search(source)
-    headings = [element for element in _elements(view) if element.tag in HEADINGS]
+    headings = [element for element in view.elements() if element.tag in HEADINGS]
     if title and headings:
         return title[1], *(leaf.text for heading in headings for leaf in heading.leaves())
     return tuple(leaf.text for leaf in view.leaves())
@@ -70,68 +61,6 @@ def _is_constant(leaf: Node) -> bool:
     return _votes(leaf) >= 2 and 2 * _votes(leaf) >= leaf.slot.texts.total()
 
 
-def _elements(node: Node) -> Iterator[Node]:
-    waiting = [node]
-    while waiting:
-        yield (node := waiting.pop())
-        waiting += [child for child in reversed(node.children) if not child.text]
-
-
-def _frames(page: Node) -> set[Node]:
-    """The elements around ``main``, or around the only headline that has paragraphs beside it.
-
-    A form, or a box named "with-sidebar", can hold the whole article, and is no furniture then.
-    """
-    mains, headed = [], []
-
-    def visit(node: Node, path: tuple[Node, ...]) -> None:
-        if node.tag == "main":
-            mains.append(path)
-        elif node.tag == "h1":
-            outside_articles = takewhile(lambda outer: outer.tag != "article", path)
-            if not any(map(_is_site_part, outside_articles)):
-                headed.append(path)
-        for child in node.children:
-            if not child.text:
-                visit(child, (*path, child))
-
-    visit(page, ())
-    around = headed[0] if len(headed) == 1 else ()
-    frames = {box for box in around if any(node.tag == "p" for node in _elements(box))}
-    return frames.union(*mains[:1])
-
-
-def _is_site_part(node: Node) -> bool:
-    """Whether an element is one that may have a headline of its own, such as the site's name."""
-    return node.tag in ("aside", "footer", "nav") or _is_site_header(node)
-
-
-def _is_site_header(node: Node) -> bool:
-    is_header = node.tag == "header" or not node.names.isdisjoint(("banner", "header", "masthead"))
-    return is_header and node.names.isdisjoint(("article", "entry", "post", "story"))
-
-
-def _without_furniture(node: Node, frames: set[Node], in_article: bool) -> Node:
-    """Copy the elements that are not marked as furniture. The leaves are shared."""
-    copy = Node(node.tag, node.names)
-    in_article = in_article or node.tag in ("article", "main")
-    for child in node.children:
-        if child.text:
-            copy.children.append(child)
-        elif "hidden" not in child.names and (
-            child in frames or not _is_furniture(child, in_article)
-        ):
-            inner = _without_furniture(child, frames, in_article)
-            if inner.children:
-                copy.children.append(inner)
-    return copy
-
-
-def _is_furniture(node: Node, in_article: bool) -> bool:
-    is_marked = node.tag in FURNITURE_TAGS or not node.names.isdisjoint(FURNITURE_NAMES)
-    return is_marked or (not in_article and _is_site_header(node))
-
-
 def _article(page: Node, fixed_votes: float) -> list[str]:
     prose: dict[Node, int] = {}
     _drop_threads(page, has_text_before=False)
@@ -140,13 +69,13 @@ def _article(page: Node, fixed_votes: float) -> list[str]:
         _weigh(page, prose, lambda leaf: _votes(leaf) >= fixed_votes)
     headlines = {
         node
-        for node in _elements(page)
+        for node in page.elements()
         if node.tag == "h1" and not all(map(_is_constant, node.leaves()))
     }
     region = _marked_article(page, prose, headlines) or _prose_region(page, prose, headlines)
     parts = [region]
-    if not any(element.tag == "h1" for element in _elements(region)):
-        before = takewhile(lambda element: element is not region, _elements(page))
+    if not any(element.tag == "h1" for element in region.elements()):
+        before = takewhile(lambda element: element is not region, page.elements())
         parts[:0] = [element for element in before if element in headlines][-1:]
     leaves = [leaf for part in parts for leaf in _content(part, prose)]
     varying = [leaf for leaf in leaves if _votes(leaf) < fixed_votes]
@@ -175,7 +104,7 @@ def _is_thread(box: Node) -> bool:
     """Whether a box holds posts: texts that each have a short line with a date, link or label."""
 
     def is_post(node: Node) -> bool:
-        has_subheading = any(inner.tag in ("h1", "h2", "h3") for inner in _elements(node))
+        has_subheading = any(inner.tag in ("h1", "h2", "h3") for inner in node.elements())
         if has_subheading or node.tag not in ("article", "div", "li"):
             return False
         leaves = node.leaves()
@@ -185,8 +114,10 @@ def _is_thread(box: Node) -> bool:
         )
 
     entries = [child for child in box.children if child.tag not in HEADINGS]
-    has_headline = any(child.tag == "h1" for child in box.children)
-    return len(entries) > 1 and not has_headline and all(map(is_post, entries))
+    if not entries or any(child.tag == "h1" for child in box.children):
+        return False
+    is_announced = box.children[0].tag in HEADINGS and _is_constant(box.children[0].leaves()[0])
+    return (len(entries) > 1 or is_announced) and all(map(is_post, entries))
 
 
 def _is_long(leaf: Node) -> bool:
@@ -206,8 +137,8 @@ def _weigh(node: Node, prose: dict[Node, int], is_template) -> int:
 def _marked_article(page: Node, prose: dict[Node, int], headlines: set[Node]) -> Node | None:
     """The ``article`` element with the headline or the most prose, unless it is a mere teaser."""
     ranks = {
-        element: (not headlines.isdisjoint(_elements(element)), prose[element])
-        for element in _elements(page)
+        element: (not headlines.isdisjoint(element.elements()), prose[element])
+        for element in page.elements()
         if element.tag == "article"
     }
     best = max(ranks, key=ranks.get, default=None)
@@ -220,10 +151,10 @@ def _prose_region(node: Node, prose: dict[Node, int], headlines: set[Node]) -> N
     def own_flow(box: Node) -> int:
         return sum(prose[child] for child in box.children if _is_flow(child))
 
-    node = next((element for element in _elements(node) if element.tag == "main"), node)
+    node = next((element for element in node.elements() if element.tag == "main"), node)
     while boxes := [child for child in node.children if prose[child] and not _is_flow(child)]:
-        titled = next((box for box in boxes if not headlines.isdisjoint(_elements(box))), None)
-        best = max(boxes, key=lambda box: max(map(own_flow, _elements(box))))
+        titled = next((box for box in boxes if not headlines.isdisjoint(box.elements())), None)
+        best = max(boxes, key=lambda box: max(map(own_flow, box.elements())))
         has_headline = not headlines.isdisjoint(node.children)
         is_own_text = own_flow(node) > (0 if has_headline else prose[best] / 2)
         if titled and (prose[titled] >= MINOR_SHARE * prose[node] or _is_text(titled)):
@@ -242,7 +173,7 @@ def _is_flow(node: Node) -> bool:
 
 def _is_text(box: Node) -> bool:
     """Whether a box holds plain paragraphs, unlike a title box with its byline."""
-    return sum(node.tag == "p" and not node.names for node in _elements(box)) > 1
+    return sum(node.tag == "p" and not node.names for node in box.elements()) > 1
 
 
 def _is_section(box: Node, boxes: list[Node], prose: dict[Node, int]) -> bool:
@@ -268,7 +199,7 @@ def _content(node: Node, prose: dict[Node, int]) -> Iterator[Node]:
         if child.tag in BOX_TAGS or child.tag in ("ol", "ul"):
             leaves = child.leaves()
             linked = sum(leaf.linked for leaf in leaves)
-            if linked > 4 * prose[child] and not any(one.tag == "h1" for one in _elements(child)):
+            if linked > 4 * prose[child] and not any(one.tag == "h1" for one in child.elements()):
                 continue
             is_own_box = child.tag in BOX_TAGS and (child.tag, child.names) not in varying
             if is_own_box and all(map(_is_constant, leaves)):

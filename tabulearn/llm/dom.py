@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 
 def _names(text: str) -> frozenset[str]:
@@ -61,6 +62,13 @@ class Node:
     def leaves(self) -> list["Node"]:
         return [self] if self.text else [leaf for child in self.children for leaf in child.leaves()]
 
+    def elements(self) -> Iterator["Node"]:
+        """This node and the elements below it, in page order."""
+        waiting = [self]
+        while waiting:
+            yield (node := waiting.pop())
+            waiting += [child for child in reversed(node.children) if not child.text]
+
 
 def parse(page: str) -> Node:
     """Build the tree in one pass, however broken the markup is. Elements without text are left out.

@@ -20,7 +20,8 @@ def _line(seed, words):
 LAYOUTS = {
     "semantic": """<header><h1>Site</h1>{varying}</header><nav>{links}</nav><main><article>
         <header><h1>{title}</h1></header>{body}<div class="ad-slot">{varying}</div>
-        <footer>{varying}</footer><section id="comments">{comments}</section></article></main>
+        <footer>{varying}</footer><section id="comments">{comments}</section>
+        <article><p>{varying}</article></article></main>
         <aside><article>{comments}</article></aside><form>{varying}<button>Go</button></form>""",
     "named boxes": """<div id="cookieBanner">{notice}</div><div class="page with-sidebar">
         <div class="post"><h1>{title}</h1>{body}<div class="share">{varying}</div></div>
