@@ -42,8 +42,11 @@ def mark_shapes(node: Node) -> None:
 
 
 def matching_size(left: Slot | Node, right: Node, known: dict) -> int:
-    """The weight of the best matching: 1 per pair of equal tags, and 2 if the names agree too."""
-    if left.tag != right.tag:
+    """The weight of the best matching: 1 per pair of equal tags, and 2 if the names agree too.
+
+    Elements with wholly different names do not match, which keeps a host's layouts apart.
+    """
+    if left.tag != right.tag or (left.names and right.names and left.names.isdisjoint(right.names)):
         return 0
     shapes = left.shape, right.shape
     if shapes not in known:

@@ -168,7 +168,8 @@ def test_very_long_pages_are_read_whole():
 
 def test_every_row_gets_its_text_however_the_table_is_divided(spark):
     made = [("busy", "no h1", seed) for seed in range(90)]
-    made += [(layout[:4], layout, seed) for layout in LAYOUTS for seed in range(1, 4)]
+    # Each layout has three articles of its own, and two of the layouts share a host.
+    made += [(layout[:4], layout, seed) for seed, layout in enumerate([*LAYOUTS] * 3, 1)]
     rows = [
         (number, f"https://{host}.example/{seed}", *_page(layout, seed))
         for number, (host, layout, seed) in enumerate(made)
