@@ -44,13 +44,14 @@ _MODULES = (
 
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
-    """A job is a public function of a plan module that returns a DataFrame."""
+    """A job is a public function of a plan module that takes a session and gives a table."""
     return {
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
+        and "spark" in inspect.signature(member).parameters
         and inspect.signature(member, eval_str=True).return_annotation is DataFrame
     }
 

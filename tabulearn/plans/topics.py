@@ -12,6 +12,7 @@ from tabulearn.artifacts import store_artifacts
 from tabulearn.functions.vectors import normalize
 from tabulearn.operators import sparse_kmeans
 from tabulearn.operators.sparse_kmeans import StartingSample
+from tabulearn.operators.stop_words import StopWords
 from tabulearn.operators.vocabulary import Vocabulary, count_words, number_words, vectorize
 from tabulearn.operators.words import with_words
 from tabulearn.plans.articles import VALID_ARTICLES_SQL
@@ -27,11 +28,8 @@ class Topics(NamedTuple):
     vocabulary: DataFrame
 
 
-def article_word_lists(
-    spark: SparkSession, data_dir: str, stop_word_file: str | None = None, *keep: Column
-) -> DataFrame:
-    """The ``article_id`` and ``words`` of each distinct valid article, and any columns to keep."""
-    articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
+def version_word_lists(articles: DataFrame, stop_words: StopWords, *keep: Column) -> DataFrame:
+    """The ``article_id`` and ``words`` of each distinct version, and any columns to keep."""
     return with_words(articles.select("article_id", *keep, "text").distinct(), stop_words)
 
 
@@ -96,7 +94,7 @@ def article_word_vectors(
 
     Artifact: the ``vocabulary``, with each word's position.
     """
-    word_lists = article_word_lists(spark, data_dir, stop_word_file)
+    word_lists = version_word_lists(*read_corpus(spark, data_dir, stop_word_file))
     vectors, vocabulary, _ = vectorize(word_lists, "article_id")
     if artifact_dir:
         store_artifacts(artifact_dir, vocabulary=vocabulary)
@@ -107,7 +105,7 @@ def article_vocabulary(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None
 ) -> DataFrame:
     """List every distinct word with its position in the word-count vectors."""
-    return number_words(article_word_lists(spark, data_dir, stop_word_file)).table
+    return number_words(version_word_lists(*read_corpus(spark, data_dir, stop_word_file))).table
 
 
 def article_clusters(
@@ -123,7 +121,7 @@ def article_clusters(
     The fit starts from centres found on ``sample_per_cluster`` articles per topic. Artifacts: the
     ``centres``, as a weight per cluster and word, and the ``vocabulary``.
     """
-    word_lists = article_word_lists(spark, data_dir, stop_word_file)
+    word_lists = version_word_lists(*read_corpus(spark, data_dir, stop_word_file))
     topics = fit_topics(word_lists, k, starting_sample=StartingSample(sample_per_cluster))
     if artifact_dir:
         store_artifacts(artifact_dir, centres=topics.centres, vocabulary=topics.vocabulary)
@@ -134,14 +132,15 @@ def article_cluster_centres(
     spark: SparkSession, data_dir: str, stop_word_file: str | None = None, k: int = 3
 ) -> DataFrame:
     """Show what each topic is about: the weight of every word in its centre."""
-    return fit_topics(article_word_lists(spark, data_dir, stop_word_file), k).centres
+    return fit_topics(version_word_lists(*read_corpus(spark, data_dir, stop_word_file)), k).centres
 
 
 def assign_article_topics(
     spark: SparkSession, data_dir: str, model_dir: str, stop_word_file: str | None = None
 ) -> DataFrame:
     """Assign every article to a topic from the artifact folder of an earlier fit."""
-    return assign_topics(article_word_lists(spark, data_dir, stop_word_file), model_dir)
+    word_lists = version_word_lists(*read_corpus(spark, data_dir, stop_word_file))
+    return assign_topics(word_lists, model_dir)
 
 
 def new_article_topics(
@@ -158,7 +157,8 @@ def new_article_topics(
     ones have drifted from the vocabulary. Artifacts: the ``centres`` and the ``vocabulary``.
     """
     is_old = (F.col("revised_at") < F.lit(new_from).cast("timestamp_ntz")).eqNullSafe(True)
-    word_lists = article_word_lists(spark, data_dir, stop_word_file, is_old.alias("is_old"))
+    corpus = read_corpus(spark, data_dir, stop_word_file)
+    word_lists = version_word_lists(*corpus, is_old.alias("is_old"))
     topics = fit_topics(word_lists.where("is_old"), k)
     folder = artifact_dir or new_folder(spark, "topics")
     store_artifacts(folder, centres=topics.centres, vocabulary=topics.vocabulary)
