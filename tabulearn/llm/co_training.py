@@ -8,6 +8,7 @@ calibrated log odds are combined.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tabulearn.runtime import stored
 _SCORES = pa.struct({f"{name}_score": pa.float64() for name in (*VIEWS, "quality")})
 _PROPOSALS = "pupil string, label int, confidence double, digest bigint, features binary"
 # The tasks' proposals are ranked in this many groups first, so that no task sees them all.
-_RANKING_GROUPS = 256
+_RANKING_GROUPS = 128
 
 
 @dataclass(frozen=True)
@@ -206,17 +207,27 @@ def _surest(
             rows = rows.add_column(0, "label", pa.repeat(pa.scalar(label, pa.int32()), len(rows)))
             yield from rows.add_column(0, "pupil", pa.repeat(pupil, len(rows))).to_batches()
 
-    proposals = described.drop("id").mapInArrow(propose, _PROPOSALS)
-    proposals = proposals.groupBy("pupil", "label", "digest", "features").agg(
-        F.max("confidence").alias("confidence")
+    order = F.desc("confidence"), "digest"
+    group = Window.partitionBy("pupil", "label", F.pmod("digest", _RANKING_GROUPS))
+    leaders = stored(
+        described.drop("id")
+        .mapInArrow(propose, _PROPOSALS)
+        .groupBy("pupil", "label", "digest", "features")
+        .agg(F.max("confidence").alias("confidence"))
+        .withColumn("rank", F.row_number().over(group.orderBy(*order)))
+        .where(F.col("rank") <= max(quotas)),
+        "proposals",
     )
-    quota = F.when(F.col("label") == 0, quotas[0]).otherwise(quotas[1])
-    for spread in ([F.pmod("digest", _RANKING_GROUPS)], []):
-        order = Window.partitionBy("pupil", "label", *spread)
-        order = order.orderBy(F.desc("confidence"), "digest")
-        ranked = proposals.withColumn("rank", F.row_number().over(order))
-        proposals = ranked.where((F.col("rank") <= max(quotas)) & (F.col("rank") <= quota))
-    return proposals.toArrow().sort_by("digest")
+    surest = [
+        leaders.where((F.col("pupil") == pupil) & (F.col("label") == label))
+        .select("pupil", "digest", "confidence")
+        .orderBy(*order)
+        .limit(quota)
+        for pupil in VIEWS
+        for label, quota in enumerate(quotas)
+    ]
+    chosen = F.broadcast(reduce(DataFrame.union, surest))
+    return leaders.join(chosen, ["pupil", "digest"], "left_semi").toArrow().sort_by("digest")
 
 
 def _most_confident(rows: pa.Table, count: int) -> pa.Table:
