@@ -60,7 +60,7 @@ class Cells:
     router: Router
     placed: DataFrame
     cell_count: int
-    query_count: int
+    row_count: int
     divided: DataFrame | None = None
     boxes: DataFrame | None = None
 
@@ -129,16 +129,18 @@ class Cells:
         self, rows: DataFrame, shared: DataFrame, on: str, task: Task, added: StructType
     ) -> DataFrame:
         """Cut the rows of each value of ``on`` into slices, and give each the shared rows too."""
-        needed = F.ceil(F.count("*") / self.sizing.rows_per_task).cast("int")
-        slices = broadcast_if_small(rows.groupBy(on).agg(needed.alias("slices")))
-        tasks = self.cell_count + self.query_count // self.sizing.rows_per_task
+        extra_tasks = self.row_count // self.sizing.rows_per_task
+        # All rows together may be too few to crowd any task, and then nothing needs counting.
+        needed = F.ceil(F.count("*") / self.sizing.rows_per_task).cast("int").alias("slices")
+        slices = broadcast_if_small(rows.groupBy(on).agg(needed)) if extra_tasks else None
 
         def tiled(table: DataFrame, slice_number: Column) -> DataFrame:
-            sliced = table.join(slices, on).withColumn("slice", slice_number)
+            sliced = table.join(slices, on) if extra_tasks else table.withColumn("slices", F.lit(1))
+            sliced = sliced.withColumn("slice", slice_number)
             # Both sides come from one table. Without new aliases, cogroup confuses their columns.
             aliased = [F.col(name).alias(name) for name in table.columns]
             placed = sliced.select((F.col(on) + F.col("slice")).alias("task"), *aliased)
-            return partition_by_number(placed, "task", tasks)
+            return partition_by_number(placed, "task", self.cell_count + extra_tasks)
 
         asking = tiled(rows, F.pmod(F.xxhash64("id"), "slices").cast("int"))
         offered = tiled(shared, F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
@@ -168,7 +170,7 @@ def divide(queries: DataFrame, candidates: DataFrame, search: Search, sizing: Si
         .withColumn("region", region_of(*search.axes))
     )
     is_candidate = ~F.col("is_query")
-    counts = F.count_if("is_query").alias("queries"), F.count_if(is_candidate).alias("candidates")
+    counts = F.count("*").alias("rows"), F.count_if(is_candidate).alias("candidates")
     figures = placed.groupBy("region").agg(*counts, *_ranges(search.axes, is_candidate)).toArrow()
     sizes = zip(figures["region"].to_pylist(), figures["candidates"].to_pylist(), strict=True)
     crowded = {region: rows for region, rows in sorted(sizes) if rows > sizing.rows_per_task}
@@ -180,7 +182,7 @@ def divide(queries: DataFrame, candidates: DataFrame, search: Search, sizing: Si
         landmarks=sample[:MAX_LANDMARKS],
     )
     placed = placed.withColumn("cell", F.col("region"))
-    cells = Cells(search, sizing, router, placed, len(regions), sum(figures["queries"].to_pylist()))
+    cells = Cells(search, sizing, router, placed, len(regions), sum(figures["rows"].to_pylist()))
     return cells.divide_further(crowded, min_points) if crowded else cells
 
 

@@ -3,6 +3,11 @@
 Only stored entries are ever touched, so the cost does not depend on the size of the vectors.
 """
 
+import math
+import operator
+from functools import reduce
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,29 +25,18 @@ def sum_entries(entries: DataFrame, key: str, size: int) -> DataFrame:
     """Reduce loose entries to one per vector and position, by adding up the usable ones.
 
     The sum does not depend on their order, and entries that cancel give exactly 0. Each value is
-    cut into three digits of ``_DIGIT_BITS`` bits, at places that are the same for all values.
-    Doubles add up to 2**26 such digits without rounding, so tasks can add in any order. The few
-    totals of a position are then added from the highest place down.
+    cut into digits of ``_DIGIT_BITS`` bits, at places that are the same for all values. Doubles add
+    up to 2**26 such digits without rounding, so tasks can add in any order. A position's totals are
+    then added from the highest place down. A first scan of the values shows which places are in
+    use; typically there are four.
     """
-    value, base = F.col("val"), 2.0**_DIGIT_BITS
-    top = F.greatest(F.floor(F.log2(F.abs(value)) / _DIGIT_BITS), F.lit(_LOWEST_TOP_PLACE))
-    unit = F.pow(base, F.col("place"))
-    digits = [value - F.col("rest"), F.col("rest") - F.col("last"), F.col("last")]
-    totals = [
-        F.struct((lower - F.col("place")).alias("depth"), F.sum(digit).alias("total"))
-        for lower, digit in enumerate(digits)
-    ]
-    from_highest = F.sort_array(F.flatten(F.collect_list("totals")))["total"]
-    return (
-        _usable(entries, key, size)
-        .withColumn("place", top)
-        .withColumns({"rest": value % unit, "last": value % (unit / base)})
-        .groupBy(key, "idx", "place")
-        .agg(F.array(*totals).alias("totals"))
-        .repartition(key)
-        .groupBy(key, "idx")
-        .agg(F.aggregate(from_highest, F.lit(0.0), lambda high, low: high + low).alias("val"))
-    )
+    usable, value = _usable(entries, key, size), F.col("val")
+    magnitude = F.nullif(F.abs(value), F.lit(0.0))
+    least, greatest = usable.agg(F.min(magnitude), F.max(magnitude)).first()
+    places = range(_top_place(greatest or 1.0), _top_place(least or 1.0) - 2, -1)
+    rests = [value, *[value % 2.0 ** (_DIGIT_BITS * place) for place in places], F.lit(0.0)]
+    totals = [F.sum(rest - lower) for rest, lower in pairwise(rests)]
+    return usable.groupBy(key, "idx").agg(reduce(operator.add, totals).alias("val"))
 
 
 def collect_entries(positions: DataFrame, key: str, size: int) -> DataFrame:
@@ -110,6 +104,10 @@ def describe_positions(entries: DataFrame, key: str, size: int) -> DataFrame:
     )
 
 
+def _top_place(magnitude: float) -> int:
+    return max((math.frexp(magnitude)[1] - 1) // _DIGIT_BITS, _LOWEST_TOP_PLACE)
+
+
 def _usable(entries: DataFrame, key: str, size: int) -> DataFrame:
     """Turn each entry outside the vector, or without a finite value, into a 0 at position 0.
 
