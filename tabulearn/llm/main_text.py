@@ -3,11 +3,11 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, StructType
 
-from tabulearn.llm.batches import text_bytes
+from tabulearn.llm.batches import text_bytes, unused_name
 from tabulearn.llm.content_slots import main_texts
 from tabulearn.llm.urls import host_and_path
 
@@ -17,6 +17,7 @@ COHORT_BYTES = 4 << 20
 # Any host beyond these has under one part in this many of the pages, and stays in one task.
 MAX_SPLIT_HOSTS = 100_000
 _COHORTS_PER_PART = 2
+_ADDED = StructType().add("text", "string").add("n_template_blocks", "long")
 
 
 def extract_main_text(
@@ -27,65 +28,64 @@ def extract_main_text(
     ``n_template_blocks`` tells how many of the page's blocks proved constant on its host.
 
     Every page takes part in the induction. A busy host is split over many tasks by a hash of the
-    URL, and a task goes through its pages in cohorts of at most ``cohort_pages``, in URL order. The
+    row, and a task goes through its pages in cohorts of at most ``cohort_pages``, in URL order. The
     pages are shuffled once, and the result does not depend on how they were partitioned.
 
     Null or empty html gives an empty text, and long or broken html is read whole. A page that is
     alone on its host, or whose URL is null or has no host, is judged by its markup alone. Copies of
     a page all get their text, and count once towards the template. Of equally likely regions the
     first is taken. Other columns pass through, except that those with the two names are replaced.
+    No pages give no rows.
     """
-    others = pages.drop(html, "text", "n_template_blocks")
-    carried = [pages[f"`{name.replace('`', '``')}`"] for name in others.columns]
+    site, parts, part, draw, source, address = (unused_name() for _ in range(6))
+    others = pages.drop(html, *_ADDED.names).schema
     host = host_and_path(url)[0]
-    rows = pages.select(
-        F.when(host != "", F.xxhash64(host)).alias("site"),
-        F.col(url).cast("string").alias("url"),
-        text_bytes(html).alias("html"),
-        F.struct(F.lit(True).alias("n_template_blocks"), *carried).alias("carried"),
+    scalars = [_column(field.name) for field in others if isinstance(field.dataType, AtomicType)]
+    rows = pages.withColumns(
+        {
+            site: F.when(host != "", F.xxhash64(host)),
+            draw: F.xxhash64(*scalars, text_bytes(html)),
+            source: text_bytes(html),
+            address: F.col(url).cast("string"),
+        }
     )
     busy = (
-        rows.groupBy("site")
-        .agg(F.ceil(F.count("*") / (_COHORTS_PER_PART * cohort_pages)).alias("parts"))
-        .where(F.col("parts") > 1)
-        .orderBy(F.desc("parts"), "site")
+        rows.groupBy(site)
+        .agg(F.ceil(F.count("*") / (_COHORTS_PER_PART * cohort_pages)).alias(parts))
+        .where(F.col(parts) > 1)
+        .orderBy(F.desc(parts), site)
         .limit(MAX_SPLIT_HOSTS)
     )
-    draw = F.xxhash64("url", "html")
-    schema = StructType([rows.schema["carried"]]).add("text", "string").add("template", "long")
+    part_of_site = F.pmod(draw, F.coalesce(parts, F.lit(1)))
 
     def extract(batches):
         for cohort in _cohorts(batches, cohort_pages):
-            sources = [page.decode(errors="replace") for page in cohort["html"].to_pylist()]
+            sources = [page.decode(errors="replace") for page in cohort[2].to_pylist()]
             texts, template = zip(*main_texts(sources), strict=True)
-            columns = [cohort["carried"], pa.array(texts, pa.string()), pa.array(template)]
-            yield pa.record_batch(columns, schema.names)
+            columns = [*cohort.columns[3:], pa.array(texts, pa.string()), pa.array(template)]
+            yield pa.record_batch(columns, [*others.names, *_ADDED.names])
 
     return (
-        rows.join(F.broadcast(busy), "site", "left")
-        .withColumn(
-            "part",
-            F.when(F.col("site").isNull(), draw).otherwise(
-                F.pmod(draw, F.coalesce("parts", F.lit(1)))
-            ),
-        )
-        .repartition("site", "part")
-        .sortWithinPartitions("site", "part", "url", F.xxhash64("html"))
-        .select("site", "part", "html", "carried")
-        .mapInArrow(extract, schema)
-        .select("carried.*", F.struct("text", "template").alias("text"))
-        .drop("n_template_blocks")
-        .withColumns({"text": F.col("text.text"), "n_template_blocks": F.col("text.template")})
+        rows.join(F.broadcast(busy), site, "left")
+        .withColumn(part, F.when(F.col(site).isNull(), F.col(draw)).otherwise(part_of_site))
+        .repartition(site, part)
+        .sortWithinPartitions(site, part, address, draw)
+        .select(site, part, source, *[_column(name).alias(unused_name()) for name in others.names])
+        .mapInArrow(extract, StructType([*others, *_ADDED]))
     )
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def _cohorts(batches: Iterator[pa.RecordBatch], cohort_pages: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's sorted pages wherever the host or part changes or a cohort is full."""
+    """Cut sorted rows of (site, part, html, ...) where site or part changes or a cohort is full."""
     held, current, count, size = [], None, 0, 0
     for batch in batches:
         first = 0
-        groups = zip(batch["site"].to_pylist(), batch["part"].to_pylist(), strict=True)
-        for row, (group, page) in enumerate(zip(groups, batch["html"], strict=True)):
+        groups = zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True)
+        for row, (group, page) in enumerate(zip(groups, batch[2], strict=True)):
             is_full = count >= cohort_pages or size >= COHORT_BYTES
             if count and (is_full or group != current or group[0] is None):
                 yield pa.concat_batches([*held, batch[first:row]])

@@ -184,5 +184,14 @@ def test_every_row_gets_its_text_however_the_table_is_divided(spark):
         assert_same_rows(extracted.drop("n_template_blocks").collect(), expected)
 
 
+def test_copies_of_one_page_are_spread_over_the_tasks(spark, as_if_large):
+    copies = spark.range(3000).selectExpr(
+        "id AS `page.id`", "'x://a.example/' AS url", "'<p>a' AS html", "map(1, 2) AS extra"
+    )
+    extracted = extract_main_text(copies, cohort_pages=8).where("text = 'a'")
+    loads = extracted.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert loads.sum() == 3000 and loads.max() < 750
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
