@@ -134,7 +134,8 @@ def build_index(
     A code has one bit per dimension, and at least ``min_bits``; more bits tighten the bounds.
     Rows with a null id take no part, nor do vectors that are null, empty or zero or that hold a
     null or non-finite component. Of rows that share an id, the first in array order stands for
-    all. Shorter vectors are padded with zeros, and other columns are ignored.
+    all. Shorter vectors are padded with zeros, and other columns are ignored. Without usable rows
+    the index is empty, and so is every search of it.
     """
     usable = stored(_usable(vectors, key, vector), "vectors")
     size = usable.count()

@@ -65,7 +65,7 @@ class QualityModel:
         The scores are probabilities of good quality, from the whole text and without a shuffle. A
         row is kept if its quality score is at least ``threshold``. A model that has learnt nothing
         scores 0.5. A null text is empty. Repeated rows and other columns pass through, except that
-        columns with the four names are replaced.
+        columns with the four names are replaced. An empty table stays empty.
         """
 
         def compute(texts: pa.Array, buckets: pa.Array) -> pa.Array:
@@ -94,8 +94,8 @@ def fit_quality_model(
 
     The texts are read once. Their views are stored, and only the bounded training rows reach the
     machine that fits. Labels that are neither 0 nor 1, that contradict each other, or whose key is
-    null or unknown are ignored. Documents with equal views count once. Unless both classes have an
-    example, the model learns nothing and keeps every document.
+    null or unknown are ignored. Documents with equal views count once. If a class has no example,
+    as in an empty table, the model learns nothing and keeps every document.
     """
     categories = tuple(categories)
     views = arrow_column(lambda: describe, PACKED_VIEWS, *view_inputs(text, categories))

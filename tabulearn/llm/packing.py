@@ -64,7 +64,7 @@ def packing_plan(
 
     The ids stay in the task that made them; ``ids_crc32`` lets a loader check its own. A null or
     empty text is one piece of one token. Every row is packed, also if it is repeated or its key is
-    null. Other columns are ignored.
+    null. Other columns are ignored, and no documents give no pieces.
     """
     encoded = tokenize(documents.select(F.col(key).alias("id"), text), tokenizer_path, text)
     pieces = cut_pieces(encoded.select("id", "token_ids"), capacity.longest_piece, end_id)

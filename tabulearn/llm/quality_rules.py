@@ -106,6 +106,7 @@ def apply_quality_rules(
     A null text is empty: its counts are 0, its ratio is null, and it has too few words. Texts of
     any length are measured whole, a value exactly at a limit passes, and repeated rows are judged
     alike. Other columns pass through, except that those with the names above are replaced.
+    An empty table stays empty.
     """
 
     def start():

@@ -92,10 +92,11 @@ class SuffixTree:
 
         Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (log10
         probability at the root alone) and ``score`` (in the whole tree). Only the hashes of rare
-        words are shuffled, to meet their counts, so no word can crowd a task.
+        words are shuffled, to meet their counts. Spark splits that join at any word that is
+        frequent here but was not in training.
 
         A null or empty text is just the end token. Every row is scored on its own, also if it is
-        repeated or its key is null. Other columns are ignored.
+        repeated or its key is null. Other columns are ignored, and no rows give no rows.
         """
         shared = documents.sparkSession.sparkContext.broadcast(tuple(self.nodes))
         depth, pseudo_count = self.settings.max_depth, self.settings.pseudo_count

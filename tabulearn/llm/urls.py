@@ -81,7 +81,7 @@ def judge_urls(
     Without one, ``rule`` is null, and the URL is blocked if its probability exceeds ``threshold``.
     A null or malformed URL has an empty host and path, and is left to the model. URLs of any length
     are read whole. Repeated rows and other columns pass through, except that columns with the five
-    names are replaced.
+    names are replaced. An empty table stays empty.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"A rule's verdict must be {ALLOW!r} or {BLOCK!r}.")
