@@ -23,12 +23,20 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulearn.llm.batches import arrow_column, binary_array, byte_view, text_bytes
+from tabulearn.llm.batches import (
+    arrow_column,
+    binary_array,
+    byte_view,
+    struct_array,
+    text_bytes,
+    with_fields,
+)
 from tabulearn.llm.pre_tokens import SPLIT_PATTERN, TOKEN_ID, SpanCache, pattern_borders
 
 MAX_REMEMBERED_PAIRS = 600_000
 _NEVER = 1 << 32
 _NO_TOKEN = -1
+_BOTH_WAYS = pa.struct({"token_ids": pa.binary(), "decoded": pa.binary()})
 
 
 class Vocabulary(NamedTuple):
@@ -91,22 +99,37 @@ def decode(
     bytes, and an id outside the vocabulary is an error.
     """
     shared = table.sparkSession.sparkContext.broadcast(vocabulary.spellings)
+    decoded = arrow_column(lambda: Decoder(shared.value), pa.binary(), F.coalesce(ids, F.lit(b"")))
+    return table.withColumn(output, decoded)
+
+
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+    """Add ``token_ids`` and ``decoded`` as ``encode`` and ``decode`` do, in one Python worker."""
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def start():
-        spelt = [None if text is None else text.encode("latin-1") for text in shared.value]
-        tokens = pa.array(spelt, pa.large_binary())
+        received = Vocabulary(*shared.value)
+        to_ids = SpanCache(pattern_borders, Encoder(received).encode_spans)
+        to_bytes = Decoder(received.spellings)
+        return lambda texts: struct_array([ids := to_ids(texts), to_bytes(ids)], _BOTH_WAYS)
+
+    return with_fields(documents, arrow_column(start, _BOTH_WAYS, text_bytes(text)))
+
 
-        def join_tokens(rows: pa.Array) -> pa.Array:
-            packed, row_offsets = byte_view(rows)
-            found = tokens.take(packed.view(TOKEN_ID))
-            if found.null_count:
-                raise IndexError("A token id is not in the vocabulary.")
-            data, offsets = byte_view(found)
-            return binary_array(data, offsets[row_offsets // TOKEN_ID.itemsize]).cast(pa.binary())
+class Decoder:
+    """Joins the bytes of the tokens of many rows at once."""
 
-        return join_tokens
+    def __init__(self, spellings: list[str | None]):
+        spelt = [None if text is None else text.encode("latin-1") for text in spellings]
+        self._tokens = pa.array(spelt, pa.large_binary())
 
-    return table.withColumn(output, arrow_column(start, pa.binary(), F.coalesce(ids, F.lit(b""))))
+    def __call__(self, rows: pa.Array) -> pa.Array:
+        packed, row_offsets = byte_view(rows)
+        found = self._tokens.take(packed.view(TOKEN_ID))
+        if found.null_count:
+            raise IndexError("A token id is not in the vocabulary.")
+        data, offsets = byte_view(found)
+        return binary_array(data, offsets[row_offsets // TOKEN_ID.itemsize]).cast(pa.binary())
 
 
 class Encoder:

@@ -82,8 +82,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Encode and decode every document, and report digests of its ids and of the decoded bytes."""
     vocabulary = byte_bpe.read_ranks(tokenizer_file(ranks, tokenizer_dir))
-    encoded = byte_bpe.encode(_texts(spark, data_dir), vocabulary).drop("text")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), vocabulary).select(
         "doc_id",
         (F.octet_length("token_ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
