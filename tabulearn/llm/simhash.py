@@ -119,7 +119,8 @@ def _with_first_member(signed: DataFrame, max_distance: int, slice_rows: int) ->
     classes = distinct.join(renamed, "fingerprint", "left").select(
         "fingerprint", F.coalesce("first_linked", "first").alias("first")
     )
-    return salted_join(signed, classes, "fingerprint")
+    # Against a stored table, Spark can also split groups of copies that are too small to be salted.
+    return salted_join(signed, stored(classes, "classes"), "fingerprint")
 
 
 def _simhash(data: bytes, shingle_words: int) -> int:
