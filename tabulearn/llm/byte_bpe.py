@@ -80,7 +80,7 @@ def encode(
     Every match of ``SPLIT_PATTERN`` is encoded on its own. There are no special tokens, and of
     equal merges the leftmost goes first. A null or empty text has no ids. The time is linear even
     in a single very long word. Repeated rows and other columns pass through, except that one
-    named ``output`` is replaced.
+    named ``output`` is replaced. An empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 

@@ -53,7 +53,7 @@ def near_duplicate_classes(
 
     Null and wordless texts have fingerprint 0 and are linked like any other. Repeated rows stay
     repeated. A row with a null key links others but names no component; if all keys of a component
-    are null, so is its id. Other columns are ignored.
+    are null, so is its id. Other columns are ignored, and no rows give no rows.
     """
     signed = stored(
         documents.select(
@@ -77,7 +77,7 @@ def drop_near_duplicates(
 
     The row with the smallest key stays, and null keys come last. Rows that share a key are told
     apart by their text, and of rows equal in both, one stays. Null and wordless texts fall into
-    one class. No column is added, so no name can clash.
+    one class. No column is added, so no name can clash. An empty table stays empty.
     """
     identity = F.struct(
         F.col(key).isNull().alias("is_unnamed"),
