@@ -29,9 +29,7 @@ from tabulearn.llm.pre_tokens import SpanCache
 BLANK_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
 
-_COUNTS = pa.struct(
-    {"n_pre_tokens": pa.int64(), "n_tokens": pa.int64(), "log_probability": pa.float64()}
-)
+_COUNTS = pa.struct({"n_tokens": pa.int64(), "log_probability": pa.float64()})
 
 
 class UnigramModel(NamedTuple):
@@ -68,29 +66,30 @@ def read_sentencepiece(path: str) -> UnigramModel:
 
 
 def count_tokens(documents: DataFrame, model: UnigramModel, text: str = "text") -> DataFrame:
-    """Add ``n_pre_tokens``, ``n_tokens`` and ``log_probability`` of the likeliest segmentation.
+    """Add ``n_tokens`` and the natural ``log_probability`` of each text's likeliest segmentation.
 
-    A pre-token is a run of blanks with everything up to the next blank. Each task solves its own
-    distinct pre-tokens, so nothing is shuffled, and the time is linear even in a very long word.
+    A text is cut into pre-tokens wherever no piece could reach across, such as before a word. Each
+    task solves its own distinct pre-tokens, so nothing is shuffled, and the time is linear even in
+    a very long word.
 
     A null or empty text gives zeros. Of equally likely segmentations, the one with the fewest
     tokens counts. Repeated rows and other columns pass through, except that columns with the
-    three names are replaced.
+    two names are replaced.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
     def start():
         scores, byte_fallback, normalizer = shared.value
         processor = SentencePieceProcessor(model_proto=normalizer) if normalizer else None
-        cache = SpanCache(_blank_borders, TrieSegmenter(scores, byte_fallback).solve)
+        segmenter = TrieSegmenter(scores, byte_fallback)
+        cache = SpanCache(segmenter.borders, segmenter.solve)
 
         def count(texts: pa.Array) -> pa.Array:
             packed, byte_offsets = byte_view(cache(_normalized(texts, processor)))
             solved = packed.view("<f8").reshape(-1, 2)
-            offsets = byte_offsets // (2 * solved.itemsize)
-            rows = row_numbers(offsets)
+            rows = row_numbers(byte_offsets // (2 * solved.itemsize))
             tokens, score = (np.bincount(rows, values, len(texts)) for values in solved.T)
-            return struct_array([np.diff(offsets), tokens.astype(np.int64), score], _COUNTS)
+            return struct_array([tokens.astype(np.int64), score], _COUNTS)
 
         return count
 
@@ -112,8 +111,16 @@ class TrieSegmenter:
                 entry = entry[1].setdefault(character, [None, {}])
             entry[0] = score
         self._characters = {piece for piece in scores if len(piece) == 1}
+        self._joinable = np.zeros(1 << 16, bool)
+        self._joinable[_byte_pairs(b"\xff".join(map(str.encode, scores)))] = True
+        self._joinable.reshape(256, 256)[:, 0x80:0xC0] = True
         self.nodes_computed = 0
 
+    def borders(self, texts: pa.Array) -> np.ndarray:
+        """Mark the bytes that start a character and follow the byte before them in no piece."""
+        data, _ = byte_view(texts)
+        return np.append(True, ~self._joinable[_byte_pairs(data)])[: len(data)]
+
     def solve(self, pre_tokens: list[bytes]) -> list[bytes]:
         """Return each pre-token's token count and score, packed as two doubles."""
         root = (0.0, 0, {})
@@ -150,11 +157,9 @@ class TrieSegmenter:
         return best, count, {}
 
 
-def _blank_borders(texts: pa.Array) -> np.ndarray:
-    data, _ = byte_view(texts)
-    borders = data == ord(" ")
-    borders[1:] &= data[:-1] != ord(" ")
-    return borders
+def _byte_pairs(data: bytes | np.ndarray) -> np.ndarray:
+    values = np.frombuffer(data, np.uint8).astype(np.uint16)
+    return values[:-1] << 8 | values[1:]
 
 
 def _normalized(texts: pa.Array, processor: SentencePieceProcessor | None) -> pa.Array:

@@ -1,5 +1,4 @@
 import math
-import re
 import struct
 from functools import cache
 
@@ -76,8 +75,7 @@ def test_counts_equal_one_programme_over_each_whole_text(odd_documents, model):
     for row in rows:
         text = f" {row.text}" if row.text else ""
         score, count = _whole_text_programme(text, model.scores)
-        assert (row.n_tokens, row.n_pre_tokens) == (count, len(re.findall(" +[^ ]*", text)))
-        assert row.log_probability == pytest.approx(score)
+        assert (row.n_tokens, row.log_probability) == (count, pytest.approx(score))
 
 
 def test_ranked_pieces_form_a_distribution_and_count_nearly_as_their_tokenizer(spark, model):
@@ -91,5 +89,5 @@ def test_ranked_pieces_form_a_distribution_and_count_nearly_as_their_tokenizer(s
 def test_a_model_without_bytes_or_normaliser_and_no_rows(spark, no_documents):
     toy = UnigramModel(TOY_SCORES, byte_fallback=False)
     counted = count_tokens(spark.createDataFrame([(0, "aab a漢")], DOCUMENTS).coalesce(1), toy)
-    assert counted.drop("doc_id", "text").first() == (2, 3, -6.0 - 3.0 - 17.0)
+    assert counted.drop("doc_id", "text").first() == (3, -6.0 - 3.0 - 17.0)
     assert count_tokens(no_documents, toy).collect() == []
