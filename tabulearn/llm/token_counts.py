@@ -74,7 +74,7 @@ def count_tokens(documents: DataFrame, model: UnigramModel, text: str = "text")
 
     A null or empty text gives zeros. Of equally likely segmentations, the one with the fewest
     tokens counts. Repeated rows and other columns pass through, except that columns with the
-    two names are replaced.
+    two names are replaced. An empty table stays empty.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tuple(model))
 
