@@ -1,4 +1,5 @@
 import math
+import random
 import struct
 from functools import cache
 
@@ -86,6 +87,25 @@ def test_ranked_pieces_form_a_distribution_and_count_nearly_as_their_tokenizer(s
     assert counted.n_tokens == pytest.approx(len(merged), rel=0.08)
 
 
+def test_a_unigram_model_gives_segmentations_as_likely_as_the_librarys(spark, model, tmp_path):
+    definition = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    definition.ParseFromString(model.normalizer)
+    definition.trainer_spec.model_type = definition.trainer_spec.UNIGRAM
+    # The library adds scores in single precision, which is exact for these made-up ones.
+    draw = random.Random(0)
+    for piece in definition.pieces:
+        piece.score = -draw.randrange(5 * 256, 15 * 256) / 256
+    (tmp_path / "unigram.model").write_bytes(definition.SerializeToString())
+
+    library = SentencePieceProcessor(model_file=f"{tmp_path}/unigram.model")
+    texts = [(seed, prose(seed, 400).replace("\n", "  ")) for seed in range(20)]
+    table = spark.createDataFrame(texts, DOCUMENTS).coalesce(1)
+    for row in count_tokens(table, read_sentencepiece(f"{tmp_path}/unigram.model")).collect():
+        ids = library.encode(row.text)
+        assert row.log_probability == sum(map(library.get_score, ids))
+        assert 0.99 * len(ids) <= row.n_tokens <= len(ids)
+
+
 def test_a_model_without_bytes_or_normaliser_and_no_rows(spark, no_documents):
     toy = UnigramModel(TOY_SCORES, byte_fallback=False)
     counted = count_tokens(spark.createDataFrame([(0, "aab a漢")], DOCUMENTS).coalesce(1), toy)
