@@ -111,33 +111,42 @@ def count_grams(texts: DataFrame, max_length: int, min_share: float, min_count:
 
 
 def _report(batches, max_length: int, share: float) -> Iterator[pa.RecordBatch]:
-    for symbols in _blocks(batches):
-        is_token = symbols != START
-        keys, is_whole = symbols, is_token
+    for block in _blocks(batches):
+        tokens = sum(np.count_nonzero(symbols != START) for symbols in block)
+        keys = np.empty(tokens, np.int64)
         for length in range(1, max_length + 1):
-            if length > 1:
-                keys = extended(keys[:-1], symbols[length - 1 :])
-                # Only its first symbol may be a start; otherwise it spans two texts.
-                is_whole = is_token[length - 1 :] & (is_whole[:-1] if length > 2 else True)
-            least = 1 if length == 1 else int(share * is_token.sum()) + 1
-            found, counts = _repeated(keys[is_whole], least)
+            filled = 0
+            for symbols in block:
+                sequences = _sequences(symbols, length)
+                keys[filled : filled + len(sequences)] = sequences
+                filled += len(sequences)
+            found, counts = _repeated(keys[:filled], 1 if length == 1 else int(share * tokens) + 1)
             columns = [found, np.full(len(found), length == 1), counts]
             yield from pa.table(columns, ["key", "is_word", "count"]).to_batches(1 << 16)
 
 
-def _blocks(batches) -> Iterator[np.ndarray]:
-    """Gather a task's symbols into blocks of whole texts. A short rest joins the block before."""
-    held, size = [], 0
+def _sequences(symbols: np.ndarray, length: int) -> np.ndarray:
+    """The keys of all sequences that end in a token and lie within one text."""
+    keys, is_token = symbols, symbols != START
+    is_whole = is_token
+    for step in range(1, length):
+        keys = extended(keys[:-1], symbols[step:])
+        is_whole = is_token[step:] & (is_whole[:-1] if step > 1 else True)
+    return keys[is_whole]
+
+
+def _blocks(batches) -> Iterator[list[np.ndarray]]:
+    """Gather the symbols of a task's slices into blocks. A short rest joins the block before."""
+    held = []
     for texts in sliced_values(batches):
         held.append(symbols_of(texts)[0])
-        size += len(held[-1])
-        if size >= 2 * _BLOCK_SYMBOLS:
-            taken = np.searchsorted(np.cumsum(list(map(len, held))), _BLOCK_SYMBOLS) + 1
-            block, held = np.concatenate(held[:taken]), held[taken:]
-            size -= len(block)
-            yield block
+        ends = np.cumsum(list(map(len, held)))
+        if ends[-1] >= 2 * _BLOCK_SYMBOLS:
+            taken = np.searchsorted(ends, _BLOCK_SYMBOLS) + 1
+            yield held[:taken]
+            held = held[taken:]
     if held:
-        yield np.concatenate(held)
+        yield held
 
 
 def _repeated(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:

@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -118,7 +119,7 @@ def test_blocks_hold_whole_texts_and_no_short_rest(monkeypatch):
     monkeypatch.setattr(batches, "SLICE_BYTES", 100)
     monkeypatch.setattr(grams, "_BLOCK_SYMBOLS", 400)
     texts = pa.array(_chains(0, 100), pa.binary())
-    blocks = list(grams._blocks([pa.record_batch([texts], ["text"])]))
+    blocks = list(map(np.concatenate, grams._blocks([pa.record_batch([texts], ["text"])])))
     assert len(blocks) > 3
     assert all(block[0] == grams.START and len(block) >= 300 for block in blocks)
     assert [symbol for block in blocks for symbol in block] == list(grams.symbols_of(texts)[0])
