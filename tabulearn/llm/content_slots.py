@@ -24,7 +24,7 @@ BULK_SHARE, MINOR_SHARE = 2 / 3, 0.2
 # A line of up to this many characters may be a name, a date or a label rather than a sentence.
 SHORT_LINE = 50
 _DIGIT = re.compile("[0-9]")
-_TITLE = re.compile("<title>([^<]+)", re.IGNORECASE)
+_TITLE = re.compile("<title[^<>]*>([^<]+)", re.IGNORECASE)
 
 
 def main_texts(sources: list[str]) -> list[tuple[str, int]]:

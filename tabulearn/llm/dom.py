@@ -22,6 +22,11 @@ BLOCKS = HEADINGS | _names(
 UNREAD = _names("iframe noembed noframes noscript script style template textarea title")
 CONTROLS = _names("audio button canvas datalist object select svg video")
 EMPTY = _names("area base br col embed hr img input link meta param source track wbr")
+# Words that name adverts and consent notices, which sites also insert as inline elements.
+INSERT_NAMES = _names(
+    "ad ads adsbygoogle advert advertisement advertising adverts consent cookie cookies gdpr promo "
+    "sponsor sponsored"
+)
 # The open elements that a start tag ends, and those that shield them from it.
 IMPLIED_ENDS = {
     "li": (_names("li"), _names("ul ol menu")),
@@ -36,12 +41,18 @@ MAX_DEPTH = 128
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)"""
-    r"|!--.*?(?:-->|\Z)|[!?/][^>]*+(?:>|\Z))",
+    r"|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+(?:>|\Z))",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Classes that give a topic or a state ("tag-ads", "has-sidebar", "comments-open"), and generated
+# codes ("4ad2"), do not say what an element is.
+_NOT_A_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|topic|with|without)[-_]\S*+"
+    r"|\S*[-_](?:closed|disabled|enabled|open)(?!\S))|[0-9][0-9A-Za-z]*+"
+)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _END_OF = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in UNREAD}
 
@@ -88,7 +99,7 @@ def parse(page: str) -> Node:
             builder.end(tag)
         elif tag not in UNREAD:
             builder.start(tag, attributes)
-        elif not attributes.endswith("/"):
+        elif not _closes_itself(attributes):
             position = _END_OF[tag].search(page, position).start()
     builder.add_text(page[position:])
     builder.close(1)
@@ -100,7 +111,7 @@ class _Builder:
         self.path = [Node("body")]
         self._too_deep = Counter()
         self._parts, self._linked, self._in_link = [], 0, False
-        # The control or hidden inline element being skipped: its tag, nesting and depth.
+        # The inline element being skipped: its tag, nesting and depth.
         self._skipped, self._nesting, self._skip_depth = None, 0, 0
 
     def add_text(self, raw: str) -> None:
@@ -126,9 +137,7 @@ class _Builder:
             self.close(len(self.path))
         elif not (self._skipped or tag in EMPTY or tag in ("html", "body")):
             self._in_link |= tag == "a" and "href" in attributes.lower()
-            may_hide = "hidden" in attributes or "none" in attributes
-            is_skipped = tag in CONTROLS or (may_hide and "hidden" in _names_in(attributes))
-            if is_skipped and not attributes.endswith("/"):
+            if _is_skipped(tag, attributes) and not _closes_itself(attributes):
                 self._skipped, self._nesting, self._skip_depth = tag, 1, len(self.path)
 
     def end(self, tag: str) -> None:
@@ -167,13 +176,32 @@ class _Builder:
                 return
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not the end of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.rsplit(maxsplit=1)[-1]
+    return "=" not in last or last.endswith(('"/', "'/"))
+
+
+def _is_skipped(tag: str, attributes: str) -> bool:
+    """Whether an inline element is a control, is hidden, or is an insert other than a link."""
+    if tag in CONTROLS or not INSERT_NAMES.isdisjoint(tag.split("-")):
+        return True
+    if tag == "a":
+        may_hide = "hidden" in attributes or "none" in attributes
+        return may_hide and "hidden" in _names_in(attributes)
+    names = _names_in(attributes)
+    return "hidden" in names or not names.isdisjoint(INSERT_NAMES)
+
+
 def _names_in(attributes: str) -> frozenset[str]:
     """The words that name an element. ``hidden`` is among them only if the element is not shown."""
     if not attributes:
         return frozenset()
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    names = frozenset(map(str.lower, _NAME_PART.findall(naming)))
+    names = frozenset(map(str.lower, _NAME_PART.findall(_NOT_A_NAME.sub(" ", naming))))
     is_hidden = (
         "hidden" in values
         or "hidden" in naming.split()

@@ -1,19 +1,22 @@
 """The parts of a page that its own markup sets apart from the article: menus, adverts, comments."""
 
+import re
 from itertools import takewhile
 
-from tabulearn.llm.dom import Node
+from tabulearn.llm.dom import HEADINGS, INSERT_NAMES, Node
 
 # Elements that stand around an article, and the words that sites commonly name such parts with.
 FURNITURE_TAGS = frozenset({"aside", "dialog", "footer", "form", "menu", "nav"})
-FURNITURE_NAMES = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer discussion disqus footer gdpr masthead menu modal nav navbar
-    navigation newsletter notice overlay pager pagination popup promo recommended related replies
-    reply search share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar
+MENU_NAMES = frozenset({"menu", "nav", "navbar", "navigation"})
+COMMENT_NAMES = frozenset({"comment", "commentlist", "comments", "disqus", "replies", "reply"})
+OTHER_NAMES = frozenset(
+    """alert banner breadcrumb breadcrumbs complementary contentinfo copyright dialog disclaimer
+    discussion footer masthead modal newsletter notice overlay pager pagination popup recommended
+    related search share sharing sidebar signup social subscribe tags toolbar topbar
     widget""".split()
 )
+FURNITURE_NAMES = INSERT_NAMES | MENU_NAMES | COMMENT_NAMES | OTHER_NAMES
+_LETTERS = re.compile("[a-z]+")
 
 
 def without_furniture(page: Node) -> Node:
@@ -24,7 +27,8 @@ def without_furniture(page: Node) -> Node:
 def _frames(page: Node) -> set[Node]:
     """The elements around ``main``, or around the only headline that has paragraphs beside it.
 
-    A form, or a box named "with-sidebar", can hold the whole article, and is no furniture then.
+    A form, or a box named "sidebar-layout", can hold the whole article, and is no furniture then.
+    Nor is an outermost form that holds the site's menu.
     """
     mains, headed = [], []
 
@@ -42,7 +46,15 @@ def _frames(page: Node) -> set[Node]:
     visit(page, ())
     around = headed[0] if len(headed) == 1 else ()
     frames = {box for box in around if any(node.tag == "p" for node in box.elements())}
-    return frames.union(*mains[:1])
+    return frames.union(*mains[:1], filter(_is_page_form, page.children))
+
+
+def _is_page_form(node: Node) -> bool:
+    return node.tag == "form" and any(
+        inner.tag == "nav" or not inner.names.isdisjoint(MENU_NAMES)
+        for child in node.children
+        for inner in child.elements()
+    )
 
 
 def _is_site_part(node: Node) -> bool:
@@ -58,11 +70,13 @@ def _is_site_header(node: Node) -> bool:
 def _pruned(node: Node, frames: set[Node], in_article: bool) -> Node:
     copy = Node(node.tag, node.names)
     in_article = in_article or node.tag in ("article", "main")
-    for child in node.children:
+    for place, child in enumerate(node.children):
         if child.text:
             copy.children.append(child)
         elif "hidden" not in child.names and (
-            child in frames or not (_is_furniture(child, in_article) or _is_reply(child, node))
+            child in frames
+            or not (_is_furniture(child, in_article) or _is_reply(child, node))
+            or _is_chapter(node.children[place : place + 2])
         ):
             inner = _pruned(child, frames, in_article)
             if inner.children:
@@ -75,6 +89,22 @@ def _is_furniture(node: Node, in_article: bool) -> bool:
     return is_marked or (not in_article and _is_site_header(node))
 
 
+def _is_chapter(siblings: list[Node]) -> bool:
+    """Whether the first sibling opens a part of the text and is named after its heading.
+
+    Such a name, like "related-work" or "binary-search", is an anchor and marks no furniture.
+    """
+    names = siblings[0].names
+    opening = siblings[0].children if siblings[0].tag == "section" else siblings
+    if len(opening) < 2 or names <= FURNITURE_NAMES or not names.isdisjoint(COMMENT_NAMES):
+        return False
+    heading, text = opening[:2]
+    if heading.tag not in HEADINGS or text.tag != "p":
+        return False
+    words = {word for leaf in heading.leaves() for word in _LETTERS.findall(leaf.text.lower())}
+    return names == words and any(2 * leaf.linked < len(leaf.text) for leaf in text.leaves())
+
+
 def _is_reply(node: Node, parent: Node) -> bool:
     """In HTML, an article nested beside the paragraphs of another is a comment on it."""
     return node.tag == parent.tag == "article" and any(one.tag == "p" for one in parent.children)

@@ -41,6 +41,13 @@ LAYOUTS = {
     "sections": "<div>{varying}</div><div><h1>{title}</h1>{sections}</div><div>{notice}</div>",
     "line breaks": "<table><tr><td>{links}<td><b>{title}</b><br>{lines}<td>{varying}</table>",
     "framed by a form": "<form><div>{links}</div><div><h1>{title}</h1>{body}</div></form>",
+    "a form, no h1": "<form><nav>{links}</nav><div><h2>{title}</h2>{body}</div></form>",
+    "topics as classes": """<article class="post category-social tag-ads comments-open">
+        <h2>{title}</h2>{body}</article><div id=comments>{comments}</div>""",
+    "states as classes": """<div class="layout has-sidebar"><div><h2>{title}</h2>{body}</div>
+        <div class="sidebar sidebar-open"><p>{notice}</div></div>""",
+    "inline inserts": """<article><h1>{title}</h1><ins class=adsbygoogle>{varying}</ins>
+        <cookie-banner><p>{notice}</p></cookie-banner>{body}<span class=advert>{varying}</span>""",
 }
 NAMELESS_TEMPLATES = {"no h1", "nameless boxes", "title apart"}
 
@@ -126,13 +133,31 @@ def test_a_crowd_of_near_copies_keeps_its_article(layout, others):
         ("<p>a&#" + "9" * 5000 + ";b", "a\ufffdb"),
         ("<div>" * 5000 + "deep" + "</div>" * 5000 + "<p>end", "deep\nend"),
         ("<p>a" + "<a b='" * 20_000, "a"),
+        ("<p>a<!-->b<!--->c<!-- no --!>d", "abcd"),
+        ("<p>a<script src=x://y/>no</script>b<script src='z'/>c<svg/>d", "abcd"),
+        ("<p id=4ad2>a <a class=sponsored href=/>b</a> c d e<p class=css-1nav>f", "a b c d e\nf"),
+        ("<p class='" + "a-" * 50_000 + "'>a", "a"),
     ],
-    ids=range(12),
+    ids=range(16),
 )
 def test_markup_is_read_as_a_browser_would(source, text):
     assert main_texts([source, "<div><div>" * 70 + "<p>other"])[0][0] == text
 
 
+def test_anchors_named_after_a_heading_mark_no_furniture():
+    source = """<article><h1>Trees</h1><p>a<h2 id=related-work>Related work</h2><p>b
+        <section id=binary-search><h2>2. Binary search</h2><p>c</section>
+        <section id=related-posts><h2>Related posts</h2><p><a href=/>no</a></section>
+        <section id=reader-comments><h2>Reader comments</h2><p>no</section>
+        <section id=cookie-notice><h2>Cookie notice</h2><p>no</section>"""
+    assert main_texts([source])[0][0] == "Trees\na\nRelated work\nb\n2. Binary search\nc"
+
+
+def test_a_page_of_nothing_but_furniture_has_no_text():
+    source = "<nav>Home</nav><form><h2>Log in</h2><p>Your name</form><div id=comments><p>First"
+    assert main_texts([source]) == [("", 0)]
+
+
 def test_tree_matching_keeps_order_and_levels():
     def size(left, right):
         trees = parse(left), parse(right)
