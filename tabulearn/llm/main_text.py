@@ -3,9 +3,9 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructType
+from pyspark.sql.types import AtomicType, DataType, StructType, VariantType
 
 from tabulearn.llm.batches import text_bytes, unused_name
 from tabulearn.llm.content_slots import main_texts
@@ -38,17 +38,19 @@ def extract_main_text(
     No pages give no rows.
     """
     site, parts, part, draw, source, address = (unused_name() for _ in range(6))
-    others = pages.drop(html, *_ADDED.names).schema
     host = host_and_path(url)[0]
-    scalars = [_column(field.name) for field in others if isinstance(field.dataType, AtomicType)]
-    rows = pages.withColumns(
-        {
-            site: F.when(host != "", F.xxhash64(host)),
-            draw: F.xxhash64(*scalars, text_bytes(html)),
-            source: text_bytes(html),
-            address: F.col(url).cast("string"),
-        }
-    )
+    working = {
+        site: F.when(host != "", F.xxhash64(host)),
+        source: text_bytes(html),
+        address: F.col(url).cast("string"),
+    }
+    rows = pages.withColumns(working).drop(html, *_ADDED.names)
+    # The caller's names may repeat or hold dots, so those columns travel under other names.
+    names = rows.columns[: -len(working)]
+    rows = rows.toDF(*[unused_name() for _ in names], *working)
+    others = rows.drop(*working).schema
+    hashable = [field.name for field in others if _is_hashable(field.dataType)]
+    rows = rows.withColumn(draw, F.xxhash64(*hashable, source))
     busy = (
         rows.groupBy(site)
         .agg(F.ceil(F.count("*") / (_COHORTS_PER_PART * cohort_pages)).alias(parts))
@@ -70,13 +72,14 @@ def extract_main_text(
         .withColumn(part, F.when(F.col(site).isNull(), F.col(draw)).otherwise(part_of_site))
         .repartition(site, part)
         .sortWithinPartitions(site, part, address, draw)
-        .select(site, part, source, *[_column(name).alias(unused_name()) for name in others.names])
+        .select(site, part, source, *others.names)
         .mapInArrow(extract, StructType([*others, *_ADDED]))
+        .toDF(*names, *_ADDED.names)
     )
 
 
-def _column(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
+def _is_hashable(kind: DataType) -> bool:
+    return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
 
 
 def _cohorts(batches: Iterator[pa.RecordBatch], cohort_pages: int) -> Iterator[pa.RecordBatch]:

@@ -218,5 +218,13 @@ def test_copies_of_one_page_are_spread_over_the_tasks(spark, as_if_large):
     assert loads.sum() == 3000 and loads.max() < 750
 
 
+def test_extra_columns_may_have_any_name_and_type(spark):
+    extra = ["1 AS twice", "2 AS twice", "3 AS `a``b.c`", "parse_json('[4]') AS headers"]
+    pages = spark.range(1).selectExpr("'x://a/' AS url", "'<p>a' AS html", *extra)
+    extracted = extract_main_text(pages)
+    assert extracted.columns == [*pages.drop("html").columns, "text", "n_template_blocks"]
+    assert list(map(str, extracted.first())) == ["x://a/", "1", "2", "3", "[4]", "a", "0"]
+
+
 def test_no_pages(spark):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
