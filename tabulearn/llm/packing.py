@@ -114,16 +114,12 @@ def place_pieces(
     is null, below 1 or beyond the capacity is an error, and no pieces give no sequences. Columns
     named ``sequence_id`` or ``offset`` are replaced.
     """
-    number, group = unused_name(), unused_name()
-    numbered = pieces.drop("sequence_id", "offset").withColumn(
-        number, F.monotonically_increasing_id()
-    )
+    pieces = pieces.drop("sequence_id", "offset")
+    # The caller's names may repeat or hold dots, so those columns travel under other names.
+    names = ["length" if name.lower() == "length" else unused_name() for name in pieces.columns]
+    numbered = pieces.toDF(*names).withColumn("sequence_id", F.monotonically_increasing_id())
     # Once stored, the numbers survive a lost task. A sequence takes that of its first piece.
-    alone = (
-        stored(numbered, "pieces")
-        .withColumnRenamed(number, "sequence_id")
-        .withColumn("offset", F.lit(0).cast("long"))
-    )
+    alone = stored(numbered, "pieces").withColumn("offset", F.lit(0).cast("long"))
     is_full = F.col("length").eqNullSafe(capacity.tokens) & F.lit(
         capacity.longest_piece == capacity.tokens
     )
@@ -134,14 +130,15 @@ def place_pieces(
         table = table.sort_by([("length", "descending"), ("sequence_id", "ascending")])
         openers, offsets = best_fit(table["length"].fill_null(0).to_pylist(), capacity)
         return (
-            table.drop_columns([group, "sequence_id", "offset"])
+            table.drop_columns(["group", "sequence_id", "offset"])
             .append_column("sequence_id", table["sequence_id"].take(openers))
             .append_column("offset", pa.array(offsets, pa.int64()))
         )
 
-    dealt = partial.withColumn(group, F.pmod(F.xxhash64("sequence_id"), groups).cast("int"))
-    placed = partition_by_number(dealt, group, groups).groupBy(group)
-    return alone.where(is_full).unionByName(placed.applyInArrow(place, alone.schema))
+    dealt = partial.withColumn("group", F.pmod(F.xxhash64("sequence_id"), groups).cast("int"))
+    grouped = partition_by_number(dealt, "group", groups).groupBy("group")
+    placed = alone.where(is_full).unionByName(grouped.applyInArrow(place, alone.schema))
+    return placed.toDF(*pieces.columns, "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, ids: str = "token_ids") -> DataFrame:

@@ -124,3 +124,12 @@ def test_sequences_can_be_assembled_and_taken_apart(spark, path, ids_of):
 
 def test_no_documents_give_no_pieces(no_documents, path):
     assert packing_plan(no_documents, path, end_id=2).collect() == []
+
+
+def test_columns_of_any_name_travel_with_their_piece(spark):
+    extra = ["id AS twice", "-id AS twice", "7 AS `a``b.c`", "'mine' AS group"]
+    pieces = spark.range(1, 4, numPartitions=1).selectExpr("id AS Length", *extra)
+    placed = place_pieces(pieces, Capacity(tokens=3))
+    assert placed.columns == [*pieces.columns, "sequence_id", "offset"]
+    expected = [(n, n, -n, 7, "mine", offset) for n, offset in [(1, 2), (2, 0), (3, 0)]]
+    assert_same_rows(placed.drop("sequence_id").collect(), expected)
