@@ -52,13 +52,15 @@ def fit_url_model(
 ) -> LinearModel:
     """Learn which URLs to block from at most ``max_labelled`` examples, drawn by hash.
 
-    A label of 1 or true means block. Rows with a null URL or label are left out, and repeats of a
-    host, path and label count once. Without examples every URL gets probability 0.5.
+    A label of 1 or true means block. Rows with a null URL, or whose label is null or no truth
+    value, are left out, and repeats of a host, path and label count once. Without examples every
+    URL gets probability 0.5.
     """
     host, path = _framed(*host_and_path(url))
+    is_blocked = F.col(label).try_cast("boolean")
     sample = (
-        labelled.where(F.col(url).isNotNull() & F.col(label).isNotNull())
-        .select(host.alias("host"), path.alias("path"), F.col(label).cast("boolean").alias("label"))
+        labelled.where(F.col(url).isNotNull() & is_blocked.isNotNull())
+        .select(host.alias("host"), path.alias("path"), is_blocked.alias("label"))
         .distinct()
         .orderBy(F.xxhash64("host", "path", "label"))
         .limit(max_labelled)

@@ -79,6 +79,15 @@ def test_no_examples_no_pages_and_bad_rules(spark):
         judge_urls(nothing, blank, [Rule("deny", "net")])
 
 
+def test_labels_that_are_no_truth_value_are_ignored(spark):
+    clear = [("http://casino.example/", "true"), ("http://school.example/", "0")]
+    models = [
+        fit_url_model(spark.createDataFrame(rows, "url string, blocked string").coalesce(1))
+        for rows in (clear, [*clear, ("http://garden.example/", "maybe")])
+    ]
+    assert models[0].weights.any() and np.array_equal(models[0].weights, models[1].weights)
+
+
 def test_ngrams_stay_within_their_value_and_hash_by_content():
     rows, hashes = hashed_ngrams(pa.array([b"abcab", b"", b"ab", b"cabc"]), 3, 18)
     assert list(rows) == [0, 0, 0, 3, 3]
