@@ -6,24 +6,29 @@ and only pairs that reach that minimum have their bits compared.
 
 One index for the whole corpus would have just 2,048 lists. So it is sharded by the bytes at a few
 positions, in several ways, such that every pair that reaches the minimum meets in some shard.
+
+Near copies of one text fill long lists. A few of their pairs suffice to connect them, and the
+remaining pairs within that component are then passed over.
 """
 
 from collections.abc import Iterator
-from itertools import combinations, count
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulearn.llm.components import spanning_links
+from tabulearn.llm.components import Forest
 from tabulearn.operators.joins import broadcast_if_small
 from tabulearn.runtime import stored
 
 POSITIONS = 8
 SLICE_ROWS = 2048
-# How many postings a task indexes together, and how many links it holds before thinning them out.
+# How many postings a task indexes together.
 _WORKING_ROWS = 1 << 18
+# How many of its successors a posting meets at first, and how that grows while a list is unfinished.
+_FIRST_REACH, _REACH_GROWTH = 32, 8
 _LINKS = pa.schema({"left": pa.int64(), "right": pa.int64()})
 
 
@@ -66,8 +71,9 @@ def link_fingerprints(
 
     def search(batches):
         for tiles, layout, values in _whole_tiles(batches):
-            links = _close_pairs(tiles, layout, values, layouts, max_distance)
-            yield pa.record_batch(list(_thinned(links)), _LINKS)
+            index = PostingSearch(values, max_distance)
+            index.search(tiles, layout, layouts)
+            yield pa.record_batch(list(index.links()), _LINKS)
 
     return (
         postings.join(broadcast_if_small(crowded), ["layout", "key"], "left")
@@ -110,39 +116,59 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     yield held
 
 
-def _close_pairs(
-    tiles: np.ndarray,
-    layout: np.ndarray,
-    values: np.ndarray,
-    layouts: list[tuple[int, ...]],
-    max_distance: int,
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Walk the posting lists of many tiles at once, and yield the pairs that pass both checks."""
-    tile_numbers = np.unique(tiles, return_inverse=True)[1]
-    for position in range(POSITIONS):
-        # At a position of its key a shard has one list, which would pair everything.
-        rows = np.flatnonzero(np.array([position not in key for key in layouts])[layout])
-        lists = tile_numbers[rows] * 256 + (values[rows] >> 8 * position & 0xFF)
-        order = np.argsort(lists)
-        lists, members = np.append(lists[order], -1), values[rows[order]]
-        places = np.arange(len(members))
-        for gap in count(1):
-            places = places[lists[places] == lists[places + gap]]
+class PostingSearch:
+    """Connects the fingerprints of many tiles at once. ``tallied`` counts the pairs it examines."""
+
+    def __init__(self, values: np.ndarray, max_distance: int):
+        self._fingerprints, self._nodes = np.unique(values, return_inverse=True)
+        self._forest = Forest(len(self._fingerprints))
+        self._max_distance = max_distance
+        self.tallied = 0
+
+    def search(self, tiles: np.ndarray, layout: np.ndarray, layouts: list[tuple[int, ...]]) -> None:
+        """Walk the posting lists, given each value's tile and the number of its layout."""
+        tile_numbers = np.unique(tiles, return_inverse=True)[1]
+        for position in range(POSITIONS):
+            # At a position of its key a shard has one list, which would pair everything.
+            rows = np.flatnonzero(np.array([position not in key for key in layouts])[layout])
+            nodes, reach = self._nodes[rows], _FIRST_REACH
+            lists = tile_numbers[rows] * 256 + (self._fingerprints[nodes] >> 8 * position & 0xFF)
+            while len(nodes):
+                is_unfinished = np.isin(lists, self._walk(lists, nodes, reach))
+                lists, nodes = lists[is_unfinished], nodes[is_unfinished]
+                reach *= _REACH_GROWTH
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """One link from each fingerprint to the smallest other one that it is connected with."""
+        roots = self._forest.roots()
+        linked = np.flatnonzero(roots != np.arange(len(roots)))
+        return self._fingerprints[linked], self._fingerprints[roots[linked]]
+
+    def _walk(self, lists: np.ndarray, nodes: np.ndarray, reach: int) -> np.ndarray:
+        """Pair postings with up to ``reach`` successors, and return the lists that may have more.
+
+        Each list ends with the postings of its largest component. Those need not meet each other,
+        and all the rest meet them on their way to the end.
+        """
+        roots = self._forest.roots()
+        rank = np.argsort(np.argsort(np.bincount(roots), kind="stable"))[roots[nodes]]
+        order = np.argsort(lists * len(roots) + rank)
+        lists, nodes = lists[order], nodes[order]
+        last = np.searchsorted(lists, lists, "right") - 1
+        places = np.flatnonzero(roots[nodes] != roots[nodes[last]])
+        members = self._fingerprints[nodes]
+        for gap in range(1, reach + 1):
+            places = places[places + gap <= last[places]]
             if not len(places):
                 break
-            difference = members[places] ^ members[places + gap]
-            shared_bytes = np.bitwise_count((difference.view(np.uint8) == 0).view(np.uint64))
-            candidates = np.flatnonzero(shared_bytes >= POSITIONS - max_distance)
-            distance = np.bitwise_count(difference[candidates].view(np.uint64))
-            close = places[candidates[distance <= max_distance]]
-            yield members[close], members[close + gap]
-
-
-def _thinned(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    held, new = [np.empty((2, 0), np.int64)], 0
-    for pair in pairs:
-        held.append(pair)
-        new += len(pair[0])
-        if new >= _WORKING_ROWS:
-            held, new = [spanning_links(*np.hstack(held))], 0
-    return spanning_links(*np.hstack(held))
+            close = places[self._close(members[places] ^ members[places + gap])]
+            self._forest.link(nodes[close], nodes[close + gap])
+        return lists[places]
+
+    def _close(self, differences: np.ndarray) -> np.ndarray:
+        """Tally each pair's shared bytes, and compare the bits of those that have enough."""
+        self.tallied += len(differences)
+        shared_bytes = np.bitwise_count((differences.view(np.uint8) == 0).view(np.uint64))
+        candidates = np.flatnonzero(shared_bytes >= POSITIONS - self._max_distance)
+        distances = np.bitwise_count(differences[candidates].view(np.uint64))
+        return candidates[distances <= self._max_distance]

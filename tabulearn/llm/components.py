@@ -9,19 +9,32 @@ from pyspark.sql import functions as F
 from tabulearn.runtime import stored
 
 
-def spanning_links(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace links by one from each node to the smallest node that it is connected with."""
-    nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
-    one, other = places[: len(left)], places[len(left) :]
-    root = np.arange(len(nodes))
-    while len(one):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(above := root[root], root):
-            root = above
-        one, other = root[one], root[other]
-        one, other = one[one != other], other[one != other]
-    linked = np.flatnonzero(root != np.arange(len(nodes)))
-    return nodes[linked], nodes[root[linked]]
+class Forest:
+    """The components of nodes numbered from 0, as far as the links added so far show them."""
+
+    def __init__(self, size: int):
+        self._root = np.arange(size)
+        self._waiting, self._waiting_links = [], 0
+
+    def link(self, one: np.ndarray, other: np.ndarray) -> None:
+        """Add links. They are merged in bulk, once there are as many as nodes."""
+        self._waiting.append((one, other))
+        self._waiting_links += len(one)
+        if self._waiting_links >= len(self._root):
+            self.roots()
+
+    def roots(self) -> np.ndarray:
+        """For every node, the smallest node that it is connected with."""
+        root = self._root.copy()
+        one, other = root[np.hstack([np.empty((2, 0), np.int64), *self._waiting])]
+        while (is_new := one != other).any():
+            one, other = one[is_new], other[is_new]
+            np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+            while not np.array_equal(above := root[root], root):
+                root = above
+            one, other = root[one], root[other]
+        self._root, self._waiting, self._waiting_links = root, [], 0
+        return root
 
 
 def connected_components(links: DataFrame) -> DataFrame:

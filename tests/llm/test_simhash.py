@@ -6,8 +6,8 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tabulearn.llm.byte_index import link_fingerprints, shard_layouts
-from tabulearn.llm.components import connected_components, spanning_links
+from tabulearn.llm.byte_index import PostingSearch, link_fingerprints, shard_layouts
+from tabulearn.llm.components import Forest, connected_components
 from tabulearn.llm.simhash import drop_near_duplicates, near_duplicate_classes
 from tests.compare import assert_same_rows
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, prose, words_of
@@ -73,6 +73,34 @@ def test_links_connect_what_all_close_pairs_connect(spark, distance, slice_rows)
     assert len(links) < 8 * len(values)
 
 
+def _search_one_tile(values):
+    search = PostingSearch(np.array(list(values)), 4)
+    search.search(*np.zeros((2, len(values)), int), layouts=[()])
+    return search
+
+
+def test_long_lists_with_several_components_and_strays_lose_no_link():
+    draw = random.Random(0)
+    values = {
+        _flipped(centre, draw.sample(range(40), flips))
+        for centre in (0, 0xFFF << 40, -1 << 52)
+        for flips in (2, 3, 5, 6, 7)
+        for _ in range(120)
+    }
+    expected = _groups(values, _close_pairs(values, 4))
+    assert 10 < len(set(expected.values())) < len(values) / 2
+    assert _groups(values, zip(*_search_one_tile(values).links(), strict=True)) == expected
+
+
+def test_the_work_on_a_crowd_of_near_copies_grows_with_its_size_not_its_pairs():
+    draw = random.Random(0)
+    for size in (2000, 20_000):
+        values = {_flipped(0, draw.sample(range(64), 3)) for _ in range(size)}
+        search = _search_one_tile(values)
+        assert len(search.links()[0]) == len(values) - 1
+        assert search.tallied < 100 * len(values)
+
+
 def test_longer_shard_keys_find_the_same_links(spark):
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 70_000)
     planted = {int(value): _flipped(int(value), [1, 20, 39, 63]) for value in values[:200]}
@@ -89,9 +117,12 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     found = connected_components(table).groupBy("label").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, {*expected.values()}))
 
-    nodes, roots = spanning_links(*np.array(links).T)
-    smallest = {node: min(group) for node, group in expected.items() if node != min(group)}
-    assert dict(zip(nodes, roots, strict=True)) == smallest
+    nodes = np.unique(links)
+    forest = Forest(len(nodes))
+    for some in np.array_split(np.searchsorted(nodes, links * 2), 7):
+        forest.link(*some.T)
+    smallest = {node: min(group) for node, group in expected.items()}
+    assert dict(zip(nodes, nodes[forest.roots()], strict=True)) == smallest
 
 
 def test_classes_equal_brute_force(spark):
