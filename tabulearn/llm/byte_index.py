@@ -24,7 +24,9 @@ from tabulearn.operators.joins import broadcast_if_small
 from tabulearn.runtime import stored
 
 POSITIONS = 8
-SLICE_ROWS = 2048
+SLICE_ROWS = 16_384
+# Shard keys get another byte once the average shard would fill more of a slice than this.
+_MEAN_FILL = 1 / 16
 # How many postings a task indexes together.
 _WORKING_ROWS = 1 << 18
 # How many of its successors a posting meets at first, and how that grows while a list is unfinished.
@@ -46,7 +48,7 @@ def link_fingerprints(
         raise ValueError(f"max_distance must be 0 to {POSITIONS - 1}, so that a byte is shared.")
     min_matches = POSITIONS - max_distance
     total, key_bytes = fingerprints.count(), min(2, min_matches - 1)
-    while key_bytes < min_matches - 1 and total > 256**key_bytes * slice_rows / 2:
+    while key_bytes < min_matches - 1 and total > 256**key_bytes * slice_rows * _MEAN_FILL:
         key_bytes += 1
     layouts = shard_layouts(min_matches, key_bytes)
 
