@@ -3,11 +3,15 @@
 from itertools import count
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.runtime import stored
 
+# The links that one task labels in memory, which takes about 50 MB.
+TASK_LINKS = 250_000
+
 
 class Forest:
     """The components of nodes numbered from 0, as far as the links added so far show them."""
@@ -37,13 +41,16 @@ class Forest:
         return root
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Give every ``node`` of the links (``left``, ``right``) a ``label`` shared by its component.
 
     In each step every node is renamed after the first of itself and its neighbours, in an order
     drawn anew by hashing. That removes a constant share of the nodes on average, whatever the
     shape of the graph, so even long chains take only a logarithmic number of steps. Minima are
     taken before each shuffle, and the joins are plain ones that Spark splits at a busy node.
+
+    Once the steps have shrunk the graph to ``task_links``, a task labels that rest. This spares the
+    many last steps that would each merge only a few nodes, and changes no component.
     """
     renamings = []
     for step in count():
@@ -70,12 +77,20 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct(),
             "links",
         )
-        if links.isEmpty():
+        if links.count() <= task_links:
             break
 
-    labels = renamings.pop()
+    labels = links.coalesce(1).mapInArrow(_label_in_memory, "node bigint, label bigint")
     for earlier in reversed(renamings):
         labels = earlier.join(labels.toDF("label", "later"), "label", "left").select(
             "node", F.coalesce("later", "label").alias("label")
         )
     return labels
+
+
+def _label_in_memory(batches):
+    ends = [[column.to_numpy() for column in batch.columns] for batch in batches]
+    nodes, numbers = np.unique(np.hstack([np.empty((2, 0), np.int64), *ends]), return_inverse=True)
+    forest = Forest(len(nodes))
+    forest.link(*numbers.reshape(2, -1))
+    yield pa.record_batch([nodes, nodes[forest.roots()]], ["node", "label"])

@@ -109,12 +109,14 @@ def test_longer_shard_keys_find_the_same_links(spark):
     assert set(map(frozenset, links.collect())) == set(map(frozenset, planted.items()))
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+@pytest.mark.parametrize("task_links", [0, 100])
+def test_components_of_a_long_chain_a_star_and_pairs(spark, task_links):
     links = [(node, node + 1) for node in range(300)] + [(1000, node) for node in range(700, 900)]
     links += [(-5, -6), (-6, -5), (2**62, -(2**63)), (400, 400)]
     expected = _groups({node for link in links for node in link}, links)
     table = spark.createDataFrame(links, "left bigint, right bigint").coalesce(2)
-    found = connected_components(table).groupBy("label").agg(F.collect_list("node")).collect()
+    labels = connected_components(table, task_links)
+    found = labels.groupBy("label").agg(F.collect_list("node")).collect()
     assert sorted(sorted(nodes) for _, nodes in found) == sorted(map(sorted, {*expected.values()}))
 
     nodes = np.unique(links)
