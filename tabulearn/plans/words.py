@@ -13,6 +13,7 @@ from tabulearn.operators import words
 from tabulearn.operators.articles import valid_articles
 from tabulearn.operators.stop_words import StopWords
 from tabulearn.plans.articles import VALID_ARTICLES_SQL
+from tabulearn.runtime import new_folder
 from tabulearn.sources.tables import read_articles, read_stop_words, read_table
 
 # Splits at everything but the letters, marks and decimal digits of any script, and the underscore.
@@ -66,17 +67,20 @@ def article_word_counts(
     data_dir: str,
     stop_word_file: str | None = None,
     artifact_dir: str | None = None,
+    store_lists: bool = True,
 ) -> DataFrame:
     """Count every word of the valid articles, most frequent first.
 
-    The per-article word lists stay available to further queries as the view ``article_words``.
-    Artifact: those lists, as ``article_words``. The view then reads them instead of the dump.
+    The per-article word lists are stored, and further queries read them through the view
+    ``article_words`` without tokenizing again. Artifact: those lists, as ``article_words``.
+    For a single count, turn off ``store_lists``; without an artifact the view then reads the dump.
     """
     articles, stop_words = read_corpus(spark, data_dir, stop_word_file)
     word_lists = _word_lists(articles, stop_words)
-    if artifact_dir:
-        store_artifacts(artifact_dir, article_words=word_lists)
-        word_lists = spark.read.parquet(f"{artifact_dir}/article_words")
+    if artifact_dir or store_lists:
+        folder = artifact_dir or new_folder(spark, "word-lists")
+        store_artifacts(folder, article_words=word_lists)
+        word_lists = spark.read.schema(word_lists.schema).parquet(f"{folder}/article_words")
         counts = words.count_listed_words(word_lists)
     else:
         counts = words.word_counts(articles, stop_words)

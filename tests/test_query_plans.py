@@ -1,13 +1,18 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from functools import partial
 
 import pytest
 
-from tabulearn.catalog import JOBS
+from tabulearn import catalog
+from tabulearn.plans.words import article_word_counts
 from tests.compare import plan_of
 from tests.tables import AWKWARD_ROWS, write_table
 
+# Stored word lists would hide the scan of the dump from the final plan.
+JOBS = catalog.JOBS | {"article_word_counts": partial(article_word_counts, store_lists=False)}
+
 # The jobs that must stay in the JVM, with the most shuffles that each may need.
 SHUFFLE_BUDGET = {
     "load_page_edits": 0,
@@ -103,3 +108,10 @@ def test_jobs_of_many_passes_read_their_source_once(spark, tmp_path, monkeypatch
 
     monkeypatch.setattr(type(spark.range(0)), "checkpoint", store_then_spoil_the_source)
     assert JOBS[name](spark, str(tmp_path)).collect()
+
+
+def test_further_counts_read_the_stored_word_lists(spark, awkward_dir, as_if_large):
+    for table in (article_word_counts(spark, awkward_dir), spark.table("article_words")):
+        plan = plan_of(table, "simple")
+        assert plan.count("FileScan") == 1 and plan.count("Exchange") <= 2
+        assert not re.search("regexp_extract_all|Python|Join", plan)
