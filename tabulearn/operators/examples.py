@@ -63,10 +63,14 @@ def identified_specimens(specimens: DataFrame) -> DataFrame:
     return measured_specimens(specimens).where(F.col("target").isNotNull())
 
 
+def true_classes(flowers: DataFrame) -> DataFrame:
+    """Each ``flower_id`` with its class as ``truth``."""
+    return zero_based(flowers).select("flower_id", F.col("label").alias("truth"))
+
+
 def with_truth(scores: DataFrame, flowers: DataFrame) -> DataFrame:
     """Give each logged score its flower's class as ``truth``; scores of unknown flowers go.
 
     One flower, such as a monitoring probe, can fill much of the log, so the join is salted.
     """
-    classes = zero_based(flowers).select("flower_id", F.col("label").alias("truth"))
-    return salted_join(scores, classes, "flower_id")
+    return salted_join(scores, true_classes(flowers), "flower_id")

@@ -13,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tabulearn.functions.dates import month_start
 from tabulearn.operators.evaluation import accuracy
-from tabulearn.operators.examples import FLOWER_MEASURES, with_flower_measures, with_truth
+from tabulearn.operators.examples import FLOWER_MEASURES, true_classes, with_flower_measures
+from tabulearn.operators.joins import broadcast_if_small
 from tabulearn.operators.trees import TreeClassifier
-from tabulearn.runtime import local_table
+from tabulearn.runtime import local_table, materialize
 from tabulearn.sources.tables import read_if_present
 from tabulearn.streaming.files import append_to
 from tabulearn.streaming.totals import TotalsTable
@@ -24,8 +25,9 @@ from tabulearn.streaming.totals import TotalsTable
 class MonthlyAccuracy:
     """Each model's accuracy per month of scoring. A late row corrects its month.
 
-    The join with the true labels runs per batch as an ordinary job, where it can measure and
-    spread hot keys. The stored totals are the only state.
+    Each batch is tallied per flower before it meets the true labels, so a probe flower that fills
+    the log is a few rows. Only the flowers in the batch's range of ids are read, and a tally of a
+    checked size is broadcast to them. The stored totals are the only state.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -35,7 +37,11 @@ class MonthlyAccuracy:
 
     def writer(self, scores: DataFrame, flowers: DataFrame) -> DataStreamWriter:
         def add_batch(batch: DataFrame, batch_id: int) -> None:
-            counts = accuracy(with_truth(batch, flowers), ["model_name", "month_start"])
+            tallies = materialize(batch.groupBy(batch.columns).count())
+            least, greatest = tallies.agg(F.min("flower_id"), F.max("flower_id")).first()
+            classes = true_classes(flowers).where(F.col("flower_id").between(least, greatest))
+            paired = classes.join(broadcast_if_small(tallies), "flower_id")
+            counts = accuracy(paired, ["model_name", "month_start"], weight="count")
             self._table.add(counts.drop("accuracy"), batch_id)
 
         month = month_start(F.col("scored_at")).alias("month_start")

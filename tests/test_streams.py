@@ -100,6 +100,15 @@ def test_files_may_arrive_in_new_partition_folders(spark, tmp_path, job, table,
         assert_matches_sql(stored, sql, data_dir)
 
 
+def test_a_probe_flower_counts_each_time_that_it_is_scored(spark, folders):
+    data_dir, state_dir = folders
+    rows = AWKWARD_ROWS["model_scores"]
+    write_table(data_dir, "model_scores", [*rows, *rows[:1] * 5000])
+    stored = streams.stream_model_accuracy(spark, data_dir, state_dir)
+    assert_matches_sql(stored, streams.MONTHLY_ACCURACY_SQL, data_dir)
+    assert max(row.total for row in stored.collect()) > 5000
+
+
 def test_state_is_kept_in_rocksdb_in_any_session(spark, folders):
     data_dir, state_dir = folders
     write_table(data_dir, "articles", AWKWARD_ROWS["articles"])
