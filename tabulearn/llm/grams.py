@@ -1,14 +1,12 @@
-"""Counting the words of a corpus exactly, and its word sequences exactly above a given share.
+"""Counting the words and the repeated word sequences of a corpus exactly, in tables.
 
 Words and sequences are identified by 64-bit hashes.
 """
 
 from collections.abc import Iterator
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -16,27 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.llm.batches import binary_array, byte_view, row_numbers, sliced_values
+from tabulearn.llm.key_filter import key_filter, may_hold
 from tabulearn.runtime import stored
 
 # The marks around every text. The end is a token; the start is only ever context.
 START, END = 0x5851F42D4C957F2D, 0x14057B7EF767814F
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK_SYMBOLS = 2_000_000
-
-
-class GramCounts(NamedTuple):
-    """What is counted in the training texts.
-
-    ``words`` has the ``key`` and ``count`` of every distinct token, and grows with the corpus.
-    ``frequent`` has the frequent sequences, single tokens included: their ``key``, ``length`` and
-    ``count``, and the keys without the last token (``context``) and without the first (``suffix``).
-    """
-
-    words: DataFrame
-    frequent: pa.Table
-    tokens: int
-    distinct_tokens: int
-    texts: int
+_BLOCK_SYMBOLS = 1_000_000
+_BUCKET_TOKENS = 1_000_000
+_TALLY = ["context", "suffix", "count"]
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,81 +44,91 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return symbols, offsets
 
 
-def extended(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The keys of sequences after one more symbol."""
+def sequences_of(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For lengths from 1 on, give the key starting at each symbol, and if it lies in one text."""
+    keys, is_whole = symbols, np.ones(len(symbols), bool)
+    while True:
+        yield keys, is_whole
+        keys = _joined(keys[:-1], keys[1:])
+        is_whole = is_whole[1:] & (symbols[: len(keys)] != END)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """Give the ``key`` and ``count`` of every symbol in a table of binary texts, START included."""
+
+    def tally(batches):
+        for block in _blocks(batches):
+            columns = np.unique(np.concatenate(block), return_counts=True)
+            yield pa.record_batch(list(columns), ["key", "count"])
+
+    counts = texts.mapInArrow(tally, "key bigint, count bigint")
+    return stored(counts.groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
+
+
+def count_sequences(
+    texts: DataFrame, length: int, shorter: DataFrame, min_count: float, tokens: int
+) -> DataFrame:
+    """Count all sequences of one length that occur at least ``min_count`` times.
+
+    Returns their ``key`` and ``count``, and the keys without the last token (``context``) and
+    without the first (``suffix``). Those two occur at least as often, so the counts of the
+    ``shorter`` sequences keep most rare ones out of the shuffle. The others travel as packed
+    arrays, in buckets of keys whose number grows with the texts' ``tokens``.
+    """
+    repeated = key_filter(shorter.where(F.col("count") >= min_count))
+    shared = texts.sparkSession.sparkContext.broadcast(repeated)
+    buckets = tokens // _BUCKET_TOKENS + 1
+
+    def report(batches):
+        for block in _blocks(batches):
+            pairs = np.hstack([_candidates(symbols, length, shared.value) for symbols in block])
+            keys, *columns = _tally(*pairs, np.ones(pairs.shape[1], np.int64))
+            numbers, firsts = np.unique((keys >> 32) * buckets >> 32, return_index=True)
+            offsets = np.append(firsts, len(keys)) * keys.itemsize
+            packed = [binary_array(column.view(np.uint8), offsets) for column in columns]
+            arrays = [numbers, *(column.cast(pa.binary()) for column in packed)]
+            yield from pa.table(arrays, ["bucket", *_TALLY]).to_batches(buckets // 8 + 1)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        packed = (b"".join(bucket[name].to_pylist()) for name in _TALLY)
+        columns = _tally(*(np.frombuffer(data, np.int64) for data in packed))
+        return pa.table([column[columns[-1] >= min_count] for column in columns], ["key", *_TALLY])
+
+    return stored(
+        texts.mapInArrow(report, "bucket bigint, context binary, suffix binary, count binary")
+        .groupBy("bucket")
+        .applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint"),
+        "sequence-counts",
+    )
+
+
+def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of sequences, from their keys without the last and without the first symbol."""
     mixed = contexts.view(np.uint64) * _MIXER
     mixed ^= mixed >> np.uint64(29)
-    mixed += symbols.view(np.uint64)
+    mixed += suffixes.view(np.uint64)
     return mixed.view(np.int64)
 
 
-def count_grams(texts: DataFrame, max_length: int, min_share: float, min_count: int) -> GramCounts:
-    """Count a table of binary texts in two passes.
+def _candidates(symbols: np.ndarray, length: int, repeated: np.ndarray) -> np.ndarray:
+    """The contexts and the suffixes of the sequences for which both may be repeated."""
+    keys, is_whole = next(islice(sequences_of(symbols), length - 2, None))
+    passes = is_whole & may_hold(repeated, keys)
+    places = np.flatnonzero(passes[:-1] & passes[1:])
+    places = places[symbols[places] != END]
+    return np.stack([keys[places], keys[places + 1]])
 
-    A sequence is frequent if it occurs ``min_count`` times and ends at ``min_share`` of all tokens,
-    so at most ``1 / min_share`` of each length are. The first pass counts all words, and reports a
-    longer sequence only from blocks of text where it has over half that share. That keeps the mass
-    of rare sequences out of the shuffle, and still reports half the threshold of any frequent one.
-    The second pass counts those candidates exactly; at most ``2 / min_share`` of each length.
-    """
-    reported = stored(
-        texts.mapInArrow(
-            lambda batches: _report(batches, max_length, min_share / 2),
-            "key bigint, is_word boolean, count bigint",
-        )
-        .groupBy("key", "is_word")
-        .agg(F.sum("count").alias("count")),
-        "gram-counts",
-    )
-    words = reported.where("is_word").select("key", "count")
-    tokens, distinct, ends = (
-        value or 0
-        for value in words.agg(
-            F.sum("count"), F.count("*"), F.sum(F.when(F.col("key") == END, F.col("count")))
-        ).first()
-    )
-    threshold = max(min_count, min_share * tokens)
-    unreported = F.when(F.col("is_word"), 0).otherwise(min_share / 2 * tokens)
-    candidates = reported.where(F.col("count") + unreported >= threshold).select("key")
-    keys = np.union1d(candidates.toArrow()["key"].to_numpy(), [START])
-    shared = texts.sparkSession.sparkContext.broadcast(keys)
-    frequent = (
-        texts.mapInArrow(
-            lambda batches: _recount(batches, shared.value, max_length),
-            "key bigint, length bigint, context bigint, suffix bigint, count bigint",
-        )
-        .groupBy("key", "length", "context", "suffix")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= threshold)
-        .toArrow()
-        .sort_by("key")
-    )
-    return GramCounts(words, frequent, tokens, distinct, ends)
-
-
-def _report(batches, max_length: int, share: float) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches):
-        tokens = sum(np.count_nonzero(symbols != START) for symbols in block)
-        keys = np.empty(tokens, np.int64)
-        for length in range(1, max_length + 1):
-            filled = 0
-            for symbols in block:
-                sequences = _sequences(symbols, length)
-                keys[filled : filled + len(sequences)] = sequences
-                filled += len(sequences)
-            found, counts = _repeated(keys[:filled], 1 if length == 1 else int(share * tokens) + 1)
-            columns = [found, np.full(len(found), length == 1), counts]
-            yield from pa.table(columns, ["key", "is_word", "count"]).to_batches(1 << 16)
-
-
-def _sequences(symbols: np.ndarray, length: int) -> np.ndarray:
-    """The keys of all sequences that end in a token and lie within one text."""
-    keys, is_token = symbols, symbols != START
-    is_whole = is_token
-    for step in range(1, length):
-        keys = extended(keys[:-1], symbols[step:])
-        is_whole = is_token[step:] & (is_whole[:-1] if step > 1 else True)
-    return keys[is_whole]
+
+def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Give the distinct sequences' keys in order, with their contexts, suffixes and counts."""
+    keys = _joined(contexts, suffixes)
+    order = np.argsort(keys)
+    keys = keys[order]
+    opens_run = np.ones(len(keys), bool)
+    opens_run[1:] = keys[1:] != keys[:-1]
+    firsts = np.flatnonzero(opens_run)
+    chosen, totals = order[firsts], np.add.reduceat(counts[order], firsts)
+    return [keys[firsts], contexts[chosen], suffixes[chosen], totals]
 
 
 def _blocks(batches) -> Iterator[list[np.ndarray]]:
@@ -147,49 +143,3 @@ def _blocks(batches) -> Iterator[list[np.ndarray]]:
             held = held[taken:]
     if held:
         yield held
-
-
-def _repeated(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the keys in place, and count those that occur at least ``least`` times."""
-    keys.sort()
-    later = keys[least - 1 :]
-    opens_run = keys[: len(later)] == later
-    opens_run[1:] &= later[1:] != keys[: len(later)][:-1]
-    firsts = np.flatnonzero(opens_run)
-    return keys[firsts], np.searchsorted(keys, keys[firsts], "right") - firsts
-
-
-def _recount(batches, candidates: np.ndarray, max_length: int) -> Iterator[pa.RecordBatch]:
-    index = pd.Index(candidates)
-    lengths, contexts, suffixes, counts = np.zeros((4, len(candidates)), np.int64)
-    for texts in sliced_values(batches):
-        symbols, _ = symbols_of(texts)
-        shorter = None
-        for length, found in enumerate(islice(known_grams(symbols, index), max_length), 1):
-            places = np.flatnonzero((found >= 0) & (symbols != START))
-            grams = found[places]
-            if length > 1:
-                new = places[counts[grams] == 0]
-                contexts[found[new]] = candidates[shorter[new - 1]]
-                suffixes[found[new]] = candidates[shorter[new]]
-            lengths[grams] = length
-            counts += np.bincount(grams, minlength=len(candidates))
-            shorter = found
-    columns = [column[counts > 0] for column in (candidates, lengths, contexts, suffixes, counts)]
-    yield pa.record_batch(columns, ["key", "length", "context", "suffix", "count"])
-
-
-def known_grams(symbols: np.ndarray, index: pd.Index) -> Iterator[np.ndarray]:
-    """For lengths from 1 on, give the place in ``index`` of the sequence ending at each symbol.
-
-    It is -1 for an unknown one. A sequence is looked up only if it is known both without its first
-    and without its last symbol, as every frequent sequence is.
-    """
-    keys = index.to_numpy()
-    found = index.get_indexer(symbols)
-    while True:
-        yield found
-        places = np.flatnonzero((found[:-1] >= 0) & (found[1:] >= 0) & (symbols[1:] != START)) + 1
-        longer = index.get_indexer(extended(keys[found[places - 1]], symbols[places]))
-        found = np.full(len(symbols), -1)
-        found[places] = longer

@@ -4,14 +4,14 @@ The root is the smoothed distribution of all words. A context is a candidate if
 is retained if its next-word distribution diverges enough from that of its suffix, the context one
 word shorter. Each word is scored in the longest retained context that the text before it ends in.
 
-The root grows with the vocabulary and stays a table. The rest has at most ``1 / min_share``
-entries per level, however large the corpus is, so it is sent to the tasks.
+Counts and contexts grow with the corpus and stay tables. Scoring sends the most frequent entries to
+the tasks, and joins the texts to all the others.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,34 +20,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.llm.batches import arrow_column, row_numbers, text_bytes
-from tabulearn.llm.grams import START, GramCounts, count_grams, known_grams, symbols_of
-from tabulearn.runtime import stored
+from tabulearn.llm.grams import START, count_sequences, count_words, sequences_of, symbols_of
+from tabulearn.llm.key_filter import key_filter, may_hold
+from tabulearn.operators.joins import MAX_BROADCAST_ROWS
+from tabulearn.runtime import local_table, stored
 
 _PARTIAL_SCORES = pa.struct(
     {
         "n_tokens": pa.int64(),
-        "n_frequent": pa.int64(),
-        "frequent_score": pa.float64(),
-        "context_gain": pa.float64(),
-        "rare_words": pa.list_(pa.int64()),
+        "known": pa.float64(),
+        "root_score": pa.float64(),
+        "gain": pa.float64(),
+        "rare_keys": pa.list_(pa.int64()),
     }
 )
+_SUMS = ["known", "root_score", "gain"]
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """How the tree is grown and smoothed.
 
-    A context, and a next word in it, must occur ``min_count`` times and at ``min_share`` of all
-    tokens. A context is retained if its count times its Kullback-Leibler divergence from its suffix
-    reaches ``min_divergence`` nats for each next word that it stores. Those words' counts lose
+    A context, and a next word in it, must occur ``min_count`` times, whatever the corpus's size. A
+    caller who wants a smaller model may also ask for ``min_share`` of all tokens. A context is
+    retained if its count times its Kullback-Leibler divergence from its suffix reaches
+    ``min_divergence`` nats for each next word that it stores. Those words' counts lose
     ``discount`` and are mixed with ``suffix_weight`` occurrences' worth of the suffix's
     distribution; all other words share the rest in the suffix's proportions. At the root, every
     word and one unknown word get ``pseudo_count`` more.
     """
 
     max_depth: int = 4
-    min_share: float = 2e-6
+    min_share: float = 0.0
     min_count: int = 3
     min_divergence: float = 4.0
     discount: float = 0.75
@@ -57,54 +61,56 @@ class TreeSettings:
     def __post_init__(self):
         if not 0 <= self.discount < 1 <= self.min_count or self.max_depth < 0:
             raise ValueError("Expected 0 <= discount < 1 <= min_count, and 0 <= max_depth.")
-        if min(self.min_share, self.suffix_weight, self.pseudo_count) <= 0:
-            raise ValueError("min_share, suffix_weight and pseudo_count must be positive.")
-
-
-class Nodes(NamedTuple):
-    """One entry per frequent word sequence.
-
-    ``gain`` is the log10 probability of its last word after the others, less that at the root.
-    As a context it ``is_retained`` or not, and ``backoff`` is the log10 factor by which it scales
-    the words that it does not store. ``root_score`` is set for single words.
-    """
-
-    keys: np.ndarray
-    lengths: np.ndarray
-    root_score: np.ndarray
-    gain: np.ndarray
-    backoff: np.ndarray
-    is_retained: np.ndarray
+        if min(self.suffix_weight, self.pseudo_count) <= 0 or self.min_share < 0:
+            raise ValueError("Expected 0 < suffix_weight, 0 < pseudo_count, and 0 <= min_share.")
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model. ``words`` is the root's table of counts, and ``tokens`` their sum."""
+    """A model fitted to ``tokens`` tokens.
+
+    ``states`` has the ``key`` and ``length`` of every retained context, and ``backoff``, the log10
+    factor by which it scales the words that it does not store.
+
+    ``weights`` has what each occurrence of a word or sequence adds to a text's sums: ``known`` and
+    ``root_score`` for a word, and its ``gain`` over the root, as a context and as a stored word.
+    """
 
     settings: TreeSettings
-    words: DataFrame
     tokens: int
     root_total: float
-    nodes: Nodes
-
-    def score(self, documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    states: DataFrame
+    weights: DataFrame
+
+    def score(
+        self,
+        documents: DataFrame,
+        key: str = "doc_id",
+        text: str = "text",
+        head_rows: int = MAX_BROADCAST_ROWS,
+    ) -> DataFrame:
         """Score each whole text: its words, with A to Z lower-cased, and one end token.
 
         Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (log10
-        probability at the root alone) and ``score`` (in the whole tree). Only the hashes of rare
-        words are shuffled, to meet their counts. Spark splits that join at any word that is
-        frequent here but was not in training.
+        probability at the root alone) and ``score`` (in the whole tree). Up to ``head_rows`` of the
+        most frequent weights are broadcast, and hashes are shuffled to meet the others; the scores
+        do not depend on that number. Spark splits the join at any key that is frequent here but
+        was not in training.
 
         A null or empty text is just the end token. Every row is scored on its own, also if it is
         repeated or its key is null. Other columns are ignored, and no rows give no rows.
         """
-        shared = documents.sparkSession.sparkContext.broadcast(tuple(self.nodes))
-        depth, pseudo_count = self.settings.max_depth, self.settings.pseudo_count
+        is_head = F.col("count") > _largest_tail_count(self.weights, head_rows)
+        head, tail = self.weights.where(is_head).toArrow(), self.weights.where(~is_head)
+        shared = documents.sparkSession.sparkContext.broadcast(
+            (head["key"].to_numpy(), [head[name].to_numpy() for name in _SUMS], key_filter(tail))
+        )
+        depth = self.settings.max_depth
 
         def start():
-            nodes = Nodes(*shared.value)
-            index = pd.Index(nodes.keys)
-            return lambda texts: _score_in_tree(texts, nodes, index, depth)
+            keys, weights, tail_filter = shared.value
+            index = pd.Index(keys)
+            return lambda texts: _score_in_head(texts, index, weights, tail_filter, depth)
 
         scores = arrow_column(start, _PARTIAL_SCORES, text_bytes(text))
         partial = stored(
@@ -113,20 +119,23 @@ class SuffixTree:
             ),
             "partial-scores",
         )
-        smoothed = (F.coalesce("count", F.lit(0)) + pseudo_count) / self.root_total
         rare = (
-            partial.select("row", F.explode("rare_words").alias("key"))
-            .join(self.words, "key", "left")
+            partial.select("row", F.explode("rare_keys").alias("key"))
+            .join(tail.hint("merge"), "key")
             .groupBy("row")
-            .agg(F.count("count").alias("n_rare"), F.sum(F.log10(smoothed)).alias("rare_score"))
+            .agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
+        )
+        known, root_score, gain = (
+            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUMS
         )
-        base_score = F.col("frequent_score") + F.coalesce("rare_score", F.lit(0.0))
+        unknown_score = math.log10(self.settings.pseudo_count / self.root_total)
+        base_score = root_score + (F.col("n_tokens") - known) * unknown_score
         return partial.join(rare, "row", "left").select(
             F.col("id").alias(key),
             "n_tokens",
-            (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+            known.cast("long").alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("context_gain")).alias("score"),
+            (base_score + gain).alias("score"),
         )
 
 
@@ -138,73 +147,111 @@ def fit_suffix_tree(
     A null text is empty, and repeated rows count each time. A count or divergence exactly at its
     threshold passes. Without any rows, every token is the one unknown word and has probability 1.
     """
-    counts = count_grams(
-        documents.select(text_bytes(text).alias("text")),
-        settings.max_depth + 1,
-        settings.min_share,
-        settings.min_count,
+    texts = documents.select(text_bytes(text).alias("text"))
+    words, is_token = count_words(texts), F.col("key") != START
+    totals = words.where(is_token).agg(F.sum("count"), F.count("*")).first()
+    tokens, distinct = (value or 0 for value in totals)
+    root_total = tokens + settings.pseudo_count * (distinct + 1)
+    min_count = max(settings.min_count, settings.min_share * tokens)
+
+    probability = (F.col("count") + settings.pseudo_count) / root_total
+    level = words.withColumns(
+        {"length": F.lit(1), "probability": probability, "gain": F.lit(None).cast("double")}
     )
-    root_total = counts.tokens + settings.pseudo_count * (counts.distinct_tokens + 1)
-    nodes = _grow(counts, root_total, settings)
-    return SuffixTree(settings, counts.words, counts.tokens, root_total, nodes)
+    levels = [level]
+    states = local_table(documents.sparkSession, [], "key bigint, length int, backoff double")
+    for length in range(2, settings.max_depth + 2):
+        grams = count_sequences(texts, length, level, min_count, tokens)
+        retained, level = _grow(grams, length, level, settings)
+        states = states.unionByName(retained)
+        levels.append(level)
+
+    is_word = is_token & (F.col("length") == 1)
+    weights = (
+        reduce(DataFrame.unionByName, levels)
+        .join(states.drop("length").hint("merge"), "key", "left")
+        .where(is_word | F.col("gain").isNotNull() | F.col("backoff").isNotNull())
+        .select(
+            "key",
+            "count",
+            is_word.cast("byte").alias("known"),
+            F.when(is_word, F.log10("probability")).otherwise(0.0).alias("root_score"),
+            (F.coalesce("gain", F.lit(0.0)) + F.coalesce("backoff", F.lit(0.0))).alias("gain"),
+        )
+    )
+    return SuffixTree(settings, tokens, root_total, states, stored(weights, "tree-weights"))
 
 
-def _grow(counts: GramCounts, root_total: float, settings: TreeSettings) -> Nodes:
-    """Test the contexts level by level, each against the final distribution of its suffix."""
-    start = {"key": START, "length": 1, "context": 0, "suffix": 0, "count": counts.texts}
-    keys, lengths, contexts, suffixes, seen = (
-        np.append(counts.frequent[name].to_numpy(), value) for name, value in start.items()
-    )
-    index = pd.Index(keys)
-    probability = (seen + settings.pseudo_count) / root_total
-    root_score = np.where(lengths == 1, np.log10(probability), 0.0)
-    gain, backoff = np.zeros((2, len(keys)))
-    is_retained = np.zeros(len(keys), bool)
+def _grow(
+    grams: DataFrame, length: int, shorter: DataFrame, settings: TreeSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Test one level's contexts, each against the final distribution of its suffix.
 
-    for length in range(2, settings.max_depth + 2):
-        grams = np.flatnonzero(lengths == length)
-        suffix = index.get_indexer(suffixes[grams])
-        states, state = np.unique(index.get_indexer(contexts[grams]), return_inverse=True)
-        inherited = probability[suffix]
-        own = seen[grams] - settings.discount + settings.suffix_weight * inherited
-        own /= seen[states][state] + settings.suffix_weight
-
-        own_mass, inherited_mass, stored_count, stored_gain = (
-            np.bincount(state, values, len(states))
-            for values in (own, inherited, seen[grams], seen[grams] * np.log(own / inherited))
+    Returns the retained contexts, and the sequences with their last word's final ``probability``.
+    A stored word's ``gain`` leaves out the context's backoff, which every next word gets.
+    """
+    count, seen, own, inherited = map(F.col, ["count", "seen", "own", "inherited"])
+    weight = settings.suffix_weight
+    # These tables are far larger in memory than as Parquet, so Spark must not broadcast them.
+    shorter = shorter.hint("merge")
+    grams = stored(
+        grams.join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+        .join(shorter.selectExpr("key AS context", "count AS seen"), "context")
+        .withColumn("own", (count - settings.discount + weight * inherited) / (seen + weight))
+        .drop("suffix"),
+        "next-words",
+    )
+    log_scale = F.log1p(-F.sum(own)) - F.log1p(-F.sum(inherited))
+    divergence = F.sum(count * F.log(own / inherited)) + (F.max(seen) - F.sum(count)) * log_scale
+    retained = stored(
+        grams.groupBy("context")
+        .agg(
+            (log_scale / math.log(10)).alias("backoff"),
+            (divergence >= settings.min_divergence * F.count("*")).alias("passes"),
         )
-        log_scale = np.log1p(-own_mass) - np.log1p(-inherited_mass)
-        divergence = stored_gain + (seen[states] - stored_count) * log_scale
-        passes = divergence >= settings.min_divergence * np.bincount(state)
+        .where("passes"),
+        "contexts",
+    )
+    level = grams.join(retained.hint("merge"), "context", "left").select(
+        "key",
+        "count",
+        F.lit(length).alias("length"),
+        F.when(F.col("passes"), own).otherwise(inherited).alias("probability"),
+        (F.log10(own / inherited) - F.col("backoff")).alias("gain"),
+    )
+    states = retained.selectExpr("context AS key", f"{length - 1} AS length", "backoff")
+    return states, stored(level, "tree-level")
+
 
-        is_retained[states] = passes
-        backoff[states] = np.where(passes, log_scale / math.log(10), 0.0)
-        probability[grams] = np.where(passes[state], own, inherited)
-        gain[grams] = gain[suffix] + np.log10(probability[grams] / inherited)
-    return Nodes(keys, lengths.astype(np.int8), root_score, gain, backoff, is_retained)
+def _largest_tail_count(weights: DataFrame, head_rows: int) -> int:
+    """The least count that at most ``head_rows`` of the weights exceed."""
+    rows = 0
+    for count, entries in sorted(weights.groupBy("count").agg(F.count("*")).collect())[::-1]:
+        rows += entries
+        if rows > head_rows:
+            return count
+    return 0
 
 
-def _score_in_tree(texts: pa.Array, nodes: Nodes, index: pd.Index, depth: int) -> pa.Array:
-    """Walk from the root to ever longer contexts. One that is not retained changes nothing."""
+def _score_in_head(
+    texts: pa.Array, index: pd.Index, weights: list[np.ndarray], tail_filter: np.ndarray, depth: int
+) -> pa.Array:
+    """Add up the weights at hand, and list each text's keys that may have one in the tail."""
     symbols, offsets = symbols_of(texts)
-    levels = known_grams(symbols, index)
-    words = contexts = next(levels)
-    gain = np.zeros(len(symbols))
-    for grams in islice(levels, depth):
-        after = np.flatnonzero(contexts[:-1] >= 0)
-        gain[after + 1] += nodes.backoff[contexts[after]]
-        gain[grams >= 0] = nodes.gain[grams[grams >= 0]]
-        contexts = grams
-
-    rows, is_token = row_numbers(offsets), symbols != START
-    is_frequent, is_rare = is_token & (words >= 0), words < 0
-    n_rare = np.bincount(rows[is_rare], minlength=len(texts))
-    n_tokens = np.diff(offsets) - 1
-    columns = [
-        n_tokens,
-        n_tokens - n_rare,
-        np.bincount(rows, np.where(is_frequent, nodes.root_score[words], 0.0)),
-        np.bincount(rows, np.where(is_token, gain, 0.0)),
-        pa.ListArray.from_arrays(np.append(0, np.cumsum(n_rare)), symbols[is_rare]),
-    ]
+    rows, sums = row_numbers(offsets), np.zeros((len(weights), len(texts)))
+    rare_rows, rare_keys = [], []
+    for keys, is_whole in islice(sequences_of(symbols), depth + 1):
+        keys, owners = keys[is_whole], rows[: len(keys)][is_whole]
+        found = index.get_indexer(keys)
+        places = np.flatnonzero(found >= 0)
+        for total, values in zip(sums, weights, strict=True):
+            total += np.bincount(owners[places], values[found[places]], len(texts))
+        is_rare = (found < 0) & may_hold(tail_filter, keys)
+        rare_rows.append(owners[is_rare])
+        rare_keys.append(keys[is_rare])
+
+    owners = np.concatenate(rare_rows)
+    borders = np.append(0, np.cumsum(np.bincount(owners, minlength=len(texts))))
+    listed = np.concatenate(rare_keys)[np.argsort(owners, kind="stable")]
+    columns = [np.diff(offsets) - 1, *sums, pa.ListArray.from_arrays(borders, listed)]
     return pa.StructArray.from_arrays(columns, fields=list(_PARTIAL_SCORES))

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabulearn.llm import batches, grams
+from tabulearn.llm import batches, grams, key_filter
 from tabulearn.llm.suffix_tree import TreeSettings, fit_suffix_tree
 from tests.compare import assert_same_rows
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, words_of
@@ -93,11 +93,30 @@ def test_scores_equal_a_plain_tree(spark, settings):
     scored = scored.withColumns({"score": F.lit("x"), "row": F.lit(0), "key": F.lit(0)})
     tree = fit_suffix_tree(_table(spark, training), settings=settings)
     plain = PlainTree(training, settings)
-    assert tree.nodes.is_retained.sum() == len(plain.states)
+    assert tree.states.count() == len(plain.states)
     expected = [(key, *plain.score(text)) for key, text in rows]
     assert_same_rows(tree.score(scored).collect(), expected)
 
 
+def test_a_rare_passage_keeps_its_contexts_in_a_large_corpus(spark):
+    training = ["a b " * 1000] * 1000 + ["one rare shared passage"] * 3
+    tree, plain = fit_suffix_tree(_table(spark, training)), PlainTree(training, TreeSettings())
+    [scored] = tree.score(_table(spark, training[-1:])).collect()
+    assert scored.score > scored.base_score + 15
+    assert tree.states.count() == len(plain.states)
+    assert_same_rows([scored], [(0, *plain.score(training[-1]))])
+
+
+def test_scores_do_not_depend_on_what_fits_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(key_filter, "MAX_CELLS", 1)
+    monkeypatch.setattr(grams, "_BUCKET_TOKENS", 100)
+    training, texts = _chains(0, 150), [*_chains(1, 10), "unseen a x d words"]
+    tree, plain = fit_suffix_tree(_table(spark, training)), PlainTree(training, TreeSettings())
+    expected = [(key, *plain.score(text)) for key, text in enumerate(texts)]
+    for head_rows in (0, 12):
+        assert_same_rows(tree.score(_table(spark, texts), head_rows=head_rows).collect(), expected)
+
+
 def test_every_context_gives_a_distribution():
     plain = PlainTree(_chains(0, 200), TreeSettings())
     for context in [(), ("never", "seen"), *plain.states]:
@@ -108,7 +127,7 @@ def test_every_context_gives_a_distribution():
 def test_contexts_are_as_long_as_the_data_calls_for(spark):
     training, held_out = _table(spark, _chains(0, 600)), _table(spark, _chains(1, 100))
     deep, shallow = (fit_suffix_tree(training, settings=TreeSettings(depth)) for depth in (4, 1))
-    retained = Counter(deep.nodes.lengths[deep.nodes.is_retained].tolist())
+    retained = Counter(state.length for state in deep.states.collect())
     assert retained[2] == 2 and retained[3] + retained[4] <= 2
     totals = [F.sum("base_score"), F.sum("score")]
     base, deep_score = deep.score(held_out).agg(*totals).first()
