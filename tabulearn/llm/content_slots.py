@@ -11,7 +11,7 @@ from itertools import takewhile
 
 from tabulearn.llm.dom import HEADINGS, TEXT, Node, parse
 from tabulearn.llm.furniture import without_furniture
-from tabulearn.llm.wrappers import induce_wrapper
+from tabulearn.llm.wrappers import Slot, induce_wrapper
 
 # Elements that are part of a text's own flow, as opposed to boxes that divide a page.
 FLOW_TAGS = HEADINGS | {TEXT, "blockquote", "dl", "figure", "ol", "p", "pre", "ul"}
@@ -34,17 +34,27 @@ def main_texts(sources: list[str]) -> list[tuple[str, int]]:
     # Versions of one article vote once, or they would make it look constant.
     firsts = {}
     for number, (source, view) in enumerate(zip(sources, views, strict=True)):
-        firsts.setdefault(_identity(source, view), number)
+        firsts.setdefault(identity(source, view), number)
     voters = set(firsts.values())
     induce_wrapper(pages, [number in voters for number in range(len(pages))])
-    fixed_votes = max(FIXED_PAGES, FIXED_SHARE * len(voters))
-    return [
-        ("\n".join(_article(view, fixed_votes)), sum(map(_is_constant, page.leaves())))
-        for page, view in zip(pages, views, strict=True)
-    ]
+    return [_read(page, view, len(voters)) for page, view in zip(pages, views, strict=True)]
 
 
-def _identity(source: str, view: Node) -> tuple[str, ...]:
+def main_text(source: str, constant: dict[int, int], voters: int) -> tuple[str, int]:
+    """Do the same for one page, given the votes for its constant leaves by their places."""
+    page = parse(source)
+    for place, leaf in enumerate(page.leaves()):
+        leaf.slot = Slot(leaf)
+        leaf.slot.texts[leaf.text] = constant.get(place, 0)
+    return _read(page, without_furniture(page), voters)
+
+
+def _read(page: Node, view: Node, voters: int) -> tuple[str, int]:
+    fixed_votes = max(FIXED_PAGES, FIXED_SHARE * voters)
+    return "\n".join(_article(view, fixed_votes)), sum(map(_is_constant, page.leaves()))
+
+
+def identity(source: str, view: Node) -> tuple[str, ...]:
     """The page's title and headings if it has both, and otherwise all of its text."""
     title = _TITLE.search(source)
     headings = [element for element in view.elements() if element.tag in HEADINGS]

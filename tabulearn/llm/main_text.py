@@ -1,23 +1,18 @@
 """Extracting the main text of web pages with wrappers induced from pages of the same host."""
 
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StructType, VariantType
+from pyspark.sql.types import AtomicType, DataType, VariantType
 
-from tabulearn.llm.batches import text_bytes, unused_name
-from tabulearn.llm.content_slots import main_texts
+from tabulearn.llm.batches import arrow_column, text_bytes, unused_name
+from tabulearn.llm.content_slots import main_text
+from tabulearn.llm.host_templates import constant_blocks
 from tabulearn.llm.urls import host_and_path
 
-# The pages of a cohort induce one wrapper together, and are in memory together.
+# About this many outlines are in memory together. Their wrapper is merged with the host's others.
 COHORT_PAGES = 64
-COHORT_BYTES = 4 << 20
-# Any host beyond these has under one part in this many of the pages, and stays in one task.
-MAX_SPLIT_HOSTS = 100_000
-_COHORTS_PER_PART = 2
-_ADDED = StructType().add("text", "string").add("n_template_blocks", "long")
+_ADDED = pa.struct({"text": pa.string(), "n_template_blocks": pa.int64()})
 
 
 def extract_main_text(
@@ -27,9 +22,9 @@ def extract_main_text(
 
     ``n_template_blocks`` tells how many of the page's blocks proved constant on its host.
 
-    Every page takes part in the induction. A busy host is split over many tasks by a hash of the
-    row, and a task goes through its pages in cohorts of at most ``cohort_pages``, in URL order. The
-    pages are shuffled once, and the result does not depend on how they were partitioned.
+    Every page is judged by one wrapper for its host, and by the votes of all the host's pages. A
+    busy host's wrapper is merged from those of cohorts of about ``cohort_pages``, in many tasks.
+    The pages are read twice, and the result does not depend on how they were partitioned.
 
     Null or empty html gives an empty text, and long or broken html is read whole. A page that is
     alone on its host, or whose URL is null or has no host, is judged by its markup alone. Copies of
@@ -37,7 +32,7 @@ def extract_main_text(
     first is taken. Other columns pass through, except that those with the two names are replaced.
     No pages give no rows.
     """
-    site, parts, part, draw, source, address = (unused_name() for _ in range(6))
+    site, source, address = (unused_name() for _ in range(3))
     host = host_and_path(url)[0]
     working = {
         site: F.when(host != "", F.xxhash64(host)),
@@ -47,33 +42,19 @@ def extract_main_text(
     rows = pages.withColumns(working).drop(html, *_ADDED.names)
     # The caller's names may repeat or hold dots, so those columns travel under other names.
     names = rows.columns[: -len(working)]
-    rows = rows.toDF(*[unused_name() for _ in names], *working)
-    others = rows.drop(*working).schema
+    rows = rows.toDF(*[unused_name() for _ in names], "site", "source", "address")
+    others = rows.schema[: len(names)]
     hashable = [field.name for field in others if _is_hashable(field.dataType)]
-    rows = rows.withColumn(draw, F.xxhash64(*hashable, source))
-    busy = (
-        rows.groupBy(site)
-        .agg(F.ceil(F.count("*") / (_COHORTS_PER_PART * cohort_pages)).alias(parts))
-        .where(F.col(parts) > 1)
-        .orderBy(F.desc(parts), site)
-        .limit(MAX_SPLIT_HOSTS)
-    )
-    part_of_site = F.pmod(draw, F.coalesce(parts, F.lit(1)))
-
-    def extract(batches):
-        for cohort in _cohorts(batches, cohort_pages):
-            sources = [page.decode(errors="replace") for page in cohort[2].to_pylist()]
-            texts, template = zip(*main_texts(sources), strict=True)
-            columns = [*cohort.columns[3:], pa.array(texts, pa.string()), pa.array(template)]
-            yield pa.record_batch(columns, [*others.names, *_ADDED.names])
+    rows = rows.withColumn("page", F.xxhash64("address", "source"))
+    hosted = rows.where("site IS NOT NULL").drop(*others.names)
+    template = constant_blocks(hosted, cohort_pages)
 
+    inputs = map(F.col, ["source", "voters", "places", "votes"])
     return (
-        rows.join(F.broadcast(busy), site, "left")
-        .withColumn(part, F.when(F.col(site).isNull(), F.col(draw)).otherwise(part_of_site))
-        .repartition(site, part)
-        .sortWithinPartitions(site, part, address, draw)
-        .select(site, part, source, *others.names)
-        .mapInArrow(extract, StructType([*others, *_ADDED]))
+        rows.join(template, ["site", "page"], "left")
+        .repartition(F.xxhash64(*hashable, "page"))
+        .select(*others.names, arrow_column(lambda: _extract, _ADDED, *inputs).alias("added"))
+        .select(*others.names, "added.*")
         .toDF(*names, *_ADDED.names)
     )
 
@@ -82,18 +63,10 @@ def _is_hashable(kind: DataType) -> bool:
     return isinstance(kind, AtomicType) and not isinstance(kind, VariantType)
 
 
-def _cohorts(batches: Iterator[pa.RecordBatch], cohort_pages: int) -> Iterator[pa.RecordBatch]:
-    """Cut sorted rows of (site, part, html, ...) where site or part changes or a cohort is full."""
-    held, current, count, size = [], None, 0, 0
-    for batch in batches:
-        first = 0
-        groups = zip(batch[0].to_pylist(), batch[1].to_pylist(), strict=True)
-        for row, (group, page) in enumerate(zip(groups, batch[2], strict=True)):
-            is_full = count >= cohort_pages or size >= COHORT_BYTES
-            if count and (is_full or group != current or group[0] is None):
-                yield pa.concat_batches([*held, batch[first:row]])
-                held, first, count, size = [], row, 0, 0
-            current, count, size = group, count + 1, size + page.as_buffer().size
-        held.append(batch[first:])
-    if count:
-        yield pa.concat_batches(held)
+def _extract(*columns: pa.Array) -> pa.Array:
+    rows = zip(*(column.to_pylist() for column in columns), strict=True)
+    texts = [
+        main_text(data.decode(errors="replace"), dict(zip(places or [], votes or [])), voters or 0)
+        for data, voters, places, votes in rows
+    ]
+    return pa.array(texts, _ADDED)

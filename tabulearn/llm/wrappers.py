@@ -24,14 +24,20 @@ class Slot:
         self.children = [Slot(child) for child in node.children]
         self.texts = Counter() if node.text else None
 
+    def leaves(self) -> list["Slot"]:
+        if self.texts is not None:
+            return [self]
+        return [leaf for child in self.children for leaf in child.leaves()]
 
-def induce_wrapper(pages: list[Node], voters: list[bool]) -> None:
+
+def induce_wrapper(pages: list[Node], voters: list[bool]) -> Slot:
     """Give every leaf of the pages its ``slot``. Only the texts of the voting pages are counted."""
     wrapper, matches = None, {}
     for page, votes in zip(pages, voters, strict=True):
         mark_shapes(page)
         wrapper = wrapper or Slot(page)
         _absorb(wrapper, page, votes, matches)
+    return wrapper
 
 
 def mark_shapes(node: Node) -> None:

@@ -209,6 +209,24 @@ def test_every_row_gets_its_text_however_the_table_is_divided(spark):
         assert_same_rows(extracted.drop("n_template_blocks").collect(), expected)
 
 
+@pytest.mark.parametrize("cohort_pages", [64, 6])
+def test_all_pages_of_a_host_share_their_votes(spark, cohort_pages):
+    rows = []
+    for size in (65, 70, 129):
+        for n in range(size):
+            signed = f"<article><p>Follow us<p>story {n}"
+            rows.append((f"x://signed{size}.example/{n}", signed, f"story {n}", 1))
+            rows.append((f"x://notice{size}.example/{n}", *_page("no h1", n), 1))
+    # A line on half of a host's pages stays, even if those pages come first.
+    for n in range(128):
+        line = "Sport" if n < 64 else f"topic {n}"
+        page = f"<article><p>{line}<p>story {n}", f"{line}\nstory {n}", int(n < 64)
+        rows.append((f"x://half.example/{n:03}", *page))
+    table = spark.createDataFrame([row[:2] for row in rows], "url string, html string").coalesce(2)
+    extracted = extract_main_text(table, cohort_pages=cohort_pages)
+    assert_same_rows(extracted.collect(), [(url, *result) for url, _, *result in rows])
+
+
 def test_copies_of_one_page_are_spread_over_the_tasks(spark, as_if_large):
     copies = spark.range(3000).selectExpr(
         "id AS `page.id`", "'x://a.example/' AS url", "'<p>a' AS html", "map(1, 2) AS extra"
