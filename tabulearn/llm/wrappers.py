@@ -6,12 +6,17 @@ filled it, which tells the template from the content.
 """
 
 from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import islice
+from math import isqrt
+
+import numpy as np
 
 from tabulearn.llm.dom import Node
 
-# Longer lists of siblings are aligned in stretches of this many, which keeps the work linear.
-SIBLINGS_AT_ONCE = 48
+# A larger matching table is not held whole. Its rows are computed again, with the same result.
+_TABLE_CELLS = 1 << 20
 
 
 class Slot:
@@ -90,11 +95,7 @@ def _align(left: list, right: list, known: dict) -> list[tuple]:
     left, right = left[common:], right[common:]
     common = _equal_run(left[::-1], right[::-1])
     left_end, right_end = len(left) - common, len(right) - common
-    for first in range(0, max(left_end, right_end), SIBLINGS_AT_ONCE):
-        end = first + SIBLINGS_AT_ONCE
-        pairs += _best_pairs(
-            left[first : min(end, left_end)], right[first : min(end, right_end)], known
-        )
+    pairs += _best_pairs(left[:left_end], right[:right_end], known)
     return pairs + list(zip(left[left_end:], right[right_end:], strict=True))
 
 
@@ -108,22 +109,47 @@ def _equal_run(left: list, right: list) -> int:
 
 def _best_pairs(left: list, right: list, known: dict) -> list[tuple]:
     """The dynamic programme of simple tree matching. Of equal matchings the earliest is taken."""
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for row in reversed(range(len(left))):
-        here, below = best[row], best[row + 1]
-        for column in reversed(range(len(right))):
-            matched = below[column + 1] + matching_size(left[row], right[column], known)
-            here[column] = max(matched, below[column], here[column + 1])
-
-    pairs, row, column = [], 0, 0
-    while row < len(left) and column < len(right):
-        size = matching_size(left[row], right[column], known)
-        if size and best[row][column] == best[row + 1][column + 1] + size:
-            pair = left[row], right[column]
-        elif best[row][column] == best[row + 1][column]:
-            pair = left[row], None
-        else:
-            pair = None, right[column]
-        pairs.append(pair)
-        row, column = row + bool(pair[0]), column + bool(pair[1])
-    return pairs + [(one, None) for one in left[row:]] + [(None, one) for one in right[column:]]
+    if not left or not right:
+        return [(one, None) for one in left] + [(None, one) for one in right]
+    stride = max(isqrt(len(left)), _TABLE_CELLS // len(right))
+    ones, others = ({node.shape: node for node in nodes} for nodes in (left, right))
+
+    # Siblings of one shape match alike, so each pair of shapes is weighed only once.
+    @lru_cache(stride)
+    def sizes_of(shape: int) -> np.ndarray:
+        sizes = {kind: matching_size(ones[shape], other, known) for kind, other in others.items()}
+        return np.array([sizes[other.shape] for other in right])
+
+    pairs, column = [], 0
+    for one, (here, below) in zip(left, _table_rows(left, sizes_of, stride), strict=True):
+        sizes, partner = sizes_of(one.shape), None
+        while partner is None and column < len(right):
+            if sizes[column] and here[column] == below[column + 1] + sizes[column]:
+                partner = right[column]
+            elif here[column] == below[column]:
+                break
+            else:
+                pairs.append((None, right[column]))
+            column += 1
+        pairs.append((one, partner))
+    return pairs + [(None, one) for one in right[column:]]
+
+
+def _table_rows(left: list, sizes_of: Callable, stride: int) -> Iterator[tuple]:
+    """For each left node, the best totals from every column on, with that node and after it."""
+
+    def rows_above(last: np.ndarray, first: int) -> list[np.ndarray]:
+        rows = [last]
+        for one in reversed(left[first : first + stride]):
+            here = rows[-1].copy()
+            np.maximum(here[:-1], here[1:] + sizes_of(one.shape), out=here[:-1])
+            rows.append(np.maximum.accumulate(here[::-1])[::-1])
+        return rows[::-1]
+
+    firsts = range(0, len(left), stride)
+    lasts = [np.zeros(len(sizes_of(left[-1].shape)) + 1, np.int64)]
+    for first in reversed(firsts[1:]):
+        lasts.append(rows_above(lasts[-1], first)[0])
+    for first in firsts:
+        rows = rows_above(lasts.pop(), first)
+        yield from zip(rows, rows[1:])

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tabulearn.llm import wrappers
 from tabulearn.llm.content_slots import main_texts
 from tabulearn.llm.dom import parse
 from tabulearn.llm.main_text import extract_main_text
@@ -182,6 +183,20 @@ def test_optional_parts_do_not_shift_the_slots():
     ]
 
 
+@pytest.mark.parametrize("lengths", [(5, 100), (100, 5), (3, 700, 60, 4)])
+@pytest.mark.parametrize("is_table_held", [True, False])
+def test_a_constant_box_is_found_after_articles_of_any_length(monkeypatch, lengths, is_table_held):
+    if not is_table_held:
+        monkeypatch.setattr(wrappers, "_TABLE_CELLS", 1)
+    articles = [[f"story {size}, line {n}" for n in range(size)] for size in lengths]
+    sources = [
+        f"<article><p>{'<p>'.join(lines)}<div class=c3>Print this page</div>"
+        f"<ul class=comments>{'<li>Nice' * comments}</ul>"
+        for comments, lines in enumerate(articles, 1)
+    ]
+    assert [text for text, _ in main_texts(sources)] == list(map("\n".join, articles))
+
+
 def test_very_long_pages_are_read_whole():
     lines = [f"line {number}" for number in range(6000)]
     sources = [
