@@ -22,24 +22,32 @@ SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 # White space, and the bytes that continue a UTF-8 character.
 _UNCOUNTED_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+# A text is mostly ASCII if at least this share of its bytes is.
+ASCII_SHARE = 0.95
 
 
 class Band(NamedTuple):
-    """The accepted ratios of compressed to raw size, for texts of ``min_bytes`` or more."""
+    """The accepted ratios of compressed to raw size, for texts of ``min_bytes`` or more.
+
+    A text that is mostly ASCII must also keep to ``ascii_high``.
+    """
 
     min_bytes: int
     low: float
     high: float
+    ascii_high: float = math.inf
 
 
 # For level 3. The bands leave room for scripts of two bytes a letter, which compress further than
 # Latin text, and for Chinese, which compresses less. Very short prose does not compress at all.
+# Short base64 would fit in the room left for Chinese, so ASCII has upper limits of its own.
 PROSE_BANDS = (
     Band(0, 0.45, math.inf),
     Band(128, 0.40, math.inf),
-    Band(256, 0.35, 0.98),
-    Band(512, 0.30, 0.88),
-    Band(1024, 0.27, 0.80),
+    Band(256, 0.35, 0.98, 0.85),
+    Band(384, 0.35, 0.98, 0.80),
+    Band(512, 0.30, 0.88, 0.75),
+    Band(1024, 0.27, 0.80, 0.70),
     Band(2048, 0.24, 0.74),
     Band(4096, 0.20, 0.70),
     Band(16_384, 0.16, 0.66),
@@ -66,10 +74,11 @@ class QualityRules:
         if lengths[:1] != [0] or lengths != sorted(set(lengths)):
             raise ValueError("The bands must start at 0 bytes and rise.")
 
-    def side(self, size: int, ratio: float) -> int:
+    def side(self, size: int, ratio: float, is_ascii: bool = False) -> int:
         """Return -1 for a ratio below the band of its length, 1 above it, and 0 within it."""
         band = self.bands[bisect_right(self.bands, size, key=lambda band: band.min_bytes) - 1]
-        return (ratio > band.high) - (ratio < band.low)
+        high = min(band.high, band.ascii_high) if is_ascii else band.high
+        return (ratio > high) - (ratio < band.low)
 
 
 _MEASURES = pa.struct(
@@ -165,6 +174,10 @@ def _ratios(data: bytes, compressor, rules: QualityRules) -> tuple[float | None,
         chunk = data[first : first + rules.chunk_bytes]
         is_whole = len(chunk) == len(data)
         chunk_ratio = ratio if is_whole else len(compressor.compress(chunk)) / len(chunk)
-        bytes_on_side[rules.side(len(chunk), chunk_ratio)] += len(chunk)
+        bytes_on_side[rules.side(len(chunk), chunk_ratio, _is_mostly_ascii(chunk))] += len(chunk)
     below, above = bytes_on_side[-1] / len(data), bytes_on_side[1] / len(data)
-    return ratio, rules.side(len(data), ratio), below, above
+    return ratio, rules.side(len(data), ratio, _is_mostly_ascii(data)), below, above
+
+
+def _is_mostly_ascii(data: bytes) -> bool:
+    return len(data.decode("ascii", "ignore")) >= ASCII_SHARE * len(data)

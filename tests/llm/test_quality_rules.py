@@ -54,6 +54,19 @@ def test_bands_catch_what_the_word_counts_miss(spark):
     assert _reasons(spark, texts) == ["repetitive", "incompressible", "stray chunks", None]
 
 
+def test_short_noise_is_rejected_but_short_prose_is_kept_in_any_script(spark):
+    # The noise and the text of random Chinese characters are made up for the test.
+    sizes, draw = (300, 511, 600, 1023, 1200, 2000), random.Random(0)
+    junk = " ".join(textwrap.wrap("".join(noise(0, 2000).split()), 24))
+    letters = [chr(0x4E00 + 7 * rank) for rank in range(2500)]
+    weights = [1 / (rank + 3) for rank in range(len(letters))]
+    chinese = " ".join("".join(draw.choices(letters, weights, k=8)) for _ in range(90))
+    texts = [junk[:size] for size in sizes]
+    texts += [text for size in sizes for text in (prose(size, 900)[:size], chinese[: size // 3])]
+    assert _reasons(spark, texts) == ["incompressible"] * len(sizes) + [None] * 2 * len(sizes)
+    assert [QualityRules().side(300, 0.92, is_ascii) for is_ascii in (True, False)] == [1, 0]
+
+
 def test_a_value_at_its_limit_passes(spark):
     words = [f"{word}{number}" for number, word in enumerate(words_of(prose(5, 45)))]
     texts = [" ".join(words + words[:5]), " ".join(words[:-1] + words[:5]), " ".join(words[:9])]
