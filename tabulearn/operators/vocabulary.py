@@ -6,11 +6,12 @@ as fit a byte limit, is sent to the tasks and counted in place. Only the rare wo
 are joined, so no frequent word ever becomes a shuffle key.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +26,8 @@ ship_with_tasks(__name__)
 MAX_HEAD_BYTES = 16 * 2**20
 _WORD_OVERHEAD_BYTES = 16
 _HEAD_STEPS = 1024
+# Working arrays are several times the size of the words that they describe.
+_SLICE_WORDS = 2**18
 _COUNTED_SCHEMA = "indices array<int>, counts array<int>, rare array<string>"
 
 
@@ -59,8 +62,7 @@ def count_words(
     head = _head(vocabulary.table, max_head_bytes)
 
     def count(batches):
-        known = pd.Index(head.to_numpy(zero_copy_only=False))
-        return (_count_known(batch, known) for batch in batches)
+        return (_count_known(rows, head) for batch in batches for rows in _slices(batch))
 
     others = word_lists.drop("words").schema
     schema = StructType([*others, *StructType.fromDDL(_COUNTED_SCHEMA)])
@@ -92,13 +94,27 @@ def _head(vocabulary: DataFrame, max_bytes: int) -> pa.Array:
     return head.select("idx", "word").toArrow().sort_by("idx")["word"].combine_chunks()
 
 
-def _count_known(documents: pa.RecordBatch, known: pd.Index) -> pa.RecordBatch:
+def _slices(documents: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Give whole documents with up to ``_SLICE_WORDS`` words at a time, or a single longer one."""
+    offsets = np.append(0, np.cumsum(documents["words"].value_lengths().fill_null(0)))
+    first = 0
+    while first < len(documents):
+        fitting = int(np.searchsorted(offsets, offsets[first] + _SLICE_WORDS, "right")) - 1
+        end = max(fitting, first + 1)
+        yield documents[first:end]
+        first = end
+
+
+def _count_known(documents: pa.RecordBatch, known: pa.Array) -> pa.RecordBatch:
     """Replace ``words`` by their rising positions in ``known``, their counts, and the rest."""
     word_lists = documents["words"]
     words = word_lists.flatten()
     owners = np.repeat(np.arange(len(word_lists)), word_lists.value_lengths().fill_null(0))
     encoded = words.dictionary_encode()
-    positions = known.get_indexer(encoded.dictionary.to_numpy(zero_copy_only=False))
+    # Only the words at hand are indexed, so that no task builds a hash table of the whole head.
+    places = pc.index_in(known, value_set=encoded.dictionary)
+    positions = np.full(len(encoded.dictionary), -1)
+    positions[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
     positions = positions[encoded.indices.to_numpy()]
     is_known = positions >= 0
     # One integer per (document, position), so that a single sort orders and counts them.
