@@ -1,9 +1,11 @@
 """The two halves of a k-means step on one Arrow batch of sparse vectors.
 
-Centres are an array of shape (clusters, positions).
+Centres are an array of shape (clusters, positions). They may end before the vectors do, if each
+vector's squared distances at the further positions come in the column ``REST``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,11 @@ from tabulearn.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+REST = "_rest"
+# Two positions before the first hold a cluster's size and cost, so one aggregation sums it all.
+SIZE, COST = -2, -1
+_RANGE_POSITIONS = 2**14
+
 
 @dataclass(frozen=True)
 class SparseBatch:
@@ -22,26 +29,83 @@ class SparseBatch:
     owners: np.ndarray
     positions: np.ndarray
     values: np.ndarray
+    rest: np.ndarray | None = None
 
     @classmethod
     def of(cls, rows: pa.RecordBatch | pa.Table) -> "SparseBatch":
         lengths = pc.list_value_length(rows["indices"]).to_numpy()
         positions, values = (pc.list_flatten(rows[name]).to_numpy() for name in ("indices", "vals"))
-        return cls(len(lengths), np.repeat(np.arange(len(lengths)), lengths), positions, values)
+        rest = pc.list_flatten(rows[REST]).to_numpy() if REST in rows.column_names else None
+        owners = np.repeat(np.arange(len(lengths)), lengths)
+        return cls(len(lengths), owners, positions, values, rest)
+
+    def only(self, is_kept: np.ndarray) -> "SparseBatch":
+        """The same vectors with just some of their entries."""
+        if is_kept.all():
+            return self
+        columns = ("owners", "positions", "values")
+        return replace(self, **{name: getattr(self, name)[is_kept] for name in columns})
 
     def nearest(self, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's nearest centre, ties to the smaller number, and its squared distance.
 
         That distance is the centre's squared length, corrected at the vector's stored entries.
         """
+        head = self.only(self.positions < centres.shape[1])
         distances = np.empty((len(centres), self.count))
         for number, centre in enumerate(centres):
-            corrections = self.values * (self.values - 2 * centre[self.positions])
+            corrections = head.values * (head.values - 2 * centre[head.positions])
             distances[number] = np.square(centre).sum()
-            distances[number] += np.bincount(self.owners, corrections, self.count)
+            distances[number] += np.bincount(head.owners, corrections, self.count)
+        if self.rest is not None:
+            distances += self.rest.reshape(-1, len(centres)).T
         return distances.argmin(axis=0), distances.min(axis=0)
 
     def add_to(self, sums: np.ndarray, clusters: np.ndarray) -> None:
         """Add each vector to the row of ``sums`` for its cluster."""
         slots = clusters[self.owners] * sums.shape[1] + self.positions
         np.add.at(sums.reshape(-1), slots, self.values)
+
+
+def subtotals(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Sum a task's vectors by their nearest centre, packed into a row per range of positions."""
+    k, size = centres.shape
+    totals = np.zeros((k, size - SIZE))
+    for batch in map(SparseBatch.of, batches):
+        head, tail = batch.only(batch.positions < size), batch.only(batch.positions >= size)
+        clusters, distances = head.nearest(centres)
+        head.add_to(totals, clusters)
+        totals[:, SIZE] += np.bincount(clusters, minlength=k)
+        totals[:, COST] += np.bincount(clusters, distances, k)
+        order = np.argsort(tail.positions)
+        yield from _packed(tail.positions[order], clusters[tail.owners[order]], tail.values[order])
+    for number, sums in enumerate(totals):
+        positions = np.append([SIZE, COST], np.flatnonzero(sums[:size]))
+        yield from _packed(positions, number, sums[positions])
+
+
+def range_total(first: int, rows: Iterator[pa.RecordBatch], k: int) -> pa.RecordBatch:
+    """Add up one range's ``subtotals``, as ``k`` ``weights`` for each position ``idx`` in use."""
+    totals = np.zeros((k, _RANGE_POSITIONS))
+    for batch in rows:
+        for slots, values in zip(batch["slots"], batch["totals"], strict=True):
+            places = np.frombuffer(slots.as_py(), np.int64)
+            np.add.at(totals.reshape(-1), places, np.frombuffer(values.as_py()))
+    used = np.flatnonzero(totals.any(axis=0))
+    weights = pa.ListArray.from_arrays(np.arange(len(used) + 1) * k, totals.T[used].ravel())
+    return pa.record_batch({"idx": (first + used).astype(np.int32), "weights": weights})
+
+
+def _packed(
+    positions: np.ndarray, clusters: np.ndarray | int, values: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Pack entries at rising positions by the ``first`` position of their range."""
+    if not len(positions):
+        return
+    places = positions.astype(np.int64) % _RANGE_POSITIONS
+    firsts, starts = np.unique(positions - places, return_index=True)
+    slots, totals = (
+        [part.tobytes() for part in np.split(column, starts[1:])]
+        for column in (clusters * _RANGE_POSITIONS + places, values.astype(float))
+    )
+    yield pa.record_batch({"first": firsts, "slots": slots, "totals": totals})

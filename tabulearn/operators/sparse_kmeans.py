@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabulearn.functions.draws import random_fraction
-from tabulearn.operators.joins import head_and_tail_join
-from tabulearn.operators.sparse_batch import SparseBatch
-from tabulearn.runtime import materialize
+from tabulearn.operators.sparse_batch import COST, REST, SIZE, SparseBatch, range_total, subtotals
+from tabulearn.runtime import materialize, stored
 
 MAX_BROADCAST_WEIGHTS = 2**22
 # A fit stops once a step lowers the cost by no more than this share.
@@ -82,11 +81,11 @@ def cluster(
 ) -> Clustering:
     """Cluster rows of (key, indices, vals) on all ``size`` positions.
 
-    While the centres are small they are sent to the tasks. Beyond that they stay a table and each
-    step is a join, which is fastest if low positions are the frequently used ones, as in a
-    frequency-ordered vocabulary. ``max_iterations`` holds for each fit on the sample, and for the
-    steps over the table. A centre that loses all its members moves to the vector that lies
-    furthest from its own centre.
+    While the centres are small they are sent to the tasks. Beyond that they stay a table, of which
+    the low positions are sent and the others joined. That is fastest if low positions are the
+    frequently used ones, as in a frequency-ordered vocabulary. ``max_iterations`` holds for each
+    fit on the sample, and for the steps over the table. A centre that loses all its members moves
+    to the vector that lies furthest from its own centre.
     """
     vectors = materialize(vectors)
     sample = _sample(vectors, k, seed, starting_sample)
@@ -124,13 +123,8 @@ def assign(
         return vectors.drop("indices", "vals").withColumn("cluster", F.lit(None).cast("int"))
     k = len(first.weights)
     if size * k <= max_broadcast_weights:
-        table, dense = centres.toArrow(), np.zeros((k, size))
-        weights = table["weights"].combine_chunks().flatten().to_numpy()
-        dense[:, table["idx"].to_numpy()] = weights.reshape(-1, k).T
-        return _assign_in_place(vectors, dense).members
-    vectors = materialize(vectors)
-    assigned = _assign_by_join(vectors, key, centres, k, max_broadcast_weights // k)
-    return vectors.drop("indices", "vals").join(assigned.drop("distance"), key)
+        return _assign_in_place(vectors, _dense(centres, k, size)).members
+    return _members(*_tail_join(materialize(vectors), key, k, max_broadcast_weights // k)(centres))
 
 
 def _sample(vectors: DataFrame, k: int, seed: int, bounds: StartingSample) -> SparseBatch:
@@ -172,7 +166,8 @@ def _steps_in_place(vectors: DataFrame, size: int, start: _Centres) -> Iterator[
     centres = np.zeros((len(start.weights), size))
     centres[:, start.positions] = start.weights
     while True:
-        sums, sizes, cost = _sum_members(vectors, centres)
+        totals = _dense(_sum_members(vectors, centres), len(centres), size - SIZE)
+        sums, sizes, cost = totals[:, :size], totals[:, SIZE].astype(int), totals[:, COST].sum()
         yield _Step(sizes.tolist(), cost, partial(_assign_in_place, vectors, centres))
         if not sizes.all():
             furthest = _furthest(vectors, centres)
@@ -186,95 +181,110 @@ def _furthest(vectors: DataFrame, centres: np.ndarray) -> Row:
             _, distances = SparseBatch.of(batch).nearest(centres)
             yield batch.append_column("distance", pa.array(distances))
 
-    plain = vectors.select("indices", "vals")
+    plain = _plain(vectors)
     measured = plain.mapInArrow(measure, StructType([*plain.schema]).add("distance", "double"))
     return measured.orderBy(F.desc("distance"), "indices", "vals").first()
 
 
-def _sum_members(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """Each cluster's summed vectors and size, and the cost. Only subtotals are shuffled."""
-    k, size = centres.shape
-    # Two columns after the positions hold the size and the cost, so one aggregation sums it all.
-    shape = (k, size + 2)
+def _plain(vectors: DataFrame) -> DataFrame:
+    return vectors.select([name for name in ("indices", "vals", REST) if name in vectors.columns])
 
-    def subtotal(batches):
-        totals = np.zeros(shape)
-        for batch in map(SparseBatch.of, batches):
-            clusters, distances = batch.nearest(centres)
-            batch.add_to(totals, clusters)
-            totals[:, size] += np.bincount(clusters, minlength=k)
-            totals[:, size + 1] += np.bincount(clusters, distances, k)
-        slots = np.flatnonzero(totals)
-        yield pa.record_batch({"slot": slots, "total": totals.flat[slots]})
 
-    subtotals = vectors.select("indices", "vals").mapInArrow(subtotal, "slot bigint, total double")
-    summed = subtotals.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    totals = np.zeros(shape)
-    totals.flat[summed["slot"].to_numpy()] = summed["total"].to_numpy()
-    return totals[:, :size], totals[:, size].astype(int), totals[:, size + 1].sum()
+def _sum_members(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Each cluster's summed vectors, size and cost, in the form of a table of centres.
 
+    Only subtotals are shuffled, as packed arrays.
+    """
+    k = len(centres)
+
+    def add_up(
+        key: tuple[pa.Scalar, ...], rows: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        yield range_total(key[0].as_py(), rows, k)
+
+    packed = _plain(vectors).mapInArrow(
+        lambda batches: subtotals(batches, centres), "first bigint, slots binary, totals binary"
+    )
+    return packed.groupBy("first").applyInArrow(add_up, "idx int, weights array<double>")
+
+
+def _dense(centres: DataFrame, k: int, size: int) -> np.ndarray:
+    """Fetch a table of at most ``size`` positions as an array with a row per cluster."""
+    table, dense = centres.toArrow(), np.zeros((k, size))
+    weights = table["weights"].combine_chunks().flatten().to_numpy()
+    dense[:, table["idx"].to_numpy()] = weights.reshape(-1, k).T
+    return dense
+
+
+def _members(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    replaced = _plain(vectors).columns
 
-def _assign_in_place(vectors: DataFrame, centres: np.ndarray) -> Clustering:
     def assign(batches):
         for batch in batches:
             clusters, _ = SparseBatch.of(batch).nearest(centres)
-            kept = batch.drop_columns(["indices", "vals"])
+            kept = batch.drop_columns(replaced)
             yield kept.append_column("cluster", pa.array(clusters, pa.int32()))
 
-    schema = vectors.drop("indices", "vals").schema.add("cluster", "integer")
+    return vectors.mapInArrow(assign, vectors.drop(*replaced).schema.add("cluster", "integer"))
+
+
+def _assign_in_place(vectors: DataFrame, centres: np.ndarray) -> Clustering:
     fitted = _Centres(np.arange(centres.shape[1], dtype=np.int32), centres)
-    return Clustering(vectors.mapInArrow(assign, schema), fitted.table(vectors.sparkSession))
+    return Clustering(_members(vectors, centres), fitted.table(vectors.sparkSession))
 
 
 def _steps_by_join(
     vectors: DataFrame, key: str, start: _Centres, head_size: int
 ) -> Iterator[_Step]:
-    """Only a few numbers per cluster are collected in each step."""
+    """Only the centres' first ``head_size`` positions are collected in each step."""
     k, centres = len(start.weights), start.table(vectors.sparkSession)
+    meet = _tail_join(vectors, key, k, head_size)
+
+    def clustering(measured: DataFrame, head: np.ndarray, centres: DataFrame) -> Clustering:
+        return Clustering(_members(measured, head), centres)
+
     while True:
-        assigned = materialize(_assign_by_join(vectors, key, centres, k, head_size))
-        figures = assigned.groupBy("cluster").agg(F.count("*"), F.sum("distance")).collect()
-        members_of = {number: members for number, members, _ in figures}
-        sizes = [members_of.get(number, 0) for number in range(k)]
-        members = vectors.join(assigned.drop("distance"), key)
-        clustering = partial(Clustering, members.drop("indices", "vals"), centres)
-        yield _Step(sizes, sum(cost for *_, cost in figures), clustering)
+        measured, head = meet(centres)
+        totals = stored(_sum_members(measured, head), "cluster-sums")
+        figures = dict(totals.where(F.col("idx") < 0).collect())
+        sizes, cost = list(map(int, figures[SIZE])), sum(figures.get(COST, []))
+        yield _Step(sizes, cost, partial(clustering, measured, head, centres))
+        sums, weights = totals.where(F.col("idx") >= 0), [F.col("weights")[n] for n in range(k)]
         if not all(sizes):
-            furthest = vectors.join(assigned, key).orderBy(F.desc("distance"), "indices", "vals")
-            seed = furthest.limit(1).drop("distance").withColumn("cluster", F.lit(sizes.index(0)))
-            members = members.unionByName(seed)
-        centres = materialize(_mean_table(members, sizes))
+            furthest = _furthest(measured, head)
+            moved = np.outer(np.arange(k) == sizes.index(0), furthest.vals)
+            seed = _Centres(np.array(furthest.indices, np.int32), moved).table(sums.sparkSession)
+            sums = sums.unionByName(seed).groupBy("idx")
+            sums = sums.agg(F.array(*map(F.sum, weights)).alias("weights"))
+        means = [weight / max(size, 1) for weight, size in zip(weights, sizes, strict=True)]
+        centres = sums.withColumn("weights", F.array(*means))
 
 
-def _assign_by_join(
-    vectors: DataFrame, key: str, centres: DataFrame, k: int, head_size: int
-) -> DataFrame:
-    """``SparseBatch.nearest`` as a join: each key's ``cluster`` and squared ``distance``."""
-    weights = [F.zeroifnull(F.col("weights")[number]) for number in range(k)]
-    squared_lengths = centres.agg(*[F.sum(weight * weight) for weight in weights]).first()
-    is_head = F.col("idx") < head_size
-    weighted = head_and_tail_join(_entries(vectors, key), centres, "idx", is_head, "left")
-    value = F.zeroifnull("val")
-    distances = [
-        (squared_length or 0.0) + F.sum(value * (value - 2 * weight))
-        for squared_length, weight in zip(squared_lengths, weights, strict=True)
-    ]
-    least = F.array_min("distances")
-    nearest = F.array_position("distances", least).cast("int") - 1
-    measured = weighted.groupBy(key).agg(F.array(*distances).alias("distances"))
-    return measured.select(key, nearest.alias("cluster"), least.alias("distance"))
-
-
-def _mean_table(members: DataFrame, sizes: list[int]) -> DataFrame:
-    weights = [
-        F.sum(F.when(F.col("cluster") == number, F.col("val")).otherwise(0.0)) / max(size, 1)
-        for number, size in enumerate(sizes)
-    ]
-    by_position = _entries(members, "cluster").dropna().groupBy("idx")
-    return by_position.agg(F.array(*weights).alias("weights"))
-
-
-def _entries(vectors: DataFrame, keep: str) -> DataFrame:
-    """One row per stored entry, and a row of nulls for a vector without any."""
-    pairs = F.arrays_zip("indices", "vals")
-    return vectors.select(keep, F.inline_outer(pairs).alias("idx", "val"))
+def _tail_join(
+    vectors: DataFrame, key: str, k: int, head_size: int
+) -> Callable[[DataFrame], tuple[DataFrame, np.ndarray]]:
+    """Prepare for tables of centres, so that only entries from ``head_size`` on are ever joined.
+
+    The function returned gives the vectors with their ``REST``, and the head of the centres.
+    """
+    has_tail = (F.array_max("indices") >= head_size).eqNullSafe(True)
+    is_tail = F.col("idx") >= head_size
+    long_vectors = materialize(vectors.where(has_tail))
+    pairs = F.inline(F.arrays_zip("indices", "vals")).alias("idx", "val")
+    entries = materialize(long_vectors.select(key, pairs).where(is_tail))
+    value, weights = F.col("val"), [F.zeroifnull(F.col("weights")[n]) for n in range(k)]
+
+    def meet(centres: DataFrame) -> tuple[DataFrame, np.ndarray]:
+        tail = centres.where(is_tail)
+        lengths = tail.agg(*[F.zeroifnull(F.sum(weight * weight)) for weight in weights]).first()
+        distances = [
+            squared_length + F.sum(value * (value - 2 * weight))
+            for squared_length, weight in zip(lengths, weights, strict=True)
+        ]
+        rests = entries.join(tail.hint("merge"), "idx", "left").groupBy(key)
+        rests = rests.agg(F.array(*distances).alias(REST))
+        short_vectors = vectors.where(~has_tail).withColumn(REST, F.lit(list(lengths)))
+        measured = short_vectors.unionByName(long_vectors.join(rests, key))
+        return measured, _dense(centres.where(~is_tail), k, head_size)
+
+    return meet
