@@ -1,28 +1,39 @@
 """Counting the words and the repeated word sequences of a corpus exactly, in tables.
 
-Words and sequences are identified by 64-bit hashes.
+Words and sequences are identified by 64-bit hashes. These take far more room than the text, so they
+are shuffled in a few passes, each for its own share of the keys.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulearn.llm.batches import binary_array, byte_view, row_numbers, sliced_values
-from tabulearn.llm.key_filter import key_filter, may_hold
-from tabulearn.runtime import stored
+from tabulearn.llm.key_filter import key_filter, may_hold, stranger_share
 
 # The marks around every text. The end is a token; the start is only ever context.
 START, END = 0x5851F42D4C957F2D, 0x14057B7EF767814F
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK_SYMBOLS = 1_000_000
 _BUCKET_TOKENS = 1_000_000
+# The working arrays for so many symbols stay in the processor's cache.
+_STRETCH_SYMBOLS = 16_000
 _TALLY = ["context", "suffix", "count"]
+# A pass shuffles one key for so many tokens of the corpus, but a small corpus needs only one pass.
+_TOKENS_PER_KEY = 2
+_MIN_PASS_KEYS = 8_000_000
+# The bits that choose a key's pass are independent of its bucket and of its place in a filter.
+_PASS_BITS = 0xFFFF << 22
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -53,36 +64,89 @@ def sequences_of(symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]
         is_whole = is_whole[1:] & (symbols[: len(keys)] != END)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """Give the ``key`` and ``count`` of every symbol in a table of binary texts, START included."""
+def stretches(symbols: np.ndarray, max_length: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Give the start and size of each short stretch, and all symbols of sequences begun in it."""
+    size = _STRETCH_SYMBOLS
+    for first in range(0, len(symbols), size):
+        yield first, size, symbols[first : first + size + max_length - 1]
 
-    def tally(batches):
+
+def pack(symbols: np.ndarray) -> bytes:
+    """Write symbols compactly: their number, the distinct ones, and each one's place among those.
+
+    The places' first bytes stand together, then their second bytes and so on, to compress well.
+    """
+    places, distinct = pd.factorize(symbols)
+    planes = places.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    return np.append(len(symbols), distinct).tobytes() + np.ascontiguousarray(planes).tobytes()
+
+
+def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+    """The reverse of ``pack``."""
+    data = np.frombuffer(packed.as_buffer(), np.uint8)
+    border = len(data) - 4 * data[:8].view(np.int64)[0]
+    places = np.stack(list(data[border:].reshape(4, -1)), axis=1).view("<u4").ravel()
+    return data[8:border].copy().view(np.int64).take(places)
+
+
+def spell(texts: DataFrame) -> DataFrame:
+    """Turn a table of binary texts into blocks of packed ``symbols``, each of whole texts."""
+
+    def convert(batches):
         for block in _blocks(batches):
-            columns = np.unique(np.concatenate(block), return_counts=True)
-            yield pa.record_batch(list(columns), ["key", "count"])
+            yield pa.record_batch({"symbols": [pack(np.concatenate(block))]})
+
+    return texts.mapInArrow(convert, "symbols binary")
+
+
+def passes_needed(keys: float, tokens: int) -> int:
+    """In how many passes to shuffle so many keys of a corpus."""
+    return max(1, math.ceil(min(keys * _TOKENS_PER_KEY / max(tokens, 1), keys / _MIN_PASS_KEYS)))
 
-    counts = texts.mapInArrow(tally, "key bigint, count bigint")
-    return stored(counts.groupBy("key").agg(F.sum("count").alias("count")), "word-counts")
+
+def in_pass(keys: np.ndarray | Column, number: int, passes: int) -> np.ndarray | Column:
+    """Whether each key belongs to the pass with this number."""
+    bits = keys & _PASS_BITS if isinstance(keys, np.ndarray) else keys.bitwiseAND(_PASS_BITS)
+    width = _PASS_BITS // passes + 1
+    return (bits >= number * width) & (bits < (number + 1) * width)
+
+
+def count_words(blocks: DataFrame) -> DataFrame:
+    """Give the ``key`` and ``count`` of every symbol in spelled texts, START included."""
+
+    def tally(symbols: np.ndarray) -> list[np.ndarray]:
+        keys, counts = np.unique(symbols, return_counts=True)
+        # After a context of 0, a sequence's key is that of its suffix.
+        return [keys, np.zeros_like(keys), keys, counts]
+
+    return _summed(blocks, tally, blocks.count() // 2 + 1, 1).select("key", "count")
 
 
 def count_sequences(
-    texts: DataFrame, length: int, shorter: DataFrame, min_count: float, tokens: int
-) -> DataFrame:
-    """Count all sequences of one length that occur at least ``min_count`` times.
-
-    Returns their ``key`` and ``count``, and the keys without the last token (``context``) and
-    without the first (``suffix``). Those two occur at least as often, so the counts of the
-    ``shorter`` sequences keep most rare ones out of the shuffle. The others travel as packed
-    arrays, in buckets of keys whose number grows with the texts' ``tokens``.
+    blocks: DataFrame, length: int, shorter: DataFrame, min_count: float, tokens: int
+) -> list[DataFrame]:
+    """Count all sequences of one length that occur at least ``min_count`` times in spelled texts.
+
+    Returns a table per pass, to be computed in turn, with their ``key`` and ``count``, and the keys
+    without the last token (``context``) and without the first (``suffix``). Those two occur at
+    least as often, so the counts of the ``shorter`` sequences keep most rare ones out of the
+    shuffle. If many remain, there are two passes.
     """
-    repeated = key_filter(shorter.where(F.col("count") >= min_count))
-    shared = texts.sparkSession.sparkContext.broadcast(repeated)
-    buckets = tokens // _BUCKET_TOKENS + 1
+    repeated = shorter.where(F.col("count") >= min_count)
+    cells = key_filter(repeated)
+    certain = min(repeated.agg(F.sum("count")).first()[0] or 0, tokens)
+    passes = passes_needed(certain + (tokens - certain) * stranger_share(cells), tokens)
+    shared = blocks.sparkSession.sparkContext.broadcast(cells)
+    buckets = tokens // (_BUCKET_TOKENS * passes) + 1
+    tallies = [partial(_candidates, length, shared, (number, passes)) for number in range(passes)]
+    return [_summed(blocks, tally, buckets, min_count) for tally in tallies]
+
+
+def _summed(blocks: DataFrame, tally: Callable, buckets: int, min_count: float) -> DataFrame:
+    """Add up the blocks' tallies. They travel as packed arrays, in buckets of keys."""
 
     def report(batches):
-        for block in _blocks(batches):
-            pairs = np.hstack([_candidates(symbols, length, shared.value) for symbols in block])
-            keys, *columns = _tally(*pairs, np.ones(pairs.shape[1], np.int64))
+        for keys, *columns in map(tally, _unpacked(batches)):
             numbers, firsts = np.unique((keys >> 32) * buckets >> 32, return_index=True)
             offsets = np.append(firsts, len(keys)) * keys.itemsize
             packed = [binary_array(column.view(np.uint8), offsets) for column in columns]
@@ -92,13 +156,13 @@ def count_sequences(
     def add_up(bucket: pa.Table) -> pa.Table:
         packed = (b"".join(bucket[name].to_pylist()) for name in _TALLY)
         columns = _tally(*(np.frombuffer(data, np.int64) for data in packed))
-        return pa.table([column[columns[-1] >= min_count] for column in columns], ["key", *_TALLY])
+        frequent = np.flatnonzero(columns[-1] >= min_count)
+        return pa.table([column[frequent] for column in columns], ["key", *_TALLY])
 
-    return stored(
-        texts.mapInArrow(report, "bucket bigint, context binary, suffix binary, count binary")
+    return (
+        blocks.mapInArrow(report, "bucket bigint, context binary, suffix binary, count binary")
         .groupBy("bucket")
-        .applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint"),
-        "sequence-counts",
+        .applyInArrow(add_up, "key bigint, context bigint, suffix bigint, count bigint")
     )
 
 
@@ -110,13 +174,19 @@ def _joined(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _candidates(symbols: np.ndarray, length: int, repeated: np.ndarray) -> np.ndarray:
-    """The contexts and the suffixes of the sequences for which both may be repeated."""
-    keys, is_whole = next(islice(sequences_of(symbols), length - 2, None))
-    passes = is_whole & may_hold(repeated, keys)
-    places = np.flatnonzero(passes[:-1] & passes[1:])
-    places = places[symbols[places] != END]
-    return np.stack([keys[places], keys[places + 1]])
+def _candidates(
+    length: int, repeated: Broadcast, turn: tuple[int, int], symbols: np.ndarray
+) -> list[np.ndarray]:
+    """Tally one pass's sequences whose context and suffix may both be repeated."""
+    pairs = []
+    for _, _, stretch in stretches(symbols, length):
+        (shorter, _), (keys, is_whole) = islice(sequences_of(stretch), length - 2, length)
+        places = np.flatnonzero(is_whole & in_pass(keys, *turn))
+        for shift in (0, 1):
+            places = places.compress(may_hold(repeated.value, shorter[shift:][places]))
+        pairs.append((shorter[places], shorter[1:][places]))
+    contexts, suffixes = map(np.concatenate, zip(*pairs, strict=True))
+    return _tally(contexts, suffixes, np.ones(len(contexts), np.int64))
 
 
 def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
@@ -127,10 +197,16 @@ def _tally(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> li
     opens_run = np.ones(len(keys), bool)
     opens_run[1:] = keys[1:] != keys[:-1]
     firsts = np.flatnonzero(opens_run)
-    chosen, totals = order[firsts], np.add.reduceat(counts[order], firsts)
+    running = np.append(0, np.cumsum(counts[order]))
+    chosen, totals = order[firsts], np.diff(running[firsts], append=running[-1])
     return [keys[firsts], contexts[chosen], suffixes[chosen], totals]
 
 
+def _unpacked(batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield from map(unpack, batch["symbols"])
+
+
 def _blocks(batches) -> Iterator[list[np.ndarray]]:
     """Gather the symbols of a task's slices into blocks. A short rest joins the block before."""
     held = []

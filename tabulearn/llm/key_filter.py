@@ -24,10 +24,23 @@ def key_filter(table: DataFrame) -> np.ndarray:
     return cells
 
 
+def filters_needed(keys: int) -> int:
+    """Over how many filters so many keys must be spread for none to be overfull."""
+    return -(-keys // (MAX_CELLS * _KEYS_PER_CELL))
+
+
+def stranger_share(cells: np.ndarray) -> float:
+    """The share of other keys that a filter lets through."""
+    cells_by_bits = np.bincount(np.bitwise_count(cells.view(np.uint64)), minlength=65)
+    return float(cells_by_bits @ (np.arange(65) / 64) ** len(_BIT_SHIFTS) / len(cells))
+
+
 def may_hold(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for every key of the filter's table, and for a few others."""
     found = cells[keys & (len(cells) - 1)]
-    is_set = np.ones(len(keys), np.int64)
+    is_set, bits = np.ones(len(keys), np.int64), np.empty(len(keys), np.int64)
     for shift in _BIT_SHIFTS:
-        is_set &= found >> ((keys >> shift) & 63)
+        np.right_shift(keys, shift, out=bits)
+        bits &= 63
+        is_set &= np.right_shift(found, bits, out=bits)
     return is_set.astype(bool)

@@ -9,32 +9,18 @@ the tasks, and joins the texts to all the others.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabulearn.llm.batches import arrow_column, row_numbers, text_bytes
-from tabulearn.llm.grams import START, count_sequences, count_words, sequences_of, symbols_of
-from tabulearn.llm.key_filter import key_filter, may_hold
+from tabulearn.llm.batches import text_bytes
+from tabulearn.llm.grams import START, count_sequences, count_words, spell
+from tabulearn.llm.weight_sums import sum_weights
 from tabulearn.operators.joins import MAX_BROADCAST_ROWS
-from tabulearn.runtime import local_table, stored
-
-_PARTIAL_SCORES = pa.struct(
-    {
-        "n_tokens": pa.int64(),
-        "known": pa.float64(),
-        "root_score": pa.float64(),
-        "gain": pa.float64(),
-        "rare_keys": pa.list_(pa.int64()),
-    }
-)
-_SUMS = ["known", "root_score", "gain"]
+from tabulearn.runtime import LARGE_ROWS, scratch_tables, stored
 
 
 @dataclass(frozen=True)
@@ -94,43 +80,17 @@ class SuffixTree:
         Returns ``key``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (log10
         probability at the root alone) and ``score`` (in the whole tree). Up to ``head_rows`` of the
         most frequent weights are broadcast, and hashes are shuffled to meet the others; the scores
-        do not depend on that number. Spark splits the join at any key that is frequent here but
-        was not in training.
+        do not depend on that number.
 
         A null or empty text is just the end token. Every row is scored on its own, also if it is
         repeated or its key is null. Other columns are ignored, and no rows give no rows.
         """
-        is_head = F.col("count") > _largest_tail_count(self.weights, head_rows)
-        head, tail = self.weights.where(is_head).toArrow(), self.weights.where(~is_head)
-        shared = documents.sparkSession.sparkContext.broadcast(
-            (head["key"].to_numpy(), [head[name].to_numpy() for name in _SUMS], key_filter(tail))
-        )
-        depth = self.settings.max_depth
-
-        def start():
-            keys, weights, tail_filter = shared.value
-            index = pd.Index(keys)
-            return lambda texts: _score_in_head(texts, index, weights, tail_filter, depth)
-
-        scores = arrow_column(start, _PARTIAL_SCORES, text_bytes(text))
-        partial = stored(
-            documents.select(F.col(key).alias("id"), scores.alias("scores")).select(
-                "id", F.monotonically_increasing_id().alias("row"), "scores.*"
-            ),
-            "partial-scores",
-        )
-        rare = (
-            partial.select("row", F.explode("rare_keys").alias("key"))
-            .join(tail.hint("merge"), "key")
-            .groupBy("row")
-            .agg(*(F.sum(name).alias(f"rare_{name}") for name in _SUMS))
-        )
-        known, root_score, gain = (
-            F.col(name) + F.coalesce(f"rare_{name}", F.lit(0)) for name in _SUMS
-        )
+        texts = documents.select(F.col(key).alias("id"), text_bytes(text).alias("text"))
+        sums = sum_weights(texts, self.weights, self.settings.max_depth + 1, self.tokens, head_rows)
+        known, root_score, gain = map(F.col, ["known", "root_score", "gain"])
         unknown_score = math.log10(self.settings.pseudo_count / self.root_total)
         base_score = root_score + (F.col("n_tokens") - known) * unknown_score
-        return partial.join(rare, "row", "left").select(
+        return sums.select(
             F.col("id").alias(key),
             "n_tokens",
             known.cast("long").alias("n_known"),
@@ -148,110 +108,92 @@ def fit_suffix_tree(
     threshold passes. Without any rows, every token is the one unknown word and has probability 1.
     """
     texts = documents.select(text_bytes(text).alias("text"))
-    words, is_token = count_words(texts), F.col("key") != START
+    with scratch_tables(documents.sparkSession) as scratch:
+        return _fit(scratch(spell(texts), "symbols", **LARGE_ROWS), settings, scratch)
+
+
+def _fit(blocks: DataFrame, settings: TreeSettings, scratch: Callable) -> SuffixTree:
+    words, is_token = scratch(count_words(blocks), "word-counts"), F.col("key") != START
     totals = words.where(is_token).agg(F.sum("count"), F.count("*")).first()
     tokens, distinct = (value or 0 for value in totals)
     root_total = tokens + settings.pseudo_count * (distinct + 1)
     min_count = max(settings.min_count, settings.min_share * tokens)
 
     probability = (F.col("count") + settings.pseudo_count) / root_total
-    level = words.withColumns(
-        {"length": F.lit(1), "probability": probability, "gain": F.lit(None).cast("double")}
+    words = words.withColumns({"probability": probability, "gain": F.lit(0.0)})
+    level = words.where(F.col("count") >= min_count)
+    entries = words.where(F.col("count") < min_count).withColumns(
+        {"length": F.lit(1), "backoff": F.lit(None).cast("double")}
     )
-    levels = [level]
-    states = local_table(documents.sparkSession, [], "key bigint, length int, backoff double")
-    for length in range(2, settings.max_depth + 2):
-        grams = count_sequences(texts, length, level, min_count, tokens)
-        retained, level = _grow(grams, length, level, settings)
-        states = states.unionByName(retained)
-        levels.append(level)
-
+    for length in range(1, settings.max_depth + 1):
+        with scratch_tables(blocks.sparkSession) as for_level:
+            parts = count_sequences(blocks, length + 1, level, min_count, tokens)
+            grams = reduce(DataFrame.unionByName, [for_level(part, "sequences") for part in parts])
+            grown = scratch(_grow(grams, level, settings), "tree-level")
+        contexts = grown.dropna(subset="context").select("context.*", F.lit(length).alias("length"))
+        entries = entries.unionByName(contexts, allowMissingColumns=True)
+        level = grown.dropna(subset="key").drop("context")
+
+    longest = level.withColumn("length", F.lit(settings.max_depth + 1))
     is_word = is_token & (F.col("length") == 1)
-    weights = (
-        reduce(DataFrame.unionByName, levels)
-        .join(states.drop("length").hint("merge"), "key", "left")
-        .where(is_word | F.col("gain").isNotNull() | F.col("backoff").isNotNull())
+    model = stored(
+        entries.unionByName(longest, allowMissingColumns=True)
+        .dropna("all", subset=["gain", "backoff"])
         .select(
             "key",
             "count",
             is_word.cast("byte").alias("known"),
-            F.when(is_word, F.log10("probability")).otherwise(0.0).alias("root_score"),
+            F.when(is_word, F.log10(probability)).otherwise(0.0).alias("root_score"),
             (F.coalesce("gain", F.lit(0.0)) + F.coalesce("backoff", F.lit(0.0))).alias("gain"),
-        )
+            "length",
+            "backoff",
+        ),
+        "tree",
     )
-    return SuffixTree(settings, tokens, root_total, states, stored(weights, "tree-weights"))
+    states = model.dropna(subset="backoff").select("key", "length", "backoff")
+    return SuffixTree(settings, tokens, root_total, states, model.drop("length", "backoff"))
 
 
-def _grow(
-    grams: DataFrame, length: int, shorter: DataFrame, settings: TreeSettings
-) -> tuple[DataFrame, DataFrame]:
+def _grow(grams: DataFrame, shorter: DataFrame, settings: TreeSettings) -> DataFrame:
     """Test one level's contexts, each against the final distribution of its suffix.
 
-    Returns the retained contexts, and the sequences with their last word's final ``probability``.
-    A stored word's ``gain`` leaves out the context's backoff, which every next word gets.
+    Returns the sequences with their last word's final ``probability``. A stored word's ``gain``
+    leaves out the context's backoff, which every next word gets. Each of the ``shorter`` sequences
+    that has a gain or a backoff is the ``context`` of one row, which has no ``key`` if no word
+    follows it often enough.
     """
     count, seen, own, inherited = map(F.col, ["count", "seen", "own", "inherited"])
-    weight = settings.suffix_weight
+    weight, backoff = settings.suffix_weight, F.col("backoff")
     # These tables are far larger in memory than as Parquet, so Spark must not broadcast them.
-    shorter = shorter.hint("merge")
-    grams = stored(
-        grams.join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
-        .join(shorter.selectExpr("key AS context", "count AS seen"), "context")
+    grams, shorter = grams.hint("merge"), shorter.hint("merge")
+    grams = grams.join(shorter.selectExpr("key AS suffix", "probability AS inherited"), "suffix")
+    grams = (
+        shorter.selectExpr("key AS context", "count AS seen", "gain")
+        .join(grams, "context", "left")
         .withColumn("own", (count - settings.discount + weight * inherited) / (seen + weight))
-        .drop("suffix"),
-        "next-words",
     )
-    log_scale = F.log1p(-F.sum(own)) - F.log1p(-F.sum(inherited))
-    divergence = F.sum(count * F.log(own / inherited)) + (F.max(seen) - F.sum(count)) * log_scale
-    retained = stored(
-        grams.groupBy("context")
-        .agg(
-            (log_scale / math.log(10)).alias("backoff"),
-            (divergence >= settings.min_divergence * F.count("*")).alias("passes"),
-        )
-        .where("passes"),
-        "contexts",
+    # A context has one row per distinct next word, however often it occurs.
+    followers = Window.partitionBy("context")
+    own_sum, inherited_sum, stored_divergence, stored_count = (
+        F.sum(term).over(followers)
+        for term in (own, inherited, count * F.log(own / inherited), count)
     )
-    level = grams.join(retained.hint("merge"), "context", "left").select(
+    grams = grams.withColumns(
+        {
+            "log_scale": F.log1p(-own_sum) - F.log1p(-inherited_sum),
+            "stored_divergence": stored_divergence,
+            "others": seen - stored_count,
+            "needed": settings.min_divergence * F.count("key").over(followers),
+            "is_first": F.col("key").eqNullSafe(F.min("key").over(followers)),
+        }
+    )
+    passes = F.expr("stored_divergence + others * log_scale >= needed")
+    context = F.struct(F.col("context").alias("key"), seen.alias("count"), "gain", backoff)
+    has_weight = F.col("gain").isNotNull() | backoff.isNotNull()
+    return grams.withColumn("backoff", F.when(passes, F.col("log_scale") / math.log(10))).select(
         "key",
         "count",
-        F.lit(length).alias("length"),
-        F.when(F.col("passes"), own).otherwise(inherited).alias("probability"),
-        (F.log10(own / inherited) - F.col("backoff")).alias("gain"),
+        F.when(F.col("is_first") & has_weight, context).alias("context"),
+        F.when(backoff.isNotNull(), own).otherwise(inherited).alias("probability"),
+        (F.log10(own / inherited) - backoff).alias("gain"),
     )
-    states = retained.selectExpr("context AS key", f"{length - 1} AS length", "backoff")
-    return states, stored(level, "tree-level")
-
-
-def _largest_tail_count(weights: DataFrame, head_rows: int) -> int:
-    """The least count that at most ``head_rows`` of the weights exceed."""
-    rows = 0
-    for count, entries in sorted(weights.groupBy("count").agg(F.count("*")).collect())[::-1]:
-        rows += entries
-        if rows > head_rows:
-            return count
-    return 0
-
-
-def _score_in_head(
-    texts: pa.Array, index: pd.Index, weights: list[np.ndarray], tail_filter: np.ndarray, depth: int
-) -> pa.Array:
-    """Add up the weights at hand, and list each text's keys that may have one in the tail."""
-    symbols, offsets = symbols_of(texts)
-    rows, sums = row_numbers(offsets), np.zeros((len(weights), len(texts)))
-    rare_rows, rare_keys = [], []
-    for keys, is_whole in islice(sequences_of(symbols), depth + 1):
-        keys, owners = keys[is_whole], rows[: len(keys)][is_whole]
-        found = index.get_indexer(keys)
-        places = np.flatnonzero(found >= 0)
-        for total, values in zip(sums, weights, strict=True):
-            total += np.bincount(owners[places], values[found[places]], len(texts))
-        is_rare = (found < 0) & may_hold(tail_filter, keys)
-        rare_rows.append(owners[is_rare])
-        rare_keys.append(keys[is_rare])
-
-    owners = np.concatenate(rare_rows)
-    borders = np.append(0, np.cumsum(np.bincount(owners, minlength=len(texts))))
-    listed = np.concatenate(rare_keys)[np.argsort(owners, kind="stable")]
-    columns = [np.diff(offsets) - 1, *sums, pa.ListArray.from_arrays(borders, listed)]
-    return pa.StructArray.from_arrays(columns, fields=list(_PARTIAL_SCORES))

@@ -4,8 +4,9 @@ import re
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -15,8 +16,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_STEPS = 8
 MAX_PARTITIONS = 65_536
+# Parquet options for rows of megabytes, of which writers and readers should hold only a few.
+LARGE_ROWS = {
+    "parquet.block.size": str(8 << 20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,9 +63,29 @@ def stored(table: DataFrame, purpose: str) -> DataFrame:
     Unlike a checkpoint, the result is compressed, can be read column by column, and has a size
     that the planner knows.
     """
-    folder = new_folder(table.sparkSession, purpose)
-    table.write.parquet(folder, compression="zstd")
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
+    return _written(table, new_folder(table.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
+    """Give a function like ``stored``, with Parquet options, whose tables last only for the block.
+
+    Meanwhile Spark drops each shuffle when its step ends, not at some later garbage collection.
+    """
+    folders = []
+
+    def store(table: DataFrame, purpose: str, **options: str) -> DataFrame:
+        folders.append(new_folder(spark, purpose))
+        return _written(table, folders[-1], **options)
+
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield store
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def partition_by_number(table: DataFrame, column: str, count: int) -> DataFrame:
@@ -87,3 +115,8 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _written(table: DataFrame, folder: str, **options: str) -> DataFrame:
+    table.write.options(**options).parquet(folder, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

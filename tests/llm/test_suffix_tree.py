@@ -1,14 +1,17 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabulearn.llm import batches, grams, key_filter
+from tabulearn.llm import batches, grams, key_filter, weight_sums
 from tabulearn.llm.suffix_tree import TreeSettings, fit_suffix_tree
+from tabulearn.runtime import shared_folder
 from tests.compare import assert_same_rows
 from tests.llm.samples import DOCUMENTS, ODD_ROWS, words_of
 
@@ -117,6 +120,28 @@ def test_scores_do_not_depend_on_what_fits_a_broadcast(spark, monkeypatch):
         assert_same_rows(tree.score(_table(spark, texts), head_rows=head_rows).collect(), expected)
 
 
+def test_scores_do_not_depend_on_passes_and_buckets(spark, monkeypatch):
+    monkeypatch.setattr(batches, "SLICE_BYTES", 300)
+    monkeypatch.setattr(grams, "_MIN_PASS_KEYS", 1)
+    monkeypatch.setattr(grams, "_STRETCH_SYMBOLS", 7)
+    monkeypatch.setattr(weight_sums, "_BUCKET_WEIGHTS", 3)
+    training, texts = _chains(0, 150), [*_chains(1, 40), "unseen a x d words", None]
+    tree = fit_suffix_tree(_table(spark, training), settings=TreeSettings(2))
+    plain = PlainTree(training, TreeSettings(2))
+    expected = [(key, *plain.score(text)) for key, text in enumerate(texts)]
+    assert_same_rows(tree.score(_table(spark, texts), head_rows=5).collect(), expected)
+
+
+def test_only_the_model_and_the_scores_stay_on_disk(spark):
+    folder, texts = Path(urlparse(shared_folder(spark)).path), _table(spark, _chains(0, 50))
+    before = set(folder.iterdir())
+    tree = fit_suffix_tree(texts, settings=TreeSettings(1))
+    scores = tree.score(texts, head_rows=0)
+    left = sorted(path.name.rpartition("-")[0] for path in set(folder.iterdir()) - before)
+    assert left == ["tree", "weight-sums"]
+    assert len(scores.collect()) == 50 and tree.states.collect()
+
+
 def test_every_context_gives_a_distribution():
     plain = PlainTree(_chains(0, 200), TreeSettings())
     for context in [(), ("never", "seen"), *plain.states]:

@@ -4,7 +4,15 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tabulearn.runtime import CHECKPOINT_SETTING, materialize, run_concurrently, shared_folder
+from tabulearn.runtime import (
+    CHECKPOINT_SETTING,
+    SHUFFLE_CLEANUP_SETTING,
+    materialize,
+    run_concurrently,
+    scratch_tables,
+    shared_folder,
+    stored,
+)
 
 
 class _Context:
@@ -46,6 +54,16 @@ def test_materialized_tables_are_files_in_the_shared_folder(spark):
     assert table.count() == 10
 
 
+def test_scratch_tables_go_after_an_error_and_others_stay(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    before, setting = set(folder.iterdir()), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    with pytest.raises(LookupError), scratch_tables(spark) as scratch:
+        kept = stored(scratch(spark.range(10), "passing"), "kept")
+        raise LookupError
+    assert [path.name.split("-")[0] for path in set(folder.iterdir()) - before] == ["kept"]
+    assert kept.count() == 10 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == setting
+
+
 def test_concurrent_steps_keep_their_order_and_pass_on_errors(spark):
     assert run_concurrently(spark, lambda n: spark.range(n).count(), [30, 2, 10]) == [30, 2, 10]
     with pytest.raises(ZeroDivisionError):
